@@ -12,8 +12,6 @@ PROMOTED = Channel("promoted", "max(int(onpromotion)) {day}", "0")
 SOLD = Channel("sold", "max(int(log_sales > 0)) {day}", "0")
 RECORDED = Channel("recorded", "max(int(log_sales IS NOT NULL)) {day}", "0")
 FLAGGED = Channel("flagged", "max(int(log_sales IS NOT NULL AND onpromotion IS NOT NULL)) {day}", "0")
-PROMO_SALES = Channel("promo_sales", f"{SALES.daily} * {PROMOTED.daily}")
-PLAIN_SALES = Channel("plain_sales", f"{SALES.daily} * (1 - coalesce({PROMOTED.daily}, 0))")
 
 # Channels of a group of pairs. They need every row once.
 MEAN_SALES = Channel("sales", "avg(log_sales) {day}")
@@ -23,6 +21,15 @@ PROMO_COUNT = Channel("promo_count", "sum(int(onpromotion)) {day}", "0L")
 type WindowStatistics = Callable[[int], dict[str, str]]
 
 
+def split_by_promotion(sales: Channel) -> tuple[Channel, Channel]:
+    """A sales channel on promoted days only, and on the other days only."""
+    promoted = f"coalesce({PROMOTED.daily}, 0)"
+    return Channel("promo_sales", f"{sales.daily} * {promoted}"), Channel("plain_sales", f"{sales.daily} * (1 - {promoted})")
+
+
+PROMO_SALES, PLAIN_SALES = split_by_promotion(SALES)
+
+
 def per_window(statistics: WindowStatistics, windows: Sequence[int], prefix: str = "") -> dict[str, str]:
     """A feature ``<prefix><statistic>_<window>`` for each statistic and window length."""
     return {f"{prefix}{name}_{size}": statistics(size)[name] for name in statistics(windows[0]) for size in windows}

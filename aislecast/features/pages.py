@@ -6,11 +6,12 @@ A page key reads ``name_site_access_agent``. The name may itself hold underscore
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislecast.functions.scalar import or_zero
+from aislecast.functions.scalar import log_units, or_zero
 
 KEY_PARTS = ["site", "access", "agent"]
 # Counts of the last days often arrive late.
 LATE_DAYS = 3
+_TRAIT_SLOTS = 8
 
 
 def with_key_parts(pages: DataFrame) -> DataFrame:
@@ -36,3 +37,21 @@ def filled(visits: Column) -> Column:
 
 def missing(visits: Column) -> Column:
     return F.transform(visits, lambda count: count.isNull().cast("int"))
+
+
+def network_inputs(pages: DataFrame) -> DataFrame:
+    """Every page in the layout of ``models.sequence``, with hashed indicators of its key's parts as traits."""
+    traits = [
+        (F.pmod(F.xxhash64(part), F.lit(_TRAIT_SLOTS)) == slot).cast("float")
+        for part in KEY_PARTS
+        for slot in range(_TRAIT_SLOTS)
+    ]
+    no_channels = F.array().cast("array<array<float>>")
+    return with_key_parts(pages).select(
+        "page_key",
+        F.transform("visits", lambda count: F.when(count.isNotNull(), log_units(count))).alias("history"),
+        no_channels.alias("context"),
+        no_channels.alias("planned"),
+        F.array(*traits).alias("traits"),
+        F.lit(1.0).alias("weight"),
+    )

@@ -1,0 +1,122 @@
+"""What one task does for boosting: bin a block, route its rows, sum gradients, pick splits.
+
+Trees are symmetric: all nodes of a level test the same feature and threshold, so a row's leaf number
+is just its test results read as bits (Lou and Obukhov, "BDT: Gradient Boosted Decision Tables", 2017).
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+# Features are coded 0..239. A histogram sees them in 16 coarse bins whose edges move by a random
+# shift, so that histograms stay small while the trees together can use every threshold.
+CODES, BINS = 240, 16
+NO_SPLIT = 255
+_EXTREME = 1e30
+
+
+@dataclass(frozen=True)
+class Trees:
+    """A sequence of trees: a row of ``features``, ``thresholds`` and ``gains`` per level, and ``leaves``."""
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    gains: np.ndarray
+    leaves: np.ndarray
+
+    @staticmethod
+    def blank(count: int, depth: int) -> "Trees":
+        levels = (count, depth)
+        leaves = np.zeros((count, 2**depth), np.float32)
+        return Trees(np.zeros(levels, np.int32), np.full(levels, NO_SPLIT, np.uint8), np.zeros(levels), leaves)
+
+    def __len__(self) -> int:
+        return len(self.leaves)
+
+    def __getitem__(self, which: slice) -> "Trees":
+        return Trees(*(part[which] for part in vars(self).values()))
+
+    def __add__(self, later: "Trees") -> "Trees":
+        return Trees(*map(np.concatenate, zip(vars(self).values(), vars(later).values(), strict=True)))
+
+    def outputs(self, codes: np.ndarray) -> np.ndarray:
+        """Each tree's value for each row."""
+        reached = route(codes, self.features, self.thresholds)
+        return np.array([leaves.take(leaf) for leaves, leaf in zip(self.leaves, reached, strict=True)])
+
+    def total(self, codes: np.ndarray, chunk: int = 64) -> np.ndarray:
+        parts = (self[at : at + chunk].outputs(codes).sum(axis=0) for at in range(0, len(self), chunk))
+        return sum(parts, np.zeros(codes.shape[1]))
+
+
+@dataclass(frozen=True)
+class Drafts:
+    """Trees that lack their last level, each with the ``candidates`` (and bin ``shifts``) to fill it."""
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    candidates: np.ndarray
+    shifts: np.ndarray
+
+
+def quantiles(features: np.ndarray) -> np.ndarray:
+    """Cut points of each column, denser towards the tails, where the few big sellers are."""
+    shares = (1 - np.cos(np.linspace(0, np.pi, CODES - 1))) / 2
+    return np.sort(_finite(features), axis=0)[(shares * (len(features) - 1)).astype(int)].T.astype(np.float64)
+
+
+def encode(features: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
+    """A row of codes per feature, spread over the whole code range. Missing values rank lowest."""
+    columns = zip(_finite(features).T, cuts, strict=True)
+    return np.array([np.searchsorted(edges, column) * (CODES - 1) // len(edges) for column, edges in columns], np.uint8)
+
+
+def route(codes: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """The node that each row reaches in each tree after the given levels."""
+    nodes = np.zeros((len(features), codes.shape[1]), np.uint16)
+    for level in range(features.shape[1]):
+        nodes += nodes + (codes[features[:, level]] > thresholds[:, level, None])
+    return nodes
+
+
+def histograms(codes: np.ndarray, drafts: Drafts, residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """Sums of residual (real part) and curvature (imaginary) by draft, candidate, node and bin."""
+    count, width = drafts.candidates.shape
+    cells = BINS << drafts.features.shape[1]
+    sums = np.zeros((count, width * cells), np.complex64)
+    values = np.tile((residual + 1j * curvature).astype(np.complex64), width)
+    starts = (np.arange(width) * cells)[:, None]
+    for at, node in enumerate(route(codes, drafts.features, drafts.thresholds) * BINS):
+        bins = (codes[drafts.candidates[at]] + drafts.shifts[at, :, None]) // BINS
+        np.add.at(sums[at], (starts + (node + bins)).ravel(), values)
+    return sums.reshape(count, width, -1, BINS)
+
+
+def complete(drafts: Drafts, sums: np.ndarray, steps: np.ndarray, l2: float) -> tuple[Trees, np.ndarray]:
+    """Give each draft its best last split and leaves of the given step size; also rate every candidate."""
+
+    def fit(totals: np.ndarray) -> np.ndarray:
+        return totals.real**2 / (totals.imag + l2)
+
+    left = sums.astype(np.complex128).cumsum(axis=-1)
+    right = left[..., -1:] - left
+    scores = (fit(left) + fit(right)).sum(axis=2)
+    merit = scores - scores[..., -1:]
+    each = np.arange(len(sums))
+    candidate, edge = np.divmod(merit.reshape(len(sums), -1).argmax(axis=1), BINS)
+    threshold = BINS * edge + (BINS - 1) - drafts.shifts[each, candidate]
+
+    totals = np.stack([left[each, candidate, :, edge], right[each, candidate, :, edge]], axis=-1).reshape(len(sums), -1)
+    depth = drafts.features.shape[1] + 1
+    fit_by_level = [fit(totals.reshape(len(sums), 2**level, -1).sum(axis=-1)).sum(axis=1) for level in range(depth + 1)]
+    trees = Trees(
+        np.column_stack([drafts.features, drafts.candidates[each, candidate]]).astype(np.int32),
+        np.column_stack([drafts.thresholds, threshold]).astype(np.uint8),
+        np.diff(fit_by_level, axis=0).T.clip(0) * steps[:, None],
+        (steps[:, None] * totals.real / (totals.imag + l2)).astype(np.float32),
+    )
+    return trees, merit.max(axis=-1)
+
+
+def _finite(features: np.ndarray) -> np.ndarray:
+    return np.nan_to_num(features, nan=-_EXTREME, posinf=_EXTREME, neginf=-_EXTREME)

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislecast.features import pages
+from aislecast.functions import metrics
+from aislecast.functions.scalar import non_negative
+from aislecast.models import sequence
+from aislecast.models.descent import Schedule
 from aislecast.operators.encoding import Codebook
 from aislecast.operators.ranking import with_position
 from aislecast.sources.tables import Tables
@@ -38,6 +42,34 @@ def page_series_prepare(spark: SparkSession, data_dir: str, output_dir: str | No
     return stored
 
 
+def page_traffic_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, days: int = 64, seed: int = 0
+) -> DataFrame:
+    """Forecast every page's daily visits with one network learned across all pages.
+
+    It minimises the absolute error of log visits, which is close to the symmetric percentage error that
+    the job reports for the last ``days`` days of the history. A page never observed is forecast at 0.
+    """
+    out = Workspace(spark, output_dir)
+    series = pages.network_inputs(Tables(spark, data_dir).read("page_visits"))
+    schedule = Schedule(max_passes=12, absolute_error=True, seed=seed)
+    model = sequence.fit(series, sequence.Layout(days, lags=(7, 91, 182, 365)), schedule)
+    visits = F.when(F.col("seen"), non_negative(F.expm1("pred_log"))).otherwise(0.0)
+
+    def predicted_days(withhold: int) -> DataFrame:
+        known = F.greatest(F.size("history") - withhold, F.lit(0))
+        marked = series.withColumns(
+            {"seen": F.exists(F.slice("history", 1, known), F.isnotnull), "later": F.slice("history", known + 1, days)}
+        )
+        return model.predict(marked, withhold).select("*", F.posexplode("prediction").alias("day", "pred_log"))
+
+    actual = F.expm1(F.get("later", "day"))
+    error = metrics.smape(F.bround(visits), actual, actual.isNotNull()).alias("smape")
+    out.report("holdout", {**predicted_days(days).agg(error).first().asDict(), "loss_by_pass": model.losses})
+    visit_date = F.date_add(F.lit(FORECAST_START), "day").alias("visit_date")
+    return out.store("page_forecast", predicted_days(0).select("page_key", visit_date, visits.alias("visits")))
+
+
 def answer_page_requests(
     forecast: DataFrame, requests: DataFrame, out: Workspace, first_day: date = FORECAST_START
 ) -> DataFrame:

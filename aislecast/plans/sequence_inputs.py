@@ -5,15 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from aislecast.features import sequences
 from aislecast.operators.hierarchy import group_means, with_attributes
 from aislecast.operators.panel import pairs_of, sales_panel
+from aislecast.sources.files import materialize
+from aislecast.sources.schemas import PAIR
 from aislecast.sources.tables import Tables
 from aislecast.sources.workspace import Workspace
 
-CONTEXT_GRAINS = [
-    *("store", "item", "family", "class", "city", "state", "type", "cluster"),
-    *("item_city", "item_type", "item_cluster", "family_city", "family_type", "family_cluster"),
-    *("store_family", "store_class"),
-]
-
 
 def dense_series_arrays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each pair as aligned daily arrays of units, log units, promotion codes and row ids.
@@ -32,7 +28,8 @@ def impute_promo_flags(spark: SparkSession, data_dir: str, *, seed: int = 0) ->
     In the history a flag is known only on days with a sale. Left so, a model would learn that a
     promotion guarantees a sale, which does not hold for the planned flags of the future.
     """
-    return sequences.impute_flags(_panel(Tables(spark, data_dir)), seed)
+    series = materialize(sequences.offered_series(_panel(Tables(spark, data_dir)), [sequences.PROMO_CODE]))
+    return sequences.with_imputed_flags(series, seed).select(*PAIR, "unknown_days", "promo")
 
 
 def lag_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +41,7 @@ def group_mean_series(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store the daily mean log sales of sixteen groupings, which give a sparse pair a steadier context."""
     tables = Tables(spark, data_dir)
     members = with_attributes(pairs_of(tables.read("future_days")), tables.read("products"), tables.read("stores"))
-    series = group_means(tables.read("daily_sales"), members, CONTEXT_GRAINS)
+    series = group_means(tables.read("daily_sales"), members, sequences.CONTEXT_GRAINS)
     return Workspace(spark, output_dir).store("group_mean_series", series)
 
 

@@ -142,7 +142,7 @@ def group_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def summer_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar fields and the pair's June and July averages, for summer sales rows and future rows."""
     tables = Tables(spark, data_dir)
-    return context.summer_rows(sales_panel(tables.read("daily_sales"), tables.read("future_days")))
+    return context.summer_rows(sales_panel(tables.read("daily_sales"), tables.read("future_days"))).drop("row_id")
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,20 @@
-"""Session set-up and concurrent submission of independent Spark actions."""
+"""Session set-up, shipping of this package, and concurrent submission of independent Spark actions."""
 
+import io
+import threading
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from aislecast.sources import files
+
+_ARCHIVE = "aislecast-tasks.zip"
+_shipping = threading.Lock()
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +33,25 @@ def build_session(name: str = "aislecast", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable inside tasks, once per application. Only model training needs that."""
+    with _shipping:
+        if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        content, folders = io.BytesIO(), [(__package__, resources.files(__package__))]
+        with zipfile.ZipFile(content, "w") as archive:
+            while folders:
+                prefix, folder = folders.pop()
+                for entry in folder.iterdir():
+                    if entry.is_dir():
+                        folders.append((f"{prefix}/{entry.name}", entry))
+                    elif entry.name.endswith(".py"):
+                        archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
+        path = f"{files.scratch_dir(spark)}/{_ARCHIVE}"
+        files.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
+
+
 def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run ``action`` on a handful of items at once, so that their Spark jobs share the cluster.
 

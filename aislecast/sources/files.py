@@ -36,33 +36,33 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file. Fails rather than replace an existing one."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
 
-def scratch_dir(spark: SparkSession) -> str:
-    """Make a new folder that all executors can reach. It is removed when the application ends.
-
-    It lies under the session's ``spark.checkpoint.dir``. Only a local session may leave that unset.
-    """
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that all executors reach: ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="aislecast-"))
-        shared = context.getCheckpointDir()
-    folder = f"{shared.rstrip('/')}/aislecast-{uuid.uuid4().hex}"
-    system, location = _locate(spark, folder)
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="aislecast-"))
+    return context.getCheckpointDir()
+
+
+def scratch_dir(spark: SparkSession) -> str:
+    """Make a new folder inside the shared one. It is removed when the application ends."""
+    system, location = _locate(spark, f"{shared_dir(spark)}/aislecast-{uuid.uuid4().hex}")
     system.mkdirs(location)
     system.deleteOnExit(location)
-    return folder
+    return system.makeQualified(location).toString()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

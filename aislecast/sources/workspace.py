@@ -73,7 +73,7 @@ class Workspace:
         """Log a few control figures and keep them as JSON."""
         text = json.dumps(figures, default=str)
         log.info("%s: %s", name, text)
-        files.write_text(self.spark, f"{self._next('reports', name)}/report.json", text + "\n")
+        files.write_bytes(self.spark, f"{self._next('reports', name)}/report.json", f"{text}\n".encode())
 
     def _all(self, kind: str, name: str) -> list[str]:
         folder = f"{self.root}/{kind}/{name}"
