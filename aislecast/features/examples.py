@@ -26,6 +26,7 @@ from aislecast.sources.tables import Tables
 from aislecast.timeline import HORIZON, YEAR_START
 
 EXAMPLE = [*PAIR, "anchor", "weight", "labels"]
+_LABELS = {"labels": f"cast({SALES.span(0, HORIZON)} AS array<float>)"}
 _TEXT_ATTRIBUTES = ["item_family", "city", "store_state", "store_type"]
 
 
@@ -51,26 +52,20 @@ def compact(tables: Tables, anchors: Sequence[date]) -> DataFrame:
 
 def wide(tables: Tables, anchors: Sequence[date]) -> DataFrame:
     """Several hundred statistics of the pair, its item and its shelf, and its coded attributes."""
-    own = {
-        **_window_statistics(PROMOTED),
-        **per_window(recent.promo_conditional, recent.WINDOWS),
-    }
-    own_channels = [channels.SOLD, channels.PROMO_SALES, channels.PLAIN_SALES]
-    # A group's day counts as promoted if any member's is.
-    group_channels = [
-        TOTAL_SALES,
-        PROMO_COUNT,
-        PROMOTED,
+    # A pair is a group of one, so one pass describes all three. A group's day is promoted if any member's is.
+    grains = ["store_item", "item", "store_class"]
+    used = [
+        *recent.distribution_channels(TOTAL_SALES),
+        *recent.promo_conditional_channels(TOTAL_SALES),
         channels.SOLD,
-        *channels.split_by_promotion(TOTAL_SALES),
+        PROMO_COUNT,
     ]
-    shared = {**_window_statistics(PROMO_COUNT), **per_window(recent.promo_conditional, recent.WINDOWS)}
     pairs = _attributes(tables)
-    coded = materialize(Codebook(pairs, _TEXT_ATTRIBUTES).encode(pairs))
-    rows = _own(tables, anchors, own_channels, own).join(coded, PAIR)
-    rows, blocks = _with_groups(rows, tables, anchors, ["item", "store_class"], group_channels, shared)
+    rows = Codebook(pairs, _TEXT_ATTRIBUTES).encode(pairs).withColumn("anchor", F.explode(F.lit(list(anchors))))
+    rows, blocks = _with_groups(rows, tables, anchors, grains, used, _window_statistics(), _LABELS)
     attributes = ["item_class", "perishable", "store_cluster", *[f"{name}_code" for name in _TEXT_ATTRIBUTES]]
-    return pack(rows, EXAMPLE, ["own", *blocks, *attributes])
+    labelled = rows.withColumns({"weight": error_weight(), "labels": F.col("store_item_labels")})
+    return pack(labelled, EXAMPLE, [*blocks, *attributes])
 
 
 def moments_and_categories(tables: Tables, anchors: Sequence[date]) -> DataFrame:
@@ -80,7 +75,7 @@ def moments_and_categories(tables: Tables, anchors: Sequence[date]) -> DataFrame
     book = Codebook(pairs, categories)
     counts = [f"{name}_count" for name in categories]
     coded = materialize(book.encode(pairs).select(*PAIR, *counts, book.indicators(categories).alias("indicators")))
-    rows = _own(tables, anchors, [], {**compact_features(), **recent.mean_gaps(), **recent.shape()})
+    rows = _own(tables, anchors, recent.SHAPE_CHANNELS, {**compact_features(), **recent.mean_gaps(), **recent.shape()})
     return pack(rows.join(coded, PAIR), EXAMPLE, ["own", *counts, "indicators"])
 
 
@@ -106,22 +101,23 @@ def with_promotion_context(tables: Tables, anchors: Sequence[date]) -> DataFrame
     }
     products = tables.read("products")
     coded = Codebook(products, ["item_family"]).encode(products)
-    pairs = _own(tables, anchors, recent.ROW_CHANNELS, own, channels.planned_promotions()).join(coded, "item_nbr", "left")
+    own_flags = {"promo": PROMOTED.span(0, HORIZON)}
+    pairs = _own(tables, anchors, [SALES.power(2), *recent.ROW_CHANNELS], own, own_flags).join(coded, "item_nbr", "left")
     rows = context.with_shelf_competition(pairs, _panel(tables), products, anchors)
     shelf = rows.columns[len(pairs.columns) :]
     return pack(rows, EXAMPLE, ["own", "item_family_code", "item_class", "perishable", *shelf])
 
 
-def _window_statistics(promotions: Channel) -> Features:
-    """The wide model's view of a series, whether its ``sales`` channel is a pair's or a group's."""
+def _window_statistics() -> Features:
     return {
-        **per_window(partial(recent.distribution, SALES), recent.WINDOWS),
-        **per_window(partial(recent.distribution, SALES.shift(-7)), recent.WINDOWS, "prior_"),
+        **per_window(partial(recent.distribution, TOTAL_SALES), recent.WINDOWS),
+        **per_window(partial(recent.distribution, TOTAL_SALES.shift(-7)), recent.WINDOWS, "prior_"),
+        **per_window(recent.promo_conditional, recent.WINDOWS),
         **per_window(recent.recency, recent.WINDOWS[1:]),
-        **weekday_means(SALES, (4, 20)),
+        **weekday_means(TOTAL_SALES, (4, 20)),
         **recent.promotions_ahead(),
-        **{f"lag_{ago}": SALES.on(-ago) for ago in range(1, HORIZON)},
-        **{f"promo_{HORIZON + day}": promotions.on(day) for day in range(-HORIZON, HORIZON)},
+        **{f"lag_{ago}": TOTAL_SALES.on(-ago) for ago in range(1, HORIZON)},
+        **{f"promo_{HORIZON + day}": PROMO_COUNT.on(day) for day in range(-HORIZON, HORIZON)},
     }
 
 
@@ -149,7 +145,7 @@ def _own(
 ) -> DataFrame:
     """Examples with the pair's features in the array ``own``, and any ``loose`` ones as columns."""
     series = recent.active_pairs_at(_panel(tables), [SALES, PROMOTED, *used], anchors)
-    columns = {**_as_one_array("own", features), **(loose or {}), "labels": _floats(SALES.span(0, HORIZON))}
+    columns = {**_as_one_array("own", features), **(loose or {}), **_LABELS}
     return with_weight(select_features(series, [*PAIR, "anchor"], columns), tables.read("products"))
 
 
@@ -160,10 +156,11 @@ def _with_groups(
     grains: Sequence[str],
     used: Sequence[Channel],
     features: Features,
+    loose: Features | None = None,
 ) -> tuple[DataFrame, list[str]]:
-    """Attach an array of group features per grain, and name those columns."""
+    """Attach an array of group features per grain, and any ``loose`` ones as columns. Also names the arrays."""
     days = with_attributes(merge_days(_panel(tables)), tables.read("products"), tables.read("stores"))
-    groups = context.group_features(days, grains, used, anchors, _as_one_array("block", features))
+    groups = context.group_features(days, grains, used, anchors, {**_as_one_array("block", features), **(loose or {})})
     unknown = F.array_repeat(F.lit(None).cast("float"), len(features))
     columns = {f"{grain}_block": F.coalesce(f"{grain}_block", unknown) for grain in grains}
     return with_group_columns(rows, groups, {grain: grain for grain in grains}).withColumns(columns), list(columns)

@@ -16,6 +16,7 @@ from aislecast.features.channels import (
     SOLD,
     means,
     per_window,
+    split_by_promotion,
 )
 from aislecast.functions import windows
 from aislecast.functions.windows import Channel, array
@@ -26,7 +27,10 @@ from aislecast.timeline import HORIZON, YEAR_START
 WINDOWS = (3, 7, 14, 30, 60, 140)
 # The longest window, also when seen from a week earlier.
 LOOK_BACK = 147
-DAILY_DECAY = 0.9
+
+# y / (y + 1) is 0 on an empty day, unlike the 1 / (y + 1) of a harmonic mean, which is 1 minus it.
+_SATURATED = SALES.derived("saturated", "{} / ({} + 1)")
+SHAPE_CHANNELS = (*(SALES.power(exponent) for exponent in (2, 3, 4)), _SATURATED)
 
 # Sales and counts of the history rows whose flag is known to be on, or off.
 ROW_CHANNELS = PROMO_ROW_SALES, PROMO_ROWS, NORMAL_ROW_SALES, NORMAL_ROWS = (
@@ -56,14 +60,23 @@ def spread(values: str, size: int, mean: str) -> dict[str, str]:
 
 
 def trailing_spread(channel: Channel, days: int) -> dict[str, str]:
-    return spread(channel.last(days), days, channel.mean(days))
+    """The spread of the last days. Needs the channel's ``power(2)``."""
+    return {**spread(channel.last(days), days, channel.mean(days)), "std": channel.deviation(days)}
+
+
+def distribution_channels(sales: Channel) -> list[Channel]:
+    return [sales, sales.power(2), sales.compounded]
+
+
+def promo_conditional_channels(sales: Channel) -> list[Channel]:
+    return [PROMOTED, *(channel for part in split_by_promotion(sales) for channel in (part, part.compounded))]
 
 
 def distribution(channel: Channel, days: int) -> dict[str, str]:
     """The spread of the last days, their sum with fading weights, and the mean day-to-day change."""
     return {
         **trailing_spread(channel, days),
-        "decay": windows.decayed_sum(channel.last(days), DAILY_DECAY),
+        "decay": channel.decayed_total(days),
         "diff": f"({channel.on(-1)} - {channel.on(-days)}) / {days - 1}",
     }
 
@@ -99,7 +112,7 @@ def shape() -> Features:
     return {
         **{f"_sums_{n}": windows.central_sums(SALES.last(n), n) for n in sorted({*plain, *corrected})},
         **{f"var_{n}": f"coalesce(_sums_{n}.s2 / {n - 1}, 0)" for n in plain},
-        **{f"hmean_{n}": windows.shifted_harmonic_mean(SALES.last(n), n) for n in plain},
+        **{f"hmean_{n}": f"{n} / ({n} - {_SATURATED.total(n)})" for n in plain},
         **{f"skew_{n}": f"coalesce({skew(n)}, 0)" for n in plain[1:]},
         **{f"kurt_{n}": f"coalesce({kurtosis(n)}, 0)" for n in plain[1:]},
         **{f"adj_skew_{n}": f"coalesce({skew(n)} * sqrt({n * (n - 1)}) / {n - 2}, 0)" for n in corrected},
@@ -114,9 +127,9 @@ def promo_conditional(days: int) -> dict[str, str]:
     promoted_days = PROMOTED.total(days)
     return {
         "promo_mean": f"try_divide({PROMO_SALES.total(days)}, {promoted_days})",
-        "promo_decay": windows.decayed_sum(PROMO_SALES.last(days), DAILY_DECAY),
+        "promo_decay": PROMO_SALES.decayed_total(days),
         "plain_mean": f"try_divide({PLAIN_SALES.total(days)}, {days} - {promoted_days})",
-        "plain_decay": windows.decayed_sum(PLAIN_SALES.last(days), DAILY_DECAY),
+        "plain_decay": PLAIN_SALES.decayed_total(days),
     }
 
 

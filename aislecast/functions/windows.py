@@ -9,6 +9,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
+from aislecast.timeline import FORECAST_START
+
+DAILY_DECAY = 0.9
+_PRECISE_SHARE = "1e-4"
+
 
 @dataclass(frozen=True)
 class Channel:
@@ -35,6 +40,18 @@ class Channel:
         """The column of running totals taken over every seventh day."""
         return f"{self.name}_running_by_weekday"
 
+    def derived(self, suffix: str, template: str) -> Channel:
+        """A companion channel that holds a function of the daily value, which ``template`` names ``{}``."""
+        return replace(self, name=f"{self.name}_{suffix}", daily=template.replace("{}", f"({self.daily})"))
+
+    def power(self, exponent: int) -> Channel:
+        return self.derived(f"power{exponent}", " * ".join(["{}"] * exponent))
+
+    @property
+    def compounded(self) -> Channel:
+        """The value carried to a fixed day at the rate ``DAILY_DECAY``, which makes fading sums plain ones."""
+        return self.derived("compounded", f"{{}} * max({_fading('salesdate')}) {{day}}")
+
     def shift(self, days: int | str) -> Channel:
         """The channel seen from ``days`` later; ``days`` may be a SQL expression."""
         if isinstance(days, str):
@@ -58,6 +75,26 @@ class Channel:
     def mean(self, days: int) -> str:
         return f"({self.total(days)} / {days})"
 
+    def decayed_total(self, days: int) -> str:
+        """Yesterday counts fully, each earlier day ``DAILY_DECAY`` times its successor. Needs ``compounded``."""
+        yesterday = f"date_add(anchor, {self._index(-1)} - origin)"
+        return f"({self.compounded.total(days)} / {_fading(yesterday)})"
+
+    def deviation(self, days: int) -> str:
+        """The sample standard deviation of the last days. Needs ``power(2)``."""
+        squares = f"({self.power(2).total(days)} - pow({self.total(days)}, 2) / {days})"
+        exact = deviation(self.last(days), days, self.mean(days))
+        return f"if({self.power(2)._resolves(squares)}, sqrt({squares} / {days - 1}), {exact})"
+
+    def central_sums(self, days: int) -> str:
+        """``central_sums`` of the last days. Needs the powers 2, 3 and 4."""
+        mean, (t2, t3, t4) = self.mean(days), (self.power(exponent).total(days) for exponent in (2, 3, 4))
+        s2 = f"({t2} - {days} * pow({mean}, 2))"
+        s3 = f"{t3} - {mean} * ({t2} + 2 * {s2})"
+        s4 = f"{t4} - {mean} * (4 * {t3} - 3 * {mean} * ({t2} + {s2}))"
+        is_precise = self.power(4)._resolves(f"pow({s2}, 2) / {days}")
+        return f"if({is_precise}, struct({s2} AS s2, {s3} AS s3, {s4} AS s4), {central_sums(self.last(days), days)})"
+
     def weekdays(self, weeks: int) -> str:
         """The array of the values on the anchor's weekday in the last ``weeks`` weeks."""
         return array(self.on(-7 * ago) for ago in range(weeks, 0, -1))
@@ -67,6 +104,13 @@ class Channel:
             return self.on(-7)
         return f"({self._growth(self.running_by_weekday, -7 * weeks - 7, -7)} / {weeks})"
 
+    def _resolves(self, difference: str) -> str:
+        """Whether a difference of running totals is large enough to keep ten digits.
+
+        It is not for a nearly flat window, whose days then have to be visited one by one.
+        """
+        return f"{difference} > {_PRECISE_SHARE} * {self.running}[{self._index(-1)}]"
+
     def _index(self, day: int) -> str:
         return f"{self.origin} + {self.offset + day}"
 
@@ -113,11 +157,6 @@ def decayed_sum(values: str, rate: float) -> str:
     return f"aggregate({values}, 0D, (s, v) -> s * {rate!r}D + v)"
 
 
-def shifted_harmonic_mean(values: str, size: int) -> str:
-    """Harmonic mean of the values plus one, which stays defined on days without sales."""
-    return f"({size} / aggregate({values}, 0D, (s, v) -> s + 1 / (v + 1)))"
-
-
 def zero_count(values: str, size: int) -> str:
     return f"({size} - size(array_remove({values}, 0D)))"
 
@@ -130,3 +169,8 @@ def days_since_last(flags: str, size: int) -> str:
 def days_since_first(flags: str, size: int) -> str:
     """How far from the window's end its first 1 lies; 0 without one."""
     return f"int(coalesce({size + 1} - nullif(array_position({flags}, 1), 0), 0))"
+
+
+def _fading(day: str) -> str:
+    """What is left of a day's value on ``FORECAST_START``. Doubles hold this for 18 years either side."""
+    return f"pow({DAILY_DECAY}D, datediff(DATE '{FORECAST_START}', {day}))"

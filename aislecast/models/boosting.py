@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +34,8 @@ _PASSES_PER_REFRESH = 6
 class Settings:
     """How to boost.
 
-    ``candidates`` features compete for each new split, and ``l2`` shrinks leaves with few rows. With a
-    ``patience``, a model stops once that many rounds have not lowered its holdout loss by the share
+    ``candidates`` features, each in ``bins`` bins, compete for a new split, and ``l2`` shrinks leaves with
+    few rows. With a ``patience``, a model stops once that many rounds have not lowered its holdout loss by the share
     ``min_gain``. With ``stop_together``, all models follow their median progress, so that an unusual
     holdout day cannot cut its horizon short. ``classify`` learns the log odds of a 0/1 label.
     """
@@ -43,16 +44,17 @@ class Settings:
     max_rounds: int = 500
     depth: int = 5
     candidates: int = 10
-    l2: float = 30.0
+    bins: Literal[16, 32, 64] = 32
+    l2: float = 10.0
     patience: int | None = None
     min_gain: float = 0.0
     stop_together: bool = False
     classify: bool = False
 
     @property
-    def steps(self) -> np.ndarray:
-        """The learning rate of each round of a pass, times the share of the residual left by then."""
-        return self.learning_rate * (1 - self.learning_rate) ** np.arange(max(1, round(1 / self.learning_rate)))
+    def rounds_per_pass(self) -> int:
+        """The trees of a pass fit the same residuals. This many together take at most one full step."""
+        return max(1, int(1 / self.learning_rate))
 
 
 @dataclass(frozen=True)
@@ -208,7 +210,7 @@ class _Run:
         odds = (label_sum + 0.5) / (weights[0] - label_sum + 0.5) if settings.classify else None
         self.start = float(np.log(odds) if settings.classify else label_sum / (weights[0] or 1))
         self.trees = Trees.blank(0, settings.depth)
-        self.latest = Trees.blank(len(settings.steps), settings.depth)
+        self.latest = Trees.blank(settings.rounds_per_pass, settings.depth)
         # The first passes only bring the first trees to their full depth, a level each.
         self.levels = 0
         self.losses = np.zeros((0, 2))
@@ -221,9 +223,12 @@ class _Run:
     def request(self) -> _Request:
         """Draft the next trees. Features that did well lately are the likelier candidates."""
         draws = self.random.exponential(size=(len(self.latest), len(self.usable))) / self.promise[self.usable]
-        candidates = self.usable[draws.argsort(axis=1)[:, : self.settings.candidates]]
-        shifts = self.random.integers(trees.BINS, size=candidates.shape, dtype=np.uint8)
-        drafts = Drafts(self.latest.features[:, 1:], self.latest.thresholds[:, 1:], candidates, shifts)
+        # Never more than half the features, or all trees of a pass would choose alike.
+        count = min(self.settings.candidates, math.ceil(len(self.usable) / 2))
+        candidates = self.usable[draws.argsort(axis=1)[:, :count]]
+        bin_width = 256 // self.settings.bins
+        shifts = self.random.integers(bin_width, size=candidates.shape, dtype=np.uint8)
+        drafts = Drafts(self.latest.features[:, 1:], self.latest.thresholds[:, 1:], candidates, shifts, bin_width)
         measured = len(self.losses)
         return _Request(self.target, self.trees[self.in_scores : measured], self.trees[measured:], drafts)
 
@@ -253,7 +258,7 @@ def _run_pass(data: RDD, runs: dict[int, _Run], settings: Settings) -> None:
 
     def grow(record: tuple) -> tuple:
         model, (losses, sums) = record
-        return model, losses, *trees.complete(requests[model].drafts, sums, settings.steps, settings.l2)
+        return model, losses, *trees.complete(requests[model].drafts, sums, settings.learning_rate, settings.l2)
 
     for model, *result in blocks.sum_by_key(data.mapPartitions(summarize), len(runs)).map(grow).collect():
         runs[model].record(*result, requests[model].drafts.candidates)

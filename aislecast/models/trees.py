@@ -8,9 +8,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Features are coded 0..239. A histogram sees them in 16 coarse bins whose edges move by a random
-# shift, so that histograms stay small while the trees together can use every threshold.
-CODES, BINS = 240, 16
+# Features are coded as bytes. A histogram sees them in bins of up to 16 codes whose edges move by a
+# random shift, so that histograms stay small while the trees together can use every threshold.
+CODES = 256 - 16
 NO_SPLIT = 255
 _EXTREME = 1e30
 
@@ -33,7 +33,7 @@ class Trees:
     def __len__(self) -> int:
         return len(self.leaves)
 
-    def __getitem__(self, which: slice) -> "Trees":
+    def __getitem__(self, which: slice | np.ndarray) -> "Trees":
         return Trees(*(part[which] for part in vars(self).values()))
 
     def __add__(self, later: "Trees") -> "Trees":
@@ -57,6 +57,7 @@ class Drafts:
     thresholds: np.ndarray
     candidates: np.ndarray
     shifts: np.ndarray
+    bin_width: int
 
 
 def quantiles(features: np.ndarray) -> np.ndarray:
@@ -82,18 +83,19 @@ def route(codes: np.ndarray, features: np.ndarray, thresholds: np.ndarray) -> np
 def histograms(codes: np.ndarray, drafts: Drafts, residual: np.ndarray, curvature: np.ndarray) -> np.ndarray:
     """Sums of residual (real part) and curvature (imaginary) by draft, candidate, node and bin."""
     count, width = drafts.candidates.shape
-    cells = BINS << drafts.features.shape[1]
+    bin_count = 256 // drafts.bin_width
+    cells = bin_count << drafts.features.shape[1]
     sums = np.zeros((count, width * cells), np.complex64)
     values = np.tile((residual + 1j * curvature).astype(np.complex64), width)
     starts = (np.arange(width) * cells)[:, None]
-    for at, node in enumerate(route(codes, drafts.features, drafts.thresholds) * BINS):
-        bins = (codes[drafts.candidates[at]] + drafts.shifts[at, :, None]) // BINS
+    for at, node in enumerate(route(codes, drafts.features, drafts.thresholds) * bin_count):
+        bins = (codes[drafts.candidates[at]] + drafts.shifts[at, :, None]) // drafts.bin_width
         np.add.at(sums[at], (starts + (node + bins)).ravel(), values)
-    return sums.reshape(count, width, -1, BINS)
+    return sums.reshape(count, width, -1, bin_count)
 
 
-def complete(drafts: Drafts, sums: np.ndarray, steps: np.ndarray, l2: float) -> tuple[Trees, np.ndarray]:
-    """Give each draft its best last split and leaves of the given step size; also rate every candidate."""
+def complete(drafts: Drafts, sums: np.ndarray, learning_rate: float, l2: float) -> tuple[Trees, np.ndarray]:
+    """Give each draft its best last split and its leaves, strongest tree first; also rate every candidate."""
 
     def fit(totals: np.ndarray) -> np.ndarray:
         return totals.real**2 / (totals.imag + l2)
@@ -103,8 +105,8 @@ def complete(drafts: Drafts, sums: np.ndarray, steps: np.ndarray, l2: float) ->
     scores = (fit(left) + fit(right)).sum(axis=2)
     merit = scores - scores[..., -1:]
     each = np.arange(len(sums))
-    candidate, edge = np.divmod(merit.reshape(len(sums), -1).argmax(axis=1), BINS)
-    threshold = BINS * edge + (BINS - 1) - drafts.shifts[each, candidate]
+    candidate, edge = np.divmod(merit.reshape(len(sums), -1).argmax(axis=1), sums.shape[-1])
+    threshold = drafts.bin_width * (edge + 1) - 1 - drafts.shifts[each, candidate]
 
     totals = np.stack([left[each, candidate, :, edge], right[each, candidate, :, edge]], axis=-1).reshape(len(sums), -1)
     depth = drafts.features.shape[1] + 1
@@ -112,10 +114,10 @@ def complete(drafts: Drafts, sums: np.ndarray, steps: np.ndarray, l2: float) ->
     trees = Trees(
         np.column_stack([drafts.features, drafts.candidates[each, candidate]]).astype(np.int32),
         np.column_stack([drafts.thresholds, threshold]).astype(np.uint8),
-        np.diff(fit_by_level, axis=0).T.clip(0) * steps[:, None],
-        (steps[:, None] * totals.real / (totals.imag + l2)).astype(np.float32),
+        np.diff(fit_by_level, axis=0).T.clip(0),
+        (learning_rate * totals.real / (totals.imag + l2)).astype(np.float32),
     )
-    return trees, merit.max(axis=-1)
+    return trees[np.argsort(-trees.gains.sum(axis=1))], merit.max(axis=-1)
 
 
 def _finite(features: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.functions.scalar import log_units
+from aislecast.session import across_all_cores
 from aislecast.sources.schemas import PAIR
 
 ATTRIBUTES = {
@@ -70,7 +71,7 @@ def traffic_exposure(members: DataFrame, traffic: DataFrame, grains: Sequence[st
     row per store, so it can be brought together first, and the days need no shuffle of their own.
     """
     presence = to_groups(members, grains, ["store_nbr"]).groupBy(*GROUP, "store_nbr").count().repartition(*GROUP)
-    exposed = presence.join(traffic.dropna(subset=["txn_count"]), "store_nbr")
+    exposed = across_all_cores(presence, GROUP).join(traffic.dropna(subset=["txn_count"]), "store_nbr")
     return exposed.groupBy(*GROUP, "salesdate").agg(F.sum(F.col("count") * F.col("txn_count")).alias("txn_total"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.functions.windows import Channel, array
+from aislecast.session import across_all_cores
 from aislecast.timeline import add_days
 
 # Feature names with their SQL expressions. A name that starts with "_" is an intermediate value:
@@ -38,7 +39,7 @@ def pack_series(
     length = (last - first).days + 1
     week_count = (length + 6) // 7
     weeks = _to_weeks(panel, keys, channels, first, week_count)
-    runs = _to_runs(weeks, keys, channels, week_count)
+    runs = _to_runs(across_all_cores(weeks, keys), keys, channels, week_count)
 
     def joined(column: str, padding: str):
         pieces = f"flatten(sort_array(collect_list(struct(week, {column}))).{column})"

@@ -41,7 +41,7 @@ def group_mean_series(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store the daily mean log sales of sixteen groupings, which give a sparse pair a steadier context."""
     tables = Tables(spark, data_dir)
     members = with_attributes(pairs_of(tables.read("future_days")), tables.read("products"), tables.read("stores"))
-    series = group_means(tables.read("daily_sales"), members, sequences.CONTEXT_GRAINS)
+    series = group_means(tables.read("daily_sales"), materialize(members), sequences.CONTEXT_GRAINS)
     return Workspace(spark, output_dir).store("group_mean_series", series)
 
 

@@ -28,12 +28,12 @@ def trailing_distribution_features(spark: SparkSession, data_dir: str) -> DataFr
         **across_windows(partial(recent.distribution, SALES), recent.WINDOWS, "recent_"),
         **across_windows(partial(recent.distribution, SALES.shift(-7)), recent.WINDOWS, "prior_"),
     }
-    return _describe(_history(spark, data_dir), [SALES], 7, features)
+    return _describe(_history(spark, data_dir), recent.distribution_channels(SALES), 7, features)
 
 
 def shape_moment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Higher moments of recent sales, which tell steady sellers from those with rare spikes."""
-    return _describe(_history(spark, data_dir), [SALES], 9, recent.shape())
+    return _describe(_history(spark, data_dir), [SALES, *recent.SHAPE_CHANNELS], 9, recent.shape())
 
 
 def weekday_distribution_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def weekday_distribution_features(spark: SparkSession, data_dir: str) -> DataFra
 
 def promo_conditional_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent sales on promoted days and on the other days, so that a model can pick the fitting level."""
-    used = [PROMOTED, channels.PROMO_SALES, channels.PLAIN_SALES]
+    used = recent.promo_conditional_channels(SALES)
     return _describe(_panel(spark, data_dir), used, 7, per_window(recent.promo_conditional, recent.WINDOWS))
 
 
@@ -110,10 +110,9 @@ def staged_horizon_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_promo_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and rival promotions on the pair's shelf, for pairs whose item is in the product list."""
     panel, products, anchors = _panel(spark, data_dir), Tables(spark, data_dir).read("products"), recent_anchors(8)
-    own_flags = channels.planned_promotions()
-    pairs = _describe(panel, [PROMOTED], 8, own_flags).join(products.select("item_nbr", "item_class"), "item_nbr")
-    pairs = pairs.select(*PAIR, "anchor", "item_class", *own_flags)
-    return context.with_shelf_competition(pairs, panel, products, anchors).drop("item_class", *own_flags)
+    own_flags = _describe(panel, [PROMOTED], 8, {"promo": PROMOTED.span(0, HORIZON)})
+    pairs = own_flags.join(products, "item_nbr").select(*own_flags.columns, "item_class")
+    return context.with_shelf_competition(pairs, panel, products, anchors).drop("item_class", "promo")
 
 
 def group_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +131,7 @@ def group_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     features = {name: sql for family in families for name, sql in family.items()}
     days = with_attributes(sales_panel(tables.read("daily_sales")), *lists)
-    groups = context.group_features(days, list(prefixes), [TOTAL_SALES, PROMO_COUNT], anchors, features)
+    groups = context.group_features(days, list(prefixes), [TOTAL_SALES, TOTAL_SALES.power(2), PROMO_COUNT], anchors, features)
     pairs = with_attributes(pairs_of(tables.raw("daily_sales").where(F.col("salesdate") >= YEAR_START)), *lists)
     described = with_group_columns(pairs.withColumn("anchor", F.explode(F.lit(anchors))), groups, prefixes)
     columns = [f"{prefix}_{name}" for family in families for prefix in prefixes.values() for name in family]

@@ -3,15 +3,16 @@
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.sources import files
 
+_BYTES_PER_CORE = 16 * 2**20
 _ARCHIVE = "aislecast-tasks.zip"
 _shipping = threading.Lock()
 
@@ -52,6 +53,18 @@ def ship_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(path)
 
 
+def across_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition rows that stem from small files by ``keys``, into a task per core, ahead of costly work.
+
+    Adaptive execution sizes tasks by shuffled bytes and would give a small input to one or two cores.
+    Larger inputs are left to it.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
+    return rows.repartition(cores, *keys) if size < cores * _BYTES_PER_CORE else rows
+
+
 def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run ``action`` on a handful of items at once, so that their Spark jobs share the cluster.
 

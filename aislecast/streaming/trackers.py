@@ -14,7 +14,7 @@ from aislecast.sources.files import materialize
 from aislecast.sources.schemas import PAIR, PAIR_DAY
 from aislecast.sources.tables import Tables
 from aislecast.sources.workspace import Workspace
-from aislecast.streaming.upkeep import arriving_sales, catch_up
+from aislecast.streaming.upkeep import arriving_sales, catch_up, first_arrivals
 
 
 def track_store_families(
@@ -23,8 +23,7 @@ def track_store_families(
     """Keep the daily average log sales of each store and family, from which its features are built."""
     keys = ["store_nbr", "item_family", "salesdate"]
     totals = (
-        arriving_sales(spark, inbox, files_per_batch)
-        .dropDuplicates(PAIR_DAY)
+        first_arrivals(arriving_sales(spark, inbox, files_per_batch).select(*PAIR_DAY, "unit_sales"))
         .join(Tables(spark, data_dir).read("products"), "item_nbr")
         .groupBy(*keys)
         .agg(F.count("*").alias("n_rows"), F.sum(log_units()).alias("log_sales"))
@@ -37,7 +36,7 @@ def track_series_life(
     spark: SparkSession, output_dir: str | None = None, *, inbox: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Keep each pair's life statistics, and whether it now counts as discontinued."""
-    lives = lifecycle.life_statistics(arriving_sales(spark, inbox, files_per_batch).dropDuplicates(PAIR_DAY))
+    lives = lifecycle.life_statistics(first_arrivals(arriving_sales(spark, inbox, files_per_batch).drop("row_id")))
     flagged = lives.drop("span_days").withColumn("discontinued", lifecycle.is_discontinued())
     return catch_up(flagged, PAIR, Workspace(spark, output_dir), "series_life")
 
@@ -48,12 +47,11 @@ def track_forecast_error(
     """Keep the standing forecast's log error and bias per store and day, over the sales recorded so far."""
     tables, keys = Tables(spark, data_dir), ["store_nbr", "salesdate"]
     standing = tables.read("holdout_forecast").dropna(subset=["pred_sales"])
+    weighted = materialize(scoring.with_weight(standing, tables.read("products"), "inner"))
     forecast, actual = log_units("pred_sales"), log_units()
     errors = (
-        arriving_sales(spark, inbox, files_per_batch)
         # Joining first keeps only the forecast days in the state.
-        .join(materialize(scoring.with_weight(standing, tables.read("products"), "inner")), PAIR_DAY)
-        .dropDuplicates(PAIR_DAY)
+        first_arrivals(arriving_sales(spark, inbox, files_per_batch).join(weighted, PAIR_DAY))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_rows"),

@@ -3,10 +3,11 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.operators.merge import upsert
-from aislecast.sources.schemas import SCHEMAS
+from aislecast.sources.schemas import PAIR_DAY, SCHEMAS
 from aislecast.sources.workspace import Workspace
 
 # Copies and late rows may arrive at any time, so there is no watermark and the state holds a key for
@@ -25,6 +26,20 @@ def arriving_sales(spark: SparkSession, inbox: str, files_per_batch: int) -> Dat
     return spark.readStream.schema(SCHEMAS["daily_sales"]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
+def first_arrivals(sales: DataFrame) -> DataFrame:
+    """Each row of a sales stream once.
+
+    Streaming deduplication has no map-side step, so a row that arrives a million times would land in one
+    task a million times. Copies that arrive together are therefore collapsed before the shuffle.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return sales.mapInArrow(collapse, sales.schema).dropDuplicates(PAIR_DAY)
+
+
 def catch_up(aggregate: DataFrame, keys: Sequence[str], out: Workspace, name: str) -> DataFrame:
     """Process the files that have arrived since the last call, and return the updated table.
 

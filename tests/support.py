@@ -1,7 +1,9 @@
 """Helpers shared by the tests."""
 
+import inspect
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
@@ -9,11 +11,34 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.sources.schemas import SCHEMAS
 
 
+@dataclass(frozen=True)
+class JobRun:
+    """What a job returned, how Spark computed that, and where the job wrote its outputs."""
+
+    table: pa.Table
+    plan: str
+    output_dir: Path
+
+    @staticmethod
+    def of(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, output_dir: Path) -> "JobRun":
+        writes = "output_dir" in inspect.signature(job).parameters
+        result = job(spark, data_dir, str(output_dir)) if writes else job(spark, data_dir)
+        return JobRun(result.toArrow(), physical_plan(result), output_dir)
+
+    @property
+    def rows(self) -> pd.DataFrame:
+        return self.table.to_pandas()
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a data folder."""
     database = duckdb.connect()
@@ -34,9 +59,8 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Doubles may differ by rounding."""
-    found = actual.toArrow()
     assert [(f.name, _kind(f.type)) for f in found.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
     assert found.num_rows == expected.num_rows
     exact = [f.name for f in found.schema if not pa.types.is_floating(f.type) and not pa.types.is_list(f.type)]
