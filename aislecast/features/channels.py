@@ -24,7 +24,10 @@ type WindowStatistics = Callable[[int], dict[str, str]]
 def split_by_promotion(sales: Channel) -> tuple[Channel, Channel]:
     """A sales channel on promoted days only, and on the other days only."""
     promoted = f"coalesce({PROMOTED.daily}, 0)"
-    return Channel("promo_sales", f"{sales.daily} * {promoted}"), Channel("plain_sales", f"{sales.daily} * (1 - {promoted})")
+    return (
+        Channel("promo_sales", f"{sales.daily} * {promoted}"),
+        Channel("plain_sales", f"{sales.daily} * (1 - {promoted})"),
+    )
 
 
 PROMO_SALES, PLAIN_SALES = split_by_promotion(SALES)

@@ -14,10 +14,11 @@ from pyspark.sql.types import ArrayType
 
 from aislecast.features import channels, context, recent
 from aislecast.features.channels import PROMO_COUNT, PROMOTED, SALES, TOTAL_SALES, means, per_window, weekday_means
+from aislecast.functions.scalar import error_weight
 from aislecast.functions.windows import Channel, array
 from aislecast.operators.encoding import Codebook
 from aislecast.operators.hierarchy import with_attributes, with_group_columns
-from aislecast.operators.panel import merge_days, pairs_of, sales_panel
+from aislecast.operators.panel import merge_days, pairs_of
 from aislecast.operators.scoring import with_weight
 from aislecast.operators.series import Features, select_features
 from aislecast.sources.files import materialize
@@ -101,9 +102,9 @@ def with_promotion_context(tables: Tables, anchors: Sequence[date]) -> DataFrame
     }
     products = tables.read("products")
     coded = Codebook(products, ["item_family"]).encode(products)
-    own_flags = {"promo": PROMOTED.span(0, HORIZON)}
-    pairs = _own(tables, anchors, [SALES.power(2), *recent.ROW_CHANNELS], own, own_flags).join(coded, "item_nbr", "left")
-    rows = context.with_shelf_competition(pairs, _panel(tables), products, anchors)
+    used, own_flags = [SALES.power(2), *recent.ROW_CHANNELS], {"promo": PROMOTED.span(0, HORIZON)}
+    pairs = _own(tables, anchors, used, own, own_flags).join(coded, "item_nbr", "left")
+    rows = context.with_shelf_competition(pairs, tables.raw_panel(), products, anchors)
     shelf = rows.columns[len(pairs.columns) :]
     return pack(rows, EXAMPLE, ["own", "item_family_code", "item_class", "perishable", *shelf])
 
@@ -131,20 +132,16 @@ def _as_one_array(name: str, features: Features) -> Features:
     return {**helpers, name: array(f"float({sql})" for feature, sql in features.items() if feature not in helpers)}
 
 
-def _panel(tables: Tables) -> DataFrame:
-    return sales_panel(tables.raw("daily_sales"), tables.read("future_days"))
-
-
 def _attributes(tables: Tables) -> DataFrame:
     active = pairs_of(tables.raw("daily_sales").where(F.col("salesdate") >= YEAR_START))
-    return materialize(with_attributes(active, tables.read("products"), tables.read("stores")))
+    return materialize(with_attributes(active, *tables.lists()))
 
 
 def _own(
     tables: Tables, anchors: Sequence[date], used: Sequence[Channel], features: Features, loose: Features | None = None
 ) -> DataFrame:
     """Examples with the pair's features in the array ``own``, and any ``loose`` ones as columns."""
-    series = recent.active_pairs_at(_panel(tables), [SALES, PROMOTED, *used], anchors)
+    series = recent.active_pairs_at(tables.raw_panel(), [SALES, PROMOTED, *used], anchors)
     columns = {**_as_one_array("own", features), **(loose or {}), **_LABELS}
     return with_weight(select_features(series, [*PAIR, "anchor"], columns), tables.read("products"))
 
@@ -159,7 +156,7 @@ def _with_groups(
     loose: Features | None = None,
 ) -> tuple[DataFrame, list[str]]:
     """Attach an array of group features per grain, and any ``loose`` ones as columns. Also names the arrays."""
-    days = with_attributes(merge_days(_panel(tables)), tables.read("products"), tables.read("stores"))
+    days = with_attributes(merge_days(tables.raw_panel()), *tables.lists())
     groups = context.group_features(days, grains, used, anchors, {**_as_one_array("block", features), **(loose or {})})
     unknown = F.array_repeat(F.lit(None).cast("float"), len(features))
     columns = {f"{grain}_block": F.coalesce(f"{grain}_block", unknown) for grain in grains}

@@ -83,5 +83,7 @@ def _at_anchor_weeks(
     weeks = anchor_weeks(fiscal_weeks)
     # A calendar without anchor weeks gives no rows, whichever day the series are cut at.
     starts = sorted({row.anchor for row in weeks.collect()}) or [FORECAST_START]
-    series = series_at(panel, keys, channels, starts, back=7 * _WEEKS_BACK, ahead=7 * WEEKS_AHEAD, sold_since=sold_since)
+    series = series_at(
+        panel, keys, channels, starts, back=7 * _WEEKS_BACK, ahead=7 * WEEKS_AHEAD, sold_since=sold_since
+    )
     return select_features(series.join(F.broadcast(weeks), "anchor"), [*keys, "wknum"], features)

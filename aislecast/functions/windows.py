@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from aislecast.timeline import FORECAST_START
 
 DAILY_DECAY = 0.9
-_PRECISE_SHARE = "1e-4"
+_PRECISE_SHARE = "1e-5"
 
 
 @dataclass(frozen=True)

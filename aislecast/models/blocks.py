@@ -27,7 +27,7 @@ def as_matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(column), -1)
 
 
-def as_blocks[B](rows: DataFrame, values: int, convert: Callable[[pa.RecordBatch], B]) -> "RDD[B]":
+def as_blocks[B](rows: DataFrame, values: int, convert: Callable[[pa.RecordBatch], B]) -> RDD[B]:
     """Deal the rows, ``values`` numbers in all, evenly over the cluster and cache each batch converted.
 
     ``rows`` should be a stored table, so that a block lost with its executor is rebuilt identically.
@@ -45,11 +45,11 @@ def as_blocks[B](rows: DataFrame, values: int, convert: Callable[[pa.RecordBatch
     return cached(packed.rdd.map(lambda row: convert(pickle.loads(row.block))))
 
 
-def cached[B](blocks: "RDD[B]") -> "RDD[B]":
+def cached[B](blocks: RDD[B]) -> RDD[B]:
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def checkpointed[B](blocks: "RDD[B]") -> "RDD[B]":
+def checkpointed[B](blocks: RDD[B]) -> RDD[B]:
     """Also save cached blocks to the shared folder, so that no later task has to carry their lineage."""
     if blocks.context.getCheckpointDir():
         blocks.checkpoint()
@@ -75,7 +75,9 @@ def _sum_within_groups(partials: RDD, groups: int, keys: int) -> RDD:
     return salted.reduceByKey(add, groups * keys).map(lambda record: (record[0][0], record[1]))
 
 
-def with_prediction(rows: DataFrame, inputs: Sequence[str], predict: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+def with_prediction(
+    rows: DataFrame, inputs: Sequence[str], predict: Callable[[pa.RecordBatch], np.ndarray]
+) -> DataFrame:
     """Replace the ``inputs`` columns by ``prediction``, an array of each row's model outputs."""
     ship_package(rows.sparkSession)
     kept = [field for field in rows.schema if field.name not in inputs]

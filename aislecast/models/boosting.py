@@ -11,7 +11,9 @@ Each new tree keeps all but the oldest split of a predecessor, so one histogram
 split and leaf rests on all training rows, and only finished trees leave the executors.
 """
 
+import logging
 import math
+import time
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -26,6 +28,8 @@ from pyspark.sql import functions as F
 from aislecast.models import blocks, trees
 from aislecast.models.trees import Drafts, Trees
 
+log = logging.getLogger(__name__)
+
 # The cached scores take in the new trees this often; in between, each pass applies them afresh.
 _PASSES_PER_REFRESH = 6
 
@@ -105,6 +109,7 @@ def fit(rows: DataFrame, targets: Sequence[Target], settings: Settings) -> Ensem
     ``features`` and ``labels`` are arrays of fixed length. A null label hides the row from its models.
     A model without any training row predicts 0.
     """
+    started = time.monotonic()
     values = rows.agg(F.sum(F.size("features"))).first()[0]
     if not values:
         return Ensemble([], [Model(0.0, Trees.blank(0, settings.depth), np.zeros((0, 2))) for _ in targets])
@@ -112,7 +117,7 @@ def fit(rows: DataFrame, targets: Sequence[Target], settings: Settings) -> Ensem
     # Blocks are even draws from the rows, so the mean of their quantiles is as good as the exact ones.
     size, quantile_sums, label_sums, weights = raw.map(lambda block: block.profile(targets)).treeReduce(blocks.add)
     cuts = [np.unique(edges.astype(np.float32)) for edges in quantile_sums / size]
-    runs = [_Run(target, settings, len(cuts), *sums) for target, *sums in zip(targets, label_sums, weights, strict=True)]
+    runs = [_Run(target, settings, len(cuts), label_sums[at], weights[at]) for at, target in enumerate(targets)]
     encoded = raw.map(partial(_Block.encoded, cuts=cuts, starts=[run.start for run in runs]))
     held = [raw, blocks.checkpointed(blocks.cached(encoded))]
     try:
@@ -128,6 +133,8 @@ def fit(rows: DataFrame, targets: Sequence[Target], settings: Settings) -> Ensem
     finally:
         for cache in held:
             cache.unpersist()
+    rounds = [len(run.losses) for run in runs]
+    log.info("boosted %d trees in %d passes and %.1f s", sum(rounds), passes, time.monotonic() - started)
     return Ensemble(cuts, [Model(run.start, run.trees[: run.kept], run.losses) for run in runs])
 
 

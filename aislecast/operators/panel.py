@@ -1,7 +1,4 @@
-"""The sales panel: history and future days on one time axis, in long form.
-
-The panel is sparse. A day without a till record has no row and means no sale.
-"""
+"""Reshaping the sales panel of ``Tables.panel``."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,14 +7,6 @@ from aislecast.functions.scalar import is_true, log_units, non_negative
 from aislecast.sources.schemas import PAIR, PAIR_DAY
 
 
-def sales_panel(sales: DataFrame, future: DataFrame | None = None) -> DataFrame:
-    """Stack history (``frame`` 'train') and future days ('test'); only the history has sales."""
-    panel = sales.withColumns({"frame": F.lit("train"), "log_sales": log_units()})
-    if future is None:
-        return panel
-    return panel.unionByName(future.withColumn("frame", F.lit("test")), allowMissingColumns=True)
-
-
 def merge_days(panel: DataFrame) -> DataFrame:
     """One row per pair and day: copies collapse, and a promotion in either frame counts."""
     merged = panel.groupBy(*PAIR_DAY).agg(*[F.max(name).alias(name) for name in ("unit_sales", "onpromotion")])

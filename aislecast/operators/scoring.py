@@ -19,10 +19,9 @@ from aislecast.timeline import HOLDOUT_START, add_days
 LATE_FROM = add_days(HOLDOUT_START, 5)
 
 
-def with_weight(rows: DataFrame, products: DataFrame, how: str = "left") -> DataFrame:
-    """Add each item's error ``weight``. An inner join drops the items missing from the product list."""
-    listed = rows.join(products.select("item_nbr", "perishable"), "item_nbr", how)
-    return listed.select(*rows.columns, error_weight().alias("weight"))
+def with_weight(rows: DataFrame, products: DataFrame, how: str = "left", also: Sequence[str] = ()) -> DataFrame:
+    """Add each item's error ``weight`` and ``also`` these product columns. An inner join drops unlisted items."""
+    return rows.join(products, "item_nbr", how).select(*rows.columns, *also, error_weight().alias("weight"))
 
 
 def with_actual(forecast: DataFrame, sales: DataFrame) -> DataFrame:
@@ -37,14 +36,14 @@ def during(sales: DataFrame, forecast: DataFrame) -> DataFrame:
     return sales.where(F.col("salesdate").between(F.lit(first), F.lit(last)))
 
 
-def scorecard(scored: DataFrame, late_from: date = LATE_FROM) -> DataFrame:
+def scorecard(scored: DataFrame, late_from: date = LATE_FROM, by: Sequence[str] = ()) -> DataFrame:
     """Error measures over 'all' scored rows, those before ``late_from`` ('p1') and the rest ('p2')."""
     forecast, actual = non_negative("pred_sales").cast("double"), F.col("actual").cast("double")
     log_forecast, log_actual = F.log1p(forecast), F.log1p(actual)
     part = F.when(F.col("salesdate") < late_from, "p1").otherwise("p2")
     return (
         scored.withColumn("segment", F.explode(F.array(F.lit("all"), part)))
-        .groupBy("segment")
+        .groupBy(*by, "segment")
         .agg(
             F.count("*").alias("n_rows"),
             F.min("salesdate").alias("first_date"),

@@ -97,9 +97,9 @@ def _to_weeks(
         f"if({day} >= 0 AND {day} < {7 * week_count}, int({day} div 7), {week_count}) AS week",
         f"pmod({day}, 7) AS slot",
     )
+    slots = [f"FILTER (WHERE slot = {slot})" for slot in _WEEK]
     values = [
-        array(f"coalesce({channel.daily.format(day=f'FILTER (WHERE slot = {slot})')}, {channel.empty})" for slot in _WEEK)
-        + f" AS {channel.name}"
+        array(f"coalesce({channel.daily.format(day=slot)}, {channel.empty})" for slot in slots) + f" AS {channel.name}"
         for channel in channels
     ]
     life = [

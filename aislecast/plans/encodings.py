@@ -8,7 +8,7 @@ from aislecast.features.recent import WINDOWS, active_pairs_at
 from aislecast.functions.scalar import log_units
 from aislecast.operators.encoding import Codebook, standardize, with_target_means
 from aislecast.operators.hierarchy import ATTRIBUTES, with_attributes
-from aislecast.operators.panel import pairs_of, sales_panel
+from aislecast.operators.panel import pairs_of
 from aislecast.operators.series import select_features
 from aislecast.sources.files import materialize
 from aislecast.sources.schemas import PAIR
@@ -26,7 +26,7 @@ def encode_series_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     attributes = [*ONE_HOT_ATTRIBUTES, "city", "state"]
     active = pairs_of(tables.raw("daily_sales").where(F.col("salesdate") >= YEAR_START))
-    listed = with_attributes(active, tables.read("products"), tables.read("stores"), "inner")
+    listed = with_attributes(active, *tables.lists(), "inner")
     pairs = materialize(listed.select(*PAIR, *[F.col(ATTRIBUTES[name]).alias(name) for name in attributes]))
     book = Codebook(pairs, attributes)
     positions, width = book.one_hot(ONE_HOT_ATTRIBUTES)
@@ -45,7 +45,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
         **means(SALES, WINDOWS, "z_mean"),
         **{f"z_promo_{days}": PROMOTED.total(days) for days in (14, 60, 140)},
     }
-    history = sales_panel(Tables(spark, data_dir).raw("daily_sales"))
+    history = Tables(spark, data_dir).raw_history()
     series = active_pairs_at(history, [SALES, PROMOTED], recent_anchors(7))
     return standardize(select_features(series, [*PAIR, "anchor"], features), list(features))
 
@@ -53,7 +53,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_mean_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pair on offer, the mean log sales per row of its family, city, state and store type."""
     tables = Tables(spark, data_dir)
-    lists = tables.read("products"), tables.read("stores")
+    lists = tables.lists()
     attributes = {name: ATTRIBUTES[name] for name in ("family", "city", "state", "type")}
     totals = (
         tables.read("daily_sales")

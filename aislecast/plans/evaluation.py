@@ -21,6 +21,13 @@ def holdout_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.error_by_day(scoring.with_weight(_outcomes(tables), tables.read("products"), "inner"), HOLDOUT_START)
 
 
+def holdout_scorecard_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scorecard for each product family, to find where the error and the bias come from."""
+    tables, family = Tables(spark, data_dir), ["item_family"]
+    scored = scoring.with_weight(_outcomes(tables), tables.read("products"), "inner", also=family)
+    return scoring.scorecard(scored, by=family)
+
+
 def forecast_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the forecast orders all holdout rows by their sales, whatever its scale; 1 is perfect."""
     return scoring.gini(_outcomes(Tables(spark, data_dir)), non_negative("pred_sales"), "actual", PAIR_DAY)

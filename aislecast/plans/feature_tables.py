@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from aislecast.features import daily, weekly
 from aislecast.features.channels import MEAN_SALES
 from aislecast.operators.calendar import NEARBY_DAYS, READINGS, weather_around
-from aislecast.operators.panel import sales_panel
 from aislecast.operators.promotions import clear_wednesday_flags
 from aislecast.operators.series import select_features, series_at
 from aislecast.plans.outputs import store_feature_tables, store_snapshot
@@ -19,19 +18,19 @@ from aislecast.timeline import FORECAST_START, HOLDOUT_START, HORIZON, YEAR, sea
 def store_item_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each pair's 118 features and 16 labels at every anchor, with Wednesday flags cleaned."""
     tables = Tables(spark, data_dir)
-    panel = clear_wednesday_flags(sales_panel(tables.raw("daily_sales"), tables.read("future_days")))
+    panel = clear_wednesday_flags(tables.raw_panel())
     return _store_daily(spark, output_dir, "store_item_features", daily.pair_block(panel))
 
 
 def item_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the level, weekday profile and trends of each item's average sales per selling store."""
-    history = sales_panel(Tables(spark, data_dir).read("daily_sales"))
+    history = Tables(spark, data_dir).history()
     return _store_daily(spark, output_dir, "item_features", daily.ITEM.build(history))
 
 
 def store_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the level and weekday profile of each store's average sales per selling item."""
-    history = sales_panel(Tables(spark, data_dir).read("daily_sales"))
+    history = Tables(spark, data_dir).history()
     return _store_daily(spark, output_dir, "store_features", daily.STORE.build(history))
 
 
@@ -87,7 +86,8 @@ def assemble_training_frame(spark: SparkSession, data_dir: str, output_dir: str
     """
     out = Workspace(spark, output_dir)
     frame = staged_training_frame(Tables(spark, data_dir), out)
-    out.report("rows_per_anchor", {str(anchor): rows for anchor, rows in sorted(frame.groupBy("anchor").count().collect())})
+    counts = frame.groupBy(F.col("anchor").cast("string")).count()
+    out.report("rows_per_anchor", dict(sorted(counts.collect())))
     return frame
 
 
@@ -95,7 +95,7 @@ def staged_training_frame(tables: Tables, out: Workspace) -> DataFrame:
     """The daily model's frame, on top of whichever of its stages the workspace already holds."""
     snapshot = out.load("snapshot")
     if snapshot is None:
-        panel = sales_panel(tables.read("daily_sales"), tables.read("future_days"))
+        panel = tables.panel()
         snapshot = store_snapshot(out, clear_wednesday_flags(panel))
     history, products = snapshot.where(F.col("frame") == "train"), tables.read("products")
     builders = {
@@ -110,7 +110,7 @@ def staged_training_frame(tables: Tables, out: Workspace) -> DataFrame:
 def weekly_store_item_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each pair's weekly levels, trends, promoted weeks and two weekly labels per anchor week."""
     tables = Tables(spark, data_dir)
-    panel = sales_panel(tables.raw("daily_sales"), tables.read("future_days"))
+    panel = tables.raw_panel()
     block = weekly.pair_block(panel, tables.read("fiscal_weeks"))
     return _store_weekly(spark, output_dir, "weekly_store_item_features", block)
 
@@ -118,13 +118,13 @@ def weekly_store_item_features(spark: SparkSession, data_dir: str, output_dir: s
 def weekly_item_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the weekly levels and trends of each item's chain-wide sales per anchor week."""
     tables = Tables(spark, data_dir)
-    block = weekly.item_block(sales_panel(tables.read("daily_sales")), tables.read("fiscal_weeks"))
+    block = weekly.item_block(tables.history(), tables.read("fiscal_weeks"))
     return _store_weekly(spark, output_dir, "weekly_item_features", block)
 
 
 def _listed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return sales_panel(tables.read("daily_sales")).join(tables.read("products"), "item_nbr")
+    return tables.history().join(tables.read("products"), "item_nbr")
 
 
 def _store_daily(spark: SparkSession, output_dir: str | None, name: str, block: DataFrame) -> DataFrame:

@@ -24,8 +24,8 @@ def export_forecast(
     totals = Observation()
     units = F.col("unit_sales").cast("double")
     forecast = rows.select("row_id", value).toDF("row_id", "unit_sales")
-    watched = forecast.observe(totals, F.count("*").alias("rows"), F.sum(units).alias("sum"), F.avg(units).alias("mean"))
-    out.export(name, watched, decimals=decimals, gzip=gzip)
+    figures = F.count("*").alias("rows"), F.sum(units).alias("sum"), F.avg(units).alias("mean")
+    out.export(name, forecast.observe(totals, *figures), decimals=decimals, gzip=gzip)
     out.report(name, totals.get)
 
 

@@ -80,7 +80,9 @@ def answer_page_requests(
     and a request outside the forecast is answered with null.
     """
     days = forecast.select("page_key", F.posexplode("visits").alias("day", "visits")).select(
-        "page_key", F.date_add(F.lit(first_day), "day").alias("visit_date"), F.bround("visits").cast("bigint").alias("visits")
+        "page_key",
+        F.date_add(F.lit(first_day), "day").alias("visit_date"),
+        F.bround("visits").cast("bigint").alias("visits"),
     )
     key, date_length = F.col("request_key"), len("yyyy-MM-dd")
     wanted = requests.select(

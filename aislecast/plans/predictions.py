@@ -43,7 +43,8 @@ def by_day(predicted: DataFrame) -> DataFrame:
 
 def onto_future(future: DataFrame, days: DataFrame, ceiling: float = 1000.0) -> DataFrame:
     """Every future row with ``predicted`` and the forecast ``unit_sales``, 0 where there is none."""
-    matched = future.join(days.where(F.col("salesdate") >= FORECAST_START).select(*PAIR_DAY, "pred_log"), PAIR_DAY, "left")
+    forecast = days.where(F.col("salesdate") >= FORECAST_START).select(*PAIR_DAY, "pred_log")
+    matched = future.join(forecast, PAIR_DAY, "left")
     return matched.withColumns(
         {"predicted": F.isnotnull("pred_log"), "unit_sales": to_units(or_zero("pred_log"), ceiling)}
     ).drop("pred_log")

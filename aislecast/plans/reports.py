@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislecast.functions.scalar import ascii_upper, log_units, mean_units, non_negative, or_zero
 from aislecast.operators import calendar, hierarchy, lifecycle, overrides, promotions
-from aislecast.operators.panel import pairs_of, sales_panel
+from aislecast.operators.panel import pairs_of
 from aislecast.session import concurrently
 from aislecast.sources.schemas import PAIR, PAIR_DAY
 from aislecast.sources.tables import Tables
@@ -33,8 +33,7 @@ def promo_uplift(
     spark: SparkSession, data_dir: str, *, first: date = YEAR_START, last: date = date(2017, 5, 31)
 ) -> DataFrame:
     """How many times higher each pair's log sales are on promoted days than on the other days of its life."""
-    tables = Tables(spark, data_dir)
-    return promotions.uplift(sales_panel(tables.raw("daily_sales"), tables.read("future_days")), first, last)
+    return promotions.uplift(Tables(spark, data_dir).raw_panel(), first, last)
 
 
 def fiscal_period_ratios(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,9 +46,10 @@ def fiscal_period_ratios(spark: SparkSession, data_dir: str, output_dir: str | N
 
     def exported_ratio(name: str) -> DataFrame:
         year, period = PERIOD_RATIOS[name]
-        compared = days.where((F.col("fiscalyear") == year) & F.col("fiscalperiod").isin(period - 1, period))
+        periods = [period - 1, period]
+        compared = days.where((F.col("fiscalyear") == year) & F.col("fiscalperiod").isin(periods))
         rows = sales.join(compared, "salesdate").dropDuplicates([*PAIR_DAY, "fiscalperiod"])
-        earlier, later = (or_zero(F.sum(F.when(F.col("fiscalperiod") == at, log_units()))) for at in (period - 1, period))
+        earlier, later = (or_zero(F.sum(F.when(F.col("fiscalperiod") == at, log_units()))) for at in periods)
         ratios = rows.groupBy(*PAIR).agg(F.try_divide(later, earlier).alias(name)).dropna()
         return out.export_and_read(name, out.store(name, ratios))
 
@@ -135,7 +135,8 @@ def sales_month_crosstab(
 ) -> DataFrame:
     """The dashboard table: each listed pair's units per calendar month, with the years side by side."""
     tables = Tables(spark, data_dir)
-    sales = tables.read("daily_sales").where(F.col("salesdate").between(date(first_year, 1, 1), date(last_year, 12, 31)))
+    in_range = F.col("salesdate").between(date(first_year, 1, 1), date(last_year, 12, 31))
+    sales = tables.read("daily_sales").where(in_range)
     years = {
         f"units_{year}": F.sum(F.when(F.col("year_no") == year, non_negative("unit_sales")))
         for year in range(first_year, last_year + 1)
@@ -145,15 +146,15 @@ def sales_month_crosstab(
         .groupBy(*PAIR, "month_no")
         .agg(*[total.alias(name) for name, total in years.items()])
     )
-    listed = hierarchy.with_attributes(months, tables.read("products"), tables.read("stores"), "inner")
+    listed = hierarchy.with_attributes(months, *tables.lists(), "inner")
     return listed.select(*PAIR, "month_no", "city", "item_family", *years)
 
 
 def hierarchy_sales_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's daily log sales and row counts at seventeen levels of the hierarchy."""
     tables = Tables(spark, data_dir)
-    sales = sales_panel(tables.read("daily_sales")).where(F.col("salesdate") >= YEAR_START)
-    rows = hierarchy.with_attributes(sales.withColumn("n_rows", F.lit(1)), tables.read("products"), tables.read("stores"))
+    sales = tables.history().where(F.col("salesdate") >= YEAR_START)
+    rows = hierarchy.with_attributes(sales.withColumn("n_rows", F.lit(1)), *tables.lists())
     return hierarchy.roll_up(rows, SALES_GRAINS, ["log_sales", "n_rows"], by=["salesdate"])
 
 
@@ -162,7 +163,7 @@ def hierarchy_traffic_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     this_year = F.col("salesdate") >= YEAR_START
     pairs = pairs_of(tables.raw("daily_sales").where(this_year))
-    members = hierarchy.with_attributes(pairs, tables.read("products"), tables.read("stores"))
+    members = hierarchy.with_attributes(pairs, *tables.lists())
     return hierarchy.traffic_exposure(members, tables.read("store_traffic").where(this_year), TRAFFIC_GRAINS)
 
 
@@ -189,3 +190,39 @@ def approx_assortment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("item_family", F.trunc("salesdate", "month").alias("month_start"))
         .agg(*[F.theta_sketch_estimate(F.theta_sketch_agg(value, 14)).alias(name) for name, value in counted.items()])
     )
+
+
+def product_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per family and class: listed and selling items, pairs, rows and units. Shows where data is thin."""
+    tables = Tables(spark, data_dir)
+    figures = ["n_rows", "promo_rows", "total_units"]
+    pairs = lifecycle.life_statistics(tables.read("daily_sales"))
+    items = pairs.groupBy("item_nbr").agg(F.count("*").alias("n_pairs"), *[F.sum(name).alias(name) for name in figures])
+    return (
+        tables.read("products")
+        .join(items, "item_nbr", "left")
+        .groupBy("item_family", "item_class")
+        .agg(
+            F.count("*").alias("listed_items"),
+            F.count("n_pairs").alias("selling_items"),
+            *[or_zero(F.sum(name)).alias(name) for name in ("n_pairs", *figures)],
+        )
+    )
+
+
+def lifecycle_forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per life code: pairs, future rows and base forecast. Shows how much rests on little or no history."""
+    tables = Tables(spark, data_dir)
+    base = overrides.with_base(tables.read("future_days"), tables.read("forecast_files"))
+    forecasts = base.groupBy(*PAIR).agg(F.sum("base").alias("units"), F.count_if(F.col("base") == 0).alias("zeros"))
+    return (
+        lifecycle.life_codes(tables.raw_panel())
+        .join(forecasts, PAIR, "left")
+        .groupBy("life")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.sum("future_rows").alias("future_rows"),
+            or_zero(F.sum("zeros")).alias("zero_rows"),
+            or_zero(F.sum("units")).alias("forecast_units"),
+        )
+    )

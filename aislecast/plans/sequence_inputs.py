@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.features import sequences
 from aislecast.operators.hierarchy import group_means, with_attributes
-from aislecast.operators.panel import pairs_of, sales_panel
+from aislecast.operators.panel import pairs_of
 from aislecast.sources.files import materialize
 from aislecast.sources.schemas import PAIR
 from aislecast.sources.tables import Tables
@@ -18,7 +18,7 @@ def dense_series_arrays(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     tables = Tables(spark, data_dir)
     used = [sequences.UNITS, sequences.LOG_UNITS, sequences.PROMO_CODE, sequences.ROW_IDS]
-    series = sequences.with_discrete_flag(sequences.offered_series(_panel(tables), used), tables.raw("daily_sales"))
+    series = sequences.with_discrete_flag(sequences.offered_series(tables.raw_panel(), used), tables.raw("daily_sales"))
     return Workspace(spark, output_dir).store("series_arrays", series)
 
 
@@ -28,22 +28,18 @@ def impute_promo_flags(spark: SparkSession, data_dir: str, *, seed: int = 0) ->
     In the history a flag is known only on days with a sale. Left so, a model would learn that a
     promotion guarantees a sale, which does not hold for the planned flags of the future.
     """
-    series = materialize(sequences.offered_series(_panel(Tables(spark, data_dir)), [sequences.PROMO_CODE]))
+    series = materialize(sequences.offered_series(Tables(spark, data_dir).raw_panel(), [sequences.PROMO_CODE]))
     return sequences.with_imputed_flags(series, seed).select(*PAIR, "unknown_days", "promo")
 
 
 def lag_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair's days with lags of up to three years, zero and return marks, age and centred sales."""
-    return sequences.lagged_days(_panel(Tables(spark, data_dir)))
+    return sequences.lagged_days(Tables(spark, data_dir).raw_panel())
 
 
 def group_mean_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the daily mean log sales of sixteen groupings, which give a sparse pair a steadier context."""
     tables = Tables(spark, data_dir)
-    members = with_attributes(pairs_of(tables.read("future_days")), tables.read("products"), tables.read("stores"))
+    members = with_attributes(pairs_of(tables.read("future_days")), *tables.lists())
     series = group_means(tables.read("daily_sales"), materialize(members), sequences.CONTEXT_GRAINS)
     return Workspace(spark, output_dir).store("group_mean_series", series)
-
-
-def _panel(tables: Tables) -> DataFrame:
-    return sales_panel(tables.raw("daily_sales"), tables.read("future_days"))

@@ -15,7 +15,7 @@ from aislecast.features import channels, context, recent
 from aislecast.features.channels import PROMO_COUNT, PROMOTED, SALES, TOTAL_SALES, across_windows, means, per_window
 from aislecast.functions.windows import Channel
 from aislecast.operators.hierarchy import with_attributes, with_group_columns
-from aislecast.operators.panel import pairs_of, sales_panel
+from aislecast.operators.panel import pairs_of
 from aislecast.operators.series import Features, select_features, series_at
 from aislecast.sources.schemas import PAIR
 from aislecast.sources.tables import Tables
@@ -28,17 +28,17 @@ def trailing_distribution_features(spark: SparkSession, data_dir: str) -> DataFr
         **across_windows(partial(recent.distribution, SALES), recent.WINDOWS, "recent_"),
         **across_windows(partial(recent.distribution, SALES.shift(-7)), recent.WINDOWS, "prior_"),
     }
-    return _describe(_history(spark, data_dir), recent.distribution_channels(SALES), 7, features)
+    return _describe(Tables(spark, data_dir).raw_history(), recent.distribution_channels(SALES), 7, features)
 
 
 def shape_moment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Higher moments of recent sales, which tell steady sellers from those with rare spikes."""
-    return _describe(_history(spark, data_dir), [SALES, *recent.SHAPE_CHANNELS], 9, recent.shape())
+    return _describe(Tables(spark, data_dir).raw_history(), [SALES, *recent.SHAPE_CHANNELS], 9, recent.shape())
 
 
 def weekday_distribution_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per weekday of the coming week, describing the pair's recent sales on that weekday."""
-    series = recent.active_pairs_at(_history(spark, data_dir), [SALES], recent_anchors(8))
+    series = recent.active_pairs_at(Tables(spark, data_dir).raw_history(), [SALES], recent_anchors(8))
     by_weekday = series.selectExpr("*", "explode(sequence(0, 6)) AS dow_index")
     return select_features(by_weekday, [*PAIR, "anchor", "dow_index"], recent.weekday_distribution("dow_index"))
 
@@ -46,29 +46,29 @@ def weekday_distribution_features(spark: SparkSession, data_dir: str) -> DataFra
 def promo_conditional_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent sales on promoted days and on the other days, so that a model can pick the fitting level."""
     used = recent.promo_conditional_channels(SALES)
-    return _describe(_panel(spark, data_dir), used, 7, per_window(recent.promo_conditional, recent.WINDOWS))
+    return _describe(Tables(spark, data_dir).raw_panel(), used, 7, per_window(recent.promo_conditional, recent.WINDOWS))
 
 
 def promo_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """By what factor and margin a promotion lifts the pair, judged only by days with a till record."""
-    return _describe(_history(spark, data_dir), recent.ROW_CHANNELS, 8, recent.promo_response())
+    return _describe(Tables(spark, data_dir).raw_history(), recent.ROW_CHANNELS, 8, recent.promo_response())
 
 
 def recency_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how lately the pair sold or was promoted, and how many of its days lack data."""
     used = [channels.SOLD, PROMOTED, channels.RECORDED, channels.FLAGGED]
     features = per_window(recent.recency, recent.WINDOWS[1:]) | per_window(recent.coverage, (7, 14, 30))
-    return _describe(_panel(spark, data_dir), used, 7, features)
+    return _describe(Tables(spark, data_dir).raw_panel(), used, 7, features)
 
 
 def promo_outlook_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The promotion plan around the anchor: its flags, its extent, and where it ends."""
-    return _describe(_panel(spark, data_dir), [PROMOTED], 7, recent.promo_outlook())
+    return _describe(Tables(spark, data_dir).raw_panel(), [PROMOTED], 7, recent.promo_outlook())
 
 
 def shifted_mean_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the pair arrived at its present level: lags, and its means as of each of the last 14 days."""
-    return _describe(_history(spark, data_dir), [SALES], 9, recent.path())
+    return _describe(Tables(spark, data_dir).raw_history(), [SALES], 9, recent.path())
 
 
 def two_year_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +82,8 @@ def two_year_features(spark: SparkSession, data_dir: str) -> DataFrame:
         **{f"ly_next_{days}": last_year.shift(days).mean(days) for days in (7, 14, 21)},
         "ly_day_share": f"try_divide({YEAR} * {last_year.on(0)}, {SALES.mean(YEAR)})",
     }
-    anchors = seasonal_anchors(years=1)
-    series = series_at(_history(spark, data_dir), PAIR, [SALES], anchors, back=729 + 30, sold_since=date(2014, 5, 7))
+    history, anchors = Tables(spark, data_dir).raw_history(), seasonal_anchors(years=1)
+    series = series_at(history, PAIR, [SALES], anchors, back=729 + 30, sold_since=date(2014, 5, 7))
     return select_features(series, [*PAIR, "anchor"], features)
 
 
@@ -93,7 +93,8 @@ def staged_horizon_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     Near horizons thereby get later anchors than far ones. Each row has only its own day's promotion,
     weekday and last-year features.
     """
-    series = recent.active_pairs_at(_panel(spark, data_dir), [SALES, PROMOTED], staged_anchors(horizon=0), back=YEAR)
+    panel = Tables(spark, data_dir).raw_panel()
+    series = recent.active_pairs_at(panel, [SALES, PROMOTED], staged_anchors(horizon=0), back=YEAR)
     last_known = f"least({HORIZON}, datediff(DATE '{HISTORY_END}', anchor)) - 1"
     features = {
         "target_date": "date_add(anchor, horizon)",
@@ -109,7 +110,8 @@ def staged_horizon_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_promo_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and rival promotions on the pair's shelf, for pairs whose item is in the product list."""
-    panel, products, anchors = _panel(spark, data_dir), Tables(spark, data_dir).read("products"), recent_anchors(8)
+    tables = Tables(spark, data_dir)
+    panel, products, anchors = tables.raw_panel(), tables.read("products"), recent_anchors(8)
     own_flags = _describe(panel, [PROMOTED], 8, {"promo": PROMOTED.span(0, HORIZON)})
     pairs = own_flags.join(products, "item_nbr").select(*own_flags.columns, "item_class")
     return context.with_shelf_competition(pairs, panel, products, anchors).drop("item_class", "promo")
@@ -122,7 +124,7 @@ def group_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
     unlisted keeps its row, with nulls for the groups it cannot be placed in.
     """
     tables, anchors = Tables(spark, data_dir), recent_anchors(7)
-    lists = tables.read("products"), tables.read("stores")
+    lists = tables.lists()
     prefixes = {"item": "item", "store_class": "storeclass", "city_item": "cityitem"}
     families = [
         across_windows(partial(recent.trailing_spread, TOTAL_SALES), recent.WINDOWS[:-1]),
@@ -130,8 +132,9 @@ def group_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
         {f"dow_{weeks}": channels.weekday_profile(TOTAL_SALES, weeks) for weeks in (4, 20)},
     ]
     features = {name: sql for family in families for name, sql in family.items()}
-    days = with_attributes(sales_panel(tables.read("daily_sales")), *lists)
-    groups = context.group_features(days, list(prefixes), [TOTAL_SALES, TOTAL_SALES.power(2), PROMO_COUNT], anchors, features)
+    days = with_attributes(tables.history(), *lists)
+    used = [TOTAL_SALES, TOTAL_SALES.power(2), PROMO_COUNT]
+    groups = context.group_features(days, list(prefixes), used, anchors, features)
     pairs = with_attributes(pairs_of(tables.raw("daily_sales").where(F.col("salesdate") >= YEAR_START)), *lists)
     described = with_group_columns(pairs.withColumn("anchor", F.explode(F.lit(anchors))), groups, prefixes)
     columns = [f"{prefix}_{name}" for family in families for prefix in prefixes.values() for name in family]
@@ -140,17 +143,7 @@ def group_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summer_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar fields and the pair's June and July averages, for summer sales rows and future rows."""
-    tables = Tables(spark, data_dir)
-    return context.summer_rows(sales_panel(tables.read("daily_sales"), tables.read("future_days"))).drop("row_id")
-
-
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales_panel(Tables(spark, data_dir).raw("daily_sales"))
-
-
-def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    return sales_panel(tables.raw("daily_sales"), tables.read("future_days"))
+    return context.summer_rows(Tables(spark, data_dir).panel()).drop("row_id")
 
 
 def _describe(panel: DataFrame, used: Sequence[Channel], weeks: int, features: Features) -> DataFrame:

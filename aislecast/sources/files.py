@@ -87,8 +87,6 @@ def write_csv(
     """Write headed CSV files into a new folder, optionally with a fixed number of decimals."""
     if decimals is not None:
         fractions = [field.name for field in frame.schema if isinstance(field.dataType, FractionalType)]
-        pattern = f"%.{decimals}f"
-        frame = frame.withColumns(
-            {name: F.when(F.isnotnull(name), F.format_string(pattern, F.col(name).cast("double"))) for name in fractions}
-        )
+        texts = {name: F.format_string(f"%.{decimals}f", F.col(name).cast("double")) for name in fractions}
+        frame = frame.withColumns({name: F.when(F.isnotnull(name), text) for name, text in texts.items()})
     frame.write.options(**CSV_DIALECT).partitionBy(*partition_by).csv(path, compression="gzip" if gzip else "none")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislecast.functions.scalar import log_units
 from aislecast.sources import files
 from aislecast.sources.schemas import ROW_IDENTITY, SCHEMAS
 
@@ -21,6 +22,11 @@ class Tables:
     folder: str
     only_stores: Sequence[int] | None = None
 
+    def names(self) -> list[str]:
+        """The known tables that the folder holds."""
+        present = set(files.list_names(self.spark, self.folder))
+        return [name for name in SCHEMAS if {f"{name}.parquet", f"{name}.csv"} & present]
+
     def raw(self, name: str) -> DataFrame:
         """The table as delivered. Minima, maxima and existence tests can use it and save a shuffle."""
         stem = f"{self.folder}/{name}"
@@ -36,3 +42,32 @@ class Tables:
         """The table with every row once. Copies collapse before the shuffle, however many there are."""
         rows = self.raw(name)
         return rows.dropDuplicates(ROW_IDENTITY[name]) if name in ROW_IDENTITY else rows
+
+    def history(self) -> DataFrame:
+        """The history part of the panel."""
+        return sales_panel(self.read("daily_sales"))
+
+    def raw_history(self) -> DataFrame:
+        return sales_panel(self.raw("daily_sales"))
+
+    def panel(self) -> DataFrame:
+        """History and future days on one time axis; see ``sales_panel``."""
+        return sales_panel(self.read("daily_sales"), self.read("future_days"))
+
+    def raw_panel(self) -> DataFrame:
+        return sales_panel(self.raw("daily_sales"), self.read("future_days"))
+
+    def lists(self) -> tuple[DataFrame, DataFrame]:
+        """The product list and the store list."""
+        return self.read("products"), self.read("stores")
+
+
+def sales_panel(sales: DataFrame, future: DataFrame | None = None) -> DataFrame:
+    """Stack history (``frame`` 'train') and future days ('test'); only the history has ``log_sales``.
+
+    The panel is sparse: a day without a till record has no row, and means no sale.
+    """
+    panel = sales.withColumns({"frame": F.lit("train"), "log_sales": log_units()})
+    if future is None:
+        return panel
+    return panel.unionByName(future.withColumn("frame", F.lit("test")), allowMissingColumns=True)

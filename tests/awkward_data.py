@@ -88,7 +88,8 @@ INSERT INTO forecast_files
     SELECT row_id, 'base', [0, NULL, 1.0005, -2.0025, 99999999999.9999][row_id % 7 + 1]
     FROM future_days WHERE row_id > {BIG} AND row_id % 7 < 5;
 INSERT INTO forecast_files
-    SELECT row_id, ['rerun', 'manual', 'Manual'][row_id % 3 + 1], nullif(row_id % 4, 1) FROM future_days WHERE row_id > {BIG};
+    SELECT row_id, ['rerun', 'manual', 'Manual'][row_id % 3 + 1], nullif(row_id % 4, 1)
+    FROM future_days WHERE row_id > {BIG};
 INSERT INTO holdout_forecast VALUES
     (1, 904, '2017-07-26', NULL), (1, 904, '2017-07-27', -0.0005), (1, 904, '2017-06-05', 3.1415),
     (777, 999, '2017-07-27', 2), (1, 907, '2017-09-03', 0), (1, 902, '2017-08-18', 1), (1, 902, '2017-08-18', 1);
@@ -97,10 +98,12 @@ UPDATE fiscal_weeks SET startdate = startdate + 2 WHERE yearplusweekno = 201724;
 DELETE FROM fiscal_weeks WHERE yearplusweekno = 201532;
 INSERT INTO weather_days VALUES (20170231, 1, 1, 1), (-5, 1, 1, 1), (2017, 1, 1, 1), (9000000000000000000, 1, 1, 1);
 INSERT INTO page_visits VALUES
-    ('___', []), ('a_b_c', [1]), ('😀_x_y_z', [NULL]), ('～_x_Y_z', [3, NULL]), (' a,"b"__c_x_y_z ', [5, NULL, NULL, NULL]),
+    ('___', []), ('a_b_c', [1]), ('😀_x_y_z', [NULL]), ('～_x_Y_z', [3, NULL]),
+    (' a,"b"__c_x_y_z ', [5, NULL, NULL, NULL]),
     ('line' || chr(10) || 'break_x_y_z', [1, 2, NULL, NULL]), ('huge_x_y_z', [9007199254740993, 2, 3, 0, NULL]);
 INSERT INTO policies VALUES
-    ({BIG}, NULL, -1, -1, -1, -1, -1, -1, -1, -1, -1, -1, -1), ({BIG + 1}, NULL, 1, 77, 1, -9, 0, 0.5, 1, 500, 0.5, 0.5, 1);
+    ({BIG}, NULL, -1, -1, -1, -1, -1, -1, -1, -1, -1, -1, -1),
+    ({BIG + 1}, NULL, 1, 77, 1, -9, 0, 0.5, 1, 500, 0.5, 0.5, 1);
 """
 
 

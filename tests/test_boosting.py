@@ -47,7 +47,8 @@ def predictions(ensemble, rows) -> np.ndarray:
 def test_reported_losses_are_those_of_the_trees_on_all_rows(ensemble):
     model = ensemble.models[0]
     scores = model.start + model.trees.outputs(trees.encode(FEATURES, ensemble.cuts)).cumsum(axis=0)
-    expected = [np.average((scores - LABEL)[:, part] ** 2, axis=1, weights=WEIGHT[part]) for part in (~HELD_OUT, HELD_OUT)]
+    squares = (scores - LABEL) ** 2
+    expected = [np.average(squares[:, part], axis=1, weights=WEIGHT[part]) for part in (~HELD_OUT, HELD_OUT)]
     assert len(model.trees) == 115
     assert model.losses == pytest.approx(np.column_stack(expected), rel=1e-4)
 
@@ -61,7 +62,7 @@ def test_leaves_are_shrunken_weighted_means_of_the_training_rows(ensemble):
 
 
 def test_holdout_error_is_on_a_par_with_spark_ml(ensemble, rows):
-    finite = rows.selectExpr("id", "fold", "weight", "labels[0] AS label", "transform(features, x -> least(nanvl(x, -1), 9)) AS x")
+    finite = rows.selectExpr("*", "labels[0] AS label", "transform(features, x -> least(nanvl(x, -1), 9)) AS x")
     vectors = finite.withColumn("features", array_to_vector("x")).coalesce(1)
     rival = GBTRegressor(maxIter=15, maxDepth=4, stepSize=0.3, weightCol="weight").fit(vectors.where("fold = 0"))
     theirs = rival.transform(vectors.where("fold = 1")).selectExpr("avg(pow(prediction - label, 2))").first()[0]
@@ -90,6 +91,20 @@ def test_a_classifier_is_calibrated_and_stops_on_its_holdout(rows):
     assert ((chance > 0.5) == (LABEL > 3)[HELD_OUT]).mean() > 0.9
 
 
+def test_losing_every_cached_block_between_passes_changes_nothing(spark, rows, monkeypatch):
+    settings = Settings(learning_rate=0.5, max_rounds=8, depth=2)
+    monkeypatch.setattr(boosting, "_PASSES_PER_REFRESH", 2)
+    undisturbed = boosting.fit(rows, [Target(0)], settings).models[0]
+
+    def lose_blocks_then_run(*arguments, run_pass=boosting._run_pass):
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            cached.unpersist(True)
+        run_pass(*arguments)
+
+    monkeypatch.setattr(boosting, "_run_pass", lose_blocks_then_run)
+    assert boosting.fit(rows, [Target(0)], settings).models[0].losses == pytest.approx(undisturbed.losses)
+
+
 def test_without_rows_every_model_predicts_zero(rows):
     ensemble = boosting.fit(rows.where("id < 0"), [Target(0), Target(1)], Settings())
     assert ensemble.predict(rows.limit(1)).first().prediction == [0, 0]

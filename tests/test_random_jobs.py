@@ -54,8 +54,8 @@ def test_unknown_flags_are_drawn_at_a_fifth_of_the_known_rate(awkward_run, awkwa
 def test_assortment_estimates_hold_beyond_the_exact_range(spark, tmp_path):
     data = write_tables(tmp_path, products=[(item, "LARGE" if item else "SMALL", 1, 0) for item in range(41)])
     sales = """
-        SELECT n AS row_id, DATE '2017-03-01' + (n % 31)::INTEGER AS salesdate, n // 41 AS store_nbr, n % 41 AS item_nbr,
-               0::DECIMAL(18, 3) AS unit_sales, false AS onpromotion
+        SELECT n AS row_id, DATE '2017-03-01' + (n % 31)::INTEGER AS salesdate, n // 41 AS store_nbr,
+               n % 41 AS item_nbr, 0::DECIMAL(18, 3) AS unit_sales, false AS onpromotion
         FROM range(41 * 2500) AS numbers(n)"""
     connect(data).execute(f"COPY ({sales}) TO '{data}/daily_sales.parquet'")
     large, small = reports.approx_assortment_counts(spark, data).orderBy("item_family").collect()

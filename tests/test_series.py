@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from aislecast.features import daily, recent
 from aislecast.features.channels import MEAN_SALES, SALES
 from aislecast.functions import windows
+from aislecast.models import moving_average
 from aislecast.operators.series import select_features, series_at
 from aislecast.plans import window_features
+from aislecast.sources.tables import Tables
 from aislecast.timeline import add_days, seasonal_anchors, staged_anchors
 from tests.support import physical_plan
 
@@ -35,7 +37,8 @@ def histories() -> dict[str, np.ndarray]:
 
 
 def as_panel(spark, series):
-    rows = [(name, add_days(START, day), float(value)) for name in series for day, value in enumerate(series[name]) if value]
+    days = [(name, add_days(START, day), float(value)) for name in series for day, value in enumerate(series[name])]
+    rows = [day for day in days if day[-1]]
     return spark.createDataFrame(rows + rows[::3], "name string, salesdate date, log_sales double")
 
 
@@ -104,6 +107,11 @@ def test_window_features_take_two_shuffles_and_push_their_date_bound_down(spark,
     assert "onpromotion" not in plan and "running_by_weekday" not in plan
 
 
+def test_the_baseline_meets_its_calendar_by_key(spark, small_dir):
+    plan = physical_plan(moving_average.fit(Tables(spark, small_dir).read("daily_sales")))
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+
+
 def test_anchors_are_wednesdays_and_near_horizons_get_more_of_them():
     assert {anchor.weekday() for anchor in seasonal_anchors()} == {2}
     assert [len(staged_anchors(horizon)) for horizon in range(16)] == [10] * 6 + [9] * 7 + [8] * 3

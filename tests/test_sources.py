@@ -2,14 +2,18 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from aislecast import cli
+from aislecast.plans import warehouse
 from aislecast.sources import files
 from aislecast.sources.tables import Tables
 from aislecast.sources.workspace import Workspace
+from tests.support import read_export, write_tables
 
 
 def test_a_table_can_be_rebuilt_from_itself_while_readers_keep_their_version(spark, tmp_path):
@@ -32,7 +36,8 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
         (2**62, ' a,"b" \\', Decimal("-999999999999999.999"), 0.1 + 0.2, date(1900, 1, 1), True),
         (1, "CAFÉ 茶", None, 1e-300, None, None),
     ]
-    frame = spark.createDataFrame(rows, "id bigint, name string, units decimal(18,3), ratio double, day date, flag boolean")
+    schema = "id bigint, name string, units decimal(18,3), ratio double, day date, flag boolean"
+    frame = spark.createDataFrame(rows, schema)
     assert sorted(Workspace(spark, tmp_path).export_and_read("rows", frame, gzip=True).collect()) == sorted(rows)
 
 
@@ -70,3 +75,20 @@ def test_job_parameters_become_typed_options():
 def test_the_command_line_stores_the_result_of_a_read_only_job(spark, small_dir, tmp_path):
     cli.main(["assortment_changes", "--data", small_dir, "--output", str(tmp_path)])
     assert Workspace(spark, tmp_path).load("assortment_changes").count() > 0
+
+
+def test_a_query_over_the_input_tables_is_exported(spark, tmp_path):
+    data = write_tables(tmp_path / "in", store_traffic=[("2017-01-01", store, 5) for store in (1, 1, 2)])
+    warehouse.export_query(spark, data, str(tmp_path), query="SELECT sum(txn_count) AS total FROM store_traffic")
+    assert read_export(tmp_path, "query").total.tolist() == ["10"]
+
+
+def test_a_table_is_loaded_into_a_new_database_table_only(spark, tmp_path):
+    # An embedded database inside the test's own JVM stands in for the warehouse.
+    spark.sparkContext.setSystemProperty("derby.system.home", str(tmp_path))
+    data = write_tables(tmp_path / "in", store_traffic=[("2017-01-01", store, None) for store in (1, 1, 2)])
+    load = partial(warehouse.load_into_database, spark, data, table="store_traffic")
+    url = "jdbc:derby:memory:warehouse;create=true"
+    assert sorted(load(url=url).collect()) == [(date(2017, 1, 1), 1, None), (date(2017, 1, 1), 2, None)]
+    with pytest.raises(AnalysisException, match="already exists"):
+        load(url=url)
