@@ -67,7 +67,7 @@ def sum_by_key(partials: RDD, keys: int) -> RDD:
     while sources > _FAN_IN:
         sources = ceil(sources / _FAN_IN)
         partials = _sum_within_groups(partials, sources, keys)
-    return partials.reduceByKey(add, min(keys, partials.getNumPartitions()))
+    return partials.reduceByKey(add, min(keys, ceil(partials.getNumPartitions() / 2)))
 
 
 def _sum_within_groups(partials: RDD, groups: int, keys: int) -> RDD:

@@ -61,10 +61,11 @@ def class_season_features(spark: SparkSession, data_dir: str, output_dir: str |
     return _store_daily(spark, output_dir, "class_season_features", block)
 
 
-def weather_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def weather_features(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, step: int = -1) -> DataFrame:
     """Store the weather of the 16 days up to each anchor, latest first, with three days either side.
 
     Suffix 3 is the day itself, 0 lies three days later and 6 three days earlier. Gaps read as 0.
+    With ``step`` 1 the 16 days run forward instead, for a table that holds a weather forecast.
     """
     days = spark.range(HORIZON, numPartitions=1).select(
         F.explode(F.lit(seasonal_anchors(years=2))).alias("anchor"), F.col("id").cast("int").alias("day_index")
@@ -75,7 +76,7 @@ def weather_features(spark: SparkSession, data_dir: str, output_dir: str | None
         for reading in READINGS
         for at, suffix in enumerate(reversed(NEARBY_DAYS.values()))
     ]
-    block = days.join(weather, F.date_sub("anchor", "day_index") == F.col("salesdate"), "left")
+    block = days.join(weather, F.date_add("anchor", F.col("day_index") * step) == F.col("salesdate"), "left")
     return _store_daily(spark, output_dir, "weather_features", block.selectExpr("anchor", "day_index", *readings))
 
 

@@ -126,7 +126,7 @@ def class_day_peak_report(
     """One family's daily units by class, to see what drove a peak. Case and trailing spaces are ignored."""
     tables = Tables(spark, data_dir)
     items = tables.read("products").where(ascii_upper(F.rtrim("item_family")) == ascii_upper(F.rtrim(F.lit(family))))
-    sales = tables.read("daily_sales").where(F.col("salesdate").between(first, last)).join(items, "item_nbr")
+    sales = tables.sales_between(first, last).join(items, "item_nbr")
     return sales.groupBy("item_class", "salesdate").agg(F.sum("unit_sales").alias("total_units"))
 
 
@@ -135,8 +135,7 @@ def sales_month_crosstab(
 ) -> DataFrame:
     """The dashboard table: each listed pair's units per calendar month, with the years side by side."""
     tables = Tables(spark, data_dir)
-    in_range = F.col("salesdate").between(date(first_year, 1, 1), date(last_year, 12, 31))
-    sales = tables.read("daily_sales").where(in_range)
+    sales = tables.sales_between(date(first_year, 1, 1), date(last_year, 12, 31))
     years = {
         f"units_{year}": F.sum(F.when(F.col("year_no") == year, non_negative("unit_sales")))
         for year in range(first_year, last_year + 1)

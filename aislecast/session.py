@@ -24,8 +24,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Packed series are small in a shuffle and costly afterwards, so merge only tiny partitions.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # The JVM does not compile longer methods; wide feature projections must be split instead.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,9 @@ class Tables:
         rows = self.raw(name)
         return rows.dropDuplicates(ROW_IDENTITY[name]) if name in ROW_IDENTITY else rows
 
+    def sales_between(self, first: date, last: date) -> DataFrame:
+        return self.read("daily_sales").where(F.col("salesdate").between(first, last))
+
     def history(self) -> DataFrame:
         """The history part of the panel."""
         return sales_panel(self.read("daily_sales"))
