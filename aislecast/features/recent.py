@@ -85,13 +85,18 @@ def weekday_distribution(weekday: int | str) -> Features:
     """The sales on one weekday of the coming week (0 = the anchor's), over the last weeks."""
     channel = SALES.shift(weekday)
     spans = {"mean": (4, 10, 20), "median": (4, 8, 13, 20), "min": (4, 20), "max": (4, 20), "std": (4, 20)}
+
+    def last(weeks: int) -> str:
+        return f"slice(_weekdays, -{weeks}, {weeks})"
+
     return {
+        "_weekdays": channel.weekdays(20),
         **{
-            f"{name}_{weeks}": spread(channel.weekdays(weeks), weeks, channel.weekday_mean(weeks))[name]
+            f"{name}_{weeks}": spread(last(weeks), weeks, channel.weekday_mean(weeks))[name]
             for name in spans
             for weeks in spans[name]
         },
-        **{f"zeros_{weeks}": windows.zero_count(channel.weekdays(weeks), weeks) for weeks in (4, 20)},
+        **{f"zeros_{weeks}": windows.zero_count(last(weeks), weeks) for weeks in (4, 20)},
         "weekday_share": f"try_divide({channel.weekday_mean(4)}, {SALES.mean(28)})",
     }
 

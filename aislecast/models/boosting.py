@@ -1,6 +1,6 @@
 """Gradient boosting of many models at once, over rows that stay spread across the cluster.
 
-A job learns 16 to 80 models from the same rows. Spark ML's ``GBTRegressor`` would take a pass over
+A job learns up to 80 models from the same rows. Spark ML's ``GBTRegressor`` would take a pass over
 them for every level of every tree of every model, and cannot wait out a run of bad holdout rounds.
 Here one pass serves all models and several rounds:
 
@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 
 # The cached scores take in the new trees this often; in between, each pass applies them afresh.
 _PASSES_PER_REFRESH = 6
+# How likely a useless feature is to be tried again, where 1 more is the merit of an average one.
+_LEAST_PROMISE = 0.2
 
 
 @dataclass(frozen=True)
@@ -39,9 +41,9 @@ class Settings:
     """How to boost.
 
     ``candidates`` features, each in ``bins`` bins, compete for a new split, and ``l2`` shrinks leaves with
-    few rows. With a ``patience``, a model stops once that many rounds have not lowered its holdout loss by the share
-    ``min_gain``. With ``stop_together``, all models follow their median progress, so that an unusual
-    holdout day cannot cut its horizon short. ``classify`` learns the log odds of a 0/1 label.
+    few rows. With a ``patience``, a model stops once that many rounds have not lowered its holdout loss
+    by the share ``min_gain``. With ``stop_together``, all models follow their median progress, so that an
+    unusual holdout day cannot cut its horizon short. ``classify`` learns the log odds of a 0/1 label.
     """
 
     learning_rate: float = 0.1
@@ -55,6 +57,10 @@ class Settings:
     stop_together: bool = False
     classify: bool = False
 
+    def __post_init__(self):
+        if not (0 < self.learning_rate <= 1 and self.max_rounds >= 1 and 1 <= self.depth <= 10 and self.l2 > 0):
+            raise ValueError(f"boosting needs a rate in (0, 1], a round, a depth of 1 to 10 and a positive l2: {self}")
+
     @property
     def rounds_per_pass(self) -> int:
         """The trees of a pass fit the same residuals. This many together take at most one full step."""
@@ -84,6 +90,11 @@ class Model:
         gains = np.bincount(self.trees.features.ravel(), self.trees.gains.ravel(), width)
         return gains / (gains.sum() or 1)
 
+    def ranking(self, names: Sequence[str]) -> list[tuple[str, float]]:
+        """The named features with their gain shares, highest first and ties by name."""
+        shares = zip(names, self.gain_shares(len(names)).tolist(), strict=True)
+        return sorted(shares, key=lambda entry: (-entry[1], entry[0]))
+
 
 @dataclass(frozen=True)
 class Ensemble:
@@ -114,27 +125,20 @@ def fit(rows: DataFrame, targets: Sequence[Target], settings: Settings) -> Ensem
     if not values:
         return Ensemble([], [Model(0.0, Trees.blank(0, settings.depth), np.zeros((0, 2))) for _ in targets])
     raw = blocks.as_blocks(rows.select("features", "labels", "weight", "fold"), values, _Block.read)
-    # Blocks are even draws from the rows, so the mean of their quantiles is as good as the exact ones.
-    size, quantile_sums, label_sums, weights = raw.map(lambda block: block.profile(targets)).treeReduce(blocks.add)
-    cuts = [np.unique(edges.astype(np.float32)) for edges in quantile_sums / size]
-    runs = [_Run(target, settings, len(cuts), label_sums[at], weights[at]) for at, target in enumerate(targets)]
-    encoded = raw.map(partial(_Block.encoded, cuts=cuts, starts=[run.start for run in runs]))
-    held = [raw, blocks.checkpointed(blocks.cached(encoded))]
+    caches = [raw]
     try:
-        passes = 0
-        while active := {at: run for at, run in enumerate(runs) if run.kept is None}:
-            passes += 1
-            if passes % _PASSES_PER_REFRESH == 0:
-                scored = {at: run.hand_over() for at, run in active.items()}
-                held.append(blocks.cached(held[-1].map(partial(_Block.advanced, scored=scored))))
-            _run_pass(held[-1], active, settings)
-            while len(held) > 1:
-                held.pop(0).unpersist()
+        size, quantile_sums, label_sums, weights = raw.map(lambda block: block.profile(targets)).treeReduce(blocks.add)
+        # Blocks are even draws from the rows, so the mean of their quantiles is as good as the exact ones.
+        cuts = [np.unique(edges.astype(np.float32)) for edges in quantile_sums / size]
+        runs = [_Run(target, settings, len(cuts), label_sums[at], weights[at]) for at, target in enumerate(targets)]
+        encoded = raw.map(partial(_Block.encoded, cuts=cuts, starts=[run.start for run in runs]))
+        caches.append(blocks.checkpointed(blocks.cached(encoded)))
+        passes = _boost(caches, runs, settings)
     finally:
-        for cache in held:
+        for cache in caches:
             cache.unpersist()
-    rounds = [len(run.losses) for run in runs]
-    log.info("boosted %d trees in %d passes and %.1f s", sum(rounds), passes, time.monotonic() - started)
+    grown = sum(len(run.losses) for run in runs)
+    log.info("boosted %d trees in %d passes and %.1f s", grown, passes, time.monotonic() - started)
     return Ensemble(cuts, [Model(run.start, run.trees[: run.kept], run.losses) for run in runs])
 
 
@@ -214,8 +218,10 @@ class _Run:
     def __init__(self, target: Target, settings: Settings, width: int, label_sum: float, weights: np.ndarray):
         self.target, self.settings = target, settings
         self.weights = np.where(weights > 0, weights, np.nan)
-        odds = (label_sum + 0.5) / (weights[0] - label_sum + 0.5) if settings.classify else None
-        self.start = float(np.log(odds) if settings.classify else label_sum / (weights[0] or 1))
+        if settings.classify:
+            self.start = math.log((label_sum + 0.5) / (weights[0] - label_sum + 0.5))
+        else:
+            self.start = float(label_sum / (weights[0] or 1))
         self.trees = Trees.blank(0, settings.depth)
         self.latest = Trees.blank(settings.rounds_per_pass, settings.depth)
         # The first passes only bring the first trees to their full depth, a level each.
@@ -240,6 +246,7 @@ class _Run:
         return _Request(self.target, self.trees[self.in_scores : measured], self.trees[measured:], drafts)
 
     def record(self, losses: np.ndarray, grown: Trees, merits: np.ndarray, candidates: np.ndarray) -> None:
+        """Take in the outcome of a pass."""
         self.losses = np.concatenate([self.losses, losses / self.weights])
         self.latest = grown
         self.levels += 1
@@ -247,7 +254,7 @@ class _Run:
             self.trees += grown
         tries = np.bincount(candidates.ravel(), minlength=len(self.promise))
         relative = np.bincount(candidates.ravel(), merits.ravel() / (merits.mean() or 1), len(self.promise))
-        self.promise = np.where(tries > 0, 0.2 + relative / tries.clip(1), self.promise)
+        self.promise = np.where(tries > 0, _LEAST_PROMISE + relative / tries.clip(1), self.promise)
 
     def hand_over(self) -> Trees:
         """The measured trees that the cached scores lack. From now on they count as included."""
@@ -255,7 +262,22 @@ class _Run:
         return self.trees[first : self.in_scores]
 
 
+def _boost(caches: list[RDD], runs: list[_Run], settings: Settings) -> int:
+    """Pass over the last of ``caches`` until every model has stopped, and count the passes."""
+    passes = 0
+    while active := {at: run for at, run in enumerate(runs) if run.kept is None}:
+        passes += 1
+        if passes % _PASSES_PER_REFRESH == 0:
+            scored = {at: run.hand_over() for at, run in active.items()}
+            caches.append(blocks.cached(caches[-1].map(partial(_Block.advanced, scored=scored))))
+        _run_pass(caches[-1], active, settings)
+        while len(caches) > 1:
+            caches.pop(0).unpersist()
+    return passes
+
+
 def _run_pass(data: RDD, runs: dict[int, _Run], settings: Settings) -> None:
+    """One Spark job: measure each model's latest trees, grow its next ones, and stop it if it is done."""
     requests = {model: run.request() for model, run in runs.items()}
 
     def summarize(partition: Iterable[_Block]) -> Iterator[tuple]:

@@ -5,6 +5,7 @@ by ``GROUP``: its grain and the attributes' values as text, ``key_b`` being '' f
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,27 +40,33 @@ def to_groups(rows: DataFrame, grains: Sequence[str], keep: Sequence[str]) -> Da
     return stacked.dropna(subset=["key_a", "key_b"])
 
 
-def roll_up(rows: DataFrame, grains: Sequence[str], measures: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Sum the measures per group and ``by`` columns, at all grains at once.
+def daily_totals(days: DataFrame, grains: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sum the measures of one row per pair and day to every group's days, at all grains at once.
 
-    Items are summed away first for the grains that do not name one, so the full rows are repeated
-    only for the few that do.
+    Rows are shuffled before they are repeated for each grain, not after. For grains that name the item,
+    an item's rows of a day come together: at most one per store. For the others, items are summed away
+    first, which leaves a day at most one row per store and class.
     """
     sums = [F.sum(name).alias(name) for name in measures]
-    fine = [grain for grain in grains if "item_nbr" in _columns(grain)]
-    coarse = [grain for grain in grains if grain not in fine]
-    if not fine or not coarse:
-        return to_groups(rows, grains, [*by, *measures]).groupBy(*GROUP, *by).agg(*sums)
-    without_items = rows.groupBy(*sorted({name for grain in coarse for name in _columns(grain)} | set(by))).agg(*sums)
-    parts = to_groups(rows, fine, [*by, *measures]).unionByName(to_groups(without_items, coarse, [*by, *measures]))
-    return parts.groupBy(*GROUP, *by).agg(*sums)
+
+    def totals(rows: DataFrame, some_grains: list[str], shared: list[str]) -> DataFrame:
+        repeated = to_groups(rows.repartition(*shared), some_grains, [*shared, *measures])
+        return repeated.groupBy(*GROUP, *shared).agg(*sums).select(*GROUP, "salesdate", *measures)
+
+    parts = []
+    if fine := [grain for grain in grains if "item_nbr" in _columns(grain)]:
+        parts.append(totals(days, fine, ["item_nbr", "salesdate"]))
+    if coarse := [grain for grain in grains if grain not in fine]:
+        attributes = sorted({name for grain in coarse for name in _columns(grain)})
+        parts.append(totals(days.groupBy(*attributes, "salesdate").agg(*sums), coarse, ["salesdate"]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def group_means(sales: DataFrame, members: DataFrame, grains: Sequence[str]) -> DataFrame:
     """Each group's daily mean log sales over all its members, on the days when any of them sold."""
     sizes = to_groups(members, grains, []).groupBy(*GROUP).agg(F.count("*").alias("n_members"))
     sold = sales.where(F.col("unit_sales") > 0).join(members, PAIR).withColumn("log_sales", log_units())
-    totals = roll_up(sold, grains, ["log_sales"], by=["salesdate"])
+    totals = daily_totals(sold, grains, ["log_sales"])
     mean = F.col("log_sales") / F.col("n_members")
     return totals.join(sizes, GROUP).select(*GROUP, "salesdate", "n_members", mean.alias("mean_log"))
 

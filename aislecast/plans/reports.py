@@ -154,7 +154,7 @@ def hierarchy_sales_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     sales = tables.history().where(F.col("salesdate") >= YEAR_START)
     rows = hierarchy.with_attributes(sales.withColumn("n_rows", F.lit(1)), *tables.lists())
-    return hierarchy.roll_up(rows, SALES_GRAINS, ["log_sales", "n_rows"], by=["salesdate"])
+    return hierarchy.daily_totals(rows, SALES_GRAINS, ["log_sales", "n_rows"])
 
 
 def hierarchy_traffic_rollups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,9 +70,9 @@ class Workspace:
         return files.read_csv(self.spark, self.export(name, frame, **layout), frame.schema).selectExpr(*frame.columns)
 
     def report(self, name: str, figures) -> None:
-        """Log a few control figures and keep them as JSON."""
+        """Keep control figures as JSON, and log them, shortened if long."""
         text = json.dumps(figures, default=str)
-        log.info("%s: %s", name, text)
+        log.info("%s: %.1000s", name, text)
         files.write_bytes(self.spark, f"{self._next('reports', name)}/report.json", f"{text}\n".encode())
 
     def _all(self, kind: str, name: str) -> list[str]:

@@ -66,9 +66,11 @@ def catch_up(aggregate: DataFrame, keys: Sequence[str], out: Workspace, name: st
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings it has not chosen itself; a query copies them as it starts."""
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    # State partitions are not merged adaptively, and each has a fixed cost per batch.
+    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -118,8 +118,7 @@ def test_anchors_are_wednesdays_and_near_horizons_get_more_of_them():
 
 
 def test_a_horizon_sees_only_its_own_weekday_and_last_year_day():
-    slots = [(column, element) for column, width in daily.layout().items() for element in range(width)]
-    seen = [slots[position] for position in daily.visible_to(9)]
+    seen = [daily.slots()[position] for position in daily.visible_to(9)]
     assert [element for column, element in seen if column == "ly_day"] == [9]
     assert [element for column, element in seen if column == "item_dow"] == [2, 9, 16, 23]
     assert len(seen) == 224 - 15 - 6 * (8 + 3 * 4)
