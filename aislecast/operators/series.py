@@ -85,20 +85,19 @@ def series_at(
 def select_features(series: DataFrame, keep: Sequence[str], features: Features) -> DataFrame:
     """Evaluate a feature set beside the ``keep`` columns."""
     helpers = [f"{sql} AS {name}" for name, sql in features.items() if name.startswith("_")]
-    results = {name: sql for name, sql in features.items() if not name.startswith("_")}
-    if sum(sql.count("origin") for sql in results.values()) > _LOOKUPS_PER_METHOD:
-        first = next(iter(results))
-        results[first] = _in_small_methods(results[first])
-    return series.selectExpr("*", *helpers).selectExpr(*keep, *[f"{sql} AS {name}" for name, sql in results.items()])
+    results = [f"{sql} AS {name}" for name, sql in features.items() if not name.startswith("_")]
+    if sum(sql.count("origin") for sql in results) > _LOOKUPS_PER_METHOD:
+        keep = [*keep[:-1], _in_small_methods(keep[-1])]
+    return series.selectExpr("*", *helpers).selectExpr(*keep, *results)
 
 
-def _in_small_methods(sql: str) -> str:
-    """The same value, written so that Spark splits the projection around it into small methods.
+def _in_small_methods(column: str) -> str:
+    """Select a column in a way that makes Spark split the projection around it into small methods.
 
     Whole-stage code generation makes one method of a projection, and the JVM never compiles a method
     above 8 KB. A higher-order function opts the projection out; its other columns are still generated.
     """
-    return f"transform(array({sql}), value -> value)[0]"
+    return f"transform(array({column}), value -> value)[0] AS {column}"
 
 
 def _to_weeks(
@@ -147,5 +146,5 @@ def _to_runs(weeks: DataFrame, keys: Sequence[str], channels: Sequence[Channel],
             f"concat({array(running)}, array_repeat({running[-1]}, 7 * gap)) AS {channel.running}",
             f"flatten(array_repeat({by_weekday}, gap + 1)) AS {channel.running_by_weekday}",
         ]
-    week = f"{_in_small_methods('week')} AS week"
+    week = _in_small_methods("week")
     return weeks.selectExpr("*", *carried).selectExpr(*keys, week, "first_sale", "last_sale", "on_offer", *stretched)

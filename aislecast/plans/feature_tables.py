@@ -94,9 +94,9 @@ def assemble_training_frame(spark: SparkSession, data_dir: str, output_dir: str
 
 def staged_training_frame(tables: Tables, out: Workspace) -> DataFrame:
     """The daily model's frame, on top of whichever of its stages the workspace already holds."""
-    snapshot = out.load("snapshot")
+    panel = tables.panel()
+    snapshot = out.load("snapshot", panel.schema)
     if snapshot is None:
-        panel = tables.panel()
         snapshot = store_snapshot(out, clear_wednesday_flags(panel))
     history, products = snapshot.where(F.col("frame") == "train"), tables.read("products")
     builders = {
