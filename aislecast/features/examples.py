@@ -18,13 +18,13 @@ from aislecast.functions.scalar import error_weight
 from aislecast.functions.windows import Channel, array
 from aislecast.operators.encoding import Codebook
 from aislecast.operators.hierarchy import with_attributes, with_group_columns
-from aislecast.operators.panel import merge_days, pairs_of
+from aislecast.operators.panel import active_pairs, merge_days
 from aislecast.operators.scoring import with_weight
 from aislecast.operators.series import Features, select_features
 from aislecast.sources.files import materialize
 from aislecast.sources.schemas import PAIR
 from aislecast.sources.tables import Tables
-from aislecast.timeline import HORIZON, YEAR_START
+from aislecast.timeline import HORIZON
 
 EXAMPLE = [*PAIR, "anchor", "weight", "labels"]
 _LABELS = {"labels": f"cast({SALES.span(0, HORIZON)} AS array<float>)"}
@@ -133,8 +133,7 @@ def _as_one_array(name: str, features: Features) -> Features:
 
 
 def _attributes(tables: Tables) -> DataFrame:
-    active = pairs_of(tables.raw("daily_sales").where(F.col("salesdate") >= YEAR_START))
-    return materialize(with_attributes(active, *tables.lists()))
+    return materialize(with_attributes(active_pairs(tables.raw("daily_sales")), *tables.lists()))
 
 
 def _own(
@@ -158,6 +157,6 @@ def _with_groups(
     """Attach an array of group features per grain, and any ``loose`` ones as columns. Also names the arrays."""
     days = with_attributes(merge_days(tables.raw_panel()), *tables.lists())
     groups = context.group_features(days, grains, used, anchors, {**_as_one_array("block", features), **(loose or {})})
-    unknown = F.array_repeat(F.lit(None).cast("float"), len(features))
+    unknown = F.array_repeat(F.lit(None).cast("float"), sum(not name.startswith("_") for name in features))
     columns = {f"{grain}_block": F.coalesce(f"{grain}_block", unknown) for grain in grains}
     return with_group_columns(rows, groups, {grain: grain for grain in grains}).withColumns(columns), list(columns)

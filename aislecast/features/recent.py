@@ -24,6 +24,7 @@ from aislecast.operators.series import Features, series_at
 from aislecast.sources.schemas import PAIR
 from aislecast.timeline import HORIZON, YEAR_START
 
+# Trailing window lengths, in days.
 WINDOWS = (3, 7, 14, 30, 60, 140)
 # The longest window, also when seen from a week earlier.
 LOOK_BACK = 147

@@ -19,6 +19,7 @@ from aislecast.sources.schemas import PAIR
 from aislecast.timeline import FORECAST_START
 
 HOLDOUT_WEEK, FORECAST_WEEK = 201730, 201733
+# Fiscal weeks, as yyyyww: the season in three earlier years, nine recent weeks and the forecast week.
 ANCHOR_WEEKS = [
     *(100 * year + week for year in (2014, 2015, 2016) for week in range(31, 35)),
     *range(201722, HOLDOUT_WEEK + 1),

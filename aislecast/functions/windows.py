@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from aislecast.timeline import FORECAST_START
 
 DAILY_DECAY = 0.9
+# A double has sixteen digits, so a difference of at least this share of its operands keeps ten.
 _PRECISE_SHARE = "1e-5"
 
 
@@ -41,7 +42,7 @@ class Channel:
         return f"{self.name}_running_by_weekday"
 
     def derived(self, suffix: str, template: str) -> Channel:
-        """A companion channel that holds a function of the daily value, which ``template`` names ``{}``."""
+        """A companion channel: a function of the daily value (``{}`` in ``template``) that maps 0 to 0."""
         return replace(self, name=f"{self.name}_{suffix}", daily=template.replace("{}", f"({self.daily})"))
 
     def power(self, exponent: int) -> Channel:

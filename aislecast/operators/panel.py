@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from aislecast.functions.scalar import is_true, log_units, non_negative
 from aislecast.sources.schemas import PAIR, PAIR_DAY
+from aislecast.timeline import YEAR_START
 
 
 def merge_days(panel: DataFrame) -> DataFrame:
@@ -31,3 +32,8 @@ def fill_gaps(panel: DataFrame) -> DataFrame:
 
 def pairs_of(rows: DataFrame) -> DataFrame:
     return rows.select(*PAIR).distinct()
+
+
+def active_pairs(sales: DataFrame) -> DataFrame:
+    """The pairs that have a sales row this year."""
+    return pairs_of(sales.where(F.col("salesdate") >= YEAR_START))

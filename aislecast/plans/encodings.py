@@ -8,12 +8,12 @@ from aislecast.features.recent import WINDOWS, active_pairs_at
 from aislecast.functions.scalar import log_units
 from aislecast.operators.encoding import Codebook, standardize, with_target_means
 from aislecast.operators.hierarchy import ATTRIBUTES, with_attributes
-from aislecast.operators.panel import pairs_of
+from aislecast.operators.panel import active_pairs, pairs_of
 from aislecast.operators.series import select_features
 from aislecast.sources.files import materialize
 from aislecast.sources.schemas import PAIR
 from aislecast.sources.tables import Tables
-from aislecast.timeline import YEAR_START, recent_anchors
+from aislecast.timeline import recent_anchors
 
 ONE_HOT_ATTRIBUTES = ["store", "type", "cluster", "family", "class"]
 
@@ -25,8 +25,7 @@ def encode_series_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     attributes = [*ONE_HOT_ATTRIBUTES, "city", "state"]
-    active = pairs_of(tables.raw("daily_sales").where(F.col("salesdate") >= YEAR_START))
-    listed = with_attributes(active, *tables.lists(), "inner")
+    listed = with_attributes(active_pairs(tables.raw("daily_sales")), *tables.lists(), "inner")
     pairs = materialize(listed.select(*PAIR, *[F.col(ATTRIBUTES[name]).alias(name) for name in attributes]))
     book = Codebook(pairs, attributes)
     positions, width = book.one_hot(ONE_HOT_ATTRIBUTES)

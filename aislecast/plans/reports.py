@@ -7,23 +7,46 @@ from pyspark.sql import functions as F
 
 from aislecast.functions.scalar import ascii_upper, log_units, mean_units, non_negative, or_zero
 from aislecast.operators import calendar, hierarchy, lifecycle, overrides, promotions
-from aislecast.operators.panel import pairs_of
+from aislecast.operators.panel import active_pairs, pairs_of
 from aislecast.session import concurrently
 from aislecast.sources.schemas import PAIR, PAIR_DAY
 from aislecast.sources.tables import Tables
 from aislecast.sources.workspace import Workspace
 from aislecast.timeline import YEAR_START
 
+# The hierarchy levels at which sales are totalled.
 SALES_GRAINS = [
-    *("store", "item", "class", "perishable"),
-    *("family_item", "cluster_item", "state_item", "type_item", "city_item"),
-    *("perishable_class", "type_class", "city_class", "state_class", "cluster_class"),
-    *("state_cluster", "cluster_store", "class_store"),
+    "store",
+    "item",
+    "class",
+    "perishable",
+    "family_item",
+    "cluster_item",
+    "state_item",
+    "type_item",
+    "city_item",
+    "perishable_class",
+    "type_class",
+    "city_class",
+    "state_class",
+    "cluster_class",
+    "state_cluster",
+    "cluster_store",
+    "class_store",
 ]
+# The hierarchy levels at which shopper traffic is totalled.
 TRAFFIC_GRAINS = [
-    *("store", "family_item", "type_item", "cluster_item"),
-    *("type_class", "perishable_class", "city_class", "state_class", "cluster_class"),
-    *("cluster_store", "class_store"),
+    "store",
+    "family_item",
+    "type_item",
+    "cluster_item",
+    "type_class",
+    "perishable_class",
+    "city_class",
+    "state_class",
+    "cluster_class",
+    "cluster_store",
+    "class_store",
 ]
 # Each ratio compares this fiscal year and period with the period before it.
 PERIOD_RATIOS = {"ratio_ty_lm": (2017, 5), "ratio_ly_tm": (2016, 6)}
@@ -63,12 +86,15 @@ def discontinued_series_report(spark: SparkSession, data_dir: str, *, cutoff: da
     """The forecasts still made for pairs silent since ``cutoff``, beside what those pairs used to sell."""
     tables = Tables(spark, data_dir)
     silent = lifecycle.life_statistics(tables.read("daily_sales")).where(F.col("last_date") <= cutoff)
-    total = F.col("total_units")
+    total, life = F.col("total_units"), ["first_date", "last_date", "span_days", "total_units"]
     return (
         overrides.with_base(tables.read("future_days").join(silent, PAIR), tables.read("forecast_files"))
         .withColumnRenamed("base", "fcst")
         .select(
-            *("row_id", *PAIR_DAY, "fcst", "first_date", "last_date", "span_days", "total_units"),
+            "row_id",
+            *PAIR_DAY,
+            "fcst",
+            *life,
             mean_units(total, F.col("span_days")).alias("avg_per_day"),
             mean_units(total, F.col("n_rows")).alias("avg_per_row"),
         )
@@ -160,10 +186,9 @@ def hierarchy_sales_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_traffic_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's daily shopper traffic past each group's pairs, at eleven levels of the hierarchy."""
     tables = Tables(spark, data_dir)
-    this_year = F.col("salesdate") >= YEAR_START
-    pairs = pairs_of(tables.raw("daily_sales").where(this_year))
-    members = hierarchy.with_attributes(pairs, *tables.lists())
-    return hierarchy.traffic_exposure(members, tables.read("store_traffic").where(this_year), TRAFFIC_GRAINS)
+    members = hierarchy.with_attributes(active_pairs(tables.raw("daily_sales")), *tables.lists())
+    traffic = tables.read("store_traffic").where(F.col("salesdate") >= YEAR_START)
+    return hierarchy.traffic_exposure(members, traffic, TRAFFIC_GRAINS)
 
 
 def sales_weather_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,11 +15,11 @@ from aislecast.features import channels, context, recent
 from aislecast.features.channels import PROMO_COUNT, PROMOTED, SALES, TOTAL_SALES, across_windows, means, per_window
 from aislecast.functions.windows import Channel
 from aislecast.operators.hierarchy import with_attributes, with_group_columns
-from aislecast.operators.panel import pairs_of
+from aislecast.operators.panel import active_pairs
 from aislecast.operators.series import Features, select_features, series_at
 from aislecast.sources.schemas import PAIR
 from aislecast.sources.tables import Tables
-from aislecast.timeline import HISTORY_END, HORIZON, YEAR, YEAR_START, recent_anchors, seasonal_anchors, staged_anchors
+from aislecast.timeline import HISTORY_END, HORIZON, YEAR, recent_anchors, seasonal_anchors, staged_anchors
 
 
 def trailing_distribution_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def group_context_features(spark: SparkSession, data_dir: str) -> DataFrame:
     days = with_attributes(tables.history(), *lists)
     used = [TOTAL_SALES, TOTAL_SALES.power(2), PROMO_COUNT]
     groups = context.group_features(days, list(prefixes), used, anchors, features)
-    pairs = with_attributes(pairs_of(tables.raw("daily_sales").where(F.col("salesdate") >= YEAR_START)), *lists)
+    pairs = with_attributes(active_pairs(tables.raw("daily_sales")), *lists)
     described = with_group_columns(pairs.withColumn("anchor", F.explode(F.lit(anchors))), groups, prefixes)
     columns = [f"{prefix}_{name}" for family in families for prefix in prefixes.values() for name in family]
     return described.selectExpr(*PAIR, "anchor", *columns)

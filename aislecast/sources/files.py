@@ -77,8 +77,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read headed CSV files, failing on a wrong header or a value of the wrong type."""
-    return spark.read.options(**CSV_DIALECT).csv(path, schema=schema, mode="FAILFAST", enforceSchema=False)
+    """Read CSV files by column position, whatever their header says. A value of the wrong type fails the job."""
+    return spark.read.options(**CSV_DIALECT).csv(path, schema=schema, mode="FAILFAST")
 
 
 def write_csv(

@@ -42,7 +42,7 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
 
 
 def test_input_tables_may_be_csv(spark, tmp_path):
-    lines = ["salesdate,store_nbr,txn_count", "2017-01-01,1,5", "2017-01-01,1,5", "2017-01-01,2,"]
+    lines = ["date,store,transactions", "2017-01-01,1,5", "2017-01-01,1,5", "2017-01-01,2,"]
     (tmp_path / "store_traffic.csv").write_text("\n".join(lines))
     day = date(2017, 1, 1)
     assert sorted(Tables(spark, str(tmp_path)).read("store_traffic").collect()) == [(day, 1, 5), (day, 2, None)]
