@@ -30,12 +30,6 @@ def with_actual(forecast: DataFrame, sales: DataFrame) -> DataFrame:
     return matched.withColumns({"recorded": F.isnotnull("actual"), "actual": non_negative("actual")})
 
 
-def during(sales: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Cut the history down to the forecast's date range, as a filter that reaches the scan."""
-    first, last = forecast.agg(F.min("salesdate"), F.max("salesdate")).first()
-    return sales.where(F.col("salesdate").between(F.lit(first), F.lit(last)))
-
-
 def scorecard(scored: DataFrame, late_from: date = LATE_FROM, by: Sequence[str] = ()) -> DataFrame:
     """Error measures over 'all' scored rows, those before ``late_from`` ('p1') and the rest ('p2')."""
     forecast, actual = non_negative("pred_sales").cast("double"), F.col("actual").cast("double")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.functions.scalar import non_negative
 from aislecast.operators import scoring
+from aislecast.operators.calendar import in_date_range_of
 from aislecast.sources.schemas import PAIR_DAY
 from aislecast.sources.tables import Tables
 from aislecast.timeline import HOLDOUT_START
@@ -34,5 +35,5 @@ def forecast_gini(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outcomes(tables: Tables) -> DataFrame:
-    sales = scoring.during(tables.read("daily_sales"), tables.raw("holdout_forecast"))
+    sales = tables.read("daily_sales").where(in_date_range_of(tables.raw("holdout_forecast")))
     return scoring.with_actual(tables.read("holdout_forecast").dropna(subset=["pred_sales"]), sales)
