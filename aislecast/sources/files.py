@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,17 @@ def scratch_dir(spark: SparkSession) -> str:
     return system.makeQualified(location).toString()
 
 
+@contextmanager
+def temporary_dir(spark: SparkSession) -> Iterator[str]:
+    """Make a new folder inside the shared one, and remove it on leaving the block."""
+    folder = scratch_dir(spark)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared scratch folder and read it back.
 
