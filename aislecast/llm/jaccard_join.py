@@ -28,7 +28,7 @@ from aislecast.llm.arrays import pack, unpack
 from aislecast.llm.components import connected_components
 from aislecast.llm.incidence import link_tile, shingle_set
 from aislecast.llm.rows import identity, keep_documents, text_bytes
-from aislecast.llm.staging import Keep, scratch, stage
+from aislecast.llm.staging import Keep, scratch, stage, write_settings
 from aislecast.session import ship_package
 
 _COUNTERS, _SLICES = 2**21, 32
@@ -63,10 +63,8 @@ def find_near_duplicates(
         first = F.min(F.struct(F.isnull("identity.doc_id").alias("is_nameless"), "identity", "row_no")).alias("first")
         sets = rows.where("size > 0").groupBy("digest").agg(first, F.count("*").alias("copies"))
         sets = keep(sets.withColumn("node", F.col("first.row_no")))
-        prefixes = rows.withColumnRenamed("row_no", "node").join(sets, "node", "left_semi")
-        tiles = _assign_tiles(prefixes, least, block_rows, block_shingles, keep)
-        links = _multiply(tiles, sets, texts, width, least, keep)
-        sets = _with_components(sets, links, keep)
+        members = _assign_blocks(_find_members(rows, sets, least, keep), block_rows, block_shingles, keep)
+        sets = _with_components(sets, keep(_multiply(members, texts, width, least)), keep)
         is_alone = F.col("size") == 0
         return stage(
             rows.join(sets, "digest", "left").select(
@@ -127,9 +125,9 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
         yield pa.record_batch({"slice": batch["slice"][:1], "counters": [totals.astype(np.float32).tobytes()]})
 
     schema, counters = "slice long, counters binary", np.zeros((_SLICES, _COUNTERS // _SLICES), np.float32)
-    with scratch(texts.sparkSession) as keep:
+    with write_settings(texts.sparkSession):
         slices = texts.select("text").mapInArrow(count, schema).groupBy("slice").applyInArrow(add_up, schema)
-        for row in keep(slices).collect():
+        for row in slices.collect():
             counters[row.slice] = np.frombuffer(row.counters, np.float32)
     noise = float(np.median(counters))
     return np.log2(1 + np.maximum(counters.ravel() - noise, 0) / (4 * math.sqrt(noise) + 2)).astype(np.uint8)
@@ -161,64 +159,59 @@ def _describe(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     return texts.mapInArrow(describe, f"identity struct<doc_id: long, text_hash: long>, {fields}")
 
 
-def _assign_tiles(
-    prefixes: DataFrame, threshold: Fraction, block_rows: int, block_shingles: int, keep_result: Keep
-) -> DataFrame:
-    """For each ``node`` that may have a link: its ``block`` in each tile (``home``, ``low_block``, ``high_block``)."""
-
-    def blocks(belongs: Column) -> Column:
-        rows, shingles = F.count_if(belongs), F.sum(F.when(belongs, F.col("size")).otherwise(0))
-        return F.least(F.ceil(F.greatest(rows / block_rows, shingles / block_shingles)), rows)
-
-    is_guest, draw = F.col("is_guest"), F.xxhash64("node")
-    with scratch(prefixes.sparkSession) as keep:
-        members = _find_members(prefixes, threshold, keep)
-        sizes = blocks(~is_guest).alias("own_blocks"), blocks(is_guest).alias("guest_blocks")
-        homes = keep(members.groupBy("home").agg(*sizes, F.count("*").alias("members")).where("members > 1"))
-        guest_block = F.col("own_blocks") + F.pmod(draw, "guest_blocks")
-        block = F.when(is_guest, guest_block).otherwise(F.pmod(draw, "own_blocks"))
-        partners = F.col("own_blocks") + F.when(is_guest, 0).otherwise(F.col("guest_blocks"))
-        partner = F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
-        placed = members.join(homes, "home").select("node", "home", block.alias("block"), partner)
-        corners = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
-        return keep_result(placed.withColumns(corners).drop("partner"))
-
-
-def _find_members(prefixes: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
-    """The ``node``, ``size`` and ``is_guest`` of each ``home``'s rows. Rows visit only fuller homes than their own."""
-    entries = prefixes.select("node", "size", "least_shared", F.explode("prefix").alias("shingle"))
+def _find_members(rows: DataFrame, sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
+    """The sets of each ``home``, and whether each ``is_guest`` there. Sets visit only fuller homes than their own."""
+    entries = rows.selectExpr("row_no AS node", "size", "least_shared", "explode(prefix) AS shingle")
     columns = keep(entries.groupBy("shingle").count().where("count > 1"))
-    entries = keep(entries.join(columns, "shingle"))
+    # The shared columns grow with the corpus, so they are never broadcast.
+    entries = keep(entries.join(columns.hint("merge"), "shingle"))
     # A home's number grows with its column's height. Should two columns get the same, their homes just merge.
     home = F.max(F.shiftleft(F.least("count", F.lit(2**22)), 40) + F.pmod("shingle", F.lit(2**40))).alias("home")
     row, shared = ("node", "size", "least_shared"), F.count("*").alias("shared")
-    residents = keep(entries.groupBy(*row).agg(home, shared).where("shared >= least_shared"))
-    entries = keep(entries.select("node", "shingle").join(residents.drop("shared"), "node"))
+    residents = entries.groupBy(*row).agg(home, shared).where("shared >= least_shared").drop("shared")
+    residents = keep(residents.join(sets.select("node", "first.identity", "copies"), "node"))
+    entries = keep(entries.select("node", "shingle").join(residents.select(*row, "home"), "node"))
     reach = F.min("size").alias("smallest"), F.max("size").alias("largest")
     hosts = keep(entries.groupBy("shingle", F.col("home").alias("host")).agg(*reach))
     above, below = threshold.numerator, threshold.denominator
     in_reach = f"host > home AND largest * {below} >= size * {above} AND size * {below} >= smallest * {above}"
-    visits = entries.join(hosts, "shingle").where(in_reach).groupBy(*row, "host").agg(shared)
-    guests = visits.where("shared >= least_shared").selectExpr("node", "size", "host AS home", "true AS is_guest")
-    return keep(residents.selectExpr("node", "size", "home", "false AS is_guest").unionByName(guests))
+    visits = entries.join(hosts, "shingle").where(in_reach).groupBy("node", "host").agg(shared)
+    guests = residents.join(visits, "node").where("shared >= least_shared").withColumn("home", F.col("host"))
+    guests = guests.select(residents.columns).withColumn("is_guest", F.lit(True))
+    return keep(residents.withColumn("is_guest", F.lit(False)).unionByName(guests))
 
 
-def _multiply(
-    tiles: DataFrame, sets: DataFrame, texts: DataFrame, width: int, threshold: Fraction, keep_result: Keep
-) -> DataFrame:
-    """Build the whole matrix rows of the tiles' members from their texts, and link each tile."""
+def _assign_blocks(members: DataFrame, block_rows: int, block_shingles: int, keep: Keep) -> DataFrame:
+    """Per set that may have a link, its ``places``: a ``home``, its ``block`` there, and how many blocks that meets."""
+
+    def blocks(belongs: Column) -> Column:
+        rows, shingles = F.count_if(belongs), F.sum(F.when(belongs, F.col("size")).otherwise(0))
+        return F.least(F.ceil(F.greatest(rows / block_rows, shingles / block_shingles)), rows)
+
+    is_guest, draw = F.col("is_guest"), F.xxhash64("node")
+    sizes = blocks(~is_guest).alias("own_blocks"), blocks(is_guest).alias("guest_blocks")
+    homes = keep(members.groupBy("home").agg(*sizes, F.count("*").alias("members")).where("members > 1"))
+    block = F.when(is_guest, F.col("own_blocks") + F.pmod(draw, "guest_blocks")).otherwise(F.pmod(draw, "own_blocks"))
+    partners = F.col("own_blocks") + F.when(is_guest, 0).otherwise(F.col("guest_blocks"))
+    places = F.collect_list(F.struct("home", block.alias("block"), partners.alias("partners"))).alias("places")
+    return members.join(homes, "home").groupBy("node", "identity", "copies").agg(places)
+
+
+def _multiply(members: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Build the members' whole matrix rows from their texts, send them to their tiles, and link each tile."""
 
     @F.arrow_udf("binary")
     def shingles(texts: pa.Array) -> pa.Array:
         return pa.array([shingle_set(text.as_py(), width).tobytes() for text in texts], pa.binary())
 
-    with scratch(texts.sparkSession) as keep:
-        wanted = keep(sets.join(tiles, "node", "left_semi").select("first.identity", "node", "copies"))
-        found = texts.join(wanted, "identity").dropDuplicates(["node"])
-        matrix = keep(found.select("node", "copies", shingles("text").alias("shingles")))
-        members = matrix.join(tiles, "node").groupBy("home", "low_block", "high_block")
-        links = members.applyInArrow(lambda tile: link_tile(tile, threshold), "node long, other long, n_links long")
-        return keep_result(links)
+    found = texts.join(members.hint("merge"), "identity").dropDuplicates(["identity"])
+    matrix = found.select("node", "copies", "places", shingles("text").alias("shingles"))
+    placed = matrix.select("node", "copies", "shingles", F.inline("places"))
+    tiles = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1))).withColumns(
+        {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
+    )
+    by_tile = tiles.drop("partner", "partners").groupBy("home", "low_block", "high_block")
+    return by_tile.applyInArrow(lambda tile: link_tile(tile, threshold), "node long, other long, n_links long")
 
 
 def _with_components(sets: DataFrame, links: DataFrame, keep: Keep) -> DataFrame:
@@ -228,4 +221,4 @@ def _with_components(sets: DataFrame, links: DataFrame, keep: Keep) -> DataFrame
     n_links = (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     sets = keep(sets.select("digest", "first", n_links, F.coalesce("component", "node").alias("component")))
     leaders = keep(sets.groupBy("component").agg(F.min("first").alias("leader")))
-    return keep(sets.join(leaders, "component").select("digest", "n_links", "leader"))
+    return sets.join(leaders, "component").select("digest", "n_links", "leader")
