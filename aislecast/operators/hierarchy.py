@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.functions.scalar import log_units
-from aislecast.session import across_all_cores
 from aislecast.sources.schemas import PAIR
 
 ATTRIBUTES = {
@@ -43,19 +42,19 @@ def to_groups(rows: DataFrame, grains: Sequence[str], keep: Sequence[str]) -> Da
 def daily_totals(days: DataFrame, grains: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum the measures of one row per pair and day to every group's days, at all grains at once.
 
-    Rows are shuffled before they are repeated for each grain, not after. For grains that name the item,
-    an item's rows of a day come together: at most one per store. For the others, items are summed away
-    first, which leaves a day at most one row per store and class.
+    For grains that name the item, an item's rows of a day, at most one per store, are brought together before
+    they are repeated for each grain. For the others, items are summed away first, and what is left is
+    aggregated by group and day, in part before the shuffle.
     """
     sums = [F.sum(name).alias(name) for name in measures]
 
     def totals(rows: DataFrame, some_grains: list[str], shared: list[str]) -> DataFrame:
-        repeated = to_groups(rows.repartition(*shared), some_grains, [*shared, *measures])
+        repeated = to_groups(rows, some_grains, [*shared, *measures])
         return repeated.groupBy(*GROUP, *shared).agg(*sums).select(*GROUP, "salesdate", *measures)
 
     parts = []
     if fine := [grain for grain in grains if "item_nbr" in _columns(grain)]:
-        parts.append(totals(days, fine, ["item_nbr", "salesdate"]))
+        parts.append(totals(days.repartition("item_nbr", "salesdate"), fine, ["item_nbr", "salesdate"]))
     if coarse := [grain for grain in grains if grain not in fine]:
         attributes = sorted({name for grain in coarse for name in _columns(grain)})
         parts.append(totals(days.groupBy(*attributes, "salesdate").agg(*sums), coarse, ["salesdate"]))
@@ -78,7 +77,7 @@ def traffic_exposure(members: DataFrame, traffic: DataFrame, grains: Sequence[st
     row per store, so it can be brought together first, and the days need no shuffle of their own.
     """
     presence = to_groups(members, grains, ["store_nbr"]).groupBy(*GROUP, "store_nbr").count().repartition(*GROUP)
-    exposed = across_all_cores(presence, GROUP).join(traffic.dropna(subset=["txn_count"]), "store_nbr")
+    exposed = presence.join(traffic.dropna(subset=["txn_count"]), "store_nbr")
     return exposed.groupBy(*GROUP, "salesdate").agg(F.sum(F.col("count") * F.col("txn_count")).alias("txn_total"))
 
 

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from aislecast.functions.scalar import or_zero
 from aislecast.operators import lifecycle, promotions
-from aislecast.sources.schemas import PAIR, PAIR_DAY
-
-BASE_FILE = "base"
+from aislecast.sources.schemas import BASE_FILE, PAIR, PAIR_DAY
 
 
 def forecast_file(files: DataFrame, name: str = BASE_FILE) -> DataFrame:

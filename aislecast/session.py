@@ -3,16 +3,16 @@
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import resources
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from aislecast.sources import files
 
-_BYTES_PER_CORE = 16 * 2**20
 _ARCHIVE = "aislecast-tasks.zip"
 _shipping = threading.Lock()
 
@@ -24,7 +24,7 @@ SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Packed series are small in a shuffle and costly afterwards, so merge only tiny partitions.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
@@ -33,8 +33,24 @@ def build_session(name: str = "aislecast", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings, and put its own back on leaving the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable inside tasks, once per application. Only model training needs that."""
+    """Make this package importable inside tasks, once per application. ``--py-files`` does the same."""
     with _shipping:
         if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
             return
@@ -52,18 +68,6 @@ def ship_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(path)
 
 
-def across_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition rows that stem from small files by ``keys``, into a task per core, ahead of costly work.
-
-    Adaptive execution sizes tasks by shuffled bytes and would give a small input to one or two cores.
-    Larger inputs are left to it.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
-    return rows.repartition(cores, *keys) if size < cores * _BYTES_PER_CORE else rows
-
-
 def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run ``action`` on a handful of items at once, so that their Spark jobs share the cluster.
 

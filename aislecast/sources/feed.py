@@ -1,7 +1,5 @@
 """Validation and incremental loading of raw sales CSV lines."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,14 +58,15 @@ def load_new_lines(feed: DataFrame, out: Workspace) -> None:
     ``status=bad`` the quarantine. Both become visible together or not at all.
     """
     if out.versions(_LOADS):
-        feed = feed.join(loaded_lines(out), "line_id", "left_anti")
+        # Line ids follow arrival, so this bound lets the scan skip the loads that the feed no longer holds.
+        recent = loaded_lines(out).where(F.col("line_id") >= F.lit(feed.agg(F.min("line_id")).first()[0]))
+        feed = feed.join(recent, "line_id", "left_anti")
     out.store(_LOADS, parse_lines(feed), partition_by=["status"])
 
 
 def loaded_lines(out: Workspace) -> DataFrame:
-    """Every line of every finished load."""
-    loads = [out.spark.read.schema(_LOAD_SCHEMA).parquet(path) for path in out.versions(_LOADS)]
-    return reduce(DataFrame.unionByName, loads) if loads else out.spark.createDataFrame([], _LOAD_SCHEMA)
+    """Every line of every finished load, in one scan. The status is the name of a file's folder."""
+    return out.spark.read.load(out.versions(_LOADS), "parquet", _LOAD_SCHEMA, ignoreInvalidPartitionPaths=True)
 
 
 def loaded_sales(out: Workspace) -> DataFrame:

@@ -5,6 +5,8 @@ PAIR = ["store_nbr", "item_nbr"]
 PAIR_DAY = [*PAIR, "salesdate"]
 
 UNITS = "decimal(18,3)"
+# The forecast file that the rules correct.
+BASE_FILE = "base"
 
 SCHEMAS = {
     "daily_sales": (
@@ -24,6 +26,7 @@ SCHEMAS = {
     ),
     "weather_days": "yearmoda bigint, temperature double, visibility double, rainfall double",
     "page_visits": "page_key string, visits array<bigint>",
+    "page_requests": "request_id bigint, request_key string",
     "policies": (
         "policy_id bigint, claimed int, ind_01 int, ind_02_cat int, ind_03 int, ind_04_cat int, ind_05_bin int, "
         "reg_01 double, car_01_cat int, car_02_cat int, car_03 double, calc_01 double, calc_02 int"

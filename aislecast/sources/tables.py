@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 
 from aislecast.functions.scalar import log_units
 from aislecast.sources import files
-from aislecast.sources.schemas import ROW_IDENTITY, SCHEMAS
+from aislecast.sources.schemas import BASE_FILE, ROW_IDENTITY, SCHEMAS
+from aislecast.sources.workspace import Workspace
 
 
 @dataclass(frozen=True)
 class Tables:
     """Reads ``<folder>/<name>.parquet``, or ``<name>.csv`` where there is no Parquet table.
 
-    With ``only_stores``, every table that has a store column is cut down to those stores.
+    With ``only_stores``, every table that has a store column is cut down to those stores. ``run`` is the
+    folder of a stored run (see ``plans.runs``), whose forecast takes the place of the delivered base or holdout one.
     """
 
     spark: SparkSession
     folder: str
     only_stores: Sequence[int] | None = None
+    run: str | None = None
 
     def names(self) -> list[str]:
         """The known tables that the folder holds."""
@@ -31,7 +34,9 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         """The table as delivered. Minima, maxima and existence tests can use it and save a shuffle."""
         stem = f"{self.folder}/{name}"
-        if files.exists(self.spark, f"{stem}.csv") and not files.exists(self.spark, f"{stem}.parquet"):
+        if self.run and name in ("forecast_files", "holdout_forecast"):
+            rows = self._from_run(name)
+        elif files.exists(self.spark, f"{stem}.csv") and not files.exists(self.spark, f"{stem}.parquet"):
             rows = files.read_csv(self.spark, f"{stem}.csv", SCHEMAS[name])
         else:
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{stem}.parquet")
@@ -65,6 +70,11 @@ class Tables:
         """The product list and the store list."""
         return self.read("products"), self.read("stores")
 
+    def _from_run(self, name: str) -> DataFrame:
+        if (rows := Workspace(self.spark, self.run).load(name, SCHEMAS[name])) is None:
+            raise ValueError(f"no run in the layout of {name} is stored in {self.run}")
+        return rows.withColumn("file_name", F.lit(BASE_FILE)) if "file_name" in rows.columns else rows
+
 
 def sales_panel(sales: DataFrame, future: DataFrame | None = None) -> DataFrame:
     """Stack history (``frame`` 'train') and future days ('test'); only the history has ``log_sales``.

@@ -10,6 +10,7 @@ import json
 import logging
 import re
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,12 +45,15 @@ class Workspace:
         """The paths of a table's complete versions, oldest first."""
         return [path for path in self._all("tables", name) if files.exists(self.spark, f"{path}/_SUCCESS")]
 
+    def latest(self, name: str) -> str | None:
+        """The path of a table's latest complete version, if there is one."""
+        paths = reversed(self._all("tables", name))
+        return next((path for path in paths if files.exists(self.spark, f"{path}/_SUCCESS")), None)
+
     def load(self, name: str, schema=None) -> DataFrame | None:
         """The latest complete version of a table, if there is one."""
-        for path in reversed(self._all("tables", name)):
-            if files.exists(self.spark, f"{path}/_SUCCESS"):
-                return self.spark.read.load(path, format="parquet", schema=schema)
-        return None
+        path = self.latest(name)
+        return self.spark.read.load(path, format="parquet", schema=schema) if path else None
 
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table, built first unless an earlier run has finished it."""
@@ -75,6 +79,14 @@ class Workspace:
         log.info("%s: %.1000s", name, text)
         files.write_bytes(self.spark, f"{self._next('reports', name)}/report.json", f"{text}\n".encode())
 
+    def last_report(self, name: str):
+        """The figures of a report's latest version, passing over any that a stopped job left unfinished."""
+        for folder in reversed(self._all("reports", name)):
+            if files.exists(self.spark, f"{folder}/report.json"):
+                with suppress(json.JSONDecodeError):
+                    return json.loads(files.read_bytes(self.spark, f"{folder}/report.json"))
+        return None
+
     def _all(self, kind: str, name: str) -> list[str]:
         folder = f"{self.root}/{kind}/{name}"
         return [f"{folder}/{entry}" for entry in files.list_names(self.spark, folder) if _VERSION.fullmatch(entry)]

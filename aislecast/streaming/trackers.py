@@ -1,7 +1,8 @@
 """Streaming jobs. Each call takes in the new files of ``inbox`` and returns the up-to-date table.
 
 Call them on a schedule with the same ``output_dir``: it holds the table and the stream's checkpoint.
-A row counts once however often and however late it arrives.
+A row counts once however often and however late it arrives. The checkpoint fixes ``state_partitions`` at the
+first call, so choose it for the size the chain will grow to: about one per million pairs, and no fewer than cores.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,13 @@ from aislecast.streaming.upkeep import arriving_sales, catch_up, first_arrivals
 
 
 def track_store_families(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str, files_per_batch: int = 1000
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str,
+    files_per_batch: int = 1000,
+    state_partitions: int = 8,
 ) -> DataFrame:
     """Keep the daily average log sales of each store and family, from which its features are built."""
     keys = ["store_nbr", "item_family", "salesdate"]
@@ -29,20 +36,31 @@ def track_store_families(
         .agg(F.count("*").alias("n_rows"), F.sum(log_units()).alias("log_sales"))
         .withColumn("avg_log_sales", F.col("log_sales") / F.col("n_rows"))
     )
-    return catch_up(totals, keys, Workspace(spark, output_dir), "store_family_days")
+    return catch_up(totals, keys, Workspace(spark, output_dir), "store_family_days", state_partitions)
 
 
 def track_series_life(
-    spark: SparkSession, output_dir: str | None = None, *, inbox: str, files_per_batch: int = 1000
+    spark: SparkSession,
+    output_dir: str | None = None,
+    *,
+    inbox: str,
+    files_per_batch: int = 1000,
+    state_partitions: int = 8,
 ) -> DataFrame:
     """Keep each pair's life statistics, and whether it now counts as discontinued."""
     lives = lifecycle.life_statistics(first_arrivals(arriving_sales(spark, inbox, files_per_batch).drop("row_id")))
     flagged = lives.drop("span_days").withColumn("discontinued", lifecycle.is_discontinued())
-    return catch_up(flagged, PAIR, Workspace(spark, output_dir), "series_life")
+    return catch_up(flagged, PAIR, Workspace(spark, output_dir), "series_life", state_partitions)
 
 
 def track_forecast_error(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, inbox: str, files_per_batch: int = 1000
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox: str,
+    files_per_batch: int = 1000,
+    state_partitions: int = 8,
 ) -> DataFrame:
     """Keep the standing forecast's log error and bias per store and day, over the sales recorded so far."""
     tables, keys = Tables(spark, data_dir), ["store_nbr", "salesdate"]
@@ -59,4 +77,4 @@ def track_forecast_error(
             metrics.bias(forecast, actual).alias("log_bias"),
         )
     )
-    return catch_up(errors, keys, Workspace(spark, output_dir), "forecast_error")
+    return catch_up(errors, keys, Workspace(spark, output_dir), "forecast_error", state_partitions)

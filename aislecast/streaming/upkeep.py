@@ -1,23 +1,29 @@
 """Reading sales files as a stream, and keeping a stored table equal to a streaming aggregate."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from aislecast.operators.merge import upsert
-from aislecast.sources.schemas import PAIR_DAY, SCHEMAS
+from aislecast.session import lent_settings, ship_package
+from aislecast.sources.partitioned import PartitionedTable, by_key, by_month
+from aislecast.sources.schemas import PAIR, SCHEMAS
 from aislecast.sources.workspace import Workspace
 
-# Copies and late rows may arrive at any time, so there is no watermark and the state holds a key for
-# every row seen. RocksDB keeps that state off the heap and uploads only what a batch changed.
+# RocksDB keeps the state off the heap and uploads only what a batch changed.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # This check guards against rows falling behind a watermark between two stateful steps. There is no watermark.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -29,50 +35,53 @@ def arriving_sales(spark: SparkSession, inbox: str, files_per_batch: int) -> Dat
 def first_arrivals(sales: DataFrame) -> DataFrame:
     """Each row of a sales stream once.
 
-    Streaming deduplication has no map-side step, so a row that arrives a million times would land in one
-    task a million times. Copies that arrive together are therefore collapsed before the shuffle.
+    Copies and late rows may arrive at any time, so nothing is ever forgotten. But the state is only a bitmap
+    of days per pair. Copies that arrive together are collapsed before the shuffle, so that a row that arrives
+    a million times does not land in one task a million times.
     """
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return sales.mapInArrow(collapse, sales.schema).dropDuplicates(PAIR_DAY)
+    ship_package(sales.sparkSession)
+    days = sales.mapInArrow(collapse, sales.schema).withColumn("day", F.unix_date("salesdate"))
+    state, forever = "first_day int, seen binary", GroupStateTimeout.NoTimeout
+    return days.groupBy(*PAIR).applyInPandasWithState(_unseen_days, days.schema, state, "append", forever).drop("day")
 
 
-def catch_up(aggregate: DataFrame, keys: Sequence[str], out: Workspace, name: str) -> DataFrame:
+def catch_up(aggregate: DataFrame, keys: Sequence[str], out: Workspace, name: str, state_partitions: int) -> DataFrame:
     """Process the files that have arrived since the last call, and return the updated table.
 
     Each batch yields the full new values of the keys it touched, not increments. A batch that is
     replayed after a stop therefore writes the same values again, and nothing is counted twice.
+    It rewrites only the months that it touched, or the key buckets if the table has no date.
     """
+    table = PartitionedTable(out, name, aggregate.schema, by_month() if "salesdate" in keys else by_key(keys))
 
     def merge(changes: DataFrame, _batch: int) -> None:
-        target = Workspace(changes.sparkSession, out.root)
-        current = target.load(name, changes.schema)
-        target.store(name, changes if current is None else upsert(current, changes, keys).drop("action"))
+        try:
+            table.update(changes.persist(), lambda rows: upsert(rows, changes, keys).drop("action"))
+        finally:
+            changes.unpersist()
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(merge).trigger(availableNow=True)
-    with _state_defaults(out.spark):
+    defaults = {key: value for key, value in _STATE_DEFAULTS.items() if out.spark.conf.get(key, None) is None}
+    # A query copies the session's settings as it starts.
+    with lent_settings(out.spark, {**defaults, "spark.sql.shuffle.partitions": str(state_partitions)}):
         query = writer.option("checkpointLocation", f"{out.root}/checkpoints/{name}").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    table = out.load(name, aggregate.schema)
-    return out.spark.createDataFrame([], aggregate.schema) if table is None else table
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Lend the session the state settings it has not chosen itself; a query copies them as it starts."""
-    # State partitions are not merged adaptively, and each has a fixed cost per batch.
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return table.read()
+
+
+def _unseen_days(_pair: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    first_day, bitmap = state.getOption or (0, b"")
+    seen = first_day + np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8)))
+    for rows in arrivals:
+        days, places = np.unique(rows["day"].to_numpy(), return_index=True)
+        yield rows.iloc[places[~np.isin(days, seen)]]
+        seen = np.union1d(seen, days)
+    state.update((int(seen[0]), np.packbits(np.bincount(seen - seen[0])).tobytes()))

@@ -8,37 +8,33 @@ from pyspark.errors import StreamingQueryException
 from aislecast.jobs import sql_statements
 from aislecast.sources.workspace import Workspace
 from aislecast.streaming import trackers
-from tests.support import assert_same_rows, connect
+from tests.support import assert_same_rows, connect, read_report
 
-
-@pytest.fixture
-def session(spark):
-    """Few state partitions, since each has a fixed cost per batch."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "2")
-    return session
+# One day comes in a batch of its own, which must rewrite only that month.
+LAST_TO_ARRIVE = "salesdate = DATE '2017-08-02'"
 
 
 @pytest.mark.parametrize("table", ["store_family_days", "series_life", "forecast_error"])
-def test_a_crashed_and_resumed_stream_counts_every_row_once(table, session, awkward_dir, tmp_path, monkeypatch):
+def test_a_crashed_and_resumed_stream_counts_every_row_once(table, spark, awkward_dir, tmp_path, monkeypatch):
     database, inbox = connect(awkward_dir), tmp_path / "inbox"
     inbox.mkdir()
     tracker = {
-        "store_family_days": partial(trackers.track_store_families, session, awkward_dir),
-        "series_life": partial(trackers.track_series_life, session),
-        "forecast_error": partial(trackers.track_forecast_error, session, awkward_dir),
+        "store_family_days": partial(trackers.track_store_families, spark, awkward_dir),
+        "series_life": partial(trackers.track_series_life, spark),
+        "forecast_error": partial(trackers.track_forecast_error, spark, awkward_dir),
     }[table]
-    track = partial(tracker, str(tmp_path / "out"), inbox=str(inbox), files_per_batch=1)
+    track = partial(tracker, str(tmp_path / "out"), inbox=str(inbox), files_per_batch=1, state_partitions=2)
 
     def deliver(part):
         """A third of the rows from all over the history, and some rows that every delivery repeats."""
-        rows = f"FROM daily_sales WHERE row_id % 3 = {part} OR row_id % 10 = 0"
+        rows = f"FROM daily_sales WHERE (row_id % 3 = {part} OR row_id % 10 = 0) AND NOT {LAST_TO_ARRIVE}"
         database.execute(f"COPY ({rows}) TO '{inbox}/{part}.parquet'")
 
-    def store_then_crash(workspace, name, frame, store=Workspace.store):
-        store(workspace, name, frame)
+    def store_then_crash(workspace, name, frame, partition_by, store=Workspace.store):
+        stored = store(workspace, name, frame, partition_by)
         if len(workspace.versions(name)) == 2:
             raise OSError("stopped after the write, before the batch was committed")
+        return stored
 
     deliver(0)
     deliver(1)
@@ -46,9 +42,12 @@ def test_a_crashed_and_resumed_stream_counts_every_row_once(table, session, awkw
         patch.setattr(Workspace, "store", store_then_crash)
         track()
     deliver(2)
+    database.execute(f"COPY (FROM daily_sales WHERE {LAST_TO_ARRIVE}) TO '{inbox}/last.parquet'")
     assert_same_rows(track().toArrow(), database.sql(sql_statements()[table]).to_arrow_table())
+    versions = sorted(folder.split("/")[2] for folder in read_report(tmp_path / "out", f"{table}_manifest").values())
+    assert versions[-2] < versions[-1] or table == "series_life"
 
 
-def test_an_empty_inbox_gives_an_empty_table(session, tmp_path):
-    table = trackers.track_series_life(session, inbox=str(tmp_path))
+def test_an_empty_inbox_gives_an_empty_table(spark, tmp_path):
+    table = trackers.track_series_life(spark, inbox=str(tmp_path))
     assert table.count() == 0 and "discontinued" in table.columns
