@@ -87,15 +87,6 @@ class Channel:
         exact = deviation(self.last(days), days, self.mean(days))
         return f"if({self.power(2)._resolves(squares)}, sqrt({squares} / {days - 1}), {exact})"
 
-    def central_sums(self, days: int) -> str:
-        """``central_sums`` of the last days. Needs the powers 2, 3 and 4."""
-        mean, (t2, t3, t4) = self.mean(days), (self.power(exponent).total(days) for exponent in (2, 3, 4))
-        s2 = f"({t2} - {days} * pow({mean}, 2))"
-        s3 = f"{t3} - {mean} * ({t2} + 2 * {s2})"
-        s4 = f"{t4} - {mean} * (4 * {t3} - 3 * {mean} * ({t2} + {s2}))"
-        is_precise = self.power(4)._resolves(f"pow({s2}, 2) / {days}")
-        return f"if({is_precise}, struct({s2} AS s2, {s3} AS s3, {s4} AS s4), {central_sums(self.last(days), days)})"
-
     def weekdays(self, weeks: int) -> str:
         """The array of the values on the anchor's weekday in the last ``weeks`` weeks."""
         return array(self.on(-7 * ago) for ago in range(weeks, 0, -1))

@@ -6,7 +6,7 @@ therefore hints at a day without sales, while a flag that is always set teaches
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.functions.scalar import is_true, is_wednesday, or_zero
@@ -32,14 +32,15 @@ def heavily_promoted_pairs(sales: DataFrame) -> DataFrame:
     return life_statistics(sales).where(mostly | (F.col("first_date") > TOO_NEW_AFTER)).select(*PAIR)
 
 
-def clear_flags(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Switch ``onpromotion`` off for the pairs. ``is_reset`` marks their rows; ``flag_before`` keeps the old flag."""
+def clear_flags(rows: DataFrame, pairs: DataFrame, on_days: Column | bool = True) -> DataFrame:
+    """Switch ``onpromotion`` off for the pairs. ``is_reset`` marks those rows; ``flag_before`` keeps the old flag."""
+    is_reset = is_true("is_reset") & on_days
     marked = rows.join(pairs.select(*PAIR, F.lit(True).alias("is_reset")), PAIR, "left")
     return marked.withColumns(
         {
-            "is_reset": is_true("is_reset"),
+            "is_reset": is_reset,
             "flag_before": F.col("onpromotion"),
-            "onpromotion": F.when(F.col("is_reset"), False).otherwise(F.col("onpromotion")),
+            "onpromotion": F.when(is_reset, False).otherwise(F.col("onpromotion")),
         }
     )
 
@@ -47,11 +48,10 @@ def clear_flags(rows: DataFrame, pairs: DataFrame) -> DataFrame:
 def clear_wednesday_flags(panel: DataFrame) -> DataFrame:
     """Switch off the Wednesday flags of pairs that are promoted every Wednesday.
 
-    The other six weekdays cannot change, so they bypass the join.
+    The history is read whole only once; the pairs come from this year's rows.
     """
     pairs = wednesday_promoted_pairs(panel.where(F.col("frame") == "train"))
-    other_days = panel.where(~is_wednesday()).withColumn("flag_before", F.col("onpromotion"))
-    return other_days.unionByName(clear_flags(panel.where(is_wednesday()), pairs).drop("is_reset"))
+    return clear_flags(panel, pairs, is_wednesday()).drop("is_reset")
 
 
 def wednesday_gaps(future: DataFrame, promoted_pairs: DataFrame) -> DataFrame:
