@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.functions.scalar import log_units, or_zero
+from aislecast.operators.encoding import Codebook
 
 KEY_PARTS = ["site", "access", "agent"]
 # Counts of the last days often arrive late.
 LATE_DAYS = 3
-_TRAIT_SLOTS = 8
 
 
 def with_key_parts(pages: DataFrame) -> DataFrame:
@@ -39,19 +39,23 @@ def missing(visits: Column) -> Column:
     return F.transform(visits, lambda count: count.isNull().cast("int"))
 
 
-def network_inputs(pages: DataFrame) -> DataFrame:
-    """Every page in the layout of ``models.sequence``, with hashed indicators of its key's parts as traits."""
-    traits = [
-        (F.pmod(F.xxhash64(part), F.lit(_TRAIT_SLOTS)) == slot).cast("float")
-        for part in KEY_PARTS
-        for slot in range(_TRAIT_SLOTS)
-    ]
+def network_inputs(pages: DataFrame) -> tuple[DataFrame, int]:
+    """Every page in the layout of ``models.sequence``, and the number of categories, which are its key's parts.
+
+    The histories end in the patched tail.
+    """
+    parted = with_key_parts(pages)
+    book = Codebook(parted, KEY_PARTS)
+    positions, categories = book.one_hot(KEY_PARTS)
+    history = F.transform(patch_tail(F.col("visits")), lambda count: F.when(count.isNotNull(), log_units(count)))
     no_channels = F.array().cast("array<array<float>>")
-    return with_key_parts(pages).select(
+    series = book.encode(parted).select(
         "page_key",
-        F.transform("visits", lambda count: F.when(count.isNotNull(), log_units(count))).alias("history"),
+        history.alias("history"),
         no_channels.alias("context"),
         no_channels.alias("planned"),
-        F.array(*traits).alias("traits"),
+        F.array().cast("array<float>").alias("traits"),
+        positions.alias("categories"),
         F.lit(1.0).alias("weight"),
     )
+    return series, categories

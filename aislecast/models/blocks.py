@@ -1,6 +1,6 @@
-"""Training rows as cached numpy blocks, spread over the cluster.
+"""Training rows spread over the cluster, and for the networks cached as numpy blocks.
 
-Features are built with DataFrames. Training then passes over the same rows dozens of times, and an
+Features are built with DataFrames. A network then passes over the same rows dozens of times, and an
 RDD of ready-made blocks spares each pass the query planning and the conversion from Spark rows.
 """
 
@@ -12,14 +12,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, FractionalType, StructField, StructType
 
 from aislecast.session import ship_package
 
-# A task gets at least the first number of input values if that leaves no core idle, and at most the second.
-_VALUES_PER_TASK = (300_000, 50_000_000)
-# The most partial results that one task adds up for a key.
-_FAN_IN = 64
+_VALUES_PER_PARTITION = 4_000_000
 
 
 def as_matrix(column: pa.Array) -> np.ndarray:
@@ -27,21 +25,28 @@ def as_matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(column), -1)
 
 
+def deal(rows: DataFrame, values: int) -> DataFrame:
+    """Spread rows that hold ``values`` numbers over partitions of a fixed size, in an order that their keys decide.
+
+    Training draws at random per partition. This way a model depends on the rows and its seed, and not on the
+    number of cores or the layout of the files.
+    """
+    keys = [field.name for field in rows.schema if not isinstance(field.dataType, ArrayType | FractionalType)]
+    return rows.repartition(max(ceil(values / _VALUES_PER_PARTITION), 1), *keys).sortWithinPartitions(F.xxhash64(*keys))
+
+
 def as_blocks[B](rows: DataFrame, values: int, convert: Callable[[pa.RecordBatch], B]) -> RDD[B]:
-    """Deal the rows, ``values`` numbers in all, evenly over the cluster and cache each batch converted.
+    """``deal`` the rows and cache each batch converted.
 
     ``rows`` should be a stored table, so that a block lost with its executor is rebuilt identically.
     """
     ship_package(rows.sparkSession)
-    fewest, most = _VALUES_PER_TASK
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(2, min(cores, values // fewest), ceil(values / most))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"block": [pickle.dumps(batch)]})
 
-    packed = rows.repartition(partitions).mapInArrow(pack, "block binary")
+    packed = deal(rows, values).mapInArrow(pack, "block binary")
     return cached(packed.rdd.map(lambda row: convert(pickle.loads(row.block))))
 
 
@@ -61,20 +66,6 @@ def add(left: Sequence, right: Sequence) -> list:
     return [a + b for a, b in zip(left, right, strict=True)]
 
 
-def sum_by_key(partials: RDD, keys: int) -> RDD:
-    """Add up ``(key, partial result)`` records, one per partition and key, in as many levels as needed."""
-    sources = partials.getNumPartitions()
-    while sources > _FAN_IN:
-        sources = ceil(sources / _FAN_IN)
-        partials = _sum_within_groups(partials, sources, keys)
-    return partials.reduceByKey(add, min(keys, ceil(partials.getNumPartitions() / 2)))
-
-
-def _sum_within_groups(partials: RDD, groups: int, keys: int) -> RDD:
-    salted = partials.mapPartitionsWithIndex(lambda at, part: (((key, at % groups), value) for key, value in part))
-    return salted.reduceByKey(add, groups * keys).map(lambda record: (record[0][0], record[1]))
-
-
 def with_prediction(
     rows: DataFrame, inputs: Sequence[str], predict: Callable[[pa.RecordBatch], np.ndarray]
 ) -> DataFrame:

@@ -1,7 +1,5 @@
 """Jobs on web page traffic."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from aislecast.models import sequence
 from aislecast.models.descent import Schedule
 from aislecast.operators.encoding import Codebook
 from aislecast.operators.ranking import with_position
+from aislecast.sources.files import materialize
 from aislecast.sources.tables import Tables
 from aislecast.sources.workspace import Workspace
 from aislecast.timeline import FORECAST_START
@@ -43,17 +42,24 @@ def page_series_prepare(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def page_traffic_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, days: int = 64, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    days: int = 64,
+    seed: int = 0,
+    passes: int = 12,
 ) -> DataFrame:
     """Forecast every page's daily visits with one network learned across all pages.
 
     It minimises the absolute error of log visits, which is close to the symmetric percentage error that
-    the job reports for the last ``days`` days of the history. A page never observed is forecast at 0.
+    the job reports for the last ``days`` days of the history; those predictions are stored as ``backtest``.
+    It trains for at most ``passes``. A page never observed is forecast at 0.
     """
     out = Workspace(spark, output_dir)
-    series = pages.network_inputs(Tables(spark, data_dir).read("page_visits"))
-    schedule = Schedule(max_passes=12, absolute_error=True, seed=seed)
-    model = sequence.fit(series, sequence.Layout(days, lags=(7, 91, 182, 365)), schedule)
+    inputs, categories = pages.network_inputs(Tables(spark, data_dir).read("page_visits"))
+    series, layout = materialize(inputs), sequence.Layout(days, (7, 91, 182, 365), categories)
+    model = sequence.fit(series, layout, Schedule(max_passes=passes, epochs=8, absolute_error=True, seed=seed))
     visits = F.when(F.col("seen"), non_negative(F.expm1("pred_log"))).otherwise(0.0)
 
     def predicted_days(withhold: int) -> DataFrame:
@@ -63,28 +69,32 @@ def page_traffic_forecast(
         )
         return model.predict(marked, withhold).select("*", F.posexplode("prediction").alias("day", "pred_log"))
 
-    actual = F.expm1(F.get("later", "day"))
-    error = metrics.smape(F.bround(visits), actual, actual.isNotNull()).alias("smape")
-    out.report("holdout", {**predicted_days(days).agg(error).first().asDict(), "loss_by_pass": model.losses})
+    compared = visits.alias("visits"), F.expm1(F.get("later", "day")).alias("actual")
+    backtest = out.store("backtest", predicted_days(days).select("page_key", "day", *compared))
+    error = metrics.smape(F.bround("visits"), F.col("actual"), F.isnotnull("actual")).alias("smape")
+    out.report("holdout", {**backtest.agg(error).first().asDict(), "loss_by_pass": model.losses})
     visit_date = F.date_add(F.lit(FORECAST_START), "day").alias("visit_date")
     return out.store("page_forecast", predicted_days(0).select("page_key", visit_date, visits.alias("visits")))
 
 
-def answer_page_requests(
-    forecast: DataFrame, requests: DataFrame, out: Workspace, first_day: date = FORECAST_START
-) -> DataFrame:
-    """Answer each request from a page-by-day forecast, in whole visits, and export the answers by id.
+def page_submission(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer every row of ``page_requests`` from the network's forecast, which is reused if it is already stored."""
+    out = Workspace(spark, output_dir)
+    if (forecast := out.load("page_forecast")) is None:
+        forecast = page_traffic_forecast(spark, data_dir, out.root)
+    return answer_page_requests(forecast, Tables(spark, data_dir).read("page_requests"), out)
+
+
+def answer_page_requests(forecast: DataFrame, requests: DataFrame, out: Workspace) -> DataFrame:
+    """Answer each request from a forecast, in whole visits, and export the answers by id.
 
-    ``forecast`` has ``page_key`` and an array ``visits`` that starts on ``first_day``. A request has a
-    ``request_id`` and a ``request_key`` of the form ``<page_key>_<yyyy-MM-dd>``. Halves round to even,
-    and a request outside the forecast is answered with null.
+    ``forecast`` has ``page_key``, ``visit_date`` and ``visits``. A request has a ``request_id`` and a
+    ``request_key`` of the form ``<page_key>_<yyyy-MM-dd>``. Halves round to even. A request that is
+    malformed or outside the forecast is answered with null.
     """
-    days = forecast.select("page_key", F.posexplode("visits").alias("day", "visits")).select(
-        "page_key",
-        F.date_add(F.lit(first_day), "day").alias("visit_date"),
-        F.bround("visits").cast("bigint").alias("visits"),
-    )
+    days = forecast.select("page_key", "visit_date", F.bround("visits").try_cast("bigint").alias("visits"))
     key, date_length = F.col("request_key"), len("yyyy-MM-dd")
+    key = F.when(key.rlike(r"_[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), key)
     wanted = requests.select(
         "request_id",
         F.left(key, F.length(key) - date_length - 1).alias("page_key"),
@@ -94,3 +104,9 @@ def answer_page_requests(
     stored = out.store("page_answers", answers)
     out.export("page_answers", stored.select("request_id", "visits").orderBy("request_id"))
     return stored
+
+
+def forecast_by_date(matrix: DataFrame) -> DataFrame:
+    """A row per page and day, from a forecast whose ``visits`` are arrays that start on the first forecast day."""
+    days = matrix.select("page_key", F.posexplode("visits").alias("day", "visits"))
+    return days.select("page_key", F.date_add(F.lit(FORECAST_START), "day").alias("visit_date"), "visits")
