@@ -75,9 +75,9 @@ def moments_and_categories(tables: Tables, anchors: Sequence[date]) -> DataFrame
     pairs = _attributes(tables)
     book = Codebook(pairs, categories)
     counts = [f"{name}_count" for name in categories]
-    coded = materialize(book.encode(pairs).select(*PAIR, *counts, book.indicators(categories).alias("indicators")))
+    coded = materialize(book.encode(pairs).select(*PAIR, *counts, book.one_hot(categories)[0].alias("categories")))
     rows = _own(tables, anchors, recent.SHAPE_CHANNELS, {**compact_features(), **recent.mean_gaps(), **recent.shape()})
-    return pack(rows.join(coded, PAIR), EXAMPLE, ["own", *counts, "indicators"])
+    return pack(rows.join(coded, PAIR), [*EXAMPLE, "categories"], ["own", *counts])
 
 
 def with_item_context(tables: Tables, anchors: Sequence[date]) -> DataFrame:

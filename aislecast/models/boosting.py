@@ -1,70 +1,53 @@
-"""Gradient boosting of many models at once, over rows that stay spread across the cluster.
+"""Gradient-boosted trees from Spark ML, for many targets over the same rows.
 
-A job learns up to 80 models from the same rows. Spark ML's ``GBTRegressor`` would take a pass over
-them for every level of every tree of every model, and cannot wait out a run of bad holdout rounds.
-Here one pass serves all models and several rounds:
-
-1. Every partition sums its rows' residuals into histograms, for a handful of new trees per model.
-2. The histograms are shuffled by model and added up, and the reducing task picks splits and leaves.
-
-Each new tree keeps all but the oldest split of a predecessor, so one histogram completes it. Every
-split and leaf rests on all training rows, and only finished trees leave the executors.
+The models of a job are fitted at the same time, each on all its training rows. Spark ML starts a model
+from one whole tree; every later tree fits what all before it left, and adds ``learning_rate`` of that.
 """
 
-import logging
 import math
-import time
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial, reduce
-from typing import Literal
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint, VectorSlicer
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislecast.models import blocks, trees
-from aislecast.models.trees import Drafts, Trees
-
-log = logging.getLogger(__name__)
+from aislecast.models.blocks import deal
+from aislecast.session import concurrently
 
-# The cached scores take in the new trees this often; in between, each pass applies them afresh.
-_PASSES_PER_REFRESH = 6
-# How likely a useless feature is to be tried again, where 1 more is the merit of an average one.
-_LEAST_PROMISE = 0.2
+# The default of every job's ``rounds``. Each level of each tree is a Spark job, and a forecast has 16 to 80
+# models, so this is what runs in minutes. It gives a usable model, not a converged one.
+ROUNDS = 20
+# Spark ML takes only finite numbers. A missing value becomes one below all others, so that trees can split it off.
+_LARGEST, _MISSING = 1e38, -2e38
 
 
 @dataclass(frozen=True)
 class Settings:
     """How to boost.
 
-    ``candidates`` features, each in ``bins`` bins, compete for a new split, and ``l2`` shrinks leaves with
-    few rows. With a ``patience``, a model stops once that many rounds have not lowered its holdout loss
-    by the share ``min_gain``. With ``stop_together``, all models follow their median progress, so that an
-    unusual holdout day cannot cut its horizon short. ``classify`` learns the log odds of a 0/1 label.
+    Each tree draws ``row_share`` of the rows, and each node searches ``feature_share`` of the features. With a
+    ``patience``, a regression stops once that many rounds have followed its lowest holdout loss, and keeps the
+    trees up to that one. ``classify`` learns the probability of a 0/1 label.
     """
 
     learning_rate: float = 0.1
-    max_rounds: int = 500
-    depth: int = 5
-    candidates: int = 10
-    bins: Literal[16, 32, 64] = 32
-    l2: float = 10.0
+    max_rounds: int = ROUNDS
+    depth: int = 4
+    min_leaf_rows: int = 20
+    row_share: float = 0.8
+    feature_share: float = 0.8
     patience: int | None = None
-    min_gain: float = 0.0
-    stop_together: bool = False
     classify: bool = False
 
     def __post_init__(self):
-        if not (0 < self.learning_rate <= 1 and self.max_rounds >= 1 and 1 <= self.depth <= 10 and self.l2 > 0):
-            raise ValueError(f"boosting needs a rate in (0, 1], a round, a depth of 1 to 10 and a positive l2: {self}")
-
-    @property
-    def rounds_per_pass(self) -> int:
-        """The trees of a pass fit the same residuals. This many together take at most one full step."""
-        return max(1, int(1 / self.learning_rate))
+        if self.classify and self.patience is not None:
+            raise ValueError("only regressions can stop early")
 
 
 @dataclass(frozen=True)
@@ -76,225 +59,161 @@ class Target:
     holdout_fold: int = 1
     seed: int = 0
 
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        if self.features is None:
+            return rows.withColumn("inputs", F.col("vector"))
+        return VectorSlicer(inputCol="vector", outputCol="inputs", indices=list(self.features)).transform(rows)
+
 
 @dataclass(frozen=True)
 class Model:
-    """A learned model. ``losses`` has the training and holdout loss of every round, kept or not."""
+    """A learned model; without ``trees`` if it had no rows. ``holdout_losses`` covers every round, kept or not."""
+
+    target: Target
+    training: DataFrame
+    trees: GBTRegressionModel | GBTClassificationModel | None = None
+    holdout_losses: Sequence[float] = ()
 
-    start: float
-    trees: Trees
-    losses: np.ndarray
+    @property
+    def rounds(self) -> int:
+        return self.trees.getNumTrees if self.trees else 0
 
-    def gain_shares(self, width: int) -> np.ndarray:
-        """Each feature's share of the error that the splits removed; all 0 without splits."""
-        gains = np.bincount(self.trees.features.ravel(), self.trees.gains.ravel(), width)
-        return gains / (gains.sum() or 1)
+    def training_losses(self) -> list[float]:
+        """A regression's weighted mean squared error after each round."""
+        return list(self.trees.evaluateEachIteration(self.training, "squared")) if self.trees else []
 
     def ranking(self, names: Sequence[str]) -> list[tuple[str, float]]:
-        """The named features with their gain shares, highest first and ties by name."""
-        shares = zip(names, self.gain_shares(len(names)).tolist(), strict=True)
+        """The named features with their shares of the squared error removed, highest first and ties by name.
+
+        What a round removed is shared among the features by the gains of its tree's splits.
+        """
+        gains = np.zeros(len(names))
+        if self.trees:
+            variance = "sum(weight * label * label) / sum(weight) - pow(sum(weight * label) / sum(weight), 2)"
+            removed = -np.diff([self.training.selectExpr(variance).first()[0], *self.training_losses()])
+            by_tree = [tree.featureImportances.toArray() for tree in self.trees.trees]
+            gains[list(self.target.features or range(len(names)))] = removed.clip(0) @ by_tree
+        shares = zip(names, (gains / (gains.sum() or 1)).tolist(), strict=True)
         return sorted(shares, key=lambda entry: (-entry[1], entry[0]))
 
+    def predict(self, rows: DataFrame, column: str) -> DataFrame:
+        if self.trees is None:
+            return rows.withColumn(column, F.lit(0.0))
+        is_classifier = isinstance(self.trees, GBTClassificationModel)
+        value = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
+        scored = self.trees.transform(self.target.with_inputs(rows)).withColumn(column, value)
+        return scored.drop("inputs", "prediction", "probability", "rawPrediction")
+
 
 @dataclass(frozen=True)
 class Ensemble:
     """The models of one run, in the order of their targets."""
 
-    cuts: list[np.ndarray]
+    assembler: PipelineModel
     models: list[Model]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Replace ``features`` by ``prediction``, an array with one value per model."""
-        return blocks.with_prediction(rows, ["features"], self._scores)
-
-    def _scores(self, batch: pa.RecordBatch) -> np.ndarray:
-        if not self.cuts:
-            return np.zeros((len(batch), len(self.models)))
-        codes = trees.encode(blocks.as_matrix(batch["features"]), self.cuts)
-        return np.column_stack([model.start + model.trees.total(codes) for model in self.models])
+        """Replace the inputs by ``prediction``, an array with one value per model."""
+        scored, columns = _with_vector(rows, self.assembler), [f"prediction_{at}" for at in range(len(self.models))]
+        for model, column in zip(self.models, columns, strict=True):
+            scored = model.predict(scored, column)
+        return scored.select(*rows.drop("features", "categories").columns, F.array(*columns).alias("prediction"))
 
 
-def fit(rows: DataFrame, targets: Sequence[Target], settings: Settings) -> Ensemble:
+def fit(rows: DataFrame, targets: Sequence[Target], settings: Settings, *, keep_all_trees: bool = False) -> Ensemble:
     """Learn a model per target from a stored table of ``features``, ``labels``, ``weight`` and ``fold``.
 
-    ``features`` and ``labels`` are arrays of fixed length. A null label hides the row from its models.
-    A model without any training row predicts 0.
+    ``features`` and ``labels`` are arrays of fixed length. An optional array ``categories`` holds the positions
+    of the ones in a one-hot vector, which follows the features. A null label hides the row from its models,
+    and a model without any training row predicts 0. ``keep_all_trees`` keeps those after the best round too.
     """
-    started = time.monotonic()
-    values = rows.agg(F.sum(F.size("features"))).first()[0]
-    if not values:
-        return Ensemble([], [Model(0.0, Trees.blank(0, settings.depth), np.zeros((0, 2))) for _ in targets])
-    raw = blocks.as_blocks(rows.select("features", "labels", "weight", "fold"), values, _Block.read)
-    caches = [raw]
-    try:
-        size, quantile_sums, label_sums, weights = raw.map(lambda block: block.profile(targets)).treeReduce(blocks.add)
-        # Blocks are even draws from the rows, so the mean of their quantiles is as good as the exact ones.
-        cuts = [np.unique(edges.astype(np.float32)) for edges in quantile_sums / size]
-        runs = [_Run(target, settings, len(cuts), label_sums[at], weights[at]) for at, target in enumerate(targets)]
-        encoded = raw.map(partial(_Block.encoded, cuts=cuts, starts=[run.start for run in runs]))
-        caches.append(blocks.checkpointed(blocks.cached(encoded)))
-        passes = _boost(caches, runs, settings)
-    finally:
-        for cache in caches:
-            cache.unpersist()
-    grown = sum(len(run.losses) for run in runs)
-    log.info("boosted %d trees in %d passes and %.1f s", grown, passes, time.monotonic() - started)
-    return Ensemble(cuts, [Model(run.start, run.trees[: run.kept], run.losses) for run in runs])
+    ones = F.array_max("categories") + 1 if "categories" in rows.columns else F.lit(0)
+    count, width, categories = rows.agg(F.count("*"), F.max(F.size("features")), F.max(ones)).first()
+    assembler = _assembler(width or 1, categories or 0)
+    if not count:
+        return Ensemble(assembler, [Model(target, rows) for target in targets])
+    labels = rows.select("fold", F.posexplode("labels")).where("col IS NOT NULL")
+    labelled_folds = dict(labels.groupBy("pos").agg(F.collect_set("fold")).collect())
+    vectors = _with_vector(deal(rows, count * (width + (categories or 0))), assembler)
+    vectors = vectors.select("vector", "labels", "weight", "fold").checkpoint()
+
+    def learn(target: Target) -> Model:
+        examples = target.with_inputs(vectors).withColumn("label", F.col("labels")[target.label].cast("double"))
+        examples, is_held_out = examples.where("label IS NOT NULL"), F.col("fold") == target.holdout_fold
+        training, folds = examples.where(~is_held_out), set(labelled_folds.get(target.label, ()))
+        if not folds - {target.holdout_fold}:
+            return Model(target, training)
+        if settings.patience is None or target.holdout_fold not in folds:
+            return Model(target, training, _estimator(settings, target.seed, settings.max_rounds).fit(training))
+        trees, losses, best = _fit_patiently(training, examples.where(is_held_out), settings, target.seed)
+        kept = _first_trees(rows.sparkSession, trees, len(losses) if keep_all_trees else best)
+        return Model(target, training, kept, losses)
+
+    return Ensemble(assembler, concurrently(rows.sparkSession, learn, targets))
 
 
 def stopping_point(losses: Sequence[float], settings: Settings) -> tuple[int, int] | None:
-    """The best and the last round of a finished holdout curve, counted from 1; None to go on."""
+    """The earliest best round and the last round of a finished holdout curve, counted from 1; None to go on."""
     best = 0
-    for at, loss in enumerate(losses[: settings.max_rounds]):
-        if settings.patience is None or math.isnan(loss) or loss < losses[best] * (1 - settings.min_gain):
+    for at, loss in enumerate(losses):
+        if loss < losses[best]:
             best = at
         if at + 1 == settings.max_rounds or at - best == settings.patience:
             return best + 1, at + 1
     return None
 
 
-@dataclass(frozen=True)
-class _Request:
-    """A model's part in a pass: trees missing from the cached scores, trees to measure, trees to grow."""
-
-    target: Target
-    measured: Trees
-    unmeasured: Trees
-    drafts: Drafts
-
-
-@dataclass(frozen=True)
-class _Block:
-    """A few thousand rows. ``labels`` and ``scores`` have a row per label and per model."""
-
-    features: np.ndarray
-    labels: np.ndarray
-    weight: np.ndarray
-    fold: np.ndarray
-    scores: np.ndarray | None = None
-
-    @staticmethod
-    def read(batch: pa.RecordBatch) -> "_Block":
-        features, labels = blocks.as_matrix(batch["features"]), blocks.as_matrix(batch["labels"])
-        return _Block(features, labels.T.copy(), batch["weight"].to_numpy(), batch["fold"].to_numpy())
-
-    def label_and_weights(self, target: Target) -> tuple[np.ndarray, np.ndarray]:
-        """A target's label, and each row's weight in training (first row) and in the holdout (second)."""
-        label, held_out = self.labels[target.label], self.fold == target.holdout_fold
-        return np.nan_to_num(label), self.weight * ~np.isnan(label) * np.array([~held_out, held_out])
-
-    def profile(self, targets: Sequence[Target]) -> tuple:
-        views = [self.label_and_weights(target) for target in targets]
-        label_sums = np.array([weights[0] @ label for label, weights in views])
-        weight_sums = np.array([weights.sum(axis=1) for _, weights in views])
-        return len(self.fold), len(self.fold) * trees.quantiles(self.features), label_sums, weight_sums
-
-    def encoded(self, cuts: list[np.ndarray], starts: list[float]) -> "_Block":
-        scores = np.outer(starts, np.ones(len(self.fold))).astype(np.float32)
-        return replace(self, features=trees.encode(self.features, cuts), scores=scores)
-
-    def advanced(self, scored: dict[int, Trees]) -> "_Block":
-        scores = self.scores.copy()
-        for model, new_trees in scored.items():
-            scores[model] += new_trees.total(self.features)
-        return replace(self, scores=scores)
-
-    def answer(self, model: int, request: _Request, classify: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The summed losses after each unmeasured tree, and the drafts' histograms after the last."""
-        label, weights = self.label_and_weights(request.target)
-        score = self.scores[model] + request.measured.total(self.features)
-        losses = np.zeros((len(request.unmeasured), 2))
-        for at, output in enumerate(request.unmeasured.outputs(self.features)):
-            score += output
-            losses[at] = weights @ (np.logaddexp(0, score) - label * score if classify else np.square(score - label))
-        expected = (1 + np.tanh(score / 2)) / 2 if classify else score
-        curvature = weights[0] * expected * (1 - expected) if classify else weights[0]
-        return losses, trees.histograms(self.features, request.drafts, weights[0] * (label - expected), curvature)
-
-
-class _Run:
-    """One model while it is being learned."""
-
-    def __init__(self, target: Target, settings: Settings, width: int, label_sum: float, weights: np.ndarray):
-        self.target, self.settings = target, settings
-        self.weights = np.where(weights > 0, weights, np.nan)
-        if settings.classify:
-            self.start = math.log((label_sum + 0.5) / (weights[0] - label_sum + 0.5))
-        else:
-            self.start = float(label_sum / (weights[0] or 1))
-        self.trees = Trees.blank(0, settings.depth)
-        self.latest = Trees.blank(settings.rounds_per_pass, settings.depth)
-        # The first passes only bring the first trees to their full depth, a level each.
-        self.levels = 0
-        self.losses = np.zeros((0, 2))
-        self.in_scores = 0
-        self.kept: int | None = None
-        self.usable = np.arange(width) if target.features is None else np.array(target.features)
-        self.promise = np.ones(width)
-        self.random = np.random.default_rng([target.seed, target.label, target.holdout_fold])
-
-    def request(self) -> _Request:
-        """Draft the next trees. Features that did well lately are the likelier candidates."""
-        draws = self.random.exponential(size=(len(self.latest), len(self.usable))) / self.promise[self.usable]
-        # Never more than half the features, or all trees of a pass would choose alike.
-        count = min(self.settings.candidates, math.ceil(len(self.usable) / 2))
-        candidates = self.usable[draws.argsort(axis=1)[:, :count]]
-        bin_width = 256 // self.settings.bins
-        shifts = self.random.integers(bin_width, size=candidates.shape, dtype=np.uint8)
-        drafts = Drafts(self.latest.features[:, 1:], self.latest.thresholds[:, 1:], candidates, shifts, bin_width)
-        measured = len(self.losses)
-        return _Request(self.target, self.trees[self.in_scores : measured], self.trees[measured:], drafts)
-
-    def record(self, losses: np.ndarray, grown: Trees, merits: np.ndarray, candidates: np.ndarray) -> None:
-        """Take in the outcome of a pass."""
-        self.losses = np.concatenate([self.losses, losses / self.weights])
-        self.latest = grown
-        self.levels += 1
-        if self.levels >= self.settings.depth:
-            self.trees += grown
-        tries = np.bincount(candidates.ravel(), minlength=len(self.promise))
-        relative = np.bincount(candidates.ravel(), merits.ravel() / (merits.mean() or 1), len(self.promise))
-        self.promise = np.where(tries > 0, _LEAST_PROMISE + relative / tries.clip(1), self.promise)
-
-    def hand_over(self) -> Trees:
-        """The measured trees that the cached scores lack. From now on they count as included."""
-        first, self.in_scores = self.in_scores, len(self.losses)
-        return self.trees[first : self.in_scores]
-
-
-def _boost(caches: list[RDD], runs: list[_Run], settings: Settings) -> int:
-    """Pass over the last of ``caches`` until every model has stopped, and count the passes."""
-    passes = 0
-    while active := {at: run for at, run in enumerate(runs) if run.kept is None}:
-        passes += 1
-        if passes % _PASSES_PER_REFRESH == 0:
-            scored = {at: run.hand_over() for at, run in active.items()}
-            caches.append(blocks.cached(caches[-1].map(partial(_Block.advanced, scored=scored))))
-        _run_pass(caches[-1], active, settings)
-        while len(caches) > 1:
-            caches.pop(0).unpersist()
-    return passes
-
-
-def _run_pass(data: RDD, runs: dict[int, _Run], settings: Settings) -> None:
-    """One Spark job: measure each model's latest trees, grow its next ones, and stop it if it is done."""
-    requests = {model: run.request() for model, run in runs.items()}
-
-    def summarize(partition: Iterable[_Block]) -> Iterator[tuple]:
-        if held := list(partition):
-            for model, request in requests.items():
-                yield model, reduce(blocks.add, (block.answer(model, request, settings.classify) for block in held))
-
-    def grow(record: tuple) -> tuple:
-        model, (losses, sums) = record
-        return model, losses, *trees.complete(requests[model].drafts, sums, settings.learning_rate, settings.l2)
-
-    for model, *result in blocks.sum_by_key(data.mapPartitions(summarize), len(runs)).map(grow).collect():
-        runs[model].record(*result, requests[model].drafts.candidates)
-    curves = np.array([run.losses[:, 1] for run in runs.values()])
-    if settings.stop_together:
-        curves[:] = np.median(curves / np.maximum(curves[:, :1], np.finfo(float).tiny), axis=0)
-    for run, curve in zip(runs.values(), curves.tolist(), strict=True):
-        if stop := stopping_point(curve, settings):
-            run.kept, last = stop
-            run.losses = run.losses[:last]
+def _assembler(width: int, categories: int) -> PipelineModel:
+    stages, parts = [VectorSizeHint(inputCol="numbers", size=width, handleInvalid="optimistic")], ["numbers"]
+    if categories:
+        stages.append(CountVectorizerModel.from_vocabulary(list(map(str, range(categories))), "categories", "ones"))
+        parts.append("ones")
+    return PipelineModel([*stages, VectorAssembler(inputCols=parts, outputCol="vector")])
+
+
+def _with_vector(rows: DataFrame, assembler: PipelineModel) -> DataFrame:
+    finite = f"if(x IS NULL OR isnan(x), {_MISSING}, greatest(least(x, {_LARGEST}), -{_LARGEST}))"
+    inputs = {"numbers": array_to_vector(F.expr(f"transform(features, x -> {finite})"))}
+    if "categories" in rows.columns:
+        inputs["categories"] = F.array_compact("categories").cast("array<string>")
+    return assembler.transform(rows.withColumns(inputs))
+
+
+def _estimator(settings: Settings, seed: int, rounds: int) -> GBTRegressor | GBTClassifier:
+    return (GBTClassifier if settings.classify else GBTRegressor)(
+        featuresCol="inputs",
+        weightCol="weight",
+        maxIter=rounds,
+        # Spark's gradient of the squared error is twice the residual.
+        stepSize=settings.learning_rate / (1 if settings.classify else 2),
+        maxDepth=settings.depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        seed=seed,
+    )
+
+
+def _fit_patiently(
+    training: DataFrame, holdout: DataFrame, settings: Settings, seed: int
+) -> tuple[GBTRegressionModel, list[float], int]:
+    """Enough trees for the stopping rule to end, their holdout losses up to that end, and the best round.
+
+    Spark ML can neither wait out bad rounds nor continue a model. But it grows the same trees from the same
+    seed, so a run that proves too short is repeated at twice the length.
+    """
+    rounds = math.ceil(1.5 * settings.patience) + 1
+    while True:
+        trees = _estimator(settings, seed, min(rounds, settings.max_rounds)).fit(training)
+        losses = list(trees.evaluateEachIteration(holdout, "squared"))
+        if stop := stopping_point(losses, settings):
+            return trees, losses[: stop[1]], stop[0]
+        rounds *= 2
+
+
+def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """The model's first trees as a model. Only the JVM class has a constructor for that."""
+    construct, whole = getattr(spark._jvm, "org.apache.spark.ml.regression.GBTRegressionModel"), model._java_obj
+    shorter = construct(model.uid, whole.trees()[:count], whole.treeWeights()[:count])
+    shorter.setFeaturesCol("inputs").set(shorter.weightCol(), "weight")
+    return GBTRegressionModel(shorter).setFeaturesCol("inputs")

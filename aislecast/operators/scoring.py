@@ -30,8 +30,10 @@ def with_actual(forecast: DataFrame, sales: DataFrame) -> DataFrame:
     return matched.withColumns({"recorded": F.isnotnull("actual"), "actual": non_negative("actual")})
 
 
-def scorecard(scored: DataFrame, late_from: date = LATE_FROM, by: Sequence[str] = ()) -> DataFrame:
-    """Error measures over 'all' scored rows, those before ``late_from`` ('p1') and the rest ('p2')."""
+def scorecard(
+    scored: DataFrame, late_from: date = LATE_FROM, by: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
+    """Error measures, and ``also`` these, over 'all' rows, those before ``late_from`` ('p1') and the rest ('p2')."""
     forecast, actual = non_negative("pred_sales").cast("double"), F.col("actual").cast("double")
     log_forecast, log_actual = F.log1p(forecast), F.log1p(actual)
     part = F.when(F.col("salesdate") < late_from, "p1").otherwise("p2")
@@ -50,6 +52,7 @@ def scorecard(scored: DataFrame, late_from: date = LATE_FROM, by: Sequence[str]
             metrics.damped_wmape(log_forecast, log_actual).alias("log_wmape"),
             F.sum(log_forecast).alias("sum_log_pred"),
             F.avg(log_forecast).alias("mean_log_pred"),
+            *also,
         )
     )
 

@@ -12,6 +12,12 @@ from tests import awkward_data
 from tests.support import JobRun
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -31,12 +37,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -50,10 +56,10 @@ def start_job(spark, tmp_path_factory):
     runs = {}
     pool = ThreadPoolExecutor(4)
 
-    def start(name: str, data_dir: str):
+    def start(name: str, data_dir: str, **options):
         if (name, data_dir) not in runs:
             output_dir = tmp_path_factory.mktemp(name)
-            runs[name, data_dir] = pool.submit(JobRun.of, catalogue()[name], spark, data_dir, output_dir)
+            runs[name, data_dir] = pool.submit(JobRun.of, catalogue()[name], spark, data_dir, output_dir, options)
         return runs[name, data_dir]
 
     yield start

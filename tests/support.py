@@ -18,17 +18,18 @@ from aislecast.sources.schemas import SCHEMAS
 
 @dataclass(frozen=True)
 class JobRun:
-    """What a job returned, how Spark computed that, and where the job wrote its outputs."""
+    """What a job returned, and where it wrote its outputs."""
 
+    frame: DataFrame
     table: pa.Table
-    plan: str
     output_dir: Path
 
     @staticmethod
-    def of(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, output_dir: Path) -> "JobRun":
-        writes = "output_dir" in inspect.signature(job).parameters
-        result = job(spark, data_dir, str(output_dir)) if writes else job(spark, data_dir)
-        return JobRun(result.toArrow(), physical_plan(result), output_dir)
+    def of(job: Callable, spark: SparkSession, data_dir: str, output_dir: Path, options: dict) -> "JobRun":
+        """Run a job with those of the options that it takes."""
+        offered, taken = {**options, "output_dir": str(output_dir)}, inspect.signature(job).parameters
+        result = job(spark, data_dir, **{name: value for name, value in offered.items() if name in taken})
+        return JobRun(result, result.toArrow(), output_dir)
 
     @property
     def rows(self) -> pd.DataFrame:

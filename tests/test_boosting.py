@@ -1,4 +1,4 @@
-"""The distributed booster against brute force, Spark ML and held-out rows."""
+"""Boosting of many targets, against worked-out cases and held-out rows."""
 
 from dataclasses import replace
 
@@ -8,10 +8,8 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
 
-from aislecast.models import blocks, boosting, trees
+from aislecast.models import blocks, boosting
 from aislecast.models.boosting import Settings, Target
 from aislecast.sources.files import materialize
 
@@ -23,86 +21,79 @@ SIGNAL = 3 * FEATURES[:, 0] + 2 * (FEATURES[:, 1] > 0.5) * FEATURES[:, 2] + np.i
 LABEL = (SIGNAL + RANDOM.normal(0, 0.3, ROWS)).astype(np.float32)
 WEIGHT = RANDOM.choice([1.0, 1.25], ROWS)
 HELD_OUT = np.arange(ROWS) % 4 == 0
+NAMES = list("abcdef")
+QUICK = Settings(learning_rate=0.5, max_rounds=5)
 
 
-@pytest.fixture(scope="module")
-def rows(spark):
-    """Labels: a noisy signal, the same with half hidden, a 0/1 event, a constant, and none at all."""
-    hidden = np.where(FEATURES[:, 0] < 0.5, LABEL, np.nan)
-    labels = np.column_stack([LABEL, hidden, LABEL > 3, np.full(ROWS, 2), np.full(ROWS, np.nan)])
-    columns = {"features": list(FEATURES), "labels": list(labels), "weight": WEIGHT, "fold": HELD_OUT.astype(np.int32)}
-    return materialize(spark.createDataFrame(pa.table({"id": np.arange(ROWS), **columns})))
+def table(spark, features, labels, **columns):
+    inputs = {"features": list(features), "labels": pa.array(list(labels), from_pandas=True)}
+    columns = {"id": np.arange(ROWS), "weight": WEIGHT, "fold": HELD_OUT.astype(np.int32), **inputs, **columns}
+    return materialize(spark.createDataFrame(pa.table(columns)))
 
 
 @pytest.fixture(scope="module")
-def ensemble(rows):
-    targets = [Target(0), Target(0, seed=1), Target(0, features=[1, 2, 3]), Target(1), Target(3), Target(4)]
-    return boosting.fit(rows, targets, Settings(max_rounds=115, depth=4))
+def rows(spark):
+    """Labels: a noisy signal, the same with half hidden, a 0/1 event, a constant, none at all, and pure noise."""
+    hidden = np.where(FEATURES[:, 0] < 0.5, LABEL, np.nan)
+    labels = [LABEL, hidden, LABEL > 3, np.full(ROWS, 2), np.full(ROWS, np.nan), RANDOM.random(ROWS)]
+    return table(spark, FEATURES, np.column_stack(labels).tolist())
 
 
 def predictions(ensemble, rows) -> np.ndarray:
-    return np.stack(ensemble.predict(rows.select("id", "features")).orderBy("id").toPandas().prediction)
+    return np.stack(ensemble.predict(rows).toPandas().sort_values("id").prediction)
 
 
-def test_reported_losses_are_those_of_the_trees_on_all_rows(ensemble):
-    model = ensemble.models[0]
-    scores = model.start + model.trees.outputs(trees.encode(FEATURES, ensemble.cuts)).cumsum(axis=0)
-    squares = (scores - LABEL) ** 2
-    expected = [np.average(squares[:, part], axis=1, weights=WEIGHT[part]) for part in (~HELD_OUT, HELD_OUT)]
-    assert len(model.trees) == 115
-    assert model.losses == pytest.approx(np.column_stack(expected), rel=1e-4)
+def squared_error(predicted: np.ndarray, part: np.ndarray) -> float:
+    return np.average((predicted - LABEL)[part] ** 2, weights=WEIGHT[part])
 
 
-def test_leaves_are_shrunken_weighted_means_of_the_training_rows(ensemble):
-    model, weight = ensemble.models[0], WEIGHT * ~HELD_OUT
-    assert model.start == pytest.approx(np.average(LABEL, weights=weight))
-    leaf = trees.route(trees.encode(FEATURES, ensemble.cuts), model.trees.features[:1], model.trees.thresholds[:1])[0]
-    means = np.bincount(leaf, weight * (LABEL - model.start), 16) / (np.bincount(leaf, weight, 16) + Settings.l2)
-    assert model.trees.leaves[0] == pytest.approx(0.1 * means, abs=1e-5)
+@pytest.mark.parametrize("rate", [0.02, 0.1])
+def test_each_round_shrinks_the_residual_by_the_learning_rate(spark, rate):
+    """The first stump settles the larger of two effects. All later ones work on the other."""
+    signs = np.array([[1, 1], [1, -1], [-1, 1], [-1, -1]] * (ROWS // 4), float)
+    rows = table(spark, signs, signs @ [[3], [1]], weight=np.ones(ROWS), fold=np.zeros(ROWS, np.int32))
+    settings = Settings(learning_rate=rate, max_rounds=6, depth=1, row_share=1, feature_share=1)
+    (model,) = boosting.fit(rows, [Target(0)], settings).models
+    losses = (1 - rate) ** (2 * np.arange(6))
+    assert model.training_losses() == pytest.approx(losses)
+    assert dict(model.ranking(["large", "small"]))["large"] == pytest.approx(9 / (10 - losses[-1]))
 
 
-def test_holdout_error_is_on_a_par_with_spark_ml(ensemble, rows):
-    finite = rows.selectExpr("*", "labels[0] AS label", "transform(features, x -> least(nanvl(x, -1), 9)) AS x")
-    vectors = finite.withColumn("features", array_to_vector("x")).coalesce(1)
-    rival = GBTRegressor(maxIter=15, maxDepth=4, stepSize=0.3, weightCol="weight").fit(vectors.where("fold = 0"))
-    theirs = rival.transform(vectors.where("fold = 1")).selectExpr("avg(pow(prediction - label, 2))").first()[0]
-    ours = np.mean((predictions(ensemble, rows)[:, 0] - LABEL)[HELD_OUT] ** 2)
-    assert ours < 1.05 * theirs and ours < 1.3 * 0.3**2
-
-
-def test_each_model_keeps_to_its_own_seed_features_and_rows(ensemble, rows):
-    plain, _, restricted, half_hidden, constant, _ = ensemble.models
+def test_each_model_keeps_to_its_own_seed_features_and_rows(rows):
+    targets = [Target(0), Target(0, seed=1), Target(0, features=[1, 2, 3]), Target(1), Target(3), Target(4)]
+    ensemble = boosting.fit(rows, targets, replace(QUICK, max_rounds=10, patience=10))
+    plain, _, restricted, *_ = ensemble.models
     predicted = predictions(ensemble, rows)
-    assert 0 < np.abs(predicted[:, 0] - predicted[:, 1]).mean() < 0.1
-    assert plain.gain_shares(6).argmax() == 0 and plain.gain_shares(6).sum() == pytest.approx(1)
-    assert set(restricted.trees.features.ravel()) <= {1, 2, 3}
-    assert half_hidden.start == pytest.approx(np.average(LABEL, weights=WEIGHT * ~HELD_OUT * (FEATURES[:, 0] < 0.5)))
-    assert not constant.gain_shares(6).any()
-    assert (predicted[:, 4] == 2).all() and (predicted[:, 5] == 0).all()
+    assert plain.training_losses()[-1] == pytest.approx(squared_error(predicted[:, 0], ~HELD_OUT))
+    assert min(plain.holdout_losses) == pytest.approx(squared_error(predicted[:, 0], HELD_OUT))
+    assert min(plain.holdout_losses) < 0.1 * LABEL.var()
+    assert 0 < np.abs(predicted[:, 0] - predicted[:, 1]).mean() < 0.2
+    assert plain.ranking(NAMES)[0][0] == "a" and dict(plain.ranking(NAMES))["e"] > 0.03
+    assert {name for name, share in restricted.ranking(NAMES) if share} <= {"b", "c", "d"}
+    assert predicted[:, 3].mean() < predicted[:, 0].mean() - 0.3
+    assert predicted[:, 4] == pytest.approx(2) and (predicted[:, 5] == 0).all()
 
 
-def test_a_classifier_is_calibrated_and_stops_on_its_holdout(rows):
-    settings = Settings(learning_rate=0.5, depth=4, l2=0.1, patience=4, classify=True)
-    ensemble = boosting.fit(rows, [Target(2)], settings)
-    model = ensemble.models[0]
-    assert len(model.trees) == model.losses[:, 1].argmin() + 1 == len(model.losses) - 4
-    chance = 1 / (1 + np.exp(-predictions(ensemble, rows)[HELD_OUT, 0]))
-    assert chance.mean() == pytest.approx((LABEL > 3)[HELD_OUT].mean(), abs=0.02)
-    assert ((chance > 0.5) == (LABEL > 3)[HELD_OUT]).mean() > 0.9
+def test_a_patient_model_keeps_the_trees_up_to_its_best_round(rows):
+    settings = replace(QUICK, max_rounds=7, patience=2)
+    improving, overfitting = boosting.fit(rows, [Target(0), Target(5)], settings).models
+    assert improving.rounds == len(improving.holdout_losses) == 7
+    assert overfitting.rounds == np.argmin(overfitting.holdout_losses) + 1 == len(overfitting.holdout_losses) - 2
 
 
-def test_losing_every_cached_block_between_passes_changes_nothing(spark, rows, monkeypatch):
-    settings = Settings(learning_rate=0.5, max_rounds=8, depth=2)
-    monkeypatch.setattr(boosting, "_PASSES_PER_REFRESH", 2)
-    undisturbed = boosting.fit(rows, [Target(0)], settings).models[0]
+def test_a_classifier_learns_from_one_hot_positions(spark):
+    positions = [[n % 7, None if n % 5 else 7] for n in range(ROWS)]
+    is_event = np.arange(ROWS) % 7 == 3
+    rows = table(spark, FEATURES, is_event[:, None].astype(float), categories=positions)
+    ensemble = boosting.fit(rows, [Target(0)], replace(QUICK, max_rounds=2, feature_share=1, classify=True))
+    assert ((predictions(ensemble, rows)[:, 0] > 0.5) == is_event).all()
 
-    def lose_blocks_then_run(*arguments, run_pass=boosting._run_pass):
-        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
-            cached.unpersist(True)
-        run_pass(*arguments)
 
-    monkeypatch.setattr(boosting, "_run_pass", lose_blocks_then_run)
-    assert boosting.fit(rows, [Target(0)], settings).models[0].losses == pytest.approx(undisturbed.losses)
+def test_the_layout_of_the_rows_does_not_change_a_model(rows, monkeypatch):
+    monkeypatch.setattr(blocks, "_VALUES_PER_PARTITION", 10_000)
+    settings = replace(QUICK, max_rounds=2)
+    first, second = (boosting.fit(materialize(rows.repartition(count)), [Target(0)], settings) for count in (2, 5))
+    assert predictions(first, rows) == pytest.approx(predictions(second, rows))
 
 
 def test_without_rows_every_model_predicts_zero(rows):
@@ -110,12 +101,6 @@ def test_without_rows_every_model_predicts_zero(rows):
     assert ensemble.predict(rows.limit(1)).first().prediction == [0, 0]
 
 
-def test_partial_results_of_many_partitions_are_added_in_levels(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "_FAN_IN", 2)
-    partials = spark.sparkContext.parallelize(range(5), 5).flatMap(lambda part: [(0, [part]), (1, [1])])
-    assert sorted(blocks.sum_by_key(partials, keys=2).collect()) == [(0, [10]), (1, [5])]
-
-
 @hypothesis_settings(database=None, deadline=None)
 @given(st.lists(st.integers(1, 9), min_size=12, max_size=20))
 def test_stopping_keeps_the_earliest_best_round(losses):
@@ -123,4 +108,3 @@ def test_stopping_keeps_the_earliest_best_round(losses):
     best, last = boosting.stopping_point(losses, settings)
     assert best == np.argmin(losses[:last]) + 1 and last == min(best + 3, 12)
     assert boosting.stopping_point(losses[: last - 1], settings) is None
-    assert boosting.stopping_point(losses, replace(settings, patience=None)) == (12, 12)

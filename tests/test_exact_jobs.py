@@ -1,25 +1,43 @@
 """Every job with an exact result equals its SQL, which spells out the empty days and uses plain aggregates."""
 
+from collections import defaultdict
+
 import pytest
 
 from aislecast.jobs import catalogue, sql_statements
-from tests.support import assert_same_rows, connect
+from aislecast.sources.workspace import Workspace
+from tests.support import assert_same_rows, connect, physical_plan
 
 STATEMENTS = sql_statements()
 EXACT_JOBS = sorted(STATEMENTS.keys() & catalogue().keys())
 
 
+@pytest.fixture(scope="module")
+def stored_frames():
+    """The frames that jobs store, by output folder. They hold the computing plans; the results only read files."""
+    frames = defaultdict(list)
+
+    def note_and_store(workspace, name, frame, *layout, store=Workspace.store, **options):
+        frames[workspace.root].append(frame)
+        return store(workspace, name, frame, *layout, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Workspace, "store", note_and_store)
+        yield frames
+
+
 @pytest.fixture(scope="module", autouse=True)
-def start_selected_jobs(request, start_job, awkward_dir):
+def start_selected_jobs(request, start_job, awkward_dir, stored_frames):
     for item in request.session.items:
         if item.module is request.module:
             start_job(item.callspec.params["name"], awkward_dir)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_equals_its_sql(name, awkward_run, awkward_dir):
+def test_job_equals_its_sql(name, awkward_run, awkward_dir, stored_frames):
     run = awkward_run(name)
     assert run.table.num_rows > 0
     assert_same_rows(run.table, connect(awkward_dir).sql(STATEMENTS[name]).to_arrow_table())
+    plans = "".join(map(physical_plan, [run.frame, *stored_frames[str(run.output_dir)]]))
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert slow_operator not in run.plan
+        assert slow_operator not in plans

@@ -96,3 +96,38 @@ def test_page_lookup_keeps_awkward_keys_intact(awkward_run):
     run = awkward_run("page_series_prepare")
     exported = read_export(run.output_dir, "page_ids").astype({"page_id": int})
     assert exported.sort_values("page_id").page_key.tolist() == sorted(run.rows.page_key)
+
+
+@pytest.mark.parametrize(
+    ("job", "export", "column", "rows"),
+    [
+        ("stopped_high_sellers", "stopped_pairs", "item_nbr", "place > 0"),
+        ("new_pair_capped_forecast", "replaced_rows", "row_id", "replaced"),
+        ("new_pair_capped_forecast", "forecast_capped", "row_id", "row_id == row_id"),
+    ],
+)
+def test_an_export_lists_the_rows_of_its_result(awkward_run, job, export, column, rows):
+    run = awkward_run(job)
+    assert sorted(map(int, read_export(run.output_dir, export)[column])) == sorted(run.rows.query(rows)[column])
+
+
+@pytest.mark.parametrize(
+    ("job", "report", "steps"),
+    [
+        ("merge_forecast_files", "merge_steps", ["base", "rerun", "manual"]),
+        ("new_item_fill", "fill_steps", ["before", "after"]),
+    ],
+)
+def test_control_totals_end_at_the_result(awkward_run, job, report, steps):
+    run = awkward_run(job)
+    totals, units = read_report(run.output_dir, report)["steps"], run.rows.unit_sales.astype(float)
+    assert list(totals) == steps
+    assert totals[steps[-1]] == pytest.approx({"sum": units.sum(), "mean": units.mean()})
+
+
+def test_shorter_silences_zero_more_rows(awkward_run):
+    run = awkward_run("zero_discontinued_forecast")
+    zeroed = duckdb.sql(f"FROM '{run.output_dir}/exports/zeroed_rows/v000001/*/*.csv'").df()
+    by_cutoff = zeroed.groupby("cutoff").row_id.agg(set)
+    assert by_cutoff[90] <= by_cutoff[60] <= by_cutoff[45] <= by_cutoff[30] and not zeroed.unit_sales.any()
+    assert not run.rows.units_30[run.rows.row_id.isin(by_cutoff[30])].any()

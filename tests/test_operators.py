@@ -42,9 +42,11 @@ def test_codebook_orders_numbers_as_numbers_and_leaves_unseen_values_blank(spark
     schema = "size int, name string"
     book = Codebook(spark.createDataFrame([(10, "9"), (9, "10"), (9, None)], schema), ["size", "name"])
     encoded = book.encode(spark.createDataFrame([(9, "9"), (11, "10")], schema)).orderBy("size")
-    assert encoded.select("size_code", "size_count", "name_code", book.indicators(["size", "name"])).collect() == [
-        (0, 2, 1, [1, 0, 0, 1]),
-        (None, None, 0, [0, 0, 1, 0]),
+    positions, width = book.one_hot(["size", "name"])
+    assert width == 4
+    assert encoded.select("size_code", "size_count", "name_code", positions).collect() == [
+        (0, 2, 1, [0, 3]),
+        (None, None, 0, [None, 2]),
     ]
 
 

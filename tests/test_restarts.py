@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from aislecast.features import daily
-from aislecast.plans import feature_tables, ingest
+from aislecast.plans import feature_tables, ingest, runs
 from aislecast.sources import feed
 from aislecast.sources.workspace import Workspace
 from tests.support import assert_same_rows, connect, read_report, write_tables
@@ -60,6 +60,29 @@ def test_a_second_holdout_forecast_updates_the_stored_table(spark, tmp_path):
     assert merge("second", [(1, 1, "2017-01-02", None)]) == [(0, Decimal("-1.001"), True), (3, None, True)]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"), [(ingest.upsert_sales_feed, "sales"), (ingest.merge_holdout_forecast, "sales_and_forecast")]
+)
+def test_an_update_leaves_the_other_months_files_untouched(spark, tmp_path, job, table):
+    sales, forecast = [*SALES, (3, "2016-12-31", 1, 1, 5, False)], [(1, 1, "2017-01-02", 4)]
+    data = write_tables(tmp_path / "in", daily_sales=sales, sales_feed=LINES[:2], holdout_forecast=forecast)
+    assert job(spark, data, str(tmp_path)).count() == 3
+    assert read_report(tmp_path, f"{table}_manifest") == {
+        "part=201612": f"tables/{table}/v000001/part=201612",
+        "part=201701": f"tables/{table}/v000002/part=201701",
+    }
+
+
+def test_reloading_a_run_replaces_that_run_alone(spark, tmp_path):
+    data = write_tables(tmp_path / "in", daily_sales=SALES, products=[(1, "FRUIT", 1, 0)])
+    for number, (label, units) in enumerate([("a", 9), ("b", 4), ("a", 3)]):
+        (csv := tmp_path / f"{number}.csv").write_text(f"store,item,date,forecast\n1,1,2017-01-02,{units}\n")
+        runs.load_validation_run(spark, str(tmp_path), csv=str(csv), label=label)
+    scores = runs.score_runs(spark, data, str(tmp_path), labels=["a", "b"]).where("segment = 'all'")
+    found = sorted(scores.select("run_label", "place", "nwrmsle").collect())
+    assert found == [("a", 1, 0), ("b", 2, pytest.approx(np.log(5 / 4)))]
+
+
 def test_training_frame_is_rebuilt_from_its_stored_blocks(spark, awkward_run, awkward_dir):
     run = awkward_run("assemble_training_frame")
     again = feature_tables.assemble_training_frame(spark, awkward_dir, str(run.output_dir))

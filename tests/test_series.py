@@ -57,7 +57,7 @@ def test_window_statistics_equal_dense_slices(spark, days, shift):
         "std": channel.deviation(days),
         "decay": channel.decayed_total(days),
         "weekday": channel.shift(2).weekday_mean(5),
-        "sums": channel.central_sums(days),
+        "sums": windows.central_sums(channel.last(days), days),
     }
     found = evaluate(as_panel(spark, series), [SALES, SALES.compounded, *recent.SHAPE_CHANNELS], features)
     assert len(found) == len(series) * len(ORIGINS)
@@ -118,7 +118,7 @@ def test_anchors_are_wednesdays_and_near_horizons_get_more_of_them():
 
 
 def test_a_horizon_sees_only_its_own_weekday_and_last_year_day():
-    seen = [daily.slots()[position] for position in daily.visible_to(9)]
+    seen = [daily.slots(daily.layout())[position] for position in daily.visible_to(9, daily.layout())]
     assert [element for column, element in seen if column == "ly_day"] == [9]
     assert [element for column, element in seen if column == "item_dow"] == [2, 9, 16, 23]
     assert len(seen) == 224 - 15 - 6 * (8 + 3 * 4)
