@@ -1,11 +1,12 @@
 """Intermediate tables in the shared folder. They cut lineage, and outlive any executor."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislecast.session import lent_settings
 from aislecast.sources import files
 
 type Keep = Callable[[DataFrame], DataFrame]
@@ -38,20 +39,9 @@ def scratch(spark: SparkSession) -> Iterator[Keep]:
         yield lambda frame: _write(frame, f"{folder}/{next(numbers)}")
 
 
-@contextmanager
-def write_settings(spark: SparkSession) -> Iterator[None]:
+def write_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """Tune the session for writing an intermediate table, and put its settings back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in _WRITE_SETTINGS}
-    for key, value in _WRITE_SETTINGS.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return lent_settings(spark, _WRITE_SETTINGS)
 
 
 def _write(frame: DataFrame, path: str) -> DataFrame:
