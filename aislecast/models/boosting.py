@@ -4,7 +4,6 @@ The models of a job are fitted at the same time, each on all its training rows.
 from one whole tree; every later tree fits what all before it left, and adds ``learning_rate`` of that.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,7 +32,8 @@ class Settings:
 
     Each tree draws ``row_share`` of the rows, and each node searches ``feature_share`` of the features. With a
     ``patience``, a regression stops once that many rounds have followed its lowest holdout loss, and keeps the
-    trees up to that one. ``classify`` learns the probability of a 0/1 label.
+    trees up to that one. ``classify`` learns the probability of a 0/1 label. With ``from_mean``, a regression's
+    first tree enters at the learning rate too, which suits runs of many rounds.
     """
 
     learning_rate: float = 0.1
@@ -44,10 +44,11 @@ class Settings:
     feature_share: float = 0.8
     patience: int | None = None
     classify: bool = False
+    from_mean: bool = False
 
     def __post_init__(self):
-        if self.classify and self.patience is not None:
-            raise ValueError("only regressions can stop early")
+        if self.classify and (self.patience is not None or self.from_mean):
+            raise ValueError("only regressions can stop early or start from the mean")
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,27 @@ class Target:
         return VectorSlicer(inputCol="vector", outputCol="inputs", indices=list(self.features)).transform(rows)
 
 
+@dataclass(frozen=True)
+class Start:
+    """Of the first tree's distance from ``mean``, the share ``fading ** m`` is still held back after ``m`` rounds."""
+
+    mean: float = 0.0
+    fading: float = 0.0
+
+    def with_lead(self, trees: GBTRegressionModel, rows: DataFrame) -> DataFrame:
+        first = _first_trees(rows.sparkSession, trees, 1).transform(rows)
+        return first.withColumn("lead", F.col("prediction") - self.mean).drop("prediction")
+
+    def losses(self, trees: GBTRegressionModel, rows: DataFrame) -> list[float]:
+        """The weighted mean squared error after each round. It is a parabola in the share held back."""
+        whole = np.array(trees.evaluateEachIteration(rows, "squared"))
+        if not self.fading:
+            return whole.tolist()
+        rows, held = self.with_lead(trees, rows), self.fading ** np.arange(1, len(whole) + 1)
+        without = np.array(trees.evaluateEachIteration(rows.withColumn("label", F.expr("label + lead")), "squared"))
+        return ((1 - held) * whole + held * without - held * (1 - held) * _mean(rows, "lead * lead")).tolist()
+
+
 @dataclass(frozen=True)
 class Model:
     """A learned model; without ``trees`` if it had no rows. ``holdout_losses`` covers every round, kept or not."""
@@ -73,6 +95,7 @@ class Model:
     training: DataFrame
     trees: GBTRegressionModel | GBTClassificationModel | None = None
     holdout_losses: Sequence[float] = ()
+    start: Start = Start()
 
     @property
     def rounds(self) -> int:
@@ -80,13 +103,15 @@ class Model:
 
     def training_losses(self) -> list[float]:
         """A regression's weighted mean squared error after each round."""
-        return list(self.trees.evaluateEachIteration(self.training, "squared")) if self.trees else []
+        return self.start.losses(self.trees, self.training) if self.trees else []
 
     def ranking(self, names: Sequence[str]) -> list[tuple[str, float]]:
         """The named features with their shares of the squared error removed, highest first and ties by name.
 
         What a round removed is shared among the features by the gains of its tree's splits.
         """
+        if self.start.fading:
+            raise ValueError("a model that starts from the mean has no gains by tree")
         gains = np.zeros(len(names))
         if self.trees:
             variance = "sum(weight * label * label) / sum(weight) - pow(sum(weight * label) / sum(weight), 2)"
@@ -101,8 +126,11 @@ class Model:
             return rows.withColumn(column, F.lit(0.0))
         is_classifier = isinstance(self.trees, GBTClassificationModel)
         value = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
-        scored = self.trees.transform(self.target.with_inputs(rows)).withColumn(column, value)
-        return scored.drop("inputs", "prediction", "probability", "rawPrediction")
+        rows = self.target.with_inputs(rows)
+        if self.start.fading:
+            rows, value = self.start.with_lead(self.trees, rows), value - self.start.fading**self.rounds * F.col("lead")
+        scored = self.trees.transform(rows).withColumn(column, value)
+        return scored.drop("inputs", "lead", "prediction", "probability", "rawPrediction")
 
 
 @dataclass(frozen=True)
@@ -143,11 +171,13 @@ def fit(rows: DataFrame, targets: Sequence[Target], settings: Settings, *, keep_
         training, folds = examples.where(~is_held_out), set(labelled_folds.get(target.label, ()))
         if not folds - {target.holdout_fold}:
             return Model(target, training)
+        start = Start(_mean(training, "label"), 1 - settings.learning_rate) if settings.from_mean else Start()
         if settings.patience is None or target.holdout_fold not in folds:
-            return Model(target, training, _estimator(settings, target.seed, settings.max_rounds).fit(training))
-        trees, losses, best = _fit_patiently(training, examples.where(is_held_out), settings, target.seed)
+            trees = _estimator(settings, target.seed, settings.max_rounds).fit(training)
+            return Model(target, training, trees, start=start)
+        trees, losses, best = _fit_patiently(training, examples.where(is_held_out), settings, target.seed, start)
         kept = _first_trees(rows.sparkSession, trees, len(losses) if keep_all_trees else best)
-        return Model(target, training, kept, losses)
+        return Model(target, training, kept, losses, start)
 
     return Ensemble(assembler, concurrently(rows.sparkSession, learn, targets))
 
@@ -163,6 +193,10 @@ def stopping_point(losses: Sequence[float], settings: Settings) -> tuple[int, in
     return None
 
 
+def _mean(rows: DataFrame, value: str) -> float:
+    return rows.selectExpr(f"sum(weight * {value}) / sum(weight)").first()[0]
+
+
 def _assembler(width: int, categories: int) -> PipelineModel:
     stages, parts = [VectorSizeHint(inputCol="numbers", size=width, handleInvalid="optimistic")], ["numbers"]
     if categories:
@@ -195,17 +229,17 @@ def _estimator(settings: Settings, seed: int, rounds: int) -> GBTRegressor | GBT
 
 
 def _fit_patiently(
-    training: DataFrame, holdout: DataFrame, settings: Settings, seed: int
+    training: DataFrame, holdout: DataFrame, settings: Settings, seed: int, start: Start
 ) -> tuple[GBTRegressionModel, list[float], int]:
     """Enough trees for the stopping rule to end, their holdout losses up to that end, and the best round.
 
     Spark ML can neither wait out bad rounds nor continue a model. But it grows the same trees from the same
     seed, so a run that proves too short is repeated at twice the length.
     """
-    rounds = math.ceil(1.5 * settings.patience) + 1
+    rounds = max(2 * settings.patience, 1)
     while True:
         trees = _estimator(settings, seed, min(rounds, settings.max_rounds)).fit(training)
-        losses = list(trees.evaluateEachIteration(holdout, "squared"))
+        losses = start.losses(trees, holdout)
         if stop := stopping_point(losses, settings):
             return trees, losses[: stop[1]], stop[0]
         rounds *= 2

@@ -47,16 +47,20 @@ def squared_error(predicted: np.ndarray, part: np.ndarray) -> float:
     return np.average((predicted - LABEL)[part] ** 2, weights=WEIGHT[part])
 
 
-@pytest.mark.parametrize("rate", [0.02, 0.1])
-def test_each_round_shrinks_the_residual_by_the_learning_rate(spark, rate):
+@pytest.mark.parametrize(("rate", "from_mean"), [(0.02, False), (0.1, True)])
+def test_each_round_shrinks_the_residual_by_the_learning_rate(spark, rate, from_mean):
     """The first stump settles the larger of two effects. All later ones work on the other."""
     signs = np.array([[1, 1], [1, -1], [-1, 1], [-1, -1]] * (ROWS // 4), float)
     rows = table(spark, signs, signs @ [[3], [1]], weight=np.ones(ROWS), fold=np.zeros(ROWS, np.int32))
-    settings = Settings(learning_rate=rate, max_rounds=6, depth=1, row_share=1, feature_share=1)
-    (model,) = boosting.fit(rows, [Target(0)], settings).models
-    losses = (1 - rate) ** (2 * np.arange(6))
-    assert model.training_losses() == pytest.approx(losses)
-    assert dict(model.ranking(["large", "small"]))["large"] == pytest.approx(9 / (10 - losses[-1]))
+    settings = Settings(learning_rate=rate, max_rounds=6, depth=1, row_share=1, feature_share=1, from_mean=from_mean)
+    ensemble = boosting.fit(rows, [Target(0)], settings)
+    small = (1 - rate) ** (2 * np.arange(6))
+    large = 9 * (1 - rate) ** 2 * small * from_mean
+    left, (model,) = small[-1] + large[-1], ensemble.models
+    assert model.training_losses() == pytest.approx(small + large)
+    assert np.mean((predictions(ensemble, rows)[:, 0] - signs @ [3, 1]) ** 2) == pytest.approx(left)
+    if not from_mean:
+        assert dict(model.ranking(["large", "small"]))["large"] == pytest.approx(9 / (10 - left))
 
 
 def test_each_model_keeps_to_its_own_seed_features_and_rows(rows):
