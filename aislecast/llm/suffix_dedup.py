@@ -13,7 +13,7 @@ Strings count as equal if their heads and 64-bit hashes are.
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislecast.llm import suffix_scan
@@ -102,7 +102,7 @@ class SuffixIndex:
 
     def _check_seeds(self, seeds: DataFrame, docs: DataFrame, keep: Keep) -> DataFrame:
         """The ranges of the windows that really repeat among spans with the same head."""
-        window = self._window
+        window, buckets = self._window, int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         seeds = seeds.select(_identity(), "head_hash", "start", "end").distinct()
         span = F.substr("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("bytes")
         texts = docs.select(identity(), text_bytes().alias("text"))
@@ -110,14 +110,14 @@ class SuffixIndex:
         spans = spans.repartitionByRange("head_hash", "doc_id", "start").sortWithinPartitions("head_hash")
         found = keep(
             spans.mapInArrow(
-                lambda batches: (suffix_scan.compare_windows(batch, window) for batch in batches),
-                "doc_id long, text_hash long, head_hash long, start int, end int, fingerprint long",
+                lambda batches: (suffix_scan.compare_windows(batch, window, buckets) for batch in batches),
+                "bucket long, ranges array<struct<"
+                "doc_id: long, text_hash: long, head_hash: long, start: int, end: int, fingerprint: long>>",
             )
         )
-        # A window comes once from each batch that holds it, not once from each document.
-        batches = F.count("*").over(Window.partitionBy("head_hash", "fingerprint"))
-        across = found.where("fingerprint IS NOT NULL").withColumn("batches", batches).where("batches > 1")
-        return found.where("fingerprint IS NULL").select(*_PLACE_COLUMNS).unionByName(across.select(*_PLACE_COLUMNS))
+        is_decided = F.col("bucket") == suffix_scan.DECIDED
+        across = found.where(~is_decided).groupBy("bucket").applyInArrow(suffix_scan.repeated_across_stretches, _PLACE)
+        return found.where(is_decided).select(F.inline("ranges")).select(*_PLACE_COLUMNS).unionByName(across)
 
 
 def remove_repeats(docs: DataFrame, *, window: int = 200, batches: int = 3) -> DataFrame:

@@ -16,6 +16,7 @@ from xxhash import xxh3_64_intdigest
 from aislecast.llm.arrays import ranges, run_sizes, run_starts, scramble, unpack, window_hashes
 
 LEAST_WINDOW = 16
+DECIDED = -1
 _LONGEST_HEAD = 32
 _GRAM = 8
 # Long texts are sampled this many windows at a time, to bound memory.
@@ -54,11 +55,12 @@ def scan_neighbours(entries: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([*entries.columns, *marks.values()], names=[*entries.schema.names, *marks])
 
 
-def compare_windows(seeds: pa.RecordBatch, window: int) -> pa.RecordBatch:
+def compare_windows(seeds: pa.RecordBatch, window: int, buckets: int) -> pa.RecordBatch:
     """Find the repeated windows in a stretch of seeds, with their ``bytes``, that is sorted by ``head_hash``.
 
-    Rows without a ``fingerprint`` are ranges of repeated windows. The first and last heads may go on in the
-    neighbouring stretches, so each of their distinct windows is also returned once, with its fingerprint.
+    The row with the ``bucket`` ``DECIDED`` holds the ``ranges`` of repeated windows. The first and last heads may
+    go on in the neighbouring stretches, so each of their distinct windows also goes, once, into the bucket of its
+    fingerprint, for ``repeated_across_stretches``.
     """
     data, bounds = unpack(seeds["bytes"], np.uint8)
     counts = np.diff(bounds) - window + 1
@@ -71,6 +73,8 @@ def compare_windows(seeds: pa.RecordBatch, window: int) -> pa.RecordBatch:
     opens_range = run_starts(place[repeated] - np.arange(len(repeated)))
     distinct = order[is_distinct]
     undecided = distinct[((heads == heads[0]) | (heads == heads[-1]))[seed[distinct]]]
+    bucket = (fingerprints[undecided] >> np.uint64(32)).view(np.int64) * buckets >> 32
+    bucket = np.concatenate([np.full(opens_range.sum(), DECIDED), bucket])
 
     first = np.concatenate([repeated[opens_range], undecided])
     last = np.concatenate([repeated[np.roll(opens_range, -1)], undecided])
@@ -78,10 +82,18 @@ def compare_windows(seeds: pa.RecordBatch, window: int) -> pa.RecordBatch:
     found = {
         "start": (place[first] + shift).astype(np.int32),
         "end": (place[last] + shift + window).astype(np.int32),
-        "fingerprint": pa.array(fingerprints[first].view(np.int64), mask=np.arange(len(first)) < opens_range.sum()),
+        "fingerprint": fingerprints[first].view(np.int64),
     }
     owners = {name: seeds[name].take(seed[first]) for name in ("doc_id", "text_hash", "head_hash")}
-    return pa.record_batch(owners | found)
+    rows, entries = np.flatnonzero(run_starts(bucket)), pa.record_batch(owners | found).to_struct_array()
+    return pa.record_batch({"bucket": bucket[rows], "ranges": pa.ListArray.from_arrays([*rows, len(bucket)], entries)})
+
+
+def repeated_across_stretches(bucket: pa.Table) -> pa.Table:
+    """The windows that more than one stretch has put into a bucket."""
+    windows = pa.Table.from_struct_array(pc.list_flatten(bucket["ranges"])).sort_by("fingerprint")
+    is_distinct = run_starts(windows["fingerprint"].to_numpy()) | run_starts(windows["head_hash"].to_numpy())
+    return windows.filter(run_sizes(is_distinct) > 1).drop_columns(["head_hash", "fingerprint"])
 
 
 def cut_out(text: bytes, starts: list[int], ends: list[int]) -> dict:
