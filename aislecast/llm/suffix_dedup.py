@@ -1,9 +1,9 @@
 """Removing long repeated strings with a logarithmic family of suffix arrays.
 
 Each batch of documents gets a sparse suffix array: a table of suffixes, range-partitioned and sorted by their
-first bytes. It is merged with the existing levels and scanned once, which brings the two ends of every long
-match next to each other. Levels of equal size then become one, as in a binary counter, so after ``n`` batches
-there are at most ``log2(n) + 1`` levels, and no suffix has been rewritten more often than that.
+first bytes. The sort that builds it also merges it with the existing levels, which brings the two ends of every
+long match next to each other for one scan. Levels of equal size then become one, as in a binary counter, so after
+``n`` batches there are at most ``log2(n) + 1`` levels, and no suffix has been rewritten more often than that.
 
 The sampling (see ``suffix_scan``) indexes about one suffix in 85 and loses no match. Sorting by range spreads
 a passage that very many documents share over many tasks, and each task holds one Arrow batch at a time.
@@ -19,13 +19,17 @@ from pyspark.sql import functions as F
 from aislecast.llm import suffix_scan
 from aislecast.llm.rows import identity, text_bytes, unwrap, wrap
 from aislecast.llm.staging import Keep, scratch, stage, write_settings
-from aislecast.session import ship_package
+from aislecast.session import lent_settings, ship_package
 from aislecast.sources import files
 from aislecast.sources.workspace import Workspace
 
 _PLACE = "doc_id long, text_hash long, start int, end int"
 _ENTRY = f"head binary, digest long, {_PLACE}"
 _PLACE_COLUMNS = ("doc_id", "text_hash", "start", "end")
+# Entries are nearly all distinct and are always read whole, so dictionaries and statistics only cost time.
+_PLAIN_COLUMNS = dict.fromkeys(
+    ["parquet.enable.dictionary", "parquet.column.statistics.enabled", "parquet.size.statistics.enabled"], "false"
+)
 
 
 class SuffixIndex:
@@ -55,15 +59,13 @@ class SuffixIndex:
         """Index a batch, and record its matches with itself and with all earlier batches."""
         number = self.batches + 1
         merged_size = number & -number
-        with scratch(self._spark) as keep:
-            array = keep(_merge_scan(keep(self._sample(docs)).withColumn("level_size", F.lit(0))))
-            fresh = array.where("is_first").select("head", "digest", *_PLACE_COLUMNS, "level_size")
+        with scratch(self._spark) as keep, write_settings(self._spark), lent_settings(self._spark, _PLAIN_COLUMNS):
+            fresh = keep(self._sample(docs)).withColumn("level_size", F.lit(0))
             levels = [self._entries(name).withColumn("level_size", F.lit(size)) for name, size in self.levels.items()]
-            scanned = _merge_scan(reduce(DataFrame.unionByName, levels, fresh)) if levels else array
+            scanned = _merge_scan(reduce(DataFrame.unionByName, levels, fresh))
             scanned = scanned.withColumn("is_entry", F.col("is_first") & (F.col("level_size") < merged_size))
-            with write_settings(self._spark):
-                scanned = self._tables.store(f"level-{number}", scanned.where("is_entry OR is_copy OR is_seed"))
-                self._tables.store(f"matches-{number}", _matches(array).unionByName(_matches(scanned)))
+            scanned = scanned.where("is_entry OR is_copy OR is_seed").drop("level_size", "is_first")
+            self._tables.store(f"matches-{number}", _matches(self._tables.store(f"level-{number}", scanned)))
         self.batches = number
 
     def remove_repeats(self, docs: DataFrame) -> DataFrame:
@@ -147,9 +149,9 @@ def _merge_scan(entries: DataFrame) -> DataFrame:
     """Bring entries into one order, the oldest of equal spans first, and mark what their neighbours show."""
     order = ("head", "digest", F.desc("level_size"), "doc_id")
     merged = entries.repartitionByRange(*order).sortWithinPartitions(*order)
-    return merged.withColumn("is_new", F.col("level_size") == 0).mapInArrow(
+    return merged.mapInArrow(
         lambda batches: map(suffix_scan.scan_neighbours, batches),
-        f"{_ENTRY}, level_size int, is_new boolean, is_first boolean, is_copy boolean, is_seed boolean",
+        f"{_ENTRY}, level_size int, is_first boolean, is_copy boolean, is_seed boolean",
     )
 
 

@@ -38,13 +38,13 @@ def sample_suffixes(docs: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatc
 
 
 def scan_neighbours(entries: pa.RecordBatch) -> pa.RecordBatch:
-    """Mark the matches that involve an entry with ``is_new``, in a stretch sorted by head and digest.
+    """Mark the matches that involve a new entry (``level_size`` 0), in a stretch sorted by head and digest.
 
     ``is_first``: no entry before it has the same span. ``is_copy``: its whole span stands elsewhere too.
     ``is_seed``: another span has its head, so they may share some windows. The first and last heads may go
     on in the neighbouring stretches, so their spans always count as seeds.
     """
-    heads, is_new = entries["head"], entries["is_new"].to_numpy(zero_copy_only=False)
+    heads, is_new = entries["head"], entries["level_size"].to_numpy() == 0
     opens_head = np.append(True, pc.not_equal(heads[1:], heads[:-1]).to_numpy(zero_copy_only=False))
     is_first = opens_head | run_starts(entries["digest"].to_numpy())
     head, span = np.cumsum(opens_head), np.cumsum(is_first)
