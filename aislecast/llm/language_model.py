@@ -54,7 +54,7 @@ def learn_weights(corpus: CountedCorpus) -> np.ndarray:
     """
     totals, orders = corpus.totals, corpus.order + 1
     cells = corpus.map_blocks(lambda block, counts: _held_out_cells(block, counts, totals), "cell long, tokens long")
-    cells = cells.groupBy("cell").agg(F.sum("tokens").alias("tokens")).toArrow().sort_by("cell")
+    cells = stage(cells.groupBy("cell").agg(F.sum("tokens").alias("tokens"))).toArrow().sort_by("cell")
     bucket, *octaves = np.unravel_index(cells["cell"].to_numpy(), (orders * _OCTAVES, *[_OCTAVES] * corpus.order))
     uniform = np.full(len(bucket), 1 / (totals.vocabulary + 1))
     estimates = np.column_stack([uniform, *(np.where(octave < _OCTAVES - 1, 0.5**octave, 0) for octave in octaves)])
