@@ -40,9 +40,12 @@ class Totals:
 
 
 class Block:
-    """A stored block with its n-grams. Arrays over tokens have a row for each order, lowest first."""
+    """A stored block with its n-grams. Arrays over tokens have a row for each order, lowest first.
 
-    def __init__(self, row: pa.Table | pa.RecordBatch, order: int):
+    Given a range of ``hashes``, it holds only those n-grams, and then serves only to ask for their counts.
+    """
+
+    def __init__(self, row: pa.Table | pa.RecordBatch, order: int, hashes: range | None = None):
         self.doc_ids = row["doc_ids"][0].values
         self.is_training = row["is_training"][0].values.to_numpy(zero_copy_only=False)
         self.lengths = row["lengths"][0].values.to_numpy()
@@ -54,7 +57,14 @@ class Block:
         # Sorting hashes with their position in the low bits is several times as fast as an argsort. If two
         # n-grams agree in the high bits, one may be asked for twice, which changes no total.
         low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
-        self._order = (np.sort(keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)) & low_bits).view(np.int64)
+        if hashes is None:
+            ranked = keys & ~low_bits
+            ranked |= np.arange(len(keys), dtype=np.uint64)
+        else:
+            wanted = np.flatnonzero((keys >= hashes[0]) & (keys <= hashes[-1]))
+            ranked = keys[wanted] & ~low_bits | wanted.view(np.uint64)
+        ranked.sort()
+        self._order = np.bitwise_and(ranked, low_bits, out=ranked).view(np.int64)
         keys = keys[self._order]
         self._is_distinct, self._shape = run_starts(keys), (order, len(words))
         self.ngrams = keys[self._is_distinct]
@@ -79,10 +89,13 @@ class Block:
         return shifted
 
     def _keys(self, tokens: np.ndarray, order: int) -> np.ndarray:
-        hashes = [tokens]
+        keys = np.empty((order, len(tokens)), np.uint64)
+        keys[0] = tokens
         for length in range(1, order):
-            hashes.append(combine(self.previous(hashes[-1], at_start=length), tokens))
-        return np.concatenate([ngrams & ~_ORDER_BITS | np.uint64(length) for length, ngrams in enumerate(hashes, 1)])
+            keys[length] = combine(self.previous(keys[length - 1], at_start=length), tokens)
+        keys &= ~_ORDER_BITS
+        keys |= np.arange(1, order + 1, dtype=np.uint64)[:, None]
+        return keys.ravel()
 
     def _in_sorted_order(self, by_token: np.ndarray) -> np.ndarray:
         return np.tile(by_token, self._shape[0])[self._order]
@@ -156,16 +169,17 @@ def _make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _serve_wave(blocks: DataFrame, order: int, shards: int, first_shard: int, wave_shards: int) -> DataFrame:
+    hashes = range(*(-(-(shard << 32) // shards) << 32 for shard in (first_shard, first_shard + wave_shards)))
+
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            block = Block(row, order)
+            block = Block(row, order, hashes)
             owners = (block.ngrams >> np.uint64(32)).view(np.int64) * shards >> 32
-            wave = slice(*np.searchsorted(owners, [first_shard, first_shard + wave_shards]))
-            firsts = np.flatnonzero(run_starts(owners[wave]))
-            bounds = np.append(firsts, wave.stop - wave.start)
-            address = {"shard": owners[wave][firsts], "block": np.full(len(firsts), row["block"][0].as_py())}
-            counts = _write_counts(block.training_counts()[wave], bounds)
-            yield pa.record_batch(address | {"ngrams": pack(block.ngrams[wave], bounds)} | counts)
+            firsts = np.flatnonzero(run_starts(owners))
+            bounds = np.append(firsts, len(owners))
+            address = {"shard": owners[firsts], "block": np.full(len(firsts), row["block"][0].as_py())}
+            counts = _write_counts(block.training_counts(), bounds)
+            yield pa.record_batch(address | {"ngrams": pack(block.ngrams, bounds)} | counts)
 
     requests = blocks.mapInArrow(ask, "shard long, block long, ngrams binary, small binary, large binary")
     return requests.groupBy("shard").applyInArrow(
