@@ -10,8 +10,8 @@ from tokenizers import Tokenizer
 
 type Encoder = Callable[[str], np.ndarray]
 
-# How a byte-level tokenizer splits text before it merges bytes.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How a byte-level tokenizer splits text before it merges bytes. The group is matched without backtracking.
+_BYTE_LEVEL_SPLIT = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=1)
