@@ -32,6 +32,8 @@ from aislecast.llm.staging import Keep, scratch, stage, write_settings
 from aislecast.session import ship_package
 
 _COUNTERS, _SLICES = 2**21, 32
+# The counters of so many tasks are added up first, so that no task reads a slice of every other.
+_FAN_IN = 1024
 
 
 def find_near_duplicates(
@@ -126,8 +128,9 @@ def _commonness(texts: DataFrame, width: int) -> np.ndarray:
 
     schema, counters = "slice long, counters binary", np.zeros((_SLICES, _COUNTERS // _SLICES), np.float32)
     with write_settings(texts.sparkSession):
-        slices = texts.select("text").mapInArrow(count, schema).groupBy("slice").applyInArrow(add_up, schema)
-        for row in slices.collect():
+        by_task = texts.select("text").mapInArrow(count, schema)
+        branches = by_task.withColumn("branch", F.floor(F.spark_partition_id() / _FAN_IN)).groupBy("slice", "branch")
+        for row in branches.applyInArrow(add_up, schema).groupBy("slice").applyInArrow(add_up, schema).collect():
             counters[row.slice] = np.frombuffer(row.counters, np.float32)
     noise = float(np.median(counters))
     return np.log2(1 + np.maximum(counters.ravel() - noise, 0) / (4 * math.sqrt(noise) + 2)).astype(np.uint8)
