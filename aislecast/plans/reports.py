@@ -71,7 +71,7 @@ def fiscal_period_ratios(spark: SparkSession, data_dir: str, output_dir: str | N
         year, period = PERIOD_RATIOS[name]
         periods = [period - 1, period]
         compared = days.where((F.col("fiscalyear") == year) & F.col("fiscalperiod").isin(periods))
-        rows = sales.join(compared, "salesdate").dropDuplicates([*PAIR_DAY, "fiscalperiod"])
+        rows = calendar.on_days(sales, compared).dropDuplicates([*PAIR_DAY, "fiscalperiod"])
         earlier, later = (or_zero(F.sum(F.when(F.col("fiscalperiod") == at, log_units()))) for at in periods)
         ratios = rows.groupBy(*PAIR).agg(F.try_divide(later, earlier).alias(name)).dropna()
         return out.export_and_read(name, out.store(name, ratios))

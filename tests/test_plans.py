@@ -1,6 +1,7 @@
 """Properties of query plans that the jobs' speed rests on."""
 
 from aislecast.features import daily, sequences
+from aislecast.operators import calendar
 from aislecast.operators.promotions import clear_wednesday_flags
 from aislecast.sources.tables import Tables
 from tests.support import physical_plan
@@ -17,6 +18,16 @@ def test_cleaning_wednesday_flags_reads_the_whole_history_once(spark, small_dir)
     assert ["GreaterThan(salesdate,2017-01-01)" in scan for scan in scans] == [False, True]
 
 
+def test_a_fiscal_period_bounds_the_scan_of_the_history(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    tables = Tables(session, small_dir)
+    sales, days = tables.raw("daily_sales"), calendar.fiscal_days(tables.read("fiscal_weeks"))
+    (scan,) = sales_scans(calendar.on_days(sales, days.where("fiscalyear = 2017 AND fiscalperiod = 5")))
+    assert "GreaterThanOrEqual(salesdate,2017-" in scan and "LessThanOrEqual(salesdate,2017-" in scan
+    assert calendar.on_days(sales, days.where("fiscalyear = 1900")).isEmpty()
+
+
 def test_lagged_days_are_not_shuffled_once_they_are_dense(spark, small_dir):
     after, _, before = physical_plan(sequences.lagged_days(Tables(spark, small_dir).raw_panel())).partition("Generate")
     assert "Exchange" not in after and before.count("Exchange") == 2
