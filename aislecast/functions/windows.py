@@ -91,10 +91,11 @@ class Channel:
         """The array of the values on the anchor's weekday in the last ``weeks`` weeks."""
         return array(self.on(-7 * ago) for ago in range(weeks, 0, -1))
 
+    def weekday_total(self, weeks: int) -> str:
+        return self._growth(self.running_by_weekday, -7 * weeks - 7, -7)
+
     def weekday_mean(self, weeks: int) -> str:
-        if weeks == 1:
-            return self.on(-7)
-        return f"({self._growth(self.running_by_weekday, -7 * weeks - 7, -7)} / {weeks})"
+        return self.on(-7) if weeks == 1 else f"({self.weekday_total(weeks)} / {weeks})"
 
     def _resolves(self, difference: str) -> str:
         """Whether a difference of running totals is large enough to keep ten digits.

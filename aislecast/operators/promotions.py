@@ -17,6 +17,10 @@ from aislecast.timeline import FORECAST_START, YEAR_START, add_days
 
 # Pairs first sold after this day have too little history to show a promotion response.
 TOO_NEW_AFTER = date(2017, 5, 1)
+# The test of ``wednesday_promoted_pairs`` on one row of a panel; null for a row that has no say.
+PROMOTED_WEDNESDAY = (
+    f"if(frame = 'train' AND salesdate > DATE '{YEAR_START}' AND weekday(salesdate) = 2, onpromotion <=> true, NULL)"
+)
 
 
 def wednesday_promoted_pairs(sales: DataFrame) -> DataFrame:

@@ -29,18 +29,26 @@ _LOOKUPS_PER_METHOD = 50
 
 
 def pack_series(
-    panel: DataFrame, keys: Sequence[str], channels: Sequence[Channel], first: date, last: date
+    panel: DataFrame,
+    keys: Sequence[str],
+    channels: Sequence[Channel],
+    first: date,
+    last: date,
+    habits: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per series, with each channel's arrays for the days ``first`` to ``last``.
 
     Panel rows with null ``log_sales`` are future days. Rows beyond the axis still count towards
     ``first_sale`` and ``last_sale`` (the dates of the history rows) and ``on_offer`` (whether
     there is a future day). Spark prunes the arrays that a query leaves unused.
+
+    ``habits`` names SQL conditions on a row. Each becomes a column that is true if the condition holds on
+    some row of the series and fails on none.
     """
-    length = (last - first).days + 1
+    length, habits = (last - first).days + 1, habits or {}
     week_count = (length + 6) // 7
-    weeks = _to_weeks(panel, keys, channels, first, week_count)
-    runs = _to_runs(weeks, keys, channels, week_count)
+    weeks = _to_weeks(panel, keys, channels, first, week_count, habits)
+    runs = _to_runs(weeks, keys, channels, week_count, list(habits))
 
     def joined(column: str, padding: str):
         pieces = f"flatten(sort_array(collect_list(struct(week, {column}))).{column})"
@@ -50,6 +58,7 @@ def pack_series(
         F.min("first_sale").alias("first_sale"),
         F.max("last_sale").alias("last_sale"),
         F.max("on_offer").alias("on_offer"),
+        *[F.min(name).eqNullSafe(True).alias(name) for name in habits],
         *[joined(channel.name, channel.empty) for channel in channels],
         *[joined(channel.running, "0") for channel in channels],
         *[joined(channel.running_by_weekday, "0") for channel in channels],
@@ -65,6 +74,7 @@ def series_at(
     back: int,
     ahead: int = 0,
     sold_since: date | None = None,
+    habits: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per series and ``anchor``, ready for the expressions of ``functions.windows``.
 
@@ -78,7 +88,8 @@ def series_at(
         panel = panel.where(F.col("salesdate") >= min(first, sold_since))
         is_wanted = F.col("last_sale") >= sold_since
     origins = array(f"struct(DATE '{anchor}' AS anchor, {(anchor - first).days} AS origin)" for anchor in anchors)
-    return pack_series(panel, keys, channels, first, last).where(is_wanted).selectExpr("*", f"inline({origins})")
+    series = pack_series(panel, keys, channels, first, last, habits)
+    return series.where(is_wanted).selectExpr("*", f"inline({origins})")
 
 
 def select_features(series: DataFrame, keep: Sequence[str], features: Features) -> DataFrame:
@@ -100,7 +111,12 @@ def _in_small_methods(column: str) -> str:
 
 
 def _to_weeks(
-    panel: DataFrame, keys: Sequence[str], channels: Sequence[Channel], first: date, week_count: int
+    panel: DataFrame,
+    keys: Sequence[str],
+    channels: Sequence[Channel],
+    first: date,
+    week_count: int,
+    habits: Mapping[str, str],
 ) -> DataFrame:
     """Seven values per channel, series and week. Rows beyond the axis share one spare week at its end."""
     day = f"datediff(salesdate, DATE '{first}')"
@@ -118,11 +134,14 @@ def _to_weeks(
         "min(salesdate) FILTER (WHERE log_sales IS NOT NULL) AS first_sale",
         "max(salesdate) FILTER (WHERE log_sales IS NOT NULL) AS last_sale",
         "max(log_sales IS NULL) AS on_offer",
+        *[f"min({condition}) AS {name}" for name, condition in habits.items()],
     ]
     return placed.groupBy(*keys, "week").agg(*map(F.expr, values + life))
 
 
-def _to_runs(weeks: DataFrame, keys: Sequence[str], channels: Sequence[Channel], week_count: int) -> DataFrame:
+def _to_runs(
+    weeks: DataFrame, keys: Sequence[str], channels: Sequence[Channel], week_count: int, habits: Sequence[str]
+) -> DataFrame:
     """Stretch each week over the empty weeks after it: values fall to empty, running totals stay level."""
     by_week = f"PARTITION BY {', '.join(keys)} ORDER BY week"
     earlier = f"OVER ({by_week} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -145,5 +164,5 @@ def _to_runs(weeks: DataFrame, keys: Sequence[str], channels: Sequence[Channel],
             f"concat({array(running)}, array_repeat({running[-1]}, 7 * gap)) AS {channel.running}",
             f"flatten(array_repeat({by_weekday}, gap + 1)) AS {channel.running_by_weekday}",
         ]
-    week = _in_small_methods("week")
-    return weeks.selectExpr("*", *carried).selectExpr(*keys, week, "first_sale", "last_sale", "on_offer", *stretched)
+    kept = [*keys, _in_small_methods("week"), "first_sale", "last_sale", "on_offer", *habits]
+    return weeks.selectExpr("*", *carried).selectExpr(*kept, *stretched)

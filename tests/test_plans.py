@@ -4,7 +4,7 @@ from aislecast.features import daily, sequences
 from aislecast.operators import calendar
 from aislecast.operators.promotions import clear_wednesday_flags
 from aislecast.sources.tables import Tables
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 
 def sales_scans(frame) -> list[str]:
@@ -18,6 +18,15 @@ def test_cleaning_wednesday_flags_reads_the_whole_history_once(spark, small_dir)
     assert ["GreaterThan(salesdate,2017-01-01)" in scan for scan in scans] == [False, True]
 
 
+def test_pair_features_clear_wednesday_flags_in_one_scan_without_a_join(spark, awkward_dir):
+    panel = Tables(spark, awkward_dir).raw_panel()
+    block, cleared = daily.pair_block(panel), clear_wednesday_flags(panel)
+    plan = physical_plan(block)
+    assert plan.count("FileScan") == 2 and "Join" not in plan
+    assert not cleared.where("flag_before AND NOT onpromotion").isEmpty()
+    assert_same_rows(block.toArrow(), daily.pair_block(cleared).toArrow())
+
+
 def test_a_fiscal_period_bounds_the_scan_of_the_history(spark, small_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
