@@ -15,6 +15,8 @@ from aislecast.sources import files
 
 _ARCHIVE = "aislecast-tasks.zip"
 _shipping = threading.Lock()
+# One for each day of a forecast. The threads only wait for Spark, so the machine's cores do not limit them.
+_CONCURRENT_ACTIONS = 16
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -73,6 +75,6 @@ def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Ite
 
     The jobs inherit the caller's job group and tags, and are therefore cancelled with it.
     """
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]
