@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aislecast.models.blocks import deal
 from aislecast.session import concurrently
 
-# The default of every job's ``rounds``. Each level of each tree is a Spark job, and a forecast has 16 to 80
+# The default of most jobs' ``rounds``. Each level of each tree is a Spark job, and a forecast has 16 to 80
 # models, so this is what runs in minutes. It gives a usable model, not a converged one.
 ROUNDS = 20
 # Spark ML takes only finite numbers. A missing value becomes one below all others, so that trees can split it off.
