@@ -9,7 +9,7 @@ from aislecast.operators import overrides, scoring
 from aislecast.operators.encoding import Codebook, standardize
 from aislecast.operators.ranking import with_position
 from aislecast.operators.sampling import stratified_folds
-from aislecast.plans.pages import answer_page_requests
+from aislecast.plans.pages import answer_page_requests, forecast_by_date
 from aislecast.sources.workspace import Workspace
 from tests.support import read_export
 
@@ -81,6 +81,6 @@ def test_page_requests_are_answered_in_whole_visits_and_exported_by_id(uncoalesc
     forecast = uncoalesced.createDataFrame([("a_b", [0.5, 1.5, 2.5, 9.0])], "page_key string, visits array<double>")
     keys = ["a_b_2017-08-16", "a_b_2017-08-17", "a_b_2017-08-18", "a_b_2017-09-30", "no date"]
     requests = uncoalesced.createDataFrame(zip("edcba", keys, strict=True), "request_id string, request_key string")
-    answer_page_requests(forecast, requests, Workspace(uncoalesced, tmp_path))
+    answer_page_requests(forecast_by_date(forecast), requests, Workspace(uncoalesced, tmp_path))
     exported = read_export(tmp_path, "page_answers")
     assert (list(exported.request_id), list(exported.visits)) == (list("abcde"), ["", "", "2", "2", "0"])
