@@ -19,7 +19,8 @@ from aislecast.timeline import FORECAST_START, YEAR_START, add_days
 TOO_NEW_AFTER = date(2017, 5, 1)
 # The test of ``wednesday_promoted_pairs`` on one row of a panel; null for a row that has no say.
 PROMOTED_WEDNESDAY = (
-    f"if(frame = 'train' AND salesdate > DATE '{YEAR_START}' AND weekday(salesdate) = 2, onpromotion <=> true, NULL)"
+    f"if(log_sales IS NOT NULL AND salesdate > DATE '{YEAR_START}' AND weekday(salesdate) = 2, "
+    "onpromotion <=> true, NULL)"
 )
 
 
