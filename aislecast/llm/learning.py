@@ -18,13 +18,25 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_labels:
     Null ids, null labels and ids whose labels contradict each other are left out. An id with several
     texts counts once, with its smallest text.
     """
-    votes = labels.select(doc_id(), (F.col(label).cast("int") != 0).alias("label")).dropna().groupBy("doc_id")
-    agreed = votes.agg(F.min("label").alias("label"), F.max("label").alias("highest")).where("label = highest")
-    drawn = agreed.select("doc_id", "label").orderBy(F.xxhash64("doc_id")).limit(max_labels)
+    drawn = _agreed_labels(labels, label).orderBy(F.xxhash64("doc_id")).limit(max_labels)
     texts = docs.select(doc_id(), whole_text().alias("text")).join(F.broadcast(drawn), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
+def distinct_sample(docs: DataFrame, labels: DataFrame, label: str, max_labels: int) -> DataFrame:
+    """``digest``, ``text`` and a boolean ``label`` of at most ``max_labels`` distinct texts, drawn by their digest.
+
+    Copies are merged before the draw, so they cannot crowd other texts out. A text takes the label of most of its
+    rows, and is left out on a tie. So are null ids, null labels and ids whose labels contradict each other.
+    """
+    texts = docs.select(doc_id(), F.xxhash64(whole_text()).alias("digest"), whole_text().alias("text"))
+    copies = texts.drop("text").join(_agreed_labels(labels, label), "doc_id").groupBy("digest")
+    merged = copies.agg(F.min("doc_id").alias("doc_id"), F.expr("sum(if(label, 1, -1)) AS lead")).where("lead != 0")
+    drawn = merged.selectExpr("doc_id", "digest", "lead > 0 AS label").orderBy("digest").limit(max_labels)
+    found = texts.join(F.broadcast(drawn), ["doc_id", "digest"])
+    return found.groupBy("digest", "label").agg(F.min("text").alias("text"))
+
+
 def logistic(weights: Sequence[float], features: Sequence[Column]) -> Column:
     """The probability that a logistic model gives. The first weight is the intercept."""
     return 1 / (1 + F.exp(-_margin(weights, features)))
@@ -63,5 +75,11 @@ def fit_logistic(
     return tuple(weights.round(6).tolist())
 
 
+def _agreed_labels(labels: DataFrame, label: str) -> DataFrame:
+    votes = labels.select(doc_id(), (F.col(label).cast("int") != 0).alias("label")).dropna().groupBy("doc_id")
+    agreed = votes.agg(F.min("label").alias("label"), F.max("label").alias("highest")).where("label = highest")
+    return agreed.select("doc_id", "label")
+
+
 def _margin(weights: Sequence[float], features: Sequence[Column]) -> Column:
     return sum((weight * feature for weight, feature in zip(weights[1:], features, strict=True)), F.lit(weights[0]))

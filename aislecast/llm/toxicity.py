@@ -11,12 +11,14 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from aislecast.llm.fuzzy_trie import FuzzyTrie
-from aislecast.llm.learning import fit_logistic, labelled_sample, logistic
+from aislecast.llm.learning import distinct_sample, fit_logistic, logistic
 from aislecast.llm.rows import text_bytes, unwrap, wrap
 from aislecast.llm.staging import Keep, scratch
 from aislecast.session import ship_package
@@ -33,9 +35,11 @@ _ADDRESSING = frozenset("you your yourself dich dein deine toi vous tú eres ust
 _WINDOW = 8
 _QUOTED, _REPORTED, _ADDRESSED, _MISSPELT = 0.25, 0.4, 1.5, 0.8
 
-# What a word needs to become a term: its share of toxic documents, the log-likelihood ratio against chance,
-# and its mean share among the candidates of its documents.
-_LEAST_PRECISION, _LEAST_SURPRISE, _LEAST_SHARE = 0.8, 6.0, 0.04
+# What a word needs to become a term: its share of toxic documents, and the log-likelihood ratio against chance.
+_LEAST_PRECISION, _LEAST_SURPRISE = 0.8, 6.0
+# Near copies agree in a band of two MinHashes of their word triples, and have this share of their words in common.
+_BANDS, _LEAST_OVERLAP = 32, 0.5
+_MIXERS = np.array([xxh3_64_intdigest(bytes([n])) | 1 for n in range(2 * _BANDS)], np.uint64)
 _LONGEST_TERM = 64
 _CANDIDATES_PER_TERM = 50
 # Before any label is seen, one insult aimed at the reader makes a short text toxic, and a quoted one does not.
@@ -105,23 +109,26 @@ def fit_toxicity_model(
     max_terms: int = 2000,
     max_edits: int = 1,
 ) -> ToxicityModel:
-    """Learn ``labels.toxic`` from a sample of at most ``max_labels`` documents; see ``labelled_sample``.
+    """Learn ``labels.toxic`` from a sample of at most ``max_labels`` distinct texts; see ``distinct_sample``.
 
+    Copies are no further evidence: a text counts once, and so does each word in a group of near copies.
     The lexicon holds ``seed_terms`` and at most ``max_terms`` learnt words. A lexicon flatters the texts that
     it came from, so the probabilities are calibrated on a quarter of the sample with one learnt from the rest.
     """
     ship_package(docs.sparkSession)
 
-    @F.arrow_udf("array<string>")
-    def distinct_words(texts: pa.Array) -> pa.Array:
-        words = [list(set(_WORD.findall(_decode(text).lower()))) for text in texts]
-        return pa.array(words, pa.list_(pa.string()))
+    @F.arrow_udf("words array<string>, bands array<long>")
+    def sketch(texts: pa.Array) -> pa.Array:
+        fields = pa.struct({"words": pa.list_(pa.string()), "bands": pa.list_(pa.int64())})
+        return pa.array([_sketch(_decode(text)) for text in texts], fields)
 
     with scratch(docs.sparkSession) as keep:
-        columns = {"words": distinct_words(text_bytes()), "is_spare": F.pmod(F.xxhash64("text"), F.lit(4)) == 0}
-        sample = keep(labelled_sample(docs, labels, "toxic", max_labels).withColumns(columns))
-        trial = _learn_lexicon(sample.where("NOT is_spare"), seed_terms, max_terms, max_edits, keep)
-        spare = keep(_assess(sample.where("is_spare"), trial).select("row.label", "evidence", "n_tokens"))
+        drawn = distinct_sample(docs, labels, "toxic", max_labels).withColumn("sketch", sketch(text_bytes()))
+        texts = keep(drawn.select("digest", "label", "text", "sketch.*"))
+        sample, is_spare = _discount_near_copies(texts, keep), F.pmod("digest", F.lit(4)) == 0
+        trial = _learn_lexicon(sample.where(~is_spare), seed_terms, max_terms, max_edits, keep)
+        originals = sample.where(is_spare & ~F.col("is_copy")).select("label", "text")
+        spare = keep(_assess(originals, trial).select("row.label", "evidence", "n_tokens"))
         weights = fit_logistic(spare, _features(), F.col("label"), _PRIOR_WEIGHTS, pull=1.0)
         return ToxicityModel(_learn_lexicon(sample, seed_terms, max_terms, max_edits, keep), weights)
 
@@ -164,16 +171,44 @@ def _assess(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     return wrap(docs, found=assess(text_bytes())).select("row", "found.*")
 
 
+def _sketch(text: str) -> dict:
+    """A text's distinct ``words``, and the ``bands`` by which its near copies find it."""
+    words = _WORD.findall(text.lower())
+    if len(words) < 3:
+        return {"words": list(set(words)), "bands": []}
+    hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
+    triples = hashes[:-2] * _MIXERS[0] ^ hashes[1:-1] * _MIXERS[1] ^ hashes[2:]
+    least = np.min([np.outer(_MIXERS, triples[at : at + 4096]).min(1) for at in range(0, len(triples), 4096)], 0)
+    return {"words": list(set(words)), "bands": (least[:_BANDS] * _MIXERS[2] ^ least[_BANDS:]).view(np.int64).tolist()}
+
+
+def _discount_near_copies(texts: DataFrame, keep: Keep) -> DataFrame:
+    """A text close to an earlier one of its label ``is_copy``, and keeps only the ``words`` new to their group."""
+    bands = texts.select("digest", "label", F.explode("bands").alias("band"))
+    buckets = bands.groupBy("label", "band").agg(F.min("digest").alias("first"), F.count("*").alias("size"))
+    earlier = bands.join(keep(buckets.where("size > 1")), ["label", "band"]).where("first < digest")
+    likest = keep(earlier.groupBy("digest").agg(F.mode("first", deterministic=True).alias("first")))
+    known = texts.selectExpr("digest AS first", "words AS known").join(F.broadcast(likest), "first", "left_semi")
+    pairs = texts.select("digest", "label", "words").join(F.broadcast(likest), "digest").join(known, "first")
+    is_close = F.size(F.array_intersect("words", "known")) >= _LEAST_OVERLAP * F.size(F.array_union("words", "known"))
+    copies = keep(pairs.where(is_close).withColumn("words", F.array_except("words", "known")).drop("known"))
+    new_words = copies.withColumn("word", F.explode("words")).groupBy("first", "label", "word")
+    adders = new_words.agg(F.min("digest").alias("digest")).groupBy("digest", "label")
+    added = keep(adders.agg(F.collect_list("word").alias("words"))).withColumn("is_copy", F.lit(True))
+    originals = texts.drop("bands").join(F.broadcast(copies.select("digest")), "digest", "left_anti")
+    return originals.withColumn("is_copy", F.lit(False)).unionByName(added, allowMissingColumns=True)
+
+
 def _learn_lexicon(sample: DataFrame, seed_terms: Sequence[str], max_terms: int, max_edits: int, keep: Keep) -> Lexicon:
     """Pick the terms, then try them on the clean documents' words.
 
     Those that come close to a term are harmless. And the more of them there are, the likelier it is that an
     unknown word near that term is harmless too, so its misspellings weigh less.
     """
-    words = sample.select("doc_id", "label", F.explode("words").alias("word")).where(F.length("word") <= _LONGEST_TERM)
+    words = sample.select("digest", "label", F.explode("words").alias("word")).where(F.length("word") <= _LONGEST_TERM)
     tallies = F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean")
     counts = keep(words.groupBy("word").agg(*tallies))
-    toxic, clean = sample.agg(*tallies).first()
+    toxic, clean = sample.where("NOT is_copy").agg(*tallies).first()
     found = _pick_terms(words, counts, (toxic + 1) / (toxic + clean + 2), max_terms)
     support = {row.word: (row.toxic, row.clean) for row in found} | {term.lower(): (100, 0) for term in seed_terms}
     bare = sample.sparkSession.sparkContext.broadcast(Lexicon(dict.fromkeys(support, (1, 1)), max_edits=max_edits))
@@ -195,8 +230,7 @@ def _learn_lexicon(sample: DataFrame, seed_terms: Sequence[str], max_terms: int,
 def _pick_terms(words: DataFrame, counts: DataFrame, toxic_rate: float, max_terms: int) -> list:
     """Words that stand in toxic documents far more than chance explains.
 
-    All rare words of a toxic document with many copies pass that test. So each document has one vote, split
-    among its candidates, and words that only ever get a sliver of it are left out.
+    Each text has one vote, split among its candidates. If more than ``max_terms`` words pass, total votes decide.
     """
     toxic, clean = F.col("toxic"), F.col("clean")
     precision = toxic / (toxic + clean)
@@ -204,8 +238,8 @@ def _pick_terms(words: DataFrame, counts: DataFrame, toxic_rate: float, max_term
     surprise = toxic * F.log(precision / toxic_rate) + for_clean
     likely = counts.where((precision >= max(_LEAST_PRECISION, toxic_rate)) & (surprise >= _LEAST_SURPRISE))
     candidates = likely.orderBy(surprise.desc(), "word").limit(_CANDIDATES_PER_TERM * max_terms)
-    ballots = words.where("label").join(F.broadcast(candidates), "word").groupBy("doc_id")
+    ballots = words.where("label").join(F.broadcast(candidates), "word").groupBy("digest")
     ballots = ballots.agg(F.collect_list(F.struct("word", "toxic", "clean")).alias("candidates"))
     shares = ballots.select(F.inline("candidates"), (1 / F.size("candidates")).cast("decimal(10, 9)").alias("share"))
     votes = shares.groupBy("word", "toxic", "clean").agg(F.sum("share").alias("votes"))
-    return votes.where(F.col("votes") >= _LEAST_SHARE * toxic).orderBy(F.desc("votes"), "word").take(max_terms)
+    return votes.orderBy(F.desc("votes"), "word").take(max_terms)

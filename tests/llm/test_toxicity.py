@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aislecast.llm.fuzzy_trie import FuzzyTrie
 from aislecast.llm.learning import fit_logistic
 from aislecast.llm.toxicity import Lexicon, ToxicityModel, fit_toxicity_model, score_toxicity
-from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
+from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, prose
 
 # The insults in this file are made up for the tests.
 INSULTS = ["nitwit", "blockhead", "dimwit", "numbskull"]
@@ -57,6 +57,31 @@ def test_a_learnt_lexicon_catches_held_out_misspellings(spark):
     assert all((row.score >= 0.7) == (row.doc_id % 5 == 0) for row in score_toxicity(held_out, model).collect())
 
 
+def labelled_texts(numbers: range) -> list[tuple[str, int]]:
+    return [(prose(n, 60) + " you " + INSULTS[n // 5 % 4] * (n % 5 == 0), int(n % 5 == 0)) for n in numbers]
+
+
+def fit_on(spark, texts: list[tuple[str, int]], **options) -> ToxicityModel:
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(texts)])
+    labels = spark.createDataFrame([(n, toxic) for n, (_, toxic) in enumerate(texts)], LABELS)
+    return fit_toxicity_model(docs, labels, **options)
+
+
+@pytest.mark.parametrize("edits", [pytest.param(0, id="exact"), pytest.param(8, id="near")])
+def test_a_toxic_text_in_a_third_of_the_rows_neither_hides_insults_nor_adds_terms(spark, edits):
+    copies = [(edited(prose(5000, 200), n, edits) + " you nitwit" * 3, 1) for n in range(200)]
+    model = fit_on(spark, labelled_texts(range(400)) + copies)
+    assert model.lexicon.terms.keys() == set(INSULTS)
+    judged = labelled_texts(range(400, 500)) + copies[:5]
+    scored = score_toxicity(spark.createDataFrame(judged, "text string, toxic int"), model).collect()
+    assert [row.text for row in scored if (row.score >= 0.7) != row.toxic] == []
+
+
+def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark):
+    model = fit_on(spark, labelled_texts(range(100)) + [(prose(5000, 60), 0)] * 2000, max_labels=101)
+    assert set(INSULTS) <= model.lexicon.terms.keys()
+
+
 def test_odd_rows_with_seed_terms_and_no_labels(spark):
     docs = documents(spark, [*ODD_DOCUMENTS, (1, prose(1, 20_000) + " you dimwit" * 5)], "score", "found", "terms")
     model = fit_toxicity_model(docs, spark.createDataFrame([(1, None)], LABELS), seed_terms=INSULTS)
