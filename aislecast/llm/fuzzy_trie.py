@@ -2,23 +2,26 @@
 
 from collections.abc import Iterable
 
-# A term may be one edit off for every so many letters after its first.
+# A term may be one edit off for every so many of its letters.
 _LETTERS_PER_EDIT = 4
 _MOST_CACHED_MOVES = 200_000
 
 
 class _State(dict):
-    """The trie nodes that the letters so far reach, each by its fewest edits. Maps a letter to the next state."""
+    """The trie nodes that the letters so far reach, each by its fewest edits. Maps a letter to the next state.
 
-    __slots__ = ("match", "reached")
+    ``swaps`` are half read: each has the letter that would complete it, and the node and edits that it leads to.
+    """
+
+    __slots__ = ("match", "reached", "swaps")
 
 
 class FuzzyTrie:
     """The intersection of a Levenshtein automaton with a trie of terms.
 
-    Reading a letter moves along the trie for free, or pays an edit to insert, replace or skip one. The
-    product automaton is made deterministic as words arrive, so that a word soon costs one lookup per
-    letter, whatever the size of the lexicon, and most words leave it after a few letters.
+    Reading a letter moves along the trie for free, or pays an edit to insert, replace or skip one, or to swap
+    it with the next. The product automaton is made deterministic as words arrive, so that a word soon costs one
+    lookup per letter, whatever the size of the lexicon, and most words leave it after a few letters.
     """
 
     def __init__(self, terms: Iterable[str], max_edits: int):
@@ -49,20 +52,23 @@ class FuzzyTrie:
     def _forget_states(self) -> None:
         self._states: dict[tuple, _State] = {}
         self._moves = 0
-        self._start = self._state_of([(0, 0)])
+        self._start = self._state_of([(0, 0)], ())
 
     def _read(self, state: _State, letter: str) -> _State | None:
         self._moves += 1
-        arrivals = []
+        arrivals, swaps = [(node, edits) for due, node, edits in state.swaps if due == letter], []
         for node, edits in state.reached:
             children = self._children[node]
             if letter in children:
                 arrivals.append((children[letter], edits))
             if edits < self._max_edits:
                 arrivals.extend((target, edits + 1) for target in (node, *children.values()))
-        return self._state_of(arrivals) if arrivals else None
+                for due, child in children.items():
+                    if letter in self._children[child]:
+                        swaps.append((due, self._children[child][letter], edits + 1))
+        return self._state_of(arrivals, tuple(sorted(swaps))) if arrivals else None
 
-    def _state_of(self, arrivals: list[tuple[int, int]]) -> _State:
+    def _state_of(self, arrivals: list[tuple[int, int]], swaps: tuple[tuple[str, int, int], ...]) -> _State:
         """The one state for these nodes and for those that skipping letters of a term reaches from them."""
         fewest: dict[int, int] = {}
         while arrivals:
@@ -72,9 +78,9 @@ class FuzzyTrie:
                 if edits < self._max_edits:
                     arrivals.extend((child, edits + 1) for child in self._children[node].values())
         reached = tuple(sorted(fewest.items()))
-        if reached not in self._states:
-            state = self._states[reached] = _State()
+        if (reached, swaps) not in self._states:
+            state = self._states[reached, swaps] = _State()
             ends = [(edits, self._terms[node]) for node, edits in reached if node in self._terms]
-            state.reached = reached
-            state.match = min(((n, term) for n, term in ends if n * _LETTERS_PER_EDIT < len(term)), default=None)
-        return self._states[reached]
+            state.reached, state.swaps = reached, swaps
+            state.match = min(((n, term) for n, term in ends if n * _LETTERS_PER_EDIT <= len(term)), default=None)
+        return self._states[reached, swaps]

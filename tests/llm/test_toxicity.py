@@ -20,18 +20,27 @@ LABELS = "doc_id long, toxic int"
 def distance(a: str, b: str) -> int:
     if not a or not b:
         return len(a + b)
-    return min(distance(a[1:], b) + 1, distance(a, b[1:]) + 1, distance(a[1:], b[1:]) + (a[0] != b[0]))
+    edits = min(distance(a[1:], b) + 1, distance(a, b[1:]) + 1, distance(a[1:], b[1:]) + (a[0] != b[0]))
+    return min(edits, distance(a[2:], b[2:]) + 1) if a[:2] == b[1::-1] else edits
 
 
 @given(st.sets(st.text("ab", min_size=1, max_size=11)), st.lists(st.text("abé", max_size=12)), st.integers(0, 2))
 def test_the_automaton_equals_brute_force(terms, words, max_edits):
     trie = FuzzyTrie(terms, max_edits)
-    for word in [*words, *(term[1:] + "b" for term in terms)]:
+    for word in [*words, *(term[1:] + "b" for term in terms), *(term[1::-1] + term[2:] for term in terms)]:
         near = [(distance(word, term), term) for term in terms]
-        allowed = [(edits, term) for edits, term in near if edits <= min(max_edits, (len(term) - 1) // 4)]
+        allowed = [(edits, term) for edits, term in near if edits <= min(max_edits, len(term) // 4)]
         assert trie.nearest(word) == min(allowed, default=None)
 
 
+def test_four_letter_terms_take_an_edit_and_a_swap_is_one_edit():
+    lexicon = Lexicon({"twit": (1.0, 0.8), "blockhead": (1.0, 0.8)}, harmless=frozenset({"twin"}))
+    # These misspellings are made up for the test.
+    meant = {"tw*t": "twit", "tw1t": "twit", "twitt": "twit", "tiwt": "twit", "blokchead": "blockhead"}
+    assert {word: "".join(lexicon.assess(word)["terms"]) for word in meant} == meant
+    assert lexicon.assess("twin wtti lbokchead")["terms"] == []
+
+
 def test_abuse_is_told_from_quotation(spark):
     abuse = ["You are a NITWIT!", "you n1twit", "what a nit*it", "nitwiit, go away", 'It is "fine", you nitwit, "fine"']
     harmless = ['The word "nitwit" is rude.', 'Sam wrote: “you are a nitwit, really”.', "«nitwit»", "a knitted hat"]
