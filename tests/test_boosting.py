@@ -1,5 +1,6 @@
 """Boosting of many targets, against worked-out cases and held-out rows."""
 
+import inspect
 from dataclasses import replace
 
 import numpy as np
@@ -9,8 +10,11 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from aislecast.jobs import catalogue
 from aislecast.models import blocks, boosting
 from aislecast.models.boosting import Settings, Target
+from aislecast.plans.main_model import DAILY_TREES
+from aislecast.plans.tree_variants import GENTLE
 from aislecast.sources.files import materialize
 
 ROWS = 4000
@@ -112,3 +116,18 @@ def test_stopping_keeps_the_earliest_best_round(losses):
     best, last = boosting.stopping_point(losses, settings)
     assert best == np.argmin(losses[:last]) + 1 and last == min(best + 3, 12)
     assert boosting.stopping_point(losses[: last - 1], settings) is None
+
+
+def default_rounds(job: str) -> int:
+    return inspect.signature(catalogue()[job]).parameters["rounds"].default
+
+
+@pytest.mark.parametrize("job", ["feature_block_trials", "reload_model_forecast", "score_validation_runs"])
+def test_jobs_on_the_daily_model_default_to_the_model_that_ships(job):
+    assert default_rounds(job) == default_rounds("boosted_daily_forecast") > DAILY_TREES.patience
+
+
+@pytest.mark.parametrize("job", ["wide_feature_forecast", "seed_bagged_forecast", "class_promo_forecast"])
+def test_jobs_with_small_steps_default_to_enough_of_them_to_fit_the_residual(job):
+    assert (1 - GENTLE.learning_rate) ** (default_rounds(job) - 1) < 0.01
+    assert default_rounds(job) > GENTLE.patience
