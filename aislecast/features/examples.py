@@ -104,7 +104,7 @@ def with_promotion_context(tables: Tables, anchors: Sequence[date]) -> DataFrame
     coded = Codebook(products, ["item_family"]).encode(products)
     used, own_flags = [SALES.power(2), *recent.ROW_CHANNELS], {"promo": PROMOTED.span(0, HORIZON)}
     pairs = _own(tables, anchors, used, own, own_flags).join(coded, "item_nbr", "left")
-    rows = context.with_shelf_competition(pairs, tables.raw_panel(), products, anchors)
+    rows = context.with_shelf_competition(pairs, tables.raw_panel(), products, anchors, tables.cycle)
     shelf = rows.columns[len(pairs.columns) :]
     return pack(rows, EXAMPLE, ["own", "item_family_code", "item_class", "perishable", *shelf])
 
@@ -133,14 +133,14 @@ def _as_one_array(name: str, features: Features) -> Features:
 
 
 def _attributes(tables: Tables) -> DataFrame:
-    return materialize(with_attributes(active_pairs(tables.raw("daily_sales")), *tables.lists()))
+    return materialize(with_attributes(active_pairs(tables.raw("daily_sales"), tables.cycle), *tables.lists()))
 
 
 def _own(
     tables: Tables, anchors: Sequence[date], used: Sequence[Channel], features: Features, loose: Features | None = None
 ) -> DataFrame:
     """Examples with the pair's features in the array ``own``, and any ``loose`` ones as columns."""
-    series = recent.active_pairs_at(tables.raw_panel(), [SALES, PROMOTED, *used], anchors)
+    series = recent.active_pairs_at(tables.raw_panel(), [SALES, PROMOTED, *used], anchors, tables.cycle)
     columns = {**_as_one_array("own", features), **(loose or {}), **_LABELS}
     return with_weight(select_features(series, [*PAIR, "anchor"], columns), tables.read("products"))
 
@@ -156,7 +156,8 @@ def _with_groups(
 ) -> tuple[DataFrame, list[str]]:
     """Attach an array of group features per grain, and any ``loose`` ones as columns. Also names the arrays."""
     days = with_attributes(merge_days(tables.raw_panel()), *tables.lists())
-    groups = context.group_features(days, grains, used, anchors, {**_as_one_array("block", features), **(loose or {})})
+    block = {**_as_one_array("block", features), **(loose or {})}
+    groups = context.group_features(days, grains, used, anchors, block, tables.cycle)
     unknown = F.array_repeat(F.lit(None).cast("float"), sum(not name.startswith("_") for name in features))
     columns = {f"{grain}_block": F.coalesce(f"{grain}_block", unknown) for grain in grains}
     return with_group_columns(rows, groups, {grain: grain for grain in grains}).withColumns(columns), list(columns)

@@ -22,7 +22,7 @@ from aislecast.functions import windows
 from aislecast.functions.windows import Channel, array
 from aislecast.operators.series import Features, series_at
 from aislecast.sources.schemas import PAIR
-from aislecast.timeline import HORIZON, YEAR_START
+from aislecast.timeline import BASE_CYCLE, HORIZON, Cycle
 
 # Trailing window lengths, in days.
 WINDOWS = (3, 7, 14, 30, 60, 140)
@@ -43,10 +43,14 @@ ROW_CHANNELS = PROMO_ROW_SALES, PROMO_ROWS, NORMAL_ROW_SALES, NORMAL_ROWS = (
 
 
 def active_pairs_at(
-    panel: DataFrame, channels: Sequence[Channel], anchors: Sequence[date], back: int = LOOK_BACK
+    panel: DataFrame,
+    channels: Sequence[Channel],
+    anchors: Sequence[date],
+    cycle: Cycle = BASE_CYCLE,
+    back: int = LOOK_BACK,
 ) -> DataFrame:
     """The series of the pairs that have sold this year, at each anchor."""
-    return series_at(panel, PAIR, channels, anchors, back=back, ahead=HORIZON, sold_since=YEAR_START)
+    return series_at(panel, PAIR, channels, anchors, back=back, ahead=HORIZON, sold_since=cycle.year_start)
 
 
 def spread(values: str, size: int, mean: str) -> dict[str, str]:

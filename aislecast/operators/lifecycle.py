@@ -1,4 +1,4 @@
-"""When each pair started and stopped selling, and what follows from it."""
+"""When each pair started and stopped selling, and what follows from it. The dates move with the cycle."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aislecast.functions.scalar import mean_units
 from aislecast.sources.schemas import PAIR
+from aislecast.timeline import BASE_CYCLE, Cycle
 
 # Pairs first sold from this day on carry the life code "partial".
 PARTIAL_LIFE_FROM = date(2016, 8, 1)
@@ -36,6 +37,8 @@ STOP_BANDS = (
 STOP_EVIDENCE_AFTER = date(2017, 5, 1)
 # (store, item) pairs that planners keep forecasting despite their silence.
 STOP_EXEMPTIONS = ((5, 30000001), (9, 30000001))
+# An item that no store has sold after this day is idle.
+ITEM_IDLE_AFTER = date(2017, 8, 10)
 
 
 def sale_dates(sales: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def life_statistics(sales: DataFrame) -> DataFrame:
     return totals.withColumn("span_days", F.datediff("last_date", "first_date") + 1)
 
 
-def life_codes(panel: DataFrame) -> DataFrame:
+def life_codes(panel: DataFrame, cycle: Cycle = BASE_CYCLE) -> DataFrame:
     """Each pair's ``life``: 'o' no longer on offer, 'n' never sold, 'p' under a year old, 'm' mature."""
     in_history = F.col("frame") == "train"
     pairs = panel.groupBy(*PAIR).agg(
@@ -68,35 +71,38 @@ def life_codes(panel: DataFrame) -> DataFrame:
     life = (
         F.when(F.col("future_rows") == 0, "o")
         .when(F.col("history_rows") == 0, "n")
-        .when(F.col("first_date") >= PARTIAL_LIFE_FROM, "p")
+        .when(F.col("first_date") >= cycle.moved(PARTIAL_LIFE_FROM), "p")
         .otherwise("m")
     )
     return pairs.select(*PAIR, life.alias("life"), "first_date", "history_rows", "future_rows")
 
 
-def with_segment(rows: DataFrame, sales: DataFrame) -> DataFrame:
+def with_segment(rows: DataFrame, sales: DataFrame, cycle: Cycle = BASE_CYCLE) -> DataFrame:
     """Add the pair's modelling ``segment``: 'mature', 'partial' or 'new'."""
     first = F.col("first_date")
-    segment = F.when(first.isNull(), "new").when(first <= MATURE_UNTIL, "mature").otherwise("partial")
+    segment = F.when(first.isNull(), "new").when(first <= cycle.moved(MATURE_UNTIL), "mature").otherwise("partial")
     return rows.join(sale_dates(sales), PAIR, "left").select(*rows.columns, segment.alias("segment"))
 
 
-def is_discontinued(days: int = 30) -> Column:
+def is_discontinued(days: int = 30, cycle: Cycle = BASE_CYCLE) -> Column:
     """Whether ``last_date`` lies about ``days`` days back or more; null for pairs that never sold."""
-    return F.col("last_date") <= DISCONTINUED_CUTOFFS[days]
+    return F.col("last_date") <= cycle.moved(DISCONTINUED_CUTOFFS[days])
 
 
-def stopped_sellers(sales: DataFrame, exempt: Sequence[tuple[int, int]] = STOP_EXEMPTIONS) -> DataFrame:
+def stopped_sellers(
+    sales: DataFrame, exempt: Sequence[tuple[int, int]] = STOP_EXEMPTIONS, cycle: Cycle = BASE_CYCLE
+) -> DataFrame:
     """Recent life statistics, ``band`` and ``avg_sales`` of strong sellers that have fallen silent."""
     total, rows = F.col("total_units"), F.col("n_rows")
     bands = [
         F.when(
-            F.col("last_date").between(band.last_sale_from, band.last_sale_until) & (total > rows * band.threshold),
+            F.col("last_date").between(cycle.moved(band.last_sale_from), cycle.moved(band.last_sale_until))
+            & (total > rows * band.threshold),
             band.name,
         )
         for band in STOP_BANDS
     ]
-    recent = sales.where(F.col("salesdate") > STOP_EVIDENCE_AFTER)
+    recent = sales.where(F.col("salesdate") > cycle.moved(STOP_EVIDENCE_AFTER))
     for store, item in exempt:
         recent = recent.where((F.col("store_nbr") != store) | (F.col("item_nbr") != item))
     judged = life_statistics(recent).withColumns({"band": F.coalesce(*bands), "avg_sales": mean_units(total, rows)})
@@ -116,7 +122,7 @@ def launch_totals(sales: DataFrame, since: date) -> DataFrame:
     )
 
 
-def with_idle_item(rows: DataFrame, sales: DataFrame, after: date = date(2017, 8, 10)) -> DataFrame:
-    """Add ``item_idle``: no store has recorded the row's item since ``after``."""
-    selling = sales.where(F.col("salesdate") > after).select("item_nbr").distinct()
+def with_idle_item(rows: DataFrame, sales: DataFrame, cycle: Cycle = BASE_CYCLE) -> DataFrame:
+    """Add ``item_idle``: no store has recorded the row's item in the last days."""
+    selling = sales.where(F.col("salesdate") > cycle.moved(ITEM_IDLE_AFTER)).select("item_nbr").distinct()
     return rows.join(selling.withColumn("item_idle", F.lit(False)), "item_nbr", "left").fillna({"item_idle": True})

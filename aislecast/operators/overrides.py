@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aislecast.functions.scalar import or_zero
 from aislecast.operators import lifecycle, promotions
 from aislecast.sources.schemas import BASE_FILE, PAIR, PAIR_DAY
+from aislecast.timeline import BASE_CYCLE, Cycle
 
 
 def forecast_file(files: DataFrame, name: str = BASE_FILE) -> DataFrame:
@@ -24,16 +25,18 @@ def zero_if(condition: Column, value: str = "base") -> Column:
     return F.when(condition, 0).otherwise(F.col(value))
 
 
-def zeroing_rules(sales: DataFrame, future: DataFrame) -> dict[str, DataFrame]:
+def zeroing_rules(sales: DataFrame, future: DataFrame, cycle: Cycle = BASE_CYCLE) -> dict[str, DataFrame]:
     """The rules that expect no sale, in order of precedence. Each lists pairs or row ids once.
 
     ``sales`` may hold copies.
     """
+    always_promoted = promotions.wednesday_promoted_pairs(sales, cycle)
+    long_promotions = promotions.continued_promotions(future, cycle)
     return {
-        "discontinued": lifecycle.sale_dates(sales).where(lifecycle.is_discontinued()).select(*PAIR),
-        "wednesday": promotions.wednesday_gaps(future, promotions.wednesday_promoted_pairs(sales)).select("row_id"),
-        "promo_gap": promotions.promotion_gaps(future, promotions.continued_promotions(future)).select("row_id"),
-        "stopped": lifecycle.stopped_sellers(sales.dropDuplicates(PAIR_DAY)).select(*PAIR),
+        "discontinued": lifecycle.sale_dates(sales).where(lifecycle.is_discontinued(cycle=cycle)).select(*PAIR),
+        "wednesday": promotions.wednesday_gaps(future, always_promoted).select("row_id"),
+        "promo_gap": promotions.promotion_gaps(future, long_promotions).select("row_id"),
+        "stopped": lifecycle.stopped_sellers(sales.dropDuplicates(PAIR_DAY), cycle=cycle).select(*PAIR),
     }
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislecast.functions.scalar import is_true, log_units, non_negative
-from aislecast.sources.schemas import PAIR, PAIR_DAY
-from aislecast.timeline import YEAR_START
+from aislecast.sources.schemas import PAIR, PAIR_DAY, UNITS
+from aislecast.timeline import BASE_CYCLE, Cycle
 
 
 def merge_days(panel: DataFrame) -> DataFrame:
@@ -30,10 +30,21 @@ def fill_gaps(panel: DataFrame) -> DataFrame:
     )
 
 
+def actual_and_forecast(sales: DataFrame, future: DataFrame, forecast: DataFrame, codes: DataFrame) -> DataFrame:
+    """Past sales and the future rows that ``forecast`` covers on one time axis, with the ``life`` from ``codes``."""
+    zero = F.lit(0).cast(UNITS)
+    past = sales.withColumns({"kind": F.lit("actual"), "units": F.col("unit_sales"), "fcst": zero})
+    ahead = future.join(forecast, "row_id").withColumns(
+        {"kind": F.lit("forecast"), "units": zero, "fcst": F.round("unit_sales", 3).cast(UNITS)}
+    )
+    rows = past.unionByName(ahead).join(codes.select(*PAIR, "life"), PAIR, "left")
+    return rows.select("kind", *PAIR_DAY, "units", "fcst", is_true("onpromotion").cast("int").alias("promo"), "life")
+
+
 def pairs_of(rows: DataFrame) -> DataFrame:
     return rows.select(*PAIR).distinct()
 
 
-def active_pairs(sales: DataFrame) -> DataFrame:
+def active_pairs(sales: DataFrame, cycle: Cycle = BASE_CYCLE) -> DataFrame:
     """The pairs that have a sales row this year."""
-    return pairs_of(sales.where(F.col("salesdate") >= YEAR_START))
+    return pairs_of(sales.where(F.col("salesdate") >= cycle.year_start))

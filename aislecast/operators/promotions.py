@@ -9,24 +9,25 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislecast.functions.scalar import is_true, is_wednesday, or_zero
+from aislecast.functions.scalar import WEDNESDAY, is_true, is_wednesday, or_zero
 from aislecast.operators.lifecycle import life_statistics
 from aislecast.operators.panel import merge_days
 from aislecast.sources.schemas import PAIR, PAIR_DAY
-from aislecast.timeline import FORECAST_START, YEAR_START, add_days
+from aislecast.timeline import BASE_CYCLE, Cycle, add_days
 
 # Pairs first sold after this day have too little history to show a promotion response.
 TOO_NEW_AFTER = date(2017, 5, 1)
-# The test of ``wednesday_promoted_pairs`` on one row of a panel; null for a row that has no say.
-PROMOTED_WEDNESDAY = (
-    f"if(log_sales IS NOT NULL AND salesdate > DATE '{YEAR_START}' AND weekday(salesdate) = 2, "
-    "onpromotion <=> true, NULL)"
-)
 
 
-def wednesday_promoted_pairs(sales: DataFrame) -> DataFrame:
+def promoted_wednesday(cycle: Cycle = BASE_CYCLE) -> str:
+    """The test of ``wednesday_promoted_pairs`` on one row of a panel, in SQL; null for a row that has no say."""
+    has_a_say = f"log_sales IS NOT NULL AND salesdate > DATE '{cycle.year_start}' AND weekday(salesdate) = {WEDNESDAY}"
+    return f"if({has_a_say}, onpromotion <=> true, NULL)"
+
+
+def wednesday_promoted_pairs(sales: DataFrame, cycle: Cycle = BASE_CYCLE) -> DataFrame:
     """The pairs promoted on every Wednesday they sold this year, with their ``wednesday_rows``."""
-    wednesdays = sales.where((F.col("salesdate") > YEAR_START) & is_wednesday()).dropDuplicates(PAIR_DAY)
+    wednesdays = sales.where((F.col("salesdate") > cycle.year_start) & is_wednesday()).dropDuplicates(PAIR_DAY)
     always = life_statistics(wednesdays).where(F.col("promo_rows") == F.col("n_rows"))
     return always.select(*PAIR, F.col("n_rows").alias("wednesday_rows"))
 
@@ -50,12 +51,12 @@ def clear_flags(rows: DataFrame, pairs: DataFrame, on_days: Column | bool = True
     )
 
 
-def clear_wednesday_flags(panel: DataFrame) -> DataFrame:
+def clear_wednesday_flags(panel: DataFrame, cycle: Cycle = BASE_CYCLE) -> DataFrame:
     """Switch off the Wednesday flags of pairs that are promoted every Wednesday.
 
     The history is read whole only once; the pairs come from this year's rows.
     """
-    pairs = wednesday_promoted_pairs(panel.where(F.col("frame") == "train"))
+    pairs = wednesday_promoted_pairs(panel.where(F.col("frame") == "train"), cycle)
     return clear_flags(panel, pairs, is_wednesday()).drop("is_reset")
 
 
@@ -65,7 +66,7 @@ def wednesday_gaps(future: DataFrame, promoted_pairs: DataFrame) -> DataFrame:
     return gaps.select("row_id", *PAIR_DAY, "wednesday_rows")
 
 
-def continued_promotions(future: DataFrame) -> DataFrame:
+def continued_promotions(future: DataFrame, cycle: Cycle = BASE_CYCLE) -> DataFrame:
     """``promo_start`` and ``promo_end`` of pairs promoted on nearly all future days, from the outset."""
     day = F.col("salesdate")
     spans = (
@@ -74,8 +75,8 @@ def continued_promotions(future: DataFrame) -> DataFrame:
         .agg(
             F.min(day).alias("promo_start"),
             F.max(day).alias("promo_end"),
-            F.count_if(day >= FORECAST_START).alias("days"),
-            F.count_if(day.between(FORECAST_START, add_days(FORECAST_START, 2))).alias("opening_days"),
+            F.count_if(day >= cycle.origin).alias("days"),
+            F.count_if(day.between(cycle.origin, add_days(cycle.origin, 2))).alias("opening_days"),
         )
     )
     return spans.where(F.col("days").between(11, 15) & (F.col("opening_days") >= 2)).drop("days", "opening_days")

@@ -13,7 +13,7 @@ from aislecast.operators.series import select_features
 from aislecast.sources.files import materialize
 from aislecast.sources.schemas import PAIR
 from aislecast.sources.tables import Tables
-from aislecast.timeline import recent_anchors
+from aislecast.timeline import BASE_CYCLE
 
 ONE_HOT_ATTRIBUTES = ["store", "type", "cluster", "family", "class"]
 
@@ -29,10 +29,11 @@ def encode_series_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = materialize(listed.select(*PAIR, *[F.col(ATTRIBUTES[name]).alias(name) for name in attributes]))
     book = Codebook(pairs, attributes)
     positions, width = book.one_hot(ONE_HOT_ATTRIBUTES)
+    anchors = len(BASE_CYCLE.recent_anchors(9))
     return book.encode(pairs).select(
         *PAIR,
         *[f"{name}_code" for name in attributes],
-        *[(F.col(f"{name}_count") * len(recent_anchors(9))).alias(f"{name}_count") for name in ONE_HOT_ATTRIBUTES],
+        *[(F.col(f"{name}_count") * anchors).alias(f"{name}_count") for name in ONE_HOT_ATTRIBUTES],
         F.lit(width).alias("hot_width"),
         positions.alias("hot_positions"),
     )
@@ -45,7 +46,7 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
         **{f"z_promo_{days}": PROMOTED.total(days) for days in (14, 60, 140)},
     }
     history = Tables(spark, data_dir).raw_history()
-    series = active_pairs_at(history, [SALES, PROMOTED], recent_anchors(7))
+    series = active_pairs_at(history, [SALES, PROMOTED], BASE_CYCLE.recent_anchors(7))
     return standardize(select_features(series, [*PAIR, "anchor"], features), list(features))
 
 

@@ -1,13 +1,19 @@
 """Jobs that score a delivered holdout forecast. A predicted day without a sales row counts as no sale."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date
 
-from aislecast.functions.scalar import non_negative
-from aislecast.operators import scoring
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from aislecast.functions import metrics
+from aislecast.functions.scalar import is_true, log_units, non_negative, or_zero
+from aislecast.operators import lifecycle, scoring
 from aislecast.operators.calendar import in_date_range_of
-from aislecast.sources.schemas import PAIR_DAY
+from aislecast.operators.overrides import zero_if
+from aislecast.sources.schemas import PAIR, PAIR_DAY
 from aislecast.sources.tables import Tables
-from aislecast.timeline import HOLDOUT_START
+from aislecast.timeline import HOLDOUT_START, Cycle
 
 
 def holdout_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +40,52 @@ def forecast_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.gini(_outcomes(Tables(spark, data_dir)), non_negative("pred_sales"), "actual", PAIR_DAY)
 
 
+def zero_rule_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    origin: date = HOLDOUT_START,
+    exempt: Sequence[tuple[int, int]] = lifecycle.STOP_EXEMPTIONS,
+) -> DataFrame:
+    """Replay the rules for idle and stopped pairs as of ``origin``, and score the 16 days from it under each.
+
+    A rule sees only the sales before the origin. Its ``gain`` is by how much it lowers the error of the untouched
+    forecast, 'none'; ``missed_units`` is what the pairs that it zeroed went on to sell.
+    """
+    tables, cycle = Tables(spark, data_dir), Cycle(origin)
+    is_known = F.col("salesdate") < origin
+    stopped = lifecycle.stopped_sellers(tables.read("daily_sales").where(is_known), exempt, cycle)
+    rules = {
+        "none": F.lit(False),
+        **{f"idle_{days}": lifecycle.is_discontinued(days, cycle) for days in lifecycle.DISCONTINUED_CUTOFFS},
+        "stopped": F.isnotnull("band"),
+    }
+    rules["combined"] = rules["idle_30"] | rules["stopped"]
+    verdicts = [F.struct(F.lit(name).alias("rule_name"), is_true(hits).alias("hit")) for name, hits in rules.items()]
+
+    predicted = tables.read("holdout_forecast").where(F.col("salesdate").between(origin, cycle.end))
+    scored = scoring.with_actual(predicted.dropna(subset=["pred_sales"]), tables.sales_between(origin, cycle.end))
+    forecast, actual, hit = log_units(zero_if(F.col("hit"), "pred_sales")), log_units("actual"), F.col("hit")
+    # The rows are repeated for each rule only after the last join, and summed before they are shuffled again.
+    scores = (
+        scoring.with_weight(scored, tables.read("products"), "inner")
+        .join(lifecycle.sale_dates(tables.raw("daily_sales").where(is_known)), PAIR, "left")
+        .join(stopped.select(*PAIR, "band"), PAIR, "left")
+        .select("pred_sales", "actual", "weight", F.inline(F.array(*verdicts)))
+        .groupBy("rule_name")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(hit).alias("rows_hit"),
+            or_zero(F.sum(F.when(hit, F.col("actual")))).alias("missed_units"),
+            metrics.weighted_rmse(forecast, actual, F.col("weight")).alias("nwrmsle"),
+            metrics.bias(forecast, actual).alias("log_bias"),
+        )
+    )
+    # This window sees one row per rule.
+    untouched = F.max(F.when(F.col("rule_name") == "none", F.col("nwrmsle"))).over(Window.partitionBy())
+    return scores.withColumn("gain", untouched - F.col("nwrmsle"))
+
+
 def _outcomes(tables: Tables) -> DataFrame:
     sales = tables.read("daily_sales").where(in_date_range_of(tables.raw("holdout_forecast")))
     return scoring.with_actual(tables.read("holdout_forecast").dropna(subset=["pred_sales"]), sales)

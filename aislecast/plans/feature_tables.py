@@ -1,5 +1,8 @@
 """Jobs that build and store the feature tables of the daily and weekly models."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,41 +15,57 @@ from aislecast.plans.outputs import store_feature_tables, store_snapshot
 from aislecast.session import concurrently
 from aislecast.sources.tables import Tables
 from aislecast.sources.workspace import Workspace
-from aislecast.timeline import FORECAST_START, HOLDOUT_START, HORIZON, YEAR, seasonal_anchors
+from aislecast.timeline import FORECAST_START, HORIZON, YEAR, Cycle
 
 
-def store_item_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_item_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+) -> DataFrame:
     """Store each pair's 118 features and 16 labels at every anchor, with Wednesday flags cleaned."""
-    panel = Tables(spark, data_dir).raw_panel()
-    return _store_daily(spark, output_dir, "store_item_features", daily.pair_block(panel))
+    tables = Tables(spark, data_dir, cycle=Cycle(origin))
+    return _store_daily(tables, output_dir, "store_item_features", daily.pair_block(tables.raw_panel(), tables.cycle))
 
 
-def item_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def item_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+) -> DataFrame:
     """Store the level, weekday profile and trends of each item's average sales per selling store."""
-    history = Tables(spark, data_dir).history()
-    return _store_daily(spark, output_dir, "item_features", daily.ITEM.build(history))
+    tables = Tables(spark, data_dir, cycle=Cycle(origin))
+    return _store_daily(tables, output_dir, "item_features", daily.ITEM.build(tables.history(), tables.cycle))
 
 
-def store_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+) -> DataFrame:
     """Store the level and weekday profile of each store's average sales per selling item."""
-    history = Tables(spark, data_dir).history()
-    return _store_daily(spark, output_dir, "store_features", daily.STORE.build(history))
+    tables = Tables(spark, data_dir, cycle=Cycle(origin))
+    return _store_daily(tables, output_dir, "store_features", daily.STORE.build(tables.history(), tables.cycle))
 
 
-def store_family_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_family_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+) -> DataFrame:
     """Store the level and weekday profile of each product family's average sales in each store."""
-    return _store_daily(spark, output_dir, "store_family_features", daily.FAMILY.build(_listed_sales(spark, data_dir)))
+    tables = Tables(spark, data_dir, cycle=Cycle(origin))
+    block = daily.FAMILY.build(_listed_sales(tables), tables.cycle)
+    return _store_daily(tables, output_dir, "store_family_features", block)
 
 
-def class_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def class_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+) -> DataFrame:
     """Store the level and weekday profile of each product class's average sales across the chain."""
-    return _store_daily(spark, output_dir, "class_features", daily.CLASS.build(_listed_sales(spark, data_dir)))
+    tables = Tables(spark, data_dir, cycle=Cycle(origin))
+    return _store_daily(tables, output_dir, "class_features", daily.CLASS.build(_listed_sales(tables), tables.cycle))
 
 
-def class_season_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def class_season_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+) -> DataFrame:
     """Store, per class and forecast day, that day's and week's part of the last two years' sales."""
-    history = _listed_sales(spark, data_dir)
-    series = series_at(history, ["item_class"], [MEAN_SALES], seasonal_anchors(years=1), back=2 * YEAR)
+    tables = Tables(spark, data_dir, cycle=Cycle(origin))
+    anchors = tables.cycle.seasonal_anchors(years=1)
+    series = series_at(_listed_sales(tables), ["item_class"], [MEAN_SALES], anchors, back=2 * YEAR)
     features = {}
     for prefix, years in (("ly", 1), ("l2y", 2)):
         then = MEAN_SALES.shift(-YEAR * years)
@@ -57,35 +76,41 @@ def class_season_features(spark: SparkSession, data_dir: str, output_dir: str |
         features[f"{part}_share"] = f"try_divide({features[f'ly_{part}']}, {features['ly_sum']})"
     by_horizon = series.selectExpr("*", f"explode(sequence(0, {HORIZON - 1})) AS horizon")
     block = select_features(by_horizon, ["item_class", "anchor", "horizon"], features)
-    return _store_daily(spark, output_dir, "class_season_features", block)
+    return _store_daily(tables, output_dir, "class_season_features", block)
 
 
-def weather_features(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, step: int = -1) -> DataFrame:
+def weather_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, step: int = -1, origin: date = FORECAST_START
+) -> DataFrame:
     """Store the weather of the 16 days up to each anchor, latest first, with three days either side.
 
     Suffix 3 is the day itself, 0 lies three days later and 6 three days earlier. Gaps read as 0.
     With ``step`` 1 the 16 days run forward instead, for a table that holds a weather forecast.
     """
+    tables = Tables(spark, data_dir, cycle=Cycle(origin))
+    anchors = tables.cycle.seasonal_anchors(years=2)
     days = spark.range(HORIZON, numPartitions=1).select(
-        F.explode(F.lit(seasonal_anchors(years=2))).alias("anchor"), F.col("id").cast("int").alias("day_index")
+        F.explode(F.lit(anchors)).alias("anchor"), F.col("id").cast("int").alias("day_index")
     )
-    weather = weather_around(Tables(spark, data_dir).read("weather_days"))
+    weather = weather_around(tables.read("weather_days"))
     readings = [
         f"coalesce({reading}_{suffix}, 0) AS {reading}_{at}"
         for reading in READINGS
         for at, suffix in enumerate(reversed(NEARBY_DAYS.values()))
     ]
     block = days.join(weather, F.date_add("anchor", F.col("day_index") * step) == F.col("salesdate"), "left")
-    return _store_daily(spark, output_dir, "weather_features", block.selectExpr("anchor", "day_index", *readings))
+    return _store_daily(tables, output_dir, "weather_features", block.selectExpr("anchor", "day_index", *readings))
 
 
-def assemble_training_frame(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def assemble_training_frame(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+) -> DataFrame:
     """Join the pair, item, store and store-family blocks into the daily model's weighted frame.
 
     The snapshot and the blocks are stored on the way, and a rerun reuses those that were finished.
     """
     out = Workspace(spark, output_dir)
-    frame = staged_training_frame(Tables(spark, data_dir), out)
+    frame = staged_training_frame(Tables(spark, data_dir, cycle=Cycle(origin)), out)
     counts = frame.groupBy(F.col("anchor").cast("string")).count()
     out.report("rows_per_anchor", dict(sorted(counts.collect())))
     return frame
@@ -93,18 +118,25 @@ def assemble_training_frame(spark: SparkSession, data_dir: str, output_dir: str
 
 def staged_training_frame(tables: Tables, out: Workspace) -> DataFrame:
     """The daily model's frame, on top of whichever of its stages the workspace already holds."""
+    out.insist_on("origin", tables.cycle.origin)
     panel = tables.panel()
     snapshot = out.load("snapshot", panel.schema)
     if snapshot is None:
-        snapshot = store_snapshot(out, clear_wednesday_flags(panel))
-    history, products = snapshot.where(F.col("frame") == "train"), tables.read("products")
+        snapshot = store_snapshot(out, clear_wednesday_flags(panel, tables.cycle))
+    return staged_frame_at(tables, out, snapshot, tables.cycle.seasonal_anchors())
+
+
+def staged_frame_at(tables: Tables, out: Workspace, panel: DataFrame, anchors: Sequence[date]) -> DataFrame:
+    """The daily model's frame of a panel at these anchors, joined from the four blocks once they are stored."""
+    history, products, cycle = panel.where(F.col("frame") == "train"), tables.read("products"), tables.cycle
     builders = {
-        "pair_block": lambda: daily.pair_block(snapshot),
-        "item_block": lambda: daily.ITEM.build(history),
-        "store_block": lambda: daily.STORE.build(history),
-        "family_block": lambda: daily.FAMILY.build(history.join(products, "item_nbr")),
+        "pair_block": lambda: daily.pair_block(panel, cycle, anchors),
+        "item_block": lambda: daily.ITEM.build(history, cycle, anchors),
+        "store_block": lambda: daily.STORE.build(history, cycle, anchors),
+        "family_block": lambda: daily.FAMILY.build(history.join(products, "item_nbr"), cycle, anchors),
     }
-    return daily.assemble(*concurrently(out.spark, lambda name: out.stage(name, builders[name]), builders), products)
+    blocks = concurrently(out.spark, lambda name: out.stage(name, builders[name]), builders)
+    return daily.assemble(*blocks, products, cycle)
 
 
 def weekly_store_item_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -122,13 +154,13 @@ def weekly_item_features(spark: SparkSession, data_dir: str, output_dir: str | N
     return _store_weekly(spark, output_dir, "weekly_item_features", block)
 
 
-def _listed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = Tables(spark, data_dir)
+def _listed_sales(tables: Tables) -> DataFrame:
     return tables.history().join(tables.read("products"), "item_nbr")
 
 
-def _store_daily(spark: SparkSession, output_dir: str | None, name: str, block: DataFrame) -> DataFrame:
-    return store_feature_tables(Workspace(spark, output_dir), name, block, "anchor", HOLDOUT_START, FORECAST_START)
+def _store_daily(tables: Tables, output_dir: str | None, name: str, block: DataFrame) -> DataFrame:
+    out = Workspace(tables.spark, output_dir)
+    return store_feature_tables(out, name, block, "anchor", tables.cycle.holdout_start, tables.cycle.origin)
 
 
 def _store_weekly(spark: SparkSession, output_dir: str | None, name: str, block: DataFrame) -> DataFrame:

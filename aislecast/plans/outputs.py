@@ -41,7 +41,7 @@ def store_overridden(out: Workspace, tables: Tables, forecast: DataFrame, value:
     files that planners review are exactly what took effect.
     """
     future = tables.read("future_days")
-    rules = overrides.zeroing_rules(tables.raw("daily_sales"), future)
+    rules = overrides.zeroing_rules(tables.raw("daily_sales"), future, tables.cycle)
     lists = concurrently(out.spark, lambda name: out.export_and_read(f"rule_{name}", rules[name]), rules)
     marked = overrides.with_first_rule(forecast, dict(zip(rules, lists, strict=True)))
     final = out.store("overridden", marked.withColumn("unit_sales", overrides.zero_if(F.isnotnull("rule_name"), value)))

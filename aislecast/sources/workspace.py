@@ -37,7 +37,7 @@ class Workspace:
 
     def store(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the next version of a table and return it, read back."""
-        path = self._next("tables", name)
+        path = self.next_version("tables", name)
         frame.write.option(_MARK_SUCCESS, "true").partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path).selectExpr(*frame.columns)
 
@@ -65,7 +65,7 @@ class Workspace:
 
     def export(self, name: str, frame: DataFrame, **layout) -> str:
         """Write the next version of a CSV export and return its path. See ``files.write_csv``."""
-        path = self._next("exports", name)
+        path = self.next_version("exports", name)
         files.write_csv(frame, path, **layout)
         return path
 
@@ -77,7 +77,7 @@ class Workspace:
         """Keep control figures as JSON, and log them, shortened if long."""
         text = json.dumps(figures, default=str)
         log.info("%s: %.1000s", name, text)
-        files.write_bytes(self.spark, f"{self._next('reports', name)}/report.json", f"{text}\n".encode())
+        files.write_bytes(self.spark, f"{self.next_version('reports', name)}/report.json", f"{text}\n".encode())
 
     def last_report(self, name: str):
         """The figures of a report's latest version, passing over any that a stopped job left unfinished."""
@@ -87,10 +87,26 @@ class Workspace:
                     return json.loads(files.read_bytes(self.spark, f"{folder}/report.json"))
         return None
 
-    def _all(self, kind: str, name: str) -> list[str]:
-        folder = f"{self.root}/{kind}/{name}"
-        return [f"{folder}/{entry}" for entry in files.list_names(self.spark, folder) if _VERSION.fullmatch(entry)]
+    def report_names(self) -> list[str]:
+        return files.list_names(self.spark, f"{self.root}/reports")
 
-    def _next(self, kind: str, name: str) -> str:
+    def insist_on(self, name: str, choice) -> None:
+        """Note a choice that the stages kept here depend on. Raises if an earlier run made another."""
+        noted = self.last_report(name)
+        if noted is None:
+            self.report(name, choice)
+        elif noted != json.loads(json.dumps(choice, default=str)):
+            raise ValueError(f"{self.root} holds a run with {name} {noted}, not {choice}; choose another label")
+
+    def next_version(self, kind: str, name: str) -> str:
+        """The path of a folder that does not exist yet, for the next version of something."""
         latest = max((int(path[-6:]) for path in self._all(kind, name)), default=0)
         return f"{self.root}/{kind}/{name}/v{latest + 1:06d}"
+
+    def relative(self, path: str) -> str:
+        """A path inside the workspace in the form that reports keep, so that the workspace can be moved."""
+        return path.removeprefix(self.root).lstrip("/")
+
+    def _all(self, kind: str, name: str) -> list[str]:
+        folder = f"{self.root}/{kind}/{name}"
+        return [f"{folder}/{entry}" for entry in files.list_names(self.spark, folder) if _VERSION.fullmatch(entry)]

@@ -3,8 +3,12 @@
 An *anchor* is a forecast origin: the first day to be predicted. Features describe the days before
 it and labels the days from it. Anchors are Wednesdays, a week apart, so that horizon ``h`` falls
 on the same weekday in training and in production.
+
+The library's dates, here and beside each business rule, are those of the *base cycle*, which forecasts from
+``FORECAST_START``. A ``Cycle`` moves them all to another origin.
 """
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 HISTORY_START = date(2013, 1, 1)
@@ -31,17 +35,49 @@ def weekly(first: date, count: int) -> list[date]:
     return [add_days(first, 7 * week) for week in range(count)]
 
 
-def recent_anchors(weeks: int) -> list[date]:
-    """``weeks`` weekly anchors ending on the holdout, followed by the forecast origin."""
-    return [*weekly(add_days(HOLDOUT_START, -7 * (weeks - 1)), weeks), FORECAST_START]
+@dataclass(frozen=True)
+class Cycle:
+    """One turn of the forecasting cycle: the first day to forecast, and every date that follows from it."""
+
+    origin: date = FORECAST_START
+
+    def moved(self, day: date) -> date:
+        """The day that is to this cycle what ``day`` is to the base cycle."""
+        return day + (self.origin - FORECAST_START)
+
+    @property
+    def end(self) -> date:
+        return self.moved(FORECAST_END)
+
+    @property
+    def holdout_start(self) -> date:
+        return self.moved(HOLDOUT_START)
+
+    @property
+    def holdout_end(self) -> date:
+        return self.moved(HOLDOUT_END)
+
+    @property
+    def year_start(self) -> date:
+        """Where "this year" begins. It keeps its distance from the origin, so that it is never only a few days."""
+        return self.moved(YEAR_START)
+
+    def weekly(self, first: date, count: int) -> list[date]:
+        """``count`` anchors a week apart, from the base cycle's day ``first``."""
+        return weekly(self.moved(first), count)
+
+    def recent_anchors(self, weeks: int) -> list[date]:
+        """``weeks`` weekly anchors ending on the holdout, followed by the origin."""
+        return [*weekly(add_days(self.holdout_start, -7 * (weeks - 1)), weeks), self.origin]
 
+    def seasonal_anchors(self, years: int = 3) -> list[date]:
+        """Four anchors around the forecast season of each earlier year, then the recent ones."""
+        seasons = [add_days(self.origin, -YEAR * ago - 14) for ago in range(years, 0, -1)]
+        return [anchor for first in seasons for anchor in weekly(first, 4)] + self.recent_anchors(9)
 
-def seasonal_anchors(years: int = 3) -> list[date]:
-    """Four anchors around the forecast season of each earlier year, then the recent ones."""
-    seasons = [add_days(FORECAST_START, -YEAR * ago - 14) for ago in range(years, 0, -1)]
-    return [anchor for first in seasons for anchor in weekly(first, 4)] + recent_anchors(9)
+    def staged_anchors(self, horizon: int, first: date = date(2017, 6, 7)) -> list[date]:
+        """The weekly anchors from the base cycle's ``first`` whose day ``horizon`` lies before the last known day."""
+        return self.weekly(first, ((HISTORY_END - first).days - horizon - 1) // 7 + 1)
 
 
-def staged_anchors(horizon: int, first: date = date(2017, 6, 7)) -> list[date]:
-    """The weekly anchors from ``first`` whose day ``horizon`` lies before the history's last day."""
-    return weekly(first, ((HISTORY_END - first).days - horizon - 1) // 7 + 1)
+BASE_CYCLE = Cycle()

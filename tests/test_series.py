@@ -13,7 +13,7 @@ from aislecast.models import moving_average
 from aislecast.operators.series import select_features, series_at
 from aislecast.plans import window_features
 from aislecast.sources.tables import Tables
-from aislecast.timeline import add_days, seasonal_anchors, staged_anchors
+from aislecast.timeline import BASE_CYCLE, add_days
 from tests.support import physical_plan
 
 START, DAYS = date(2017, 1, 1), 200
@@ -79,7 +79,7 @@ def test_window_statistics_equal_dense_slices(spark, days, shift):
 
 
 def test_sales_from_the_anchor_on_change_labels_but_no_feature(spark):
-    anchor = seasonal_anchors()[-2]
+    anchor = BASE_CYCLE.seasonal_anchors()[-2]
     history = spark.range(-500, 20).select(
         F.explode(F.lit([1, 2])).alias("store_nbr"),
         F.lit(1).alias("item_nbr"),
@@ -113,8 +113,8 @@ def test_the_baseline_meets_its_calendar_by_key(spark, small_dir):
 
 
 def test_anchors_are_wednesdays_and_near_horizons_get_more_of_them():
-    assert {anchor.weekday() for anchor in seasonal_anchors()} == {2}
-    assert [len(staged_anchors(horizon)) for horizon in range(16)] == [10] * 6 + [9] * 7 + [8] * 3
+    assert {anchor.weekday() for anchor in BASE_CYCLE.seasonal_anchors()} == {2}
+    assert [len(BASE_CYCLE.staged_anchors(horizon)) for horizon in range(16)] == [10] * 6 + [9] * 7 + [8] * 3
 
 
 def test_a_horizon_sees_only_its_own_weekday_and_last_year_day():
