@@ -51,8 +51,8 @@ def latest_sales(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("status") == "ok").groupBy(*PAIR_DAY).agg(*values)
 
 
-def load_new_lines(feed: DataFrame, out: Workspace) -> None:
-    """Append the lines that no earlier load has taken.
+def load_new_lines(feed: DataFrame, out: Workspace) -> int:
+    """Append the lines that no earlier load has taken, and return the number of loads so far.
 
     A load is a single write, partitioned by status: ``status=ok`` extends the sales table and
     ``status=bad`` the quarantine. Both become visible together or not at all.
@@ -62,11 +62,12 @@ def load_new_lines(feed: DataFrame, out: Workspace) -> None:
         recent = loaded_lines(out).where(F.col("line_id") >= F.lit(feed.agg(F.min("line_id")).first()[0]))
         feed = feed.join(recent, "line_id", "left_anti")
     out.store(_LOADS, parse_lines(feed), partition_by=["status"])
+    return len(out.versions(_LOADS))
 
 
-def loaded_lines(out: Workspace) -> DataFrame:
-    """Every line of every finished load, in one scan. The status is the name of a file's folder."""
-    return out.spark.read.load(out.versions(_LOADS), "parquet", _LOAD_SCHEMA, ignoreInvalidPartitionPaths=True)
+def loaded_lines(out: Workspace, skip: int = 0) -> DataFrame:
+    """The lines of all finished loads but the first ``skip``, in one scan. A line's status names its file's folder."""
+    return out.spark.read.load(out.versions(_LOADS)[skip:], "parquet", _LOAD_SCHEMA, ignoreInvalidPartitionPaths=True)
 
 
 def loaded_sales(out: Workspace) -> DataFrame:
@@ -74,6 +75,6 @@ def loaded_sales(out: Workspace) -> DataFrame:
     return loaded_lines(out).where(F.col("status") == "ok").select(*[name for name, _, _ in _FIELDS])
 
 
-def quarantined_lines(out: Workspace) -> DataFrame:
+def quarantined_lines(out: Workspace, skip: int = 0) -> DataFrame:
     """The malformed lines, with what is needed to trace them to their file."""
-    return loaded_lines(out).where(F.col("status") == "bad").select("file_name", "line_id", "rejected_line")
+    return loaded_lines(out, skip).where(F.col("status") == "bad").select("file_name", "line_id", "rejected_line")

@@ -1,66 +1,163 @@
 """Stored tables whose updates cost what they change.
 
-A table is split into parts, such as months. An update writes only the parts that it touches, as a new version
-in the workspace, and then publishes a manifest that names the current folder of every part. Readers go by the
-latest manifest, so they see an update whole or not at all. Folders that it does not name may be expired.
+A table is a *base*, split by month if it has dates, and a short log of *changes*. An update appends only the changed
+rows, and a read lays the latest of them over the base. A month is rewritten only when its changes have grown to a
+fair share of it, so in the long run the bytes written follow the changed rows, however those are scattered.
+
+Each write ends by publishing a manifest that names the table's folders. Readers go by one manifest, so they see an
+update whole or not at all. Folders that no manifest in use names may be expired.
 """
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislecast.sources import files
 from aislecast.sources.workspace import Workspace
 
-
-def by_month() -> Column:
-    return F.year("salesdate") * 100 + F.month("salesdate")
-
-
-def by_key(keys: Iterable[str], buckets: int = 16) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+# Every entry of the log costs each reader a scan, so an update that makes it longer than this compacts the table.
+_LONGEST_LOG = 8
 
 
 @dataclass(frozen=True)
-class PartitionedTable:
-    """``part`` gives each row's part: a number that is never null, has few values and follows from the row's key."""
+class KeyedTable:
+    """One version of a table with a row per key. Writing gives the next version and leaves this one readable.
+
+    The ``manifest`` has the ``folder`` and number of ``rows`` of each part of the ``base``. For each entry of
+    ``changes`` it has the folder, and the rows by part that the base has not yet taken in. Keys are never null.
+    """
 
     out: Workspace
     name: str
-    schema: StructType
-    part: Column
+    manifest: dict
+
+    @staticmethod
+    def open(out: Workspace, name: str) -> "KeyedTable":
+        if (manifest := out.last_report(f"{name}_manifest")) is None:
+            raise ValueError(f"{out.root} holds no table {name!r}")
+        return KeyedTable(out, name, manifest)
+
+    @staticmethod
+    def open_or_create(out: Workspace, name: str, keys: Sequence[str], first: DataFrame | StructType) -> "KeyedTable":
+        """The latest version of the table. If there is none, it starts from the ``first`` rows, or an empty schema."""
+        if manifest := out.last_report(f"{name}_manifest"):
+            return KeyedTable(out, name, manifest)
+        schema = first if isinstance(first, StructType) else first.schema
+        empty = KeyedTable(out, name, {"version": 0, "keys": list(keys), "schema": schema.jsonValue()})
+        return empty._publish({} if first is schema else empty._write_base(first), [])
+
+    @property
+    def keys(self) -> list[str]:
+        return self.manifest["keys"]
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.manifest["schema"])
 
     def read(self) -> DataFrame:
-        return self._scan(self._manifest().values())
-
-    def create(self, rows: DataFrame) -> None:
-        """Fill the table, unless an earlier run has."""
-        if not self._manifest():
-            self._replace(rows)
-
-    def update(self, changes: DataFrame, apply: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-        """Replace the parts that ``changes`` fall into by ``apply`` of their rows, which must not drop any.
-
-        Returns the rows written, with any further columns that ``apply`` gave them, and the untouched rows.
+        return self._resolve(self._parts())
+
+    def between(self, first: date, last: date) -> DataFrame:
+        """The rows of these days. The files of other months are not even listed."""
+        months = range(100 * first.year + first.month, 100 * last.year + last.month + 1)
+        rows = self._resolve({part for part in self._parts() if int(part) in months})
+        return rows.where(F.col("salesdate").between(first, last))
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The table's rows that have the key of one of ``rows``. Only their months are read."""
+        parts = {str(part) for (part,) in rows.select(self._part()).distinct().collect()}
+        return self._resolve(parts).join(rows.select(*self.keys), self.keys, "left_semi")
+
+    def append(self, changed: DataFrame) -> "KeyedTable":
+        """Replace or insert these rows, one per key. Appending the same rows twice does no harm."""
+        numbered = changed.select(*self.schema.names, F.lit(self.manifest["version"] + 1).alias("_version"))
+        entry = self._write_changes(numbered)
+        if not entry["rows"]:
+            return self
+        table = self._publish(self.manifest["base"], [*self.manifest["changes"], entry])
+        return table.compact() if len(table.manifest["changes"]) > _LONGEST_LOG else table
+
+    def compact(self, share: float = 0.25) -> "KeyedTable":
+        """Rewrite the parts whose changes have reached ``share`` of their rows, and shorten what is left of the log.
+
+        The smallest entries are the ones folded into one, so that large ones are not copied again and again.
         """
-        touched, before = {f"part={row[0]}" for row in changes.select(self.part).distinct().collect()}, self._manifest()
-        written = self._replace(apply(self._scan(before[part] for part in touched & before.keys())))
-        return written, self._scan(before[part] for part in before.keys() - touched)
-
-    def _manifest(self) -> dict[str, str]:
-        return self.out.last_report(f"{self.name}_manifest") or {}
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.out.root}/{folder}" for folder in sorted(folders)]
-        return self.out.spark.read.load(paths, format="parquet", schema=self.schema, recursiveFileLookup=True)
-
-    def _replace(self, rows: DataFrame) -> DataFrame:
-        written = self.out.store(self.name, rows.withColumn("part", self.part).hint("rebalance", "part"), ["part"])
-        version = self.out.latest(self.name)
-        parts = [name for name in files.list_names(self.out.spark, version) if name.startswith("part=")]
-        folders = {part: f"{version.removeprefix(self.out.root)}/{part}".lstrip("/") for part in parts}
-        self.out.report(f"{self.name}_manifest", self._manifest() | folders)
-        return written.drop("part")
+        base, changes = self.manifest["base"], self.manifest["changes"]
+        pending = sum((Counter(entry["rows"]) for entry in changes), Counter())
+        due = {part for part, rows in pending.items() if part not in base or rows >= share * base[part]["rows"]}
+        if due:
+            base = base | self._write_base(self._resolve(due))
+        left = sorted(_restricted(changes, pending.keys() - due), key=lambda entry: -sum(entry["rows"].values()))
+        kept, folded = left[: _LONGEST_LOG // 2], left[_LONGEST_LOG // 2 :]
+        return self._publish(base, [*kept, self._write_changes(self._latest(folded))] if len(folded) > 1 else left)
+
+    def _part(self) -> Column:
+        return F.year("salesdate") * 100 + F.month("salesdate") if "salesdate" in self.keys else F.lit(0)
+
+    def _parts(self) -> set[str]:
+        return set(self.manifest["base"]).union(*(entry["rows"] for entry in self.manifest["changes"]))
+
+    def _resolve(self, parts: set[str]) -> DataFrame:
+        """Only parts with changes meet a join, and Spark broadcasts the changed keys while they measure small."""
+        base, changes = self.manifest["base"], _restricted(self.manifest["changes"], parts)
+        changed = {part for entry in changes for part in entry["rows"]}
+
+        def scan_base(some: set[str]) -> DataFrame:
+            return self._scan([base[part]["folder"] for part in sorted(some & base.keys())], self.schema)
+
+        if not changed:
+            return scan_base(parts)
+        surviving = scan_base(changed).join(self._logged(changes).select(*self.keys), self.keys, "left_anti")
+        return scan_base(parts - changed).unionByName(surviving).unionByName(self._latest(changes).drop("_version"))
+
+    def _logged(self, entries: Sequence[dict]) -> DataFrame:
+        def pending_rows(entry: dict) -> DataFrame:
+            rows = self._scan([entry["folder"]], self.schema.add("_version", "integer"))
+            return rows.where(self._part().isin([int(part) for part in entry["rows"]]))
+
+        return reduce(DataFrame.union, map(pending_rows, entries))
+
+    def _latest(self, entries: Sequence[dict]) -> DataFrame:
+        logged = self._logged(entries)
+        if len(entries) == 1:
+            return logged
+        values = [F.max_by(name, "_version").alias(name) for name in logged.columns if name not in self.keys]
+        return logged.groupBy(*self.keys).agg(*values)
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        paths = [f"{self.out.root}/{folder}" for folder in folders]
+        rows = self.out.spark.read.load(paths, format="parquet", schema=schema, recursiveFileLookup=True)
+        return rows if paths else rows.limit(0)
+
+    def _write_base(self, rows: DataFrame) -> dict[str, dict]:
+        placed = rows.withColumn("part", self._part())
+        dealt = placed.hint("rebalance", "part") if "salesdate" in self.keys else placed
+        counts, folder = self._count(self.out.store(self.name, dealt, ["part"])), self._last_folder()
+        return {part: {"folder": f"{folder}/part={part}", "rows": count} for part, count in counts.items()}
+
+    def _write_changes(self, rows: DataFrame) -> dict:
+        counts = self._count(self.out.store(self.name, rows.sortWithinPartitions(*reversed(self.keys)), ()))
+        return {"folder": self._last_folder(), "rows": counts}
+
+    def _count(self, rows: DataFrame) -> dict[str, int]:
+        counts = rows.select(self._part().alias("part")).groupBy("part").count()
+        return {str(part): count for part, count in sorted(counts.collect())}
+
+    def _last_folder(self) -> str:
+        return self.out.relative(self.out.latest(self.name))
+
+    def _publish(self, base: dict[str, dict], changes: list[dict]) -> "KeyedTable":
+        manifest = self.manifest | {"version": self.manifest["version"] + 1, "base": base, "changes": changes}
+        self.out.report(f"{self.name}_manifest", manifest)
+        return replace(self, manifest=manifest)
+
+
+def _restricted(entries: Sequence[dict], parts: Collection[str]) -> list[dict]:
+    """The entries of a log as far as they concern these parts."""
+    cut = [entry | {"rows": {part: n for part, n in entry["rows"].items() if part in parts}} for entry in entries]
+    return [entry for entry in cut if entry["rows"]]

@@ -7,6 +7,8 @@ PAIR_DAY = [*PAIR, "salesdate"]
 UNITS = "decimal(18,3)"
 # The forecast file that the rules correct.
 BASE_FILE = "base"
+# The stored table in which the loads keep the sales history.
+STORED_SALES = "sales"
 
 SCHEMAS = {
     "daily_sales": (

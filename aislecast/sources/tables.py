@@ -1,7 +1,7 @@
 """The input tables of a data folder."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from aislecast.functions.scalar import log_units
 from aislecast.sources import files
-from aislecast.sources.schemas import BASE_FILE, ROW_IDENTITY, SCHEMAS
+from aislecast.sources.partitioned import KeyedTable
+from aislecast.sources.schemas import BASE_FILE, ROW_IDENTITY, SCHEMAS, STORED_SALES
 from aislecast.sources.workspace import Workspace
+from aislecast.timeline import BASE_CYCLE, Cycle
 
 
 @dataclass(frozen=True)
@@ -19,12 +21,20 @@ class Tables:
 
     With ``only_stores``, every table that has a store column is cut down to those stores. ``run`` is the
     folder of a stored run (see ``plans.runs``), whose forecast takes the place of the delivered base or holdout one.
+    ``cycle`` is the forecasting cycle that the tables are read for. ``sales`` is a stored history (see
+    ``plans.ingest``) that takes the place of the delivered ``daily_sales``.
     """
 
     spark: SparkSession
     folder: str
     only_stores: Sequence[int] | None = None
     run: str | None = None
+    cycle: Cycle = BASE_CYCLE
+    sales: KeyedTable | None = None
+
+    def with_loads(self, folder: str | None) -> "Tables":
+        """These tables with the history that the loads keep in ``folder``, if one is given, as it stands now."""
+        return replace(self, sales=KeyedTable.open(Workspace(self.spark, folder), STORED_SALES)) if folder else self
 
     def names(self) -> list[str]:
         """The known tables that the folder holds."""
@@ -34,24 +44,31 @@ class Tables:
     def raw(self, name: str) -> DataFrame:
         """The table as delivered. Minima, maxima and existence tests can use it and save a shuffle."""
         stem = f"{self.folder}/{name}"
-        if self.run and name in ("forecast_files", "holdout_forecast"):
+        if self.sales and name == "daily_sales":
+            rows = self.sales.read()
+        elif self.run and name in ("forecast_files", "holdout_forecast"):
             rows = self._from_run(name)
         elif files.exists(self.spark, f"{stem}.csv") and not files.exists(self.spark, f"{stem}.parquet"):
             rows = files.read_csv(self.spark, f"{stem}.csv", SCHEMAS[name])
         else:
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{stem}.parquet")
-        if self.only_stores is not None and "store_nbr" in rows.columns:
-            rows = rows.where(F.col("store_nbr").isin(list(self.only_stores)))
-        return rows
+        return self._in_chosen_stores(rows)
 
     def read(self, name: str) -> DataFrame:
         """The table with every row once. Copies collapse before the shuffle, however many there are."""
-        rows = self.raw(name)
-        return rows.dropDuplicates(ROW_IDENTITY[name]) if name in ROW_IDENTITY else rows
+        rows, is_stored = self.raw(name), self.sales and name == "daily_sales"
+        return rows.dropDuplicates(ROW_IDENTITY[name]) if name in ROW_IDENTITY and not is_stored else rows
 
-    def sales_between(self, first: date, last: date) -> DataFrame:
+    def sales_between(self, first: date, last: date = date.max) -> DataFrame:
+        """The sales of these days, every row once. Of a stored history, only their months are read."""
+        if self.sales:
+            return self._in_chosen_stores(self.sales.between(first, last))
         return self.read("daily_sales").where(F.col("salesdate").between(first, last))
 
+    def raw_sales_since(self, first: date) -> DataFrame:
+        """The sales from this day on, for steps that copies do not disturb."""
+        return self.sales_between(first) if self.sales else self.raw("daily_sales").where(F.col("salesdate") >= first)
+
     def history(self) -> DataFrame:
         """The history part of the panel."""
         return sales_panel(self.read("daily_sales"))
@@ -70,6 +87,11 @@ class Tables:
         """The product list and the store list."""
         return self.read("products"), self.read("stores")
 
+    def _in_chosen_stores(self, rows: DataFrame) -> DataFrame:
+        if self.only_stores is None or "store_nbr" not in rows.columns:
+            return rows
+        return rows.where(F.col("store_nbr").isin(list(self.only_stores)))
+
     def _from_run(self, name: str) -> DataFrame:
         if (rows := Workspace(self.spark, self.run).load(name, SCHEMAS[name])) is None:
             raise ValueError(f"no run in the layout of {name} is stored in {self.run}")

@@ -63,14 +63,16 @@ def test_a_second_holdout_forecast_updates_the_stored_table(spark, tmp_path):
 @pytest.mark.parametrize(
     ("job", "table"), [(ingest.upsert_sales_feed, "sales"), (ingest.merge_holdout_forecast, "sales_and_forecast")]
 )
-def test_an_update_leaves_the_other_months_files_untouched(spark, tmp_path, job, table):
+def test_an_update_writes_only_the_rows_that_it_changes(spark, tmp_path, job, table):
     sales, forecast = [*SALES, (3, "2016-12-31", 1, 1, 5, False)], [(1, 1, "2017-01-02", 4)]
     data = write_tables(tmp_path / "in", daily_sales=sales, sales_feed=LINES[:2], holdout_forecast=forecast)
     assert job(spark, data, str(tmp_path)).count() == 3
-    assert read_report(tmp_path, f"{table}_manifest") == {
-        "part=201612": f"tables/{table}/v000001/part=201612",
-        "part=201701": f"tables/{table}/v000002/part=201701",
+    manifest = read_report(tmp_path, f"{table}_manifest")
+    assert manifest["base"] == {
+        "201612": {"folder": f"tables/{table}/v000001/part=201612", "rows": 1},
+        "201701": {"folder": f"tables/{table}/v000001/part=201701", "rows": 2},
     }
+    assert manifest["changes"] == [{"folder": f"tables/{table}/v000002", "rows": {"201701": 1}}]
 
 
 def test_reloading_a_run_replaces_that_run_alone(spark, tmp_path):
