@@ -2,9 +2,11 @@
 
 Call them on a schedule with the same ``output_dir``: it holds the table and the stream's checkpoint.
 A row counts once however often and however late it arrives. The checkpoint fixes ``state_partitions`` at the
-first call, so choose it for the size the chain will grow to: about one per million pairs, and no fewer than cores.
+first call, so choose it for the size the chain will grow to: about one per 100,000 pairs, and no fewer than cores.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from aislecast.sources.files import materialize
 from aislecast.sources.schemas import PAIR, PAIR_DAY
 from aislecast.sources.tables import Tables
 from aislecast.sources.workspace import Workspace
-from aislecast.streaming.upkeep import arriving_sales, catch_up, first_arrivals
+from aislecast.streaming.upkeep import arriving_sales, catch_up, first_arrivals, stream_session
+from aislecast.timeline import FORECAST_START, Cycle
 
 
 def track_store_families(
@@ -28,15 +31,15 @@ def track_store_families(
     state_partitions: int = 8,
 ) -> DataFrame:
     """Keep the daily average log sales of each store and family, from which its features are built."""
-    keys = ["store_nbr", "item_family", "salesdate"]
+    session, keys = stream_session(spark, state_partitions), ["store_nbr", "item_family", "salesdate"]
     totals = (
-        first_arrivals(arriving_sales(spark, inbox, files_per_batch).select(*PAIR_DAY, "unit_sales"))
-        .join(Tables(spark, data_dir).read("products"), "item_nbr")
+        first_arrivals(arriving_sales(session, inbox, files_per_batch).select(*PAIR_DAY, "unit_sales"))
+        .join(Tables(session, data_dir).read("products"), "item_nbr")
         .groupBy(*keys)
         .agg(F.count("*").alias("n_rows"), F.sum(log_units()).alias("log_sales"))
         .withColumn("avg_log_sales", F.col("log_sales") / F.col("n_rows"))
     )
-    return catch_up(totals, keys, Workspace(spark, output_dir), "store_family_days", state_partitions)
+    return catch_up(totals, keys, Workspace(spark, output_dir), "store_family_days")
 
 
 def track_series_life(
@@ -46,11 +49,16 @@ def track_series_life(
     inbox: str,
     files_per_batch: int = 1000,
     state_partitions: int = 8,
+    origin: date = FORECAST_START,
 ) -> DataFrame:
-    """Keep each pair's life statistics, and whether it now counts as discontinued."""
-    lives = lifecycle.life_statistics(first_arrivals(arriving_sales(spark, inbox, files_per_batch).drop("row_id")))
-    flagged = lives.drop("span_days").withColumn("discontinued", lifecycle.is_discontinued())
-    return catch_up(flagged, PAIR, Workspace(spark, output_dir), "series_life", state_partitions)
+    """Keep each pair's life statistics, and tell whether it counts as discontinued at ``origin``.
+
+    That flag is added on reading, since a pair falls silent without any row arriving.
+    """
+    sales = arriving_sales(stream_session(spark, state_partitions), inbox, files_per_batch)
+    lives = lifecycle.life_statistics(first_arrivals(sales.drop("row_id"))).drop("span_days")
+    stored = catch_up(lives, PAIR, Workspace(spark, output_dir), "series_life")
+    return stored.withColumn("discontinued", lifecycle.is_discontinued(cycle=Cycle(origin)))
 
 
 def track_forecast_error(
@@ -63,13 +71,15 @@ def track_forecast_error(
     state_partitions: int = 8,
 ) -> DataFrame:
     """Keep the standing forecast's log error and bias per store and day, over the sales recorded so far."""
-    tables, keys = Tables(spark, data_dir), ["store_nbr", "salesdate"]
+    session = stream_session(spark, state_partitions)
+    tables, keys = Tables(session, data_dir), ["store_nbr", "salesdate"]
     standing = tables.read("holdout_forecast").dropna(subset=["pred_sales"])
     weighted = materialize(scoring.with_weight(standing, tables.read("products"), "inner"))
     forecast, actual = log_units("pred_sales"), log_units()
+    sales = arriving_sales(session, inbox, files_per_batch).select(*PAIR_DAY, "unit_sales")
     errors = (
         # Joining first keeps only the forecast days in the state.
-        first_arrivals(arriving_sales(spark, inbox, files_per_batch).join(weighted, PAIR_DAY))
+        first_arrivals(sales.join(weighted, PAIR_DAY))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_rows"),
@@ -77,4 +87,4 @@ def track_forecast_error(
             metrics.bias(forecast, actual).alias("log_bias"),
         )
     )
-    return catch_up(errors, keys, Workspace(spark, output_dir), "forecast_error", state_partitions)
+    return catch_up(errors, keys, Workspace(spark, output_dir), "forecast_error")

@@ -1,18 +1,12 @@
 """Reading sales files as a stream, and keeping a stored table equal to a streaming aggregate."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from aislecast.operators.merge import upsert
-from aislecast.session import lent_settings, ship_package
-from aislecast.sources.partitioned import PartitionedTable, by_key, by_month
-from aislecast.sources.schemas import PAIR, SCHEMAS
+from aislecast.sources.partitioned import KeyedTable
+from aislecast.sources.schemas import PAIR, PAIR_DAY, SCHEMAS
 from aislecast.sources.workspace import Workspace
 
 # RocksDB keeps the state off the heap and uploads only what a batch changed.
@@ -27,61 +21,58 @@ _STATE_DEFAULTS = {
 }
 
 
+def stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session of its own for one stream, so that the stream's settings reach no other job."""
+    own = spark.newSession()
+    settings = _STATE_DEFAULTS | spark.conf.getAll | {"spark.sql.shuffle.partitions": str(state_partitions)}
+    for key, value in settings.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own
+
+
 def arriving_sales(spark: SparkSession, inbox: str, files_per_batch: int) -> DataFrame:
     """The Parquet files in a folder as a stream of sales rows, copies included."""
     return spark.readStream.schema(SCHEMAS["daily_sales"]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
 def first_arrivals(sales: DataFrame) -> DataFrame:
-    """Each row of a sales stream once.
+    """Each row of a sales stream once, for a query in update mode.
 
-    Copies and late rows may arrive at any time, so nothing is ever forgotten. But the state is only a bitmap
-    of days per pair. Copies that arrive together are collapsed before the shuffle, so that a row that arrives
-    a million times does not land in one task a million times.
+    Copies and late rows may arrive at any time, so nothing is ever forgotten. The state is an aggregate per pair
+    and week with seven slots, each holding a day's values and the time of the batch that first brought it. Copies
+    change no slot, and those that arrive together collapse before the shuffle. Of each week that a batch touches,
+    the days stamped by that batch are passed on. The driver's clock must not go back from one batch to the next.
     """
+    values = [name for name in sales.columns if name not in PAIR_DAY]
 
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+    def slot(weekday: int) -> Column:
+        is_due = F.weekday("salesdate") == weekday
+        since = F.min(F.when(is_due, F.col("batch"))).alias("since")
+        return F.struct(since, *[F.max(F.when(is_due, F.col(name))).alias(name) for name in values])
 
-    ship_package(sales.sparkSession)
-    days = sales.mapInArrow(collapse, sales.schema).withColumn("day", F.unix_date("salesdate"))
-    state, forever = "first_day int, seen binary", GroupStateTimeout.NoTimeout
-    return days.groupBy(*PAIR).applyInPandasWithState(_unseen_days, days.schema, state, "append", forever).drop("day")
+    stamped = sales.withColumns({"monday": F.trunc("salesdate", "week"), "batch": F.current_timestamp()})
+    slots = F.array(*map(slot, range(7)))
+    weeks = stamped.groupBy(*PAIR, "monday").agg(F.max("batch").alias("batch"), slots.alias("slots"))
+    days = weeks.select("*", F.posexplode("slots").alias("weekday", "day")).where("day.since = batch")
+    return days.select(*PAIR, F.date_add("monday", "weekday").alias("salesdate"), *[f"day.{name}" for name in values])
 
 
-def catch_up(aggregate: DataFrame, keys: Sequence[str], out: Workspace, name: str, state_partitions: int) -> DataFrame:
+def catch_up(aggregate: DataFrame, keys: Sequence[str], out: Workspace, name: str) -> DataFrame:
     """Process the files that have arrived since the last call, and return the updated table.
 
-    Each batch yields the full new values of the keys it touched, not increments. A batch that is
-    replayed after a stop therefore writes the same values again, and nothing is counted twice.
-    It rewrites only the months that it touched, or the key buckets if the table has no date.
+    Each batch appends the full new values of the keys it touched, not increments, and reads nothing of the table.
+    A batch that is replayed after a stop therefore writes the same values again, and nothing is counted twice.
     """
-    table = PartitionedTable(out, name, aggregate.schema, by_month() if "salesdate" in keys else by_key(keys))
-
-    def merge(changes: DataFrame, _batch: int) -> None:
-        try:
-            table.update(changes.persist(), lambda rows: upsert(rows, changes, keys).drop("action"))
-        finally:
-            changes.unpersist()
-
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(merge).trigger(availableNow=True)
-    defaults = {key: value for key, value in _STATE_DEFAULTS.items() if out.spark.conf.get(key, None) is None}
-    # A query copies the session's settings as it starts.
-    with lent_settings(out.spark, {**defaults, "spark.sql.shuffle.partitions": str(state_partitions)}):
-        query = writer.option("checkpointLocation", f"{out.root}/checkpoints/{name}").start()
+    KeyedTable.open_or_create(out, name, keys, aggregate.schema)
+
+    def append(changed: DataFrame, _batch: int) -> None:
+        KeyedTable.open(out, name).append(changed)
+
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(append).trigger(availableNow=True)
+    query = writer.option("checkpointLocation", f"{out.root}/checkpoints/{name}").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return table.read()
-
-
-def _unseen_days(_pair: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    first_day, bitmap = state.getOption or (0, b"")
-    seen = first_day + np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8)))
-    for rows in arrivals:
-        days, places = np.unique(rows["day"].to_numpy(), return_index=True)
-        yield rows.iloc[places[~np.isin(days, seen)]]
-        seen = np.union1d(seen, days)
-    state.update((int(seen[0]), np.packbits(np.bincount(seen - seen[0])).tobytes()))
+    return KeyedTable.open(out, name).read()

@@ -1,16 +1,18 @@
 """The streamed tables equal their batch SQL, across batches, restarts and a crash in mid-batch."""
 
+import re
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from aislecast.jobs import sql_statements
 from aislecast.sources.workspace import Workspace
 from aislecast.streaming import trackers
 from tests.support import assert_same_rows, connect, read_report
 
-# One day comes in a batch of its own, which must rewrite only that month.
+# One day comes in a batch of its own, which must write no more rows than it has.
 LAST_TO_ARRIVE = "salesdate = DATE '2017-08-02'"
 
 
@@ -36,6 +38,12 @@ def test_a_crashed_and_resumed_stream_counts_every_row_once(table, spark, awkwar
             raise OSError("stopped after the write, before the batch was committed")
         return stored
 
+    def note_plan_and_stop(query, stop=StreamingQuery.stop):
+        plans.append(query._jsq.explainInternal(False))
+        stop(query)
+
+    plans = []
+    monkeypatch.setattr(StreamingQuery, "stop", note_plan_and_stop)
     deliver(0)
     deliver(1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -44,8 +52,11 @@ def test_a_crashed_and_resumed_stream_counts_every_row_once(table, spark, awkwar
     deliver(2)
     database.execute(f"COPY (FROM daily_sales WHERE {LAST_TO_ARRIVE}) TO '{inbox}/last.parquet'")
     assert_same_rows(track().toArrow(), database.sql(sql_statements()[table]).to_arrow_table())
-    versions = sorted(folder.split("/")[2] for folder in read_report(tmp_path / "out", f"{table}_manifest").values())
-    assert versions[-2] < versions[-1] or table == "series_life"
+    last_write = read_report(tmp_path / "out", f"{table}_manifest")["changes"][-1]["folder"]
+    written = database.sql(f"FROM '{tmp_path}/out/{last_write}/*.parquet'")
+    assert 0 < len(written) <= len(database.sql(f"FROM '{inbox}/last.parquet'"))
+    assert all("StateStoreSave" in plan and not re.search("Python|Pandas|Arrow", plan) for plan in plans[1:])
+    assert len(plans) == 2 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_an_empty_inbox_gives_an_empty_table(spark, tmp_path):
