@@ -1,9 +1,89 @@
-"""Jobs for analysts who work in SQL: ad-hoc exports, and loads into their database."""
+"""Jobs for analysts who work in SQL: named tables and views, ad-hoc exports, and loads into their database."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislecast.sources.tables import Tables
+from aislecast.functions.scalar import WEDNESDAY
+from aislecast.operators import lifecycle, promotions
+from aislecast.operators.overrides import forecast_file
+from aislecast.operators.panel import actual_and_forecast
+from aislecast.sources.catalog import Namespace
+from aislecast.sources.tables import Tables, sales_panel
 from aislecast.sources.workspace import Workspace
+from aislecast.timeline import FORECAST_START, Cycle
+
+_ALWAYS_PROMOTED = """
+    SELECT store_nbr, item_nbr, count(*) AS wednesday_rows
+    FROM `{namespace}`.sales
+    WHERE salesdate > DATE '{year_start}' AND weekday(salesdate) = {wednesday}
+    GROUP BY store_nbr, item_nbr
+    HAVING count_if(onpromotion) = count(*)
+"""
+
+_PAIR_REVIEW = """
+    WITH days AS (
+        SELECT *, kind = 'forecast' AND promo = 0 AND (
+            salesdate BETWEEN promo_start AND promo_end OR (wednesday_rows > 0 AND weekday(salesdate) = {wednesday})
+        ) AS is_gap
+        FROM `{namespace}`.actual_and_forecast
+        LEFT JOIN `{namespace}`.wednesday_promoted_pairs USING (store_nbr, item_nbr)
+        LEFT JOIN `{namespace}`.continued_promotions USING (store_nbr, item_nbr)
+    )
+    SELECT
+        store_nbr, item_nbr, life,
+        count_if(kind = 'actual') AS actual_rows, count_if(kind = 'forecast') AS forecast_rows,
+        coalesce(sum(units), 0) AS total_units, coalesce(sum(fcst), 0) AS total_fcst,
+        wednesday_rows, promo_start, promo_end,
+        count_if(is_gap) AS gap_rows, coalesce(sum(fcst) FILTER (WHERE is_gap), 0) AS gap_fcst
+    FROM days
+    GROUP BY store_nbr, item_nbr, life, wednesday_rows, promo_start, promo_end
+"""
+
+
+def analyst_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    namespace: str = "retail",
+    origin: date = FORECAST_START,
+    loads: str | None = None,
+    run: str | None = None,
+) -> DataFrame:
+    """Publish the analysts' tables and view by name, and review each pair's totals and doubtful forecasts from them.
+
+    The ``namespace`` gets the tables ``sales``, ``future_days``, ``actual_and_forecast`` and ``continued_promotions``,
+    and the view ``wednesday_promoted_pairs``. Running the job again replaces them. A *gap* is a forecast for a day on
+    which a standing promotion pauses, which suggests that the pair will not sell. ``loads`` names a stored history
+    and ``run`` a stored forecast, to publish in place of the delivered ones.
+    """
+    tables, out = Tables(spark, data_dir, run=run).with_loads(loads), Workspace(spark, output_dir)
+    catalog, cycle = Namespace(out, namespace), Cycle(origin)
+    terms = {"namespace": namespace, "year_start": cycle.year_start, "wednesday": WEDNESDAY}
+    sales = catalog.replace_table("sales", tables.read("daily_sales"))
+    future = catalog.replace_table("future_days", tables.read("future_days"))
+    forecast = forecast_file(tables.read("forecast_files"))
+    codes = lifecycle.life_codes(sales_panel(sales, future), cycle)
+    catalog.replace_table("actual_and_forecast", actual_and_forecast(sales, future, forecast, codes))
+    catalog.replace_table("continued_promotions", promotions.continued_promotions(future, cycle))
+    catalog.replace_view("wednesday_promoted_pairs", _ALWAYS_PROMOTED.format(**terms))
+    out.report("catalog_rows", catalog.row_counts())
+    return spark.sql(_PAIR_REVIEW.format(**terms))
+
+
+def query_catalog(
+    spark: SparkSession, output_dir: str, *, query: str, namespace: str = "retail", name: str = "query"
+) -> DataFrame:
+    """Run Spark SQL over what ``analyst_catalog`` published in this folder, and store and export the result.
+
+    This needs no metastore: the names are entered again from the folder.
+    """
+    out = Workspace(spark, output_dir)
+    Namespace(out, namespace).attach()
+    result = out.store(name, spark.sql(query))
+    out.export(name, result)
+    return result
 
 
 def export_query(
