@@ -1,185 +1,248 @@
 """Gradient-boosted trees from Spark ML, for many targets over the same rows.
 
-The models of a job are fitted at the same time, each on all its training rows. Spark ML starts a model
-from one whole tree; every later tree fits what all before it left, and adds ``learning_rate`` of that.
+A holdout decides how many rounds a model gets, in one of two ways:
+
+- Without a patience, one fit ends at the first round that brings no gain. As Spark ML has it, the first tree
+  counts in full and every later one at the learning rate.
+- With a patience, the model starts from the mean and grows in instalments until so many rounds have followed its
+  best. No tree is grown twice; see ``ballast``. This takes more rounds, and gives the better model.
+
+A job's models are fitted at the same time, and each caches its own binned rows. The setting
+``spark.aislecast.parallelFits`` (default 16) limits how many.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint, VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from aislecast.functions.windows import array
+from aislecast.models.ballast import Ballast
 from aislecast.models.blocks import deal
 from aislecast.session import concurrently
+from aislecast.sources.files import materialize
 
-# The default of most jobs' ``rounds``. Each level of each tree is a Spark job, and a forecast has 16 to 80
-# models, so this is what runs in minutes. It gives a usable model, not a converged one.
-ROUNDS = 20
 # Spark ML takes only finite numbers. A missing value becomes one below all others, so that trees can split it off.
 _LARGEST, _MISSING = 1e38, -2e38
+# A relative change of the holdout loss below this is no gain.
+_LEAST_GAIN = 1e-9
+# Starting an instalment costs about as much as this many trees, so none is shorter.
+_LEAST_INSTALMENT = 8
+# Steps that add up to this much leave 5% of a signal unfitted.
+_FIRST_GUESS = 3
+# Each model adds a few levels to a scoring plan, and analysis slows down sharply with a plan's depth.
+_MODELS_PER_BRANCH = 4
 
 
 @dataclass(frozen=True)
 class Settings:
     """How to boost.
 
-    Each tree draws ``row_share`` of the rows, and each node searches ``feature_share`` of the features. With a
-    ``patience``, a regression stops once that many rounds have followed its lowest holdout loss, and keeps the
-    trees up to that one. ``classify`` learns the probability of a 0/1 label. With ``from_mean``, a regression's
-    first tree enters at the learning rate too, which suits runs of many rounds.
+    Trees grow level by level, so ``leaves`` is rounded up to a power of two. Each tree draws ``row_share`` of the
+    rows, and each node searches ``feature_share`` of the features. ``classify`` learns the probability of a 0/1
+    label, and takes no ``patience``.
     """
 
     learning_rate: float = 0.1
-    max_rounds: int = ROUNDS
-    depth: int = 4
+    max_rounds: int = 500
+    leaves: int = 16
+    patience: int | None = None
     min_leaf_rows: int = 20
     row_share: float = 0.8
     feature_share: float = 0.8
-    patience: int | None = None
     classify: bool = False
-    from_mean: bool = False
 
     def __post_init__(self):
-        if self.classify and (self.patience is not None or self.from_mean):
-            raise ValueError("only regressions can stop early or start from the mean")
+        if not 2 <= self.leaves <= 1024 or self.max_rounds < 1:
+            raise ValueError("a model needs at least one round, and a tree 2 to 1,024 leaves")
+        if self.patience is not None and (self.classify or self.patience < 1):
+            raise ValueError("a patience must be positive, and only a regression can have one")
+
+    @property
+    def depth(self) -> int:
+        return (self.leaves - 1).bit_length()
+
+    @property
+    def ballast(self) -> Ballast | None:
+        return Ballast(self.depth, self.min_leaf_rows, self.row_share, self.feature_share) if self.patience else None
+
+    def estimator(self, seed: int, trees: int) -> GBTRegressor | GBTClassifier:
+        return (GBTClassifier if self.classify else GBTRegressor)(
+            featuresCol="inputs",
+            weightCol="weight",
+            maxIter=trees,
+            # Spark's gradient of the squared error is twice the residual.
+            stepSize=self.learning_rate / (1 if self.classify else 2),
+            maxDepth=self.depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            validationTol=_LEAST_GAIN,
+            seed=seed,
+        )
 
 
 @dataclass(frozen=True)
 class Target:
-    """One model: its position in ``labels``, the feature positions it may use, and the fold it holds out."""
+    """One model: its position in ``labels``, the feature positions it may use, and the fold it holds out.
+
+    With ``rounds`` it gets exactly so many, and the holdout has no say.
+    """
 
     label: int
     features: Sequence[int] | None = None
-    holdout_fold: int = 1
+    holdout_fold: int | None = 1
     seed: int = 0
-
-    def with_inputs(self, rows: DataFrame) -> DataFrame:
-        if self.features is None:
-            return rows.withColumn("inputs", F.col("vector"))
-        return VectorSlicer(inputCol="vector", outputCol="inputs", indices=list(self.features)).transform(rows)
+    rounds: int | None = None
 
 
 @dataclass(frozen=True)
-class Start:
-    """Of the first tree's distance from ``mean``, the share ``fading ** m`` is still held back after ``m`` rounds."""
-
-    mean: float = 0.0
-    fading: float = 0.0
+class Inputs:
+    """A model's vector: these ``positions`` of ``features``, a one-hot vector, and the marks of the ballast."""
 
-    def with_lead(self, trees: GBTRegressionModel, rows: DataFrame) -> DataFrame:
-        first = _first_trees(rows.sparkSession, trees, 1).transform(rows)
-        return first.withColumn("lead", F.col("prediction") - self.mean).drop("prediction")
+    positions: Sequence[int]
+    categories: int = 0
+    marks: int = 0
 
-    def losses(self, trees: GBTRegressionModel, rows: DataFrame) -> list[float]:
-        """The weighted mean squared error after each round. It is a parabola in the share held back."""
-        whole = np.array(trees.evaluateEachIteration(rows, "squared"))
-        if not self.fading:
-            return whole.tolist()
-        rows, held = self.with_lead(trees, rows), self.fading ** np.arange(1, len(whole) + 1)
-        without = np.array(trees.evaluateEachIteration(rows.withColumn("label", F.expr("label + lead")), "squared"))
-        return ((1 - held) * whole + held * without - held * (1 - held) * _mean(rows, "lead * lead")).tolist()
+    @property
+    def width(self) -> int:
+        return len(self.positions) + self.categories
+
+    def vector(self) -> Column:
+        """The vector of a row whose ``features`` went through ``prepared``. Every task of a fit carries this plan."""
+        places = array(str(position + 1) for position in [*self.positions, *[-1] * self.marks])
+        values = f"transform({places}, place -> features[place])"
+        if not self.categories:
+            return array_to_vector(F.expr(values))
+        ones = f"transform(sequence(0, {self.categories - 1}), one -> float(array_contains(categories, one) <=> true))"
+        marks = f"array_repeat(features[0], {self.marks})"
+        return array_to_vector(F.expr(f"concat(slice({values}, 1, {len(self.positions)}), {ones}, {marks})"))
+
+
+def prepared(rows: DataFrame, mark: str = "0") -> DataFrame:
+    """Make the ``features`` finite, and put the row's ballast mark in front of them."""
+    finite = f"if(x IS NULL OR isnan(x), {_MISSING}, greatest(least(x, {_LARGEST}), -{_LARGEST}))"
+    return rows.withColumn("features", F.expr(f"array(float({mark})) || transform(features, x -> float({finite}))"))
 
 
 @dataclass(frozen=True)
 class Model:
-    """A learned model; without ``trees`` if it had no rows. ``holdout_losses`` covers every round, kept or not."""
+    """A prediction is ``base`` plus that of the ``trees``; a model that had no rows has none.
+
+    A patient model keeps the trees up to its best round. Its ``holdout_losses`` and ``grown`` trees go on to the
+    last round. The labels in ``training`` are counted from ``base``.
+    """
 
-    target: Target
-    training: DataFrame
+    inputs: Inputs
     trees: GBTRegressionModel | GBTClassificationModel | None = None
+    base: float = 0.0
     holdout_losses: Sequence[float] = ()
-    start: Start = Start()
+    grown: GBTRegressionModel | None = None
+    training: DataFrame | None = None
 
     @property
     def rounds(self) -> int:
         return self.trees.getNumTrees if self.trees else 0
 
-    def training_losses(self) -> list[float]:
-        """A regression's weighted mean squared error after each round."""
-        return self.start.losses(self.trees, self.training) if self.trees else []
+    @property
+    def holdout_loss(self) -> float | None:
+        """A patient model's weighted mean squared error on its holdout."""
+        return min(self.holdout_losses, default=None)
+
+    def training_losses(self, *, beyond_best: bool = False) -> list[float]:
+        """A regression's weighted mean squared error after each round that it kept, or that it grew."""
+        trees = self.grown if beyond_best else self.trees
+        return list(trees.evaluateEachIteration(self.training, "squared")) if trees else []
 
     def ranking(self, names: Sequence[str]) -> list[tuple[str, float]]:
         """The named features with their shares of the squared error removed, highest first and ties by name.
 
         What a round removed is shared among the features by the gains of its tree's splits.
         """
-        if self.start.fading:
-            raise ValueError("a model that starts from the mean has no gains by tree")
-        gains = np.zeros(len(names))
+        gains, positions = np.zeros(len(names)), list(self.inputs.positions)
         if self.trees:
             variance = "sum(weight * label * label) / sum(weight) - pow(sum(weight * label) / sum(weight), 2)"
             removed = -np.diff([self.training.selectExpr(variance).first()[0], *self.training_losses()])
-            by_tree = [tree.featureImportances.toArray() for tree in self.trees.trees]
-            gains[list(self.target.features or range(len(names)))] = removed.clip(0) @ by_tree
+            by_tree = [tree.featureImportances.toArray()[: len(positions)] for tree in self.trees.trees]
+            gains[positions] = removed.clip(0) @ by_tree
         shares = zip(names, (gains / (gains.sum() or 1)).tolist(), strict=True)
         return sorted(shares, key=lambda entry: (-entry[1], entry[0]))
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         if self.trees is None:
-            return rows.withColumn(column, F.lit(0.0))
+            return rows.withColumn(column, F.lit(self.base))
         is_classifier = isinstance(self.trees, GBTClassificationModel)
-        value = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction")
-        rows = self.target.with_inputs(rows)
-        if self.start.fading:
-            rows, value = self.start.with_lead(self.trees, rows), value - self.start.fading**self.rounds * F.col("lead")
-        scored = self.trees.transform(rows).withColumn(column, value)
-        return scored.drop("inputs", "lead", "prediction", "probability", "rawPrediction")
+        value = vector_to_array(F.col("probability"))[1] if is_classifier else F.col("prediction") + self.base
+        scored = self.trees.transform(rows.withColumn("inputs", self.inputs.vector()))
+        return scored.select(*rows.columns, value.alias(column))
 
 
 @dataclass(frozen=True)
 class Ensemble:
     """The models of one run, in the order of their targets."""
 
-    assembler: PipelineModel
     models: list[Model]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Replace the inputs by ``prediction``, an array with one value per model."""
-        scored, columns = _with_vector(rows, self.assembler), [f"prediction_{at}" for at in range(len(self.models))]
-        for model, column in zip(self.models, columns, strict=True):
-            scored = model.predict(scored, column)
-        return scored.select(*rows.drop("features", "categories").columns, F.array(*columns).alias("prediction"))
+        """Replace the inputs by ``prediction``, an array with one value per model.
+
+        A few models at a time score the rows and store their values, which are then put together by row. No plan
+        gets deeper with the number of models, and the features are never shuffled.
+        """
+        numbered = materialize(prepared(rows).withColumn("_row", F.monotonically_increasing_id()))
 
+        def branch(first: int) -> DataFrame:
+            scored, columns = numbered, []
+            for model in self.models[first : first + _MODELS_PER_BRANCH]:
+                columns.append(f"_value_{len(columns)}")
+                scored = model.predict(scored, columns[-1])
+            part = f"struct({first} AS first, {array(columns)} AS values) AS part"
+            return materialize(scored.selectExpr("_row", part))
 
-def fit(rows: DataFrame, targets: Sequence[Target], settings: Settings, *, keep_all_trees: bool = False) -> Ensemble:
+        branches = concurrently(rows.sparkSession, branch, range(0, len(self.models), _MODELS_PER_BRANCH))
+        in_order = F.expr("flatten(sort_array(collect_list(part)).values) AS prediction")
+        predictions = reduce(DataFrame.union, branches).groupBy("_row").agg(in_order)
+        return numbered.drop("features", "categories").join(predictions, "_row").drop("_row")
+
+
+type Stage = Callable[[int, Callable[[], Model]], Model]
+
+
+def fit(rows: DataFrame, targets: Sequence[Target], settings: Settings, stage: Stage | None = None) -> Ensemble:
     """Learn a model per target from a stored table of ``features``, ``labels``, ``weight`` and ``fold``.
 
     ``features`` and ``labels`` are arrays of fixed length. An optional array ``categories`` holds the positions
-    of the ones in a one-hot vector, which follows the features. A null label hides the row from its models,
-    and a model without any training row predicts 0. ``keep_all_trees`` keeps those after the best round too.
+    of the ones in a one-hot vector, which follows the features. A null label hides the row from its models. A
+    model without training rows predicts 0, and one without holdout rows gets all the rounds allowed.
+
+    ``stage`` is given each target's number and a function that learns its model. It may return a stored one instead.
     """
-    ones = F.array_max("categories") + 1 if "categories" in rows.columns else F.lit(0)
-    count, width, categories = rows.agg(F.count("*"), F.max(F.size("features")), F.max(ones)).first()
-    assembler = _assembler(width or 1, categories or 0)
-    if not count:
-        return Ensemble(assembler, [Model(target, rows) for target in targets])
-    labels = rows.select("fold", F.posexplode("labels")).where("col IS NOT NULL")
-    labelled_folds = dict(labels.groupBy("pos").agg(F.collect_set("fold")).collect())
-    vectors = _with_vector(deal(rows, count * (width + (categories or 0))), assembler)
-    vectors = vectors.select("vector", "labels", "weight", "fold").checkpoint()
-
-    def learn(target: Target) -> Model:
-        examples = target.with_inputs(vectors).withColumn("label", F.col("labels")[target.label].cast("double"))
-        examples, is_held_out = examples.where("label IS NOT NULL"), F.col("fold") == target.holdout_fold
-        training, folds = examples.where(~is_held_out), set(labelled_folds.get(target.label, ()))
-        if not folds - {target.holdout_fold}:
-            return Model(target, training)
-        start = Start(_mean(training, "label"), 1 - settings.learning_rate) if settings.from_mean else Start()
-        if settings.patience is None or target.holdout_fold not in folds:
-            trees = _estimator(settings, target.seed, settings.max_rounds).fit(training)
-            return Model(target, training, trees, start=start)
-        trees, losses, best = _fit_patiently(training, examples.where(is_held_out), settings, target.seed, start)
-        kept = _first_trees(rows.sparkSession, trees, len(losses) if keep_all_trees else best)
-        return Model(target, training, kept, losses, start)
-
-    return Ensemble(assembler, concurrently(rows.sparkSession, learn, targets))
+    spark, examples = rows.sparkSession, _Examples.of(rows, settings)
+
+    def model_of(number: int) -> Model:
+        target = targets[number]
+        model = stage(number, lambda: examples.learn(target)) if stage else examples.learn(target)
+        return replace(model, training=examples.real(target, model.inputs, model.base).where("NOT held_out"))
+
+    parallel_fits = int(spark.conf.get("spark.aislecast.parallelFits", "16"))
+    return Ensemble(concurrently(spark, model_of, range(len(targets)), parallel_fits))
+
+
+def without_holdout(targets: Sequence[Target], validated: Ensemble) -> list[Target]:
+    """The targets again, to learn from their holdouts too, for the rounds that those holdouts chose."""
+    chosen = zip(targets, validated.models, strict=True)
+    return [replace(target, holdout_fold=None, rounds=max(model.rounds, 1)) for target, model in chosen]
+
+
+def fit_on_all(rows: DataFrame, targets: Sequence[Target], settings: Settings) -> Ensemble:
+    """Let each holdout choose its model's rounds, then learn again from all the rows."""
+    return fit(rows, without_holdout(targets, fit(rows, targets, settings)), settings)
 
 
 def stopping_point(losses: Sequence[float], settings: Settings) -> tuple[int, int] | None:
@@ -193,61 +256,103 @@ def stopping_point(losses: Sequence[float], settings: Settings) -> tuple[int, in
     return None
 
 
-def _mean(rows: DataFrame, value: str) -> float:
-    return rows.selectExpr(f"sum(weight * {value}) / sum(weight)").first()[0]
-
-
-def _assembler(width: int, categories: int) -> PipelineModel:
-    stages, parts = [VectorSizeHint(inputCol="numbers", size=width, handleInvalid="optimistic")], ["numbers"]
-    if categories:
-        stages.append(CountVectorizerModel.from_vocabulary(list(map(str, range(categories))), "categories", "ones"))
-        parts.append("ones")
-    return PipelineModel([*stages, VectorAssembler(inputCols=parts, outputCol="vector")])
-
-
-def _with_vector(rows: DataFrame, assembler: PipelineModel) -> DataFrame:
-    finite = f"if(x IS NULL OR isnan(x), {_MISSING}, greatest(least(x, {_LARGEST}), -{_LARGEST}))"
-    inputs = {"numbers": array_to_vector(F.expr(f"transform(features, x -> {finite})"))}
-    if "categories" in rows.columns:
-        inputs["categories"] = F.array_compact("categories").cast("array<string>")
-    return assembler.transform(rows.withColumns(inputs))
-
-
-def _estimator(settings: Settings, seed: int, rounds: int) -> GBTRegressor | GBTClassifier:
-    return (GBTClassifier if settings.classify else GBTRegressor)(
-        featuresCol="inputs",
-        weightCol="weight",
-        maxIter=rounds,
-        # Spark's gradient of the squared error is twice the residual.
-        stepSize=settings.learning_rate / (1 if settings.classify else 2),
-        maxDepth=settings.depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        subsamplingRate=settings.row_share,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        seed=seed,
-    )
-
-
-def _fit_patiently(
-    training: DataFrame, holdout: DataFrame, settings: Settings, seed: int, start: Start
-) -> tuple[GBTRegressionModel, list[float], int]:
-    """Enough trees for the stopping rule to end, their holdout losses up to that end, and the best round.
-
-    Spark ML can neither wait out bad rounds nor continue a model. But it grows the same trees from the same
-    seed, so a run that proves too short is repeated at twice the length.
-    """
-    rounds = max(2 * settings.patience, 1)
-    while True:
-        trees = _estimator(settings, seed, min(rounds, settings.max_rounds)).fit(training)
-        losses = start.losses(trees, holdout)
-        if stop := stopping_point(losses, settings):
-            return trees, losses[: stop[1]], stop[0]
-        rounds *= 2
-
-
-def _first_trees(spark: SparkSession, model: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The model's first trees as a model. Only the JVM class has a constructor for that."""
-    construct, whole = getattr(spark._jvm, "org.apache.spark.ml.regression.GBTRegressionModel"), model._java_obj
-    shorter = construct(model.uid, whole.trees()[:count], whole.treeWeights()[:count])
-    shorter.setFeaturesCol("inputs").set(shorter.weightCol(), "weight")
-    return GBTRegressionModel(shorter).setFeaturesCol("inputs")
+@dataclass(frozen=True)
+class _Examples:
+    """The rows that all models of a fit share, with the ``weight``, ``total`` and ``largest`` per label and fold."""
+
+    rows: DataFrame
+    settings: Settings
+    width: int
+    categories: int
+    summary: list[Row]
+
+    @staticmethod
+    def of(rows: DataFrame, settings: Settings) -> "_Examples":
+        ones = F.array_max("categories") + 1 if "categories" in rows.columns else F.lit(0)
+        sizes = F.count("*"), F.sum("weight"), F.max(F.size("features")), F.coalesce(F.max(ones), F.lit(0))
+        count, weight, width, categories = rows.agg(*sizes).first()
+        labels = rows.select("fold", "weight", F.posexplode("labels").alias("label", "value")).dropna(subset="value")
+        sums = "sum(weight) AS weight", "sum(weight * value) AS total", "max(abs(value)) AS largest"
+        summary = labels.groupBy("label", "fold").agg(*map(F.expr, sums)).collect()
+        marked = rows.withColumn("ballast", F.lit(0))
+        if count:
+            loaded = settings.ballast.add_to(marked, width, weight) if settings.ballast else marked
+            needed = {"features", "categories", "labels", "weight", "fold", "ballast"}
+            dealt = deal(loaded, count * (width + categories))
+            marked = prepared(dealt, "ballast").select(*sorted(needed.intersection(dealt.columns))).checkpoint()
+        return _Examples(marked, settings, width or 0, categories, sorted(summary))
+
+    def labelled(self, target: Target, inputs: Inputs, base: float = 0.0) -> DataFrame:
+        label = F.col("labels")[target.label].cast("double")
+        return self.rows.where(label.isNotNull() | (F.col("ballast") > 0)).select(
+            inputs.vector().alias("inputs"),
+            (label - base).alias("label"),
+            F.coalesce(F.col("fold") == F.lit(target.holdout_fold), F.lit(False)).alias("held_out"),
+            "weight",
+            "ballast",
+        )
+
+    def real(self, target: Target, inputs: Inputs, base: float) -> DataFrame:
+        return self.labelled(target, inputs, base).where("ballast = 0")
+
+    def learn(self, target: Target) -> Model:
+        settings, inputs = self.settings, Inputs(target.features or range(self.width), self.categories)
+        folds = [fold for fold in self.summary if fold.label == target.label]
+        training = [fold for fold in folds if fold.fold != target.holdout_fold]
+        if not training:
+            return Model(inputs)
+        if len(training) == len(folds):
+            target = replace(target, rounds=target.rounds or settings.max_rounds)
+        # Spark ML draws the rows of tree m from seed + m, so neighbouring seeds would share nearly all their draws.
+        seed = target.seed * 2 * settings.max_rounds
+        if settings.ballast:
+            return self._in_instalments(target, inputs, training, seed)
+        rows, estimator = self.labelled(target, inputs), settings.estimator(seed, target.rounds or settings.max_rounds)
+        if target.rounds:
+            return Model(inputs, estimator.fit(rows.where("NOT held_out")))
+        return Model(inputs, estimator.setValidationIndicatorCol("held_out").fit(rows))
+
+    def _in_instalments(self, target: Target, inputs: Inputs, folds: list[Row], seed: int) -> Model:
+        """Grow from the mean, each time to where the stopping rule would end if the best round so far stayed best.
+
+        At the outset that round is taken to be the one by which the trees can have fitted 95% of the signal.
+        """
+        settings, ballast, spark = self.settings, self.settings.ballast, self.rows.sparkSession
+        inputs = replace(inputs, marks=ballast.marks(inputs.width))
+        # Rounded, so that the order in which Spark added the labels up cannot tip a tie between two splits.
+        mean = float(np.float32(sum(fold.total for fold in folds) / sum(fold.weight for fold in folds)))
+        largest = 2 * max(fold.largest for fold in folds)
+        training = ballast.declare(self.labelled(target, inputs, mean).where("NOT held_out"), inputs.width)
+        trees: list = []
+
+        def grow(rounds: int) -> None:
+            rows, residual = training, F.col("label")
+            if trees:
+                rows, residual = _joined(spark, trees, settings).transform(training), residual - F.col("prediction")
+            residuals = rows.select("inputs", "weight", ballast.label(residual, largest).alias("label"))
+            _, *steps = settings.estimator(seed + len(trees), 1 + rounds).fit(residuals)._java_obj.trees()
+            trees.extend(steps)
+
+        if target.rounds:
+            grow(target.rounds)
+            return Model(inputs, _joined(spark, trees, settings), mean)
+        holdout, losses = self.real(target, inputs, mean).where("held_out"), []
+        while not (stop := stopping_point(losses, settings)):
+            best = int(np.argmin(losses)) + 1 if losses else round(_FIRST_GUESS / settings.learning_rate)
+            needed = best + settings.patience - len(trees)
+            grow(min(max(needed, _LEAST_INSTALMENT), settings.max_rounds - len(trees)))
+            losses = list(_joined(spark, trees, settings).evaluateEachIteration(holdout, "squared"))
+        kept, grown = (_joined(spark, trees[:rounds], settings) for rounds in stop)
+        return Model(inputs, kept, mean, losses[: stop[1]], grown)
+
+
+def _joined(spark: SparkSession, trees: Sequence, settings: Settings) -> GBTRegressionModel:
+    """Trees from several fits as one model. Only the JVM class has a constructor for that."""
+    gateway, package = spark.sparkContext._gateway, "org.apache.spark.ml.regression"
+    members = gateway.new_array(getattr(gateway.jvm, f"{package}.DecisionTreeRegressionModel"), len(trees))
+    members[:] = trees
+    weights = gateway.new_array(gateway.jvm.double, len(trees))
+    getattr(gateway.jvm, "java.util.Arrays").fill(weights, settings.learning_rate / 2)
+    model = getattr(gateway.jvm, f"{package}.GBTRegressionModel")("instalments", members, weights)
+    model.setFeaturesCol("inputs").set(model.weightCol(), "weight")
+    return GBTRegressionModel(model).setFeaturesCol("inputs")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from aislecast.functions import metrics
 from aislecast.functions.scalar import or_zero, to_units
-from aislecast.models.boosting import Target
+from aislecast.models.boosting import Ensemble, Target
 from aislecast.plans.outputs import export_forecast
 from aislecast.sources.schemas import PAIR, PAIR_DAY
+from aislecast.sources.tables import Tables
 from aislecast.sources.workspace import Workspace
-from aislecast.timeline import FORECAST_START, HOLDOUT_START, HORIZON
+from aislecast.timeline import HORIZON
 
 EACH_HORIZON = tuple(Target(horizon) for horizon in range(HORIZON))
 
@@ -21,12 +22,14 @@ def at_anchors(examples: DataFrame, anchors: Sequence[date]) -> DataFrame:
     return examples.where(F.col("anchor").isin(list(anchors)))
 
 
-def for_training(examples: DataFrame, anchors: Sequence[date], holdout: bool = False) -> DataFrame:
-    """The examples at the training anchors as ``fold`` 0 and, if asked, the holdout's as fold 1."""
-    if not holdout:
-        return at_anchors(examples, anchors).withColumn("fold", F.lit(0))
-    fold = (F.col("anchor") == HOLDOUT_START).cast("int")
-    return at_anchors(examples, [*anchors, HOLDOUT_START]).withColumn("fold", fold)
+def for_training(examples: DataFrame, anchors: Sequence[date], holdout: date) -> DataFrame:
+    """The examples at the ``holdout`` anchor as ``fold`` 1, and those at the other training anchors as fold 0."""
+    return at_anchors(examples, [*anchors, holdout]).withColumn("fold", (F.col("anchor") == holdout).cast("int"))
+
+
+def report_rounds(out: Workspace, ensemble: Ensemble, name: str = "rounds") -> None:
+    """Report how many rounds the data chose for each model."""
+    out.report(name, [model.rounds for model in ensemble.models])
 
 
 def by_day(predicted: DataFrame) -> DataFrame:
@@ -43,19 +46,19 @@ def by_day(predicted: DataFrame) -> DataFrame:
 
 def onto_future(future: DataFrame, days: DataFrame, ceiling: float = 1000.0) -> DataFrame:
     """Every future row with ``predicted`` and the forecast ``unit_sales``, 0 where there is none."""
-    forecast = days.where(F.col("salesdate") >= FORECAST_START).select(*PAIR_DAY, "pred_log")
-    matched = future.join(forecast, PAIR_DAY, "left")
+    matched = future.join(days.select(*PAIR_DAY, "pred_log"), PAIR_DAY, "left")
     return matched.withColumns(
         {"predicted": F.isnotnull("pred_log"), "unit_sales": to_units(or_zero("pred_log"), ceiling)}
     ).drop("pred_log")
 
 
-def deliver_with_holdout(out: Workspace, days: DataFrame, future: DataFrame) -> DataFrame:
+def deliver_with_holdout(tables: Tables, out: Workspace, days: DataFrame) -> DataFrame:
     """Store holdout and forecast days together, report the holdout's error, and export both."""
     stored = out.store("predictions", days.withColumn("unit_sales", to_units("pred_log")))
-    holdout = stored.where(F.col("salesdate") < FORECAST_START)
+    is_future = F.col("salesdate") >= tables.cycle.origin
+    holdout = stored.where(~is_future)
     mse = metrics.weighted_mse(F.col("pred_log"), F.col("actual_log"), F.col("weight"))
     out.report("holdout", holdout.agg(mse.alias("weighted_mse"), F.sqrt(mse).alias("nwrmsle")).first().asDict())
     out.export("holdout_predictions", holdout.select(*PAIR_DAY, "unit_sales"), decimals=4)
-    export_forecast(out, onto_future(future, stored), gzip=False)
+    export_forecast(out, onto_future(tables.read("future_days"), stored.where(is_future)), gzip=False)
     return stored.drop("weight", "actual_log")

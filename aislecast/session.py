@@ -70,11 +70,13 @@ def ship_package(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(path)
 
 
-def concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+def concurrently[T, R](
+    spark: SparkSession, action: Callable[[T], R], items: Iterable[T], limit: int = _CONCURRENT_ACTIONS
+) -> list[R]:
     """Run ``action`` on a handful of items at once, so that their Spark jobs share the cluster.
 
     The jobs inherit the caller's job group and tags, and are therefore cancelled with it.
     """
-    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(limit) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in pending]

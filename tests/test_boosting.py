@@ -1,6 +1,5 @@
 """Boosting of many targets, against worked-out cases and held-out rows."""
 
-import inspect
 from dataclasses import replace
 
 import numpy as np
@@ -9,13 +8,13 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from aislecast.jobs import catalogue
 from aislecast.models import blocks, boosting
-from aislecast.models.boosting import Settings, Target
-from aislecast.plans.main_model import DAILY_TREES
-from aislecast.plans.tree_variants import GENTLE
+from aislecast.models.boosting import Ensemble, Settings, Target
+from aislecast.models.store import ModelStore
 from aislecast.sources.files import materialize
+from aislecast.sources.workspace import Workspace
 
 ROWS = 4000
 RANDOM = np.random.default_rng(0)
@@ -51,20 +50,33 @@ def squared_error(predicted: np.ndarray, part: np.ndarray) -> float:
     return np.average((predicted - LABEL)[part] ** 2, weights=WEIGHT[part])
 
 
-@pytest.mark.parametrize(("rate", "from_mean"), [(0.02, False), (0.1, True)])
-def test_each_round_shrinks_the_residual_by_the_learning_rate(spark, rate, from_mean):
+SIGNS = np.array([[1, 1], [1, -1], [-1, 1], [-1, -1]] * (ROWS // 4), float)
+
+
+def test_each_round_shrinks_the_residual_by_the_learning_rate(spark):
     """The first stump settles the larger of two effects. All later ones work on the other."""
-    signs = np.array([[1, 1], [1, -1], [-1, 1], [-1, -1]] * (ROWS // 4), float)
-    rows = table(spark, signs, signs @ [[3], [1]], weight=np.ones(ROWS), fold=np.zeros(ROWS, np.int32))
-    settings = Settings(learning_rate=rate, max_rounds=6, depth=1, row_share=1, feature_share=1, from_mean=from_mean)
+    rows = table(spark, SIGNS, SIGNS @ [[3], [1]], weight=np.ones(ROWS), fold=np.zeros(ROWS, np.int32))
+    settings = Settings(learning_rate=0.02, max_rounds=6, leaves=2, row_share=1, feature_share=1)
     ensemble = boosting.fit(rows, [Target(0)], settings)
-    small = (1 - rate) ** (2 * np.arange(6))
-    large = 9 * (1 - rate) ** 2 * small * from_mean
-    left, (model,) = small[-1] + large[-1], ensemble.models
-    assert model.training_losses() == pytest.approx(small + large)
-    assert np.mean((predictions(ensemble, rows)[:, 0] - signs @ [3, 1]) ** 2) == pytest.approx(left)
-    if not from_mean:
-        assert dict(model.ranking(["large", "small"]))["large"] == pytest.approx(9 / (10 - left))
+    losses, (model,) = 0.98 ** (2 * np.arange(6)), ensemble.models
+    assert model.training_losses() == pytest.approx(losses)
+    assert np.mean((predictions(ensemble, rows)[:, 0] - SIGNS @ [3, 1]) ** 2) == pytest.approx(losses[-1])
+    assert dict(model.ranking(["large", "small"]))["large"] == pytest.approx(9 / (10 - losses[-1]))
+
+
+@pytest.mark.parametrize("leaves", [4, 31, 1024])
+def test_instalments_add_up_to_plain_boosting_from_the_mean(spark, leaves, monkeypatch):
+    """Every tree fits the residual exactly, so each of the three instalments must go on shrinking it by a tenth."""
+    monkeypatch.setattr(boosting, "_LEAST_INSTALMENT", 2)
+    monkeypatch.setattr(boosting, "_FIRST_GUESS", 0)
+    fold = (np.arange(ROWS) < 400).astype(np.int32)
+    rows = table(spark, SIGNS, 50 + SIGNS @ [[3], [1]], weight=np.ones(ROWS), fold=fold)
+    ensemble = boosting.fit(rows, [Target(0)], Settings(0.1, 6, leaves, patience=1, row_share=1, feature_share=1))
+    losses, (model,) = 10 * 0.81 ** np.arange(1, 7), ensemble.models
+    assert model.holdout_losses == pytest.approx(losses, rel=1e-4)
+    assert model.training_losses() == pytest.approx(losses, rel=1e-4)
+    assert predictions(ensemble, rows)[:, 0] == pytest.approx(50 + SIGNS @ [3, 1] * (1 - 0.9**6), abs=1e-3)
+    assert dict(model.ranking(["large", "small"]))["large"] == pytest.approx(0.9, rel=1e-4)
 
 
 def test_each_model_keeps_to_its_own_seed_features_and_rows(rows):
@@ -83,12 +95,31 @@ def test_each_model_keeps_to_its_own_seed_features_and_rows(rows):
 
 
 def test_a_patient_model_keeps_the_trees_up_to_its_best_round(rows):
-    settings = replace(QUICK, max_rounds=7, patience=2)
+    settings = replace(QUICK, learning_rate=0.3, max_rounds=7, patience=2)
     improving, overfitting = boosting.fit(rows, [Target(0), Target(5)], settings).models
     assert improving.rounds == len(improving.holdout_losses) == 7
+    assert improving.holdout_losses[0] > 0.7**2 * 0.95 * LABEL.var()
     assert overfitting.rounds == np.argmin(overfitting.holdout_losses) + 1 == len(overfitting.holdout_losses) - 2
 
 
+def test_without_a_patience_one_fit_ends_before_the_first_round_without_gain(rows):
+    settings = replace(QUICK, max_rounds=5000)
+    signal, constant, noise = boosting.fit(rows, [Target(0), Target(3), Target(5)], settings).models
+    assert constant.rounds == 1 and noise.rounds < signal.rounds < 50
+    (longer,) = boosting.fit(rows, [Target(0, rounds=signal.rounds + 1)], settings).models
+    columns = {"inputs": longer.inputs.vector(), "label": F.col("labels")[0]}
+    holdout = boosting.prepared(rows.where("fold = 1")).withColumns(columns)
+    falls = np.diff(longer.trees.evaluateEachIteration(holdout, "squared")) < 0
+    assert falls.tolist() == [True] * (signal.rounds - 1) + [False]
+
+
+def test_the_holdout_chooses_the_rounds_and_is_then_learned_from(rows):
+    settings = replace(QUICK, max_rounds=500)
+    (validated,), (final,) = (fit(rows, [Target(5)], settings).models for fit in (boosting.fit, boosting.fit_on_all))
+    assert final.rounds == validated.rounds
+    assert (validated.training.count(), final.training.count()) == ((~HELD_OUT).sum(), ROWS)
+
+
 def test_a_classifier_learns_from_one_hot_positions(spark):
     positions = [[n % 7, None if n % 5 else 7] for n in range(ROWS)]
     is_event = np.arange(ROWS) % 7 == 3
@@ -118,16 +149,49 @@ def test_stopping_keeps_the_earliest_best_round(losses):
     assert boosting.stopping_point(losses[: last - 1], settings) is None
 
 
-def default_rounds(job: str) -> int:
-    return inspect.signature(catalogue()[job]).parameters["rounds"].default
-
-
-@pytest.mark.parametrize("job", ["feature_block_trials", "reload_model_forecast", "score_validation_runs"])
-def test_jobs_on_the_daily_model_default_to_the_model_that_ships(job):
-    assert default_rounds(job) == default_rounds("boosted_daily_forecast") > DAILY_TREES.patience
-
-
-@pytest.mark.parametrize("job", ["wide_feature_forecast", "seed_bagged_forecast", "class_promo_forecast"])
-def test_jobs_with_small_steps_default_to_enough_of_them_to_fit_the_residual(job):
-    assert (1 - GENTLE.learning_rate) ** (default_rounds(job) - 1) < 0.01
-    assert default_rounds(job) > GENTLE.patience
+def test_eighty_models_score_in_order_with_plans_no_deeper_than_for_eight(rows, monkeypatch):
+    (model,) = boosting.fit(rows, [Target(0, rounds=2)], QUICK).models
+    stored = []
+    monkeypatch.setattr(boosting, "materialize", lambda frame: stored.append(frame) or materialize(frame))
+
+    def deepest_plan(count: int) -> int:
+        scored = Ensemble([replace(model, base=float(number)) for number in range(count)]).predict(rows)
+        values = np.stack(scored.toPandas().prediction)
+        np.testing.assert_allclose(values - values[:, :1], np.tile(np.arange(count), (ROWS, 1)))
+        return max(plan_depth(frame._jdf.queryExecution().analyzed()) for frame in [scored, *stored])
+
+    assert deepest_plan(8) == deepest_plan(80) < 25
+
+
+def plan_depth(plan) -> int:
+    children = plan.children()
+    return 1 + max((plan_depth(children.apply(at)) for at in range(children.size())), default=0)
+
+
+def test_a_restart_learns_only_the_missing_models_and_stored_ones_find_their_features_by_name(spark, rows, tmp_path):
+    out, learned = Workspace(spark, tmp_path), []
+    store, settings = ModelStore(out, "trial", NAMES), replace(QUICK, patience=2)
+    targets = [Target(0), Target(1, features=[0, 2, 4]), Target(4)]
+
+    def stop_at_the_second(number, learn):
+        if number == 1:
+            learn().trees.save(out.next_version("models", "trial_1"))
+            raise OSError("stopped between a model's trees and its record")
+        return store.stage(number, learn)
+
+    def note_what_is_learned(number, learn):
+        return store.stage(number, lambda: learned.append(number) or learn())
+
+    with pytest.raises(OSError):
+        boosting.fit(rows, targets, settings, stop_at_the_second)
+    with pytest.raises(ValueError, match="trial_1"):
+        store.load_all(3)
+    resumed = boosting.fit(rows, targets, settings, note_what_is_learned)
+    assert learned == [1]
+    assert out.last_report("trial_1")["features"] == ["a", "c", "e"]
+    loaded = ModelStore(out, "trial", NAMES[::-1]).load_all(3)
+    predicted = predictions(loaded, rows.withColumn("features", F.reverse("features")))
+    assert predicted == pytest.approx(predictions(resumed, rows))
+    assert out.last_report("trial_0")["val_loss"] == pytest.approx(squared_error(predicted[:, 0], HELD_OUT))
+    with pytest.raises(ValueError, match="needs the features"):
+        ModelStore(out, "trial", NAMES[1:]).load(0)
