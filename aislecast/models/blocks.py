@@ -25,13 +25,18 @@ def as_matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(len(column), -1)
 
 
+def keys_of(rows: DataFrame) -> list[str]:
+    """The columns that tell rows apart, as opposed to their measurements."""
+    return [field.name for field in rows.schema if not isinstance(field.dataType, ArrayType | FractionalType)]
+
+
 def deal(rows: DataFrame, values: int) -> DataFrame:
     """Spread rows that hold ``values`` numbers over partitions of a fixed size, in an order that their keys decide.
 
     Training draws at random per partition. This way a model depends on the rows and its seed, and not on the
     number of cores or the layout of the files.
     """
-    keys = [field.name for field in rows.schema if not isinstance(field.dataType, ArrayType | FractionalType)]
+    keys = keys_of(rows)
     return rows.repartition(max(ceil(values / _VALUES_PER_PARTITION), 1), *keys).sortWithinPartitions(F.xxhash64(*keys))
 
 
@@ -71,13 +76,16 @@ def with_prediction(
 ) -> DataFrame:
     """Replace the ``inputs`` columns by ``prediction``, an array of each row's model outputs."""
     ship_package(rows.sparkSession)
+    schema = predicted_schema(rows, inputs)
+    return rows.mapInArrow(lambda batches: (predicted(batch, predict(batch), schema) for batch in batches), schema)
+
+
+def predicted_schema(rows: DataFrame, inputs: Sequence[str]) -> StructType:
     kept = [field for field in rows.schema if field.name not in inputs]
-    names = [field.name for field in kept]
+    return StructType([*kept, StructField("prediction", ArrayType(DoubleType()))])
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            outputs = predict(batch).astype(np.float64)
-            lists = pa.FixedSizeListArray.from_arrays(outputs.ravel(), outputs.shape[1]).cast(pa.list_(pa.float64()))
-            yield batch.select(names).append_column("prediction", lists)
 
-    return rows.mapInArrow(apply, StructType([*kept, StructField("prediction", ArrayType(DoubleType()))]))
+def predicted(batch: pa.RecordBatch, outputs: np.ndarray, schema: StructType) -> pa.RecordBatch:
+    """A batch in the ``predicted_schema``, given the matrix of its rows' outputs."""
+    lists = pa.FixedSizeListArray.from_arrays(outputs.astype(np.float64).ravel(), outputs.shape[1])
+    return batch.select(schema.names[:-1]).append_column("prediction", lists.cast(pa.list_(pa.float64())))

@@ -7,7 +7,7 @@ by ``GROUP``: its grain and the attributes' values as text, ``key_b`` being '' f
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislecast.functions.scalar import log_units
@@ -39,6 +39,12 @@ def to_groups(rows: DataFrame, grains: Sequence[str], keep: Sequence[str]) -> Da
     return stacked.dropna(subset=["key_a", "key_b"])
 
 
+def group_key(grain: str | None = None) -> Column:
+    """A 64-bit key for a row's ``GROUP``, or for its group at ``grain``; null if it lacks an attribute."""
+    name, key_a, key_b = GROUP if grain is None else (f"'{grain}'", *_keys(grain))
+    return F.expr(f"if({key_a} IS NULL OR {key_b} IS NULL, NULL, xxhash64({name}, {key_a}, {key_b}))")
+
+
 def daily_totals(days: DataFrame, grains: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Sum the measures of one row per pair and day to every group's days, at all grains at once.
 

@@ -48,13 +48,13 @@ def page_traffic_forecast(
     *,
     days: int = 64,
     seed: int = 0,
-    passes: int = 12,
+    passes: int | None = None,
 ) -> DataFrame:
     """Forecast every page's daily visits with one network learned across all pages.
 
     It minimises the absolute error of log visits, which is close to the symmetric percentage error that
     the job reports for the last ``days`` days of the history; those predictions are stored as ``backtest``.
-    It trains for at most ``passes``. A page never observed is forecast at 0.
+    It trains until that error no longer falls, or for at most ``passes``. A page never observed is forecast at 0.
     """
     out = Workspace(spark, output_dir)
     inputs, categories = pages.network_inputs(Tables(spark, data_dir).read("page_visits"))
