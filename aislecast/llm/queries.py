@@ -10,10 +10,13 @@ from aislecast.llm import warc
 from aislecast.llm.exact_dedup import find_exact_duplicates
 from aislecast.llm.jaccard_join import find_near_duplicates
 from aislecast.llm.language_model import score_documents
+from aislecast.llm.merkle import build_manifest
 from aislecast.llm.mixing import mix_sources
 from aislecast.llm.packing import cut_into_pieces, pack_pieces
+from aislecast.llm.periodic_runs import find_runs
 from aislecast.llm.quality import fit_quality_model, judge_quality
 from aislecast.llm.rows import text_bytes, word_count
+from aislecast.llm.secret_scan import PATTERNS, find_secrets
 from aislecast.llm.staging import stage
 from aislecast.llm.suffix_dedup import remove_repeats
 from aislecast.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -124,6 +127,50 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_documents(read_table(spark, data_dir, "documents"))
 
 
+def audit_summary(docs: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Whether each ``delivered`` document is what the manifest of ``docs`` recorded, with a digest of its proof."""
+    siblings = F.expr("array_join(flatten(transform(proof, step -> step.before || step.after)), '')")
+    audit = build_manifest(docs, arity=3).verify(delivered).withColumn("proof_sha256", F.sha2(siblings, 256))
+    return audit.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets by pattern, counted and digested, and all its spans, those found by entropy included."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    kinds = [pattern.kind for pattern in PATTERNS]
+    return find_secrets(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its most repetitive one, and digests of the runs and the kept words."""
+    runs = F.col("runs")
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        return F.when(run.length * best.period > best.length * run.period, run).otherwise(best)
+
+    lines = F.transform(runs, lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    found = find_runs(docs.select("doc_id", "text"), min_length=24, min_repeats=3)
+    return found.withColumn("best", F.aggregate(runs, F.get(runs, 0), more_repetitive)).select(
+        "doc_id",
+        F.size(runs).cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def rotating_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources in the order of their code points, null last."""
     sources = with_position(docs.select("source").distinct(), [F.asc_nulls_last("source")])
