@@ -38,6 +38,8 @@ _LEAST_INSTALMENT = 8
 _FIRST_GUESS = 3
 # Each model adds a few levels to a scoring plan, and analysis slows down sharply with a plan's depth.
 _MODELS_PER_BRANCH = 4
+# Every task carries the lineage of the residuals, which grows with each tree until the next checkpoint.
+_TREES_PER_CHECKPOINT = 4
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,7 @@ class Settings:
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.feature_share)),
             validationTol=_LEAST_GAIN,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=seed,
         )
 
@@ -115,7 +118,7 @@ class Inputs:
         return len(self.positions) + self.categories
 
     def vector(self) -> Column:
-        """The vector of a row whose ``features`` went through ``prepared``. Every task of a fit carries this plan."""
+        """The vector of a row whose ``features`` went through ``prepared``."""
         places = array(str(position + 1) for position in [*self.positions, *[-1] * self.marks])
         values = f"transform({places}, place -> features[place])"
         if not self.categories:
@@ -309,8 +312,8 @@ class _Examples:
             return self._in_instalments(target, inputs, training, seed)
         rows, estimator = self.labelled(target, inputs), settings.estimator(seed, target.rounds or settings.max_rounds)
         if target.rounds:
-            return Model(inputs, estimator.fit(rows.where("NOT held_out")))
-        return Model(inputs, estimator.setValidationIndicatorCol("held_out").fit(rows))
+            return Model(inputs, _fitted(estimator, rows.where("NOT held_out")))
+        return Model(inputs, _fitted(estimator.setValidationIndicatorCol("held_out"), rows))
 
     def _in_instalments(self, target: Target, inputs: Inputs, folds: list[Row], seed: int) -> Model:
         """Grow from the mean, each time to where the stopping rule would end if the best round so far stayed best.
@@ -330,7 +333,7 @@ class _Examples:
             if trees:
                 rows, residual = _joined(spark, trees, settings).transform(training), residual - F.col("prediction")
             residuals = rows.select("inputs", "weight", ballast.label(residual, largest).alias("label"))
-            _, *steps = settings.estimator(seed + len(trees), 1 + rounds).fit(residuals)._java_obj.trees()
+            _, *steps = _fitted(settings.estimator(seed + len(trees), 1 + rounds), residuals)._java_obj.trees()
             trees.extend(steps)
 
         if target.rounds:
@@ -346,6 +349,11 @@ class _Examples:
         return Model(inputs, kept, mean, losses[: stop[1]], grown)
 
 
+def _fitted(estimator: GBTRegressor | GBTClassifier, rows: DataFrame) -> GBTRegressionModel | GBTClassificationModel:
+    """Fit on a checkpoint. Spark ML reads its input four times, and ships the input's plan with every tree level."""
+    return estimator.fit(rows.checkpoint())
+
+
 def _joined(spark: SparkSession, trees: Sequence, settings: Settings) -> GBTRegressionModel:
     """Trees from several fits as one model. Only the JVM class has a constructor for that."""
     gateway, package = spark.sparkContext._gateway, "org.apache.spark.ml.regression"
