@@ -78,7 +78,11 @@ def pack_pieces(pieces: DataFrame, *, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: the concatenated ``ids``, and the ``doc_ids`` and ``offsets`` that attention masks need."""
+    """Per ``sequence_id``: the concatenated ``ids``, and the ``doc_ids`` and ``offsets`` that attention masks need.
+
+    ``placed`` comes from ``pack_pieces``, so no sequence exceeds its capacity and no two pieces share an offset.
+    Repeated and null ids are listed like any others. An empty table gives no rows. Other columns are ignored.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece)).alias("ids")
     marks = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")

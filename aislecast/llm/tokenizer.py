@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable
 from functools import cache, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import tiktoken
@@ -18,14 +19,13 @@ _BYTE_LEVEL_SPLIT = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}
 def load_encoder(definition: str) -> Encoder:
     """A function from a text to its ids, built once per Python worker.
 
-    No special tokens are added, and their spelling inside a text is ordinary text. A plain byte-level BPE
-    runs on ``tiktoken``, which gives the same ids about seven times as fast.
+    No special tokens are added, but one that a text spells out gets its own id, as in ``tokenizers``. A plain
+    byte-level BPE runs on ``tiktoken``, which gives the same ids about seven times as fast.
     """
 
     @cache
     def tokenizer() -> Tokenizer:
         loaded = Tokenizer.from_str(definition)
-        loaded.encode_special_tokens = True
         loaded.no_truncation()
         loaded.no_padding()
         return loaded
@@ -35,21 +35,31 @@ def load_encoder(definition: str) -> Encoder:
 
     def encode_bytes(text: str) -> np.ndarray:
         try:
-            return merger.encode_to_numpy(text, disallowed_special=())
+            return merger.encode_to_numpy(text, allowed_special="all")
         except ValueError:
             # Its pattern matcher runs out of stack on about a million white-space characters in a row.
             return encode(text)
 
-    ranks = _byte_ranks(json.loads(definition))
-    if ranks is None:
+    parsed = json.loads(definition)
+    ranks, added = _byte_ranks(parsed), _literal_tokens(parsed["added_tokens"])
+    if ranks is None or added is None:
         return encode
-    merger = tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    merger = tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added)
     return encode_bytes
 
 
+def _literal_tokens(added: list[dict]) -> dict[str, int] | None:
+    """The added tokens' ids, if each matches just its own spelling, and no two can match at the same place."""
+    ids = {token["content"]: token["id"] for token in added}
+    has_options = any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
+    in_one_pass = len({token["normalized"] for token in added}) <= 1
+    are_nested = any(longer.startswith(shorter) for shorter, longer in pairwise(sorted(ids)))
+    return ids if in_one_pass and not has_options and not are_nested else None
+
+
 def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
     """Each token's bytes and id, if the tokenizer is a plain byte-level BPE whose ids follow its order of merges."""
-    model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     is_plain = (
         "merges" in model
         and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
@@ -57,7 +67,6 @@ def _byte_ranks(definition: dict) -> dict[bytes, int] | None:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and all(token["special"] for token in added)
     )
     if not is_plain:
         return None

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from aislecast.llm.bin_plan import best_fit, fix_dominant_bins, plan_bins
 from aislecast.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
@@ -65,7 +65,6 @@ def test_bins_of_one_two_and_three_are_fixed_at_any_count():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoders_give_the_tokenizers_ids(name):
     encode, tokenizer = load_encoder(tokenizer_file(name).read_text()), Tokenizer.from_file(str(tokenizer_file(name)))
-    tokenizer.encode_special_tokens = True
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.text(max_size=5) | st.sampled_from([" ", "\n", "'s", "<|endoftext|>", "the", "aaaa", "12"])))
@@ -76,6 +75,16 @@ def test_encoders_give_the_tokenizers_ids(name):
     compare()
 
 
+@pytest.mark.parametrize(
+    "added", [[], ["<|end"], [AddedToken("<mask>", lstrip=True)], [AddedToken("part", single_word=True)]], ids=str
+)
+def test_a_spelt_out_token_gets_its_own_id(added):
+    tokenizer, text = Tokenizer.from_file(str(tokenizer_file())), "first part <|endoftext|> second parts <mask> <|end"
+    tokenizer.add_special_tokens(added)
+    ids = load_encoder(tokenizer.to_str())(text).tolist()
+    assert 50256 in ids and ids == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_million_spaces_can_be_encoded():
     assert len(load_encoder(tokenizer_file().read_text())(" " * 1_100_000 + "a")) == 1_100_000
 
@@ -99,6 +108,7 @@ def test_sequences_hold_every_document_whole(spark):
 
 
 def test_empty_table_and_oversized_pieces(spark):
-    assert pack_pieces(cut_into_pieces(documents(spark, []), str(tokenizer_file()), end_id=0)).count() == 0
+    placed = pack_pieces(cut_into_pieces(documents(spark, []), str(tokenizer_file()), end_id=0))
+    assert placed.count() == assemble_sequences(placed).count() == 0
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(spark.createDataFrame([(9,), (None,), (8,)], "length long"), capacity=8)
