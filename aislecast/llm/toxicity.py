@@ -1,49 +1,40 @@
 """Toxicity scores from a lexicon that also catches misspellings, and tells abuse from quotation.
 
 The lexicon is learnt from labelled documents. Every word of a text is looked up in it through a Levenshtein
-automaton. A hit counts by its term's weight, and by the words around it: more if it is aimed at the reader,
-much less if it is quoted or reported. A logistic model turns the sum into a probability. Scoring needs no shuffle.
+automaton. A hit adds its term's weight to the evidence for its context: plain, aimed at the reader, reported or
+quoted. A logistic model, which fits a weight to each context, turns these sums into a probability. Scoring needs no
+shuffle.
 """
 
 import math
-import re
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 from aislecast.llm.fuzzy_trie import FuzzyTrie
 from aislecast.llm.learning import distinct_sample, fit_logistic, logistic
 from aislecast.llm.rows import text_bytes, unwrap, wrap
+from aislecast.llm.speech_context import CONTEXTS, LETTERS, context_of
 from aislecast.llm.staging import Keep, scratch
 from aislecast.session import ship_package
 
-# Letters and digits, with single masking signs inside, as in "id*ot".
-_WORD = re.compile(r"[^\W_]+(?:[*@$!][^\W_]+)*")
-_OPENS_QUOTE = re.compile(r"""[(\[]?["'“‘„«»]""")
-_CLOSES_QUOTE = re.compile(r"""["'”’“»«]\W{0,3}$""")
-# Words of reported speech and of direct address, in English, German, French and Spanish.
-_REPORTING = frozenset(
-    "said says wrote called quote quoted word term insult slur sagte schrieb nannte wort écrit mot dijo palabra".split()
-)
-_ADDRESSING = frozenset("you your yourself dich dein deine toi vous tú eres usted".split())
-_WINDOW = 8
-_QUOTED, _REPORTED, _ADDRESSED, _MISSPELT = 0.25, 0.4, 1.5, 0.8
-
+# The most that a misspelt term weighs, as a share of the term itself.
+_MISSPELT = 0.8
 # What a word needs to become a term: its share of toxic documents, and the log-likelihood ratio against chance.
 _LEAST_PRECISION, _LEAST_SURPRISE = 0.8, 6.0
 # Near copies agree in a band of two MinHashes of their word triples, and have this share of their words in common.
 _BANDS, _LEAST_OVERLAP = 32, 0.5
 _MIXERS = np.array([xxh3_64_intdigest(bytes([n])) | 1 for n in range(2 * _BANDS)], np.uint64)
-_LONGEST_TERM = 64
-_CANDIDATES_PER_TERM = 50
-# Before any label is seen, one insult aimed at the reader makes a short text toxic, and a quoted one does not.
-_PRIOR_WEIGHTS = (-4.0, 3.0, 2.0)
+# Before any label is seen, one insult makes a short text toxic, unless it is reported or quoted. See ``_features``.
+_PRIOR_WEIGHTS = (-4.0, 3.0, 2.0, 2.0, 2.0, 1.5)
 
 
 @dataclass(frozen=True)
@@ -59,17 +50,19 @@ class Lexicon:
         return FuzzyTrie(self.terms, self.max_edits)
 
     def assess(self, text: str) -> dict:
-        """A text's ``evidence`` of abuse, its ``n_tokens``, and the distinct ``terms`` that it holds."""
+        """A text's ``evidence`` in each context, its ``n_tokens``, and the distinct ``terms`` that it holds."""
         tokens = text.lower().split()
         hits = [(place, *hit) for place, hit in enumerate(map(self._look_up, tokens)) if hit]
-        evidence = sum(weight * context_score(tokens, place) for place, weight, _ in hits)
+        evidence = dict.fromkeys(CONTEXTS, 0.0)
+        for place, weight, _ in hits:
+            evidence[context_of(tokens, place)] += weight
         return {"evidence": evidence, "n_tokens": len(tokens), "terms": sorted({term for _, _, term in hits})}
 
     @cached_property
     def _look_up(self) -> Callable[[str], tuple[float, str] | None]:
         @lru_cache(maxsize=2**17)
         def heaviest_hit(token: str) -> tuple[float, str] | None:
-            matches = [self.trie.nearest(word) for word in _WORD.findall(token) if word not in self.harmless]
+            matches = [self.trie.nearest(word) for word in LETTERS.findall(token) if word not in self.harmless]
             if not any(matches):
                 return None
             return max((self.terms[term][edits > 0], term) for edits, term in filter(None, matches))
@@ -87,33 +80,21 @@ class ToxicityModel:
     weights: tuple[float, ...] = _PRIOR_WEIGHTS
 
 
-def context_score(tokens: Sequence[str], place: int) -> float:
-    """How far the window around a hit speaks for abuse: 1 if it is neutral."""
-    before, after = tokens[max(place - _WINDOW, 0) : place + 1], tokens[place : place + _WINDOW + 1]
-    is_open = False
-    for token in before[:-1]:
-        is_open = _is_open_after(token, is_open)
-    is_quoted = (is_open or _OPENS_QUOTE.match(tokens[place])) and any(map(_CLOSES_QUOTE.search, after))
-    is_reported = not _REPORTING.isdisjoint(_WORD.findall(" ".join(before)))
-    if is_quoted or is_reported:
-        return (_QUOTED if is_quoted else 1) * (_REPORTED if is_reported else 1)
-    return 1.0 if _ADDRESSING.isdisjoint(_WORD.findall(" ".join([*before, *after]))) else _ADDRESSED
-
-
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     *,
     seed_terms: Sequence[str] = (),
     max_labels: int = 50_000,
-    max_terms: int = 2000,
     max_edits: int = 1,
+    max_bytes: int = 2**20,
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from a sample of at most ``max_labels`` distinct texts; see ``distinct_sample``.
 
     Copies are no further evidence: a text counts once, and so does each word in a group of near copies.
-    The lexicon holds ``seed_terms`` and at most ``max_terms`` learnt words. A lexicon flatters the texts that
-    it came from, so the probabilities are calibrated on a quarter of the sample with one learnt from the rest.
+    The lexicon holds ``seed_terms`` and every word with evidence enough. It is never cut short: if its terms or its
+    harmless words exceed ``max_bytes``, that is an error. A lexicon flatters the texts that it came from, so the
+    weights of the contexts are fitted on a quarter of the sample, with one learnt from the rest.
     """
     ship_package(docs.sparkSession)
 
@@ -126,15 +107,16 @@ def fit_toxicity_model(
         drawn = distinct_sample(docs, labels, "toxic", max_labels).withColumn("sketch", sketch(text_bytes()))
         texts = keep(drawn.select("digest", "label", "text", "sketch.*"))
         sample, is_spare = _discount_near_copies(texts, keep), F.pmod("digest", F.lit(4)) == 0
-        trial = _learn_lexicon(sample.where(~is_spare), seed_terms, max_terms, max_edits, keep)
+        learn = partial(_learn_lexicon, seed_terms=seed_terms, max_edits=max_edits, max_bytes=max_bytes, keep=keep)
+        trial = learn(sample.where(~is_spare))
         originals = sample.where(is_spare & ~F.col("is_copy")).select("label", "text")
         spare = keep(_assess(originals, trial).select("row.label", "evidence", "n_tokens"))
         weights = fit_logistic(spare, _features(), F.col("label"), _PRIOR_WEIGHTS, pull=1.0)
-        return ToxicityModel(_learn_lexicon(sample, seed_terms, max_terms, max_edits, keep), weights)
+        return ToxicityModel(learn(sample), weights)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the ``score`` from 0 to 1, the ``evidence`` behind it and the lexicon's ``terms`` that were found.
+    """Add the ``score`` from 0 to 1, the ``evidence`` by context and the lexicon's ``terms`` that were found.
 
     Each row is scored by its whole text alone, so repeated rows and null ids need no care. A null or empty
     text scores like any text without a hit. An empty table gives no rows. Input columns named like an output
@@ -145,27 +127,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return unwrap(scored, "score", "evidence", "terms")
 
 
-def _is_open_after(token: str, is_open: bool) -> bool:
-    if not is_open and (mark := _OPENS_QUOTE.match(token)):
-        return not _CLOSES_QUOTE.search(token, mark.end())
-    return is_open and not _CLOSES_QUOTE.search(token)
-
-
 def _decode(text: pa.BinaryScalar) -> str:
     return text.as_py().decode(errors="replace")
 
 
 def _features() -> list[Column]:
-    """The evidence in all, and per hundred words."""
-    return [F.log1p("evidence"), F.log1p(100 * F.col("evidence") / (F.col("n_tokens") + 10))]
+    """The writer's own insults, in all and per hundred words; then those addressed, reported and quoted."""
+    own = F.col("evidence.plain") + F.col("evidence.addressed")
+    amounts = own, 100 * own / (F.col("n_tokens") + 10), *(F.col(f"evidence.{context}") for context in CONTEXTS[1:])
+    return list(map(F.log1p, amounts))
 
 
 def _assess(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    evidence = pa.struct(dict.fromkeys(CONTEXTS, pa.float64()))
+    fields = pa.struct({"evidence": evidence, "n_tokens": pa.int64(), "terms": pa.list_(pa.string())})
 
-    @F.arrow_udf("evidence double, n_tokens long, terms array<string>")
+    @F.arrow_udf(from_arrow_type(fields))
     def assess(texts: pa.Array) -> pa.Array:
-        fields = pa.struct({"evidence": pa.float64(), "n_tokens": pa.int64(), "terms": pa.list_(pa.string())})
         return pa.array([shared.value.assess(_decode(text)) for text in texts], fields)
 
     return wrap(docs, found=assess(text_bytes())).select("row", "found.*")
@@ -173,7 +152,7 @@ def _assess(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def _sketch(text: str) -> dict:
     """A text's distinct ``words``, and the ``bands`` by which its near copies find it."""
-    words = _WORD.findall(text.lower())
+    words = LETTERS.findall(text.lower())
     if len(words) < 3:
         return {"words": list(set(words)), "bands": []}
     hashes = np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
@@ -199,17 +178,17 @@ def _discount_near_copies(texts: DataFrame, keep: Keep) -> DataFrame:
     return originals.withColumn("is_copy", F.lit(False)).unionByName(added, allowMissingColumns=True)
 
 
-def _learn_lexicon(sample: DataFrame, seed_terms: Sequence[str], max_terms: int, max_edits: int, keep: Keep) -> Lexicon:
+def _learn_lexicon(sample: DataFrame, seed_terms: Sequence[str], max_edits: int, max_bytes: int, keep: Keep) -> Lexicon:
     """Pick the terms, then try them on the clean documents' words.
 
     Those that come close to a term are harmless. And the more of them there are, the likelier it is that an
     unknown word near that term is harmless too, so its misspellings weigh less.
     """
-    words = sample.select("digest", "label", F.explode("words").alias("word")).where(F.length("word") <= _LONGEST_TERM)
+    words = sample.select("label", F.explode("words").alias("word"))
     tallies = F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean")
     counts = keep(words.groupBy("word").agg(*tallies))
     toxic, clean = sample.where("NOT is_copy").agg(*tallies).first()
-    found = _pick_terms(words, counts, (toxic + 1) / (toxic + clean + 2), max_terms)
+    found = _collect_words(keep(counts.where(_is_term((toxic + 1) / (toxic + clean + 2)))), max_bytes)
     support = {row.word: (row.toxic, row.clean) for row in found} | {term.lower(): (100, 0) for term in seed_terms}
     bare = sample.sparkSession.sparkContext.broadcast(Lexicon(dict.fromkeys(support, (1, 1)), max_edits=max_edits))
 
@@ -219,27 +198,25 @@ def _learn_lexicon(sample: DataFrame, seed_terms: Sequence[str], max_terms: int,
 
     mostly_clean = counts.where(F.col("toxic") < _LEAST_PRECISION * (F.col("toxic") + F.col("clean")))
     alike = keep(mostly_clean.withColumn("term", nearest_term("word"))).where("term != word")
-    harmless = alike.orderBy(F.desc("clean"), "word").limit(_CANDIDATES_PER_TERM * max_terms).collect()
-    crowding, terms = dict(alike.groupBy("term").count().collect()), {}
+    harmless = _collect_words(alike, max_bytes)
+    crowding, terms = Counter(row.term for row in harmless), {}
     for term, (toxic, clean) in support.items():
         weight = toxic / (toxic + clean + 2)
         terms[term] = weight, weight * _MISSPELT * toxic / (toxic + 10 * crowding.get(term, 0))
     return Lexicon(terms, frozenset(row.word for row in harmless), max_edits)
 
 
-def _pick_terms(words: DataFrame, counts: DataFrame, toxic_rate: float, max_terms: int) -> list:
-    """Words that stand in toxic documents far more than chance explains.
-
-    Each text has one vote, split among its candidates. If more than ``max_terms`` words pass, total votes decide.
-    """
+def _is_term(toxic_rate: float) -> Column:
+    """Whether a word stands in toxic documents far more than chance explains."""
     toxic, clean = F.col("toxic"), F.col("clean")
     precision = toxic / (toxic + clean)
     for_clean = F.when(clean > 0, clean * (F.log1p(-precision) - math.log1p(-toxic_rate))).otherwise(0)
     surprise = toxic * F.log(precision / toxic_rate) + for_clean
-    likely = counts.where((precision >= max(_LEAST_PRECISION, toxic_rate)) & (surprise >= _LEAST_SURPRISE))
-    candidates = likely.orderBy(surprise.desc(), "word").limit(_CANDIDATES_PER_TERM * max_terms)
-    ballots = words.where("label").join(F.broadcast(candidates), "word").groupBy("digest")
-    ballots = ballots.agg(F.collect_list(F.struct("word", "toxic", "clean")).alias("candidates"))
-    shares = ballots.select(F.inline("candidates"), (1 / F.size("candidates")).cast("decimal(10, 9)").alias("share"))
-    votes = shares.groupBy("word", "toxic", "clean").agg(F.sum("share").alias("votes"))
-    return votes.orderBy(F.desc("votes"), "word").take(max_terms)
+    return (precision >= max(_LEAST_PRECISION, toxic_rate)) & (surprise >= _LEAST_SURPRISE)
+
+
+def _collect_words(words: DataFrame, max_bytes: int) -> list[Row]:
+    """All the rows of a stored table, provided that their words are small enough to broadcast."""
+    if (size := words.agg(F.sum(F.octet_length("word"))).first()[0] or 0) > max_bytes:
+        raise ValueError(f"a word list of {size} bytes is too large to broadcast; lower max_labels or raise max_bytes")
+    return words.collect()

@@ -1,3 +1,4 @@
+import random
 from functools import cache
 
 import numpy as np
@@ -43,6 +44,7 @@ def test_four_letter_terms_take_an_edit_and_a_swap_is_one_edit():
 
 def test_abuse_is_told_from_quotation(spark):
     abuse = ["You are a NITWIT!", "you n1twit", "what a nit*it", "nitwiit, go away", 'It is "fine", you nitwit, "fine"']
+    abuse += ["I said you are a nitwit", "my word you are a nitwit"]
     harmless = ['The word "nitwit" is rude.', 'Sam wrote: “you are a nitwit, really”.', "«nitwit»", "a knitted hat"]
     model = ToxicityModel(Lexicon({"nitwit": (1.0, 0.8)}))
     docs = documents(spark, list(enumerate(abuse + harmless)))
@@ -51,6 +53,46 @@ def test_abuse_is_told_from_quotation(spark):
     assert [text for text in harmless if scores[text] > 0.4] == []
 
 
+@pytest.mark.parametrize(
+    ("text", "context"),
+    [
+        ("I said you are a nitwit", "addressed"),
+        ("my word you are a nitwit", "addressed"),
+        ("That said, you are a nitwit", "addressed"),
+        ('I have always said "you are a nitwit"', "addressed"),
+        ("we called the referee a nitwit", "plain"),
+        ("Sam said so. What a nitwit", "plain"),
+        ("Sam called the referee a nitwit", "reported"),
+        ("do you know the word nitwit", "reported"),
+        ('Sam said "you are a nitwit" and left', "quoted"),
+        ("Kim schrieb: „nitwit“", "quoted"),
+    ],
+)
+def test_the_window_around_a_hit_decides_its_context(text, context):
+    evidence = Lexicon({"nitwit": (1.0, 0.8)}).assess(text)["evidence"]
+    assert {name: weight for name, weight in evidence.items() if weight} == {context: 1}
+
+
+def test_scores_equal_brute_force(spark):
+    terms, weights = {"nitwit": (0.9, 0.5), "dimwit": (0.7, 0.3)}, (-3, 2, 1, 0.5, 0.25, -0.5)
+    frames = {"plain": "{}", "addressed": "you {}", "reported": "Sam said {}", "quoted": '"{}"'}
+    chance, texts, expected = random.Random(0), [], []
+    for n in range(60):
+        evidence, parts = dict.fromkeys(frames, 0), [prose(n, 9)]
+        for context in chance.choices(list(frames), k=n % 5):
+            word = chance.choice(["nitwit", "DIMWIT", "nitwiit", "dimwti", "nitpick", "dimlit"])
+            edits, term = min((distance(word.lower(), term), term) for term in terms)
+            evidence[context] += terms[term][edits] if edits <= 1 and word != "dimlit" else 0
+            parts += [frames[context].format(word), prose(n, 9)]
+        texts.append(" ".join(parts))
+        own, *others = evidence["plain"] + evidence["addressed"], *list(evidence.values())[1:]
+        margin = weights[0] + np.log1p([own, 100 * own / (len(texts[-1].split()) + 10), *others]) @ weights[1:]
+        expected.append(1 / (1 + np.exp(-margin)))
+    model = ToxicityModel(Lexicon(terms, frozenset({"dimlit"})), weights)
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx(expected)
+
+
 def test_a_learnt_lexicon_catches_held_out_misspellings(spark):
     def text(n: int, misspelt: bool = False) -> str:
         insults = [INSULTS[n // 5 % 4], INSULTS[n // 20 % 4]] if n % 5 == 0 else ["blockheat"] * (n % 7 == 0)
@@ -86,6 +128,19 @@ def test_a_toxic_text_in_a_third_of_the_rows_neither_hides_insults_nor_adds_term
     assert [row.text for row in scored if (row.score >= 0.7) != row.toxic] == []
 
 
+def test_the_labels_decide_what_a_quoted_insult_weighs(spark):
+    quoting = [(f'{prose(n, 60)} "nitwit" "dimwit"', 1) for n in range(1000, 1200)]
+    model = fit_on(spark, labelled_texts(range(400)) + quoting)
+    held_out = documents(spark, [(1, f'{prose(2000, 60)} "nitwit" "dimwit"')])
+    fitted, untaught = (score_toxicity(held_out, one).first().score for one in (model, ToxicityModel(model.lexicon)))
+    assert fitted >= 0.7 and untaught < 0.2
+
+
+def test_a_lexicon_too_large_to_broadcast_is_an_error(spark):
+    with pytest.raises(ValueError, match="too large to broadcast"):
+        fit_on(spark, labelled_texts(range(200)), max_bytes=10)
+
+
 def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark):
     model = fit_on(spark, labelled_texts(range(100)) + [(prose(5000, 60), 0)] * 2000, max_labels=101)
     assert set(INSULTS) <= model.lexicon.terms.keys()
