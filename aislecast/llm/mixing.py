@@ -61,9 +61,13 @@ def mix_sources(
     return unwrap(mixed, "size", "source_size", "target", "copies")
 
 
-def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row of ``mix_sources`` as often as it is taken, numbered by ``copy`` from 0."""
-    return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+def repeat_copies(mixed: DataFrame, number: str = "copy") -> DataFrame:
+    """The mix itself: each row of ``mix_sources`` as often as it is taken, counted from 0 in the column ``number``.
+
+    Rows with no or null ``copies`` go, repeated rows are each copied, and an empty table gives no rows. The other
+    columns pass through with their nulls, except that one already named like ``number`` is replaced.
+    """
+    return mixed.where("copies > 0").withColumn(number, F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
 
 def pivot(masses: list[int], capacities: list[int], draws: list[float]) -> list[int]:

@@ -56,6 +56,12 @@ def test_a_deep_tree_meets_the_targets_in_any_partitioning(spark):
     assert repeat_copies(mixed).count() == sum(row.copies for found in by_source.values() for row in found)
 
 
+def test_copies_are_numbered_in_a_column_of_choice(spark):
+    mixed = spark.createDataFrame([(2, "a"), (2, "a"), (0, "b"), (None, "c"), (1, None)], "copies int, copy string")
+    assert tuples(repeat_copies(mixed, "n"), "copy", "n") == [("a", 0), ("a", 0), ("a", 1), ("a", 1), (None, 0)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
-    assert mix_sources(docs, rotating_weights(docs)).count() == 0
+    mixed = mix_sources(docs, rotating_weights(docs))
+    assert mixed.count() == repeat_copies(mixed).count() == 0

@@ -30,6 +30,20 @@ def test_counts_equal_brute_force(text):
     assert tuple(getattr(counts, name) for name in BASE) == brute_force(text)
 
 
+def test_the_node_arrays_score_like_a_walk_down_each_tree():
+    rows = np.random.default_rng(0).random((300, 3))
+    forest = fit_forest(rows, 1.0 * (rows[:, 0] > rows[:, 1] ** 2), [1, -1, 0], trees=5, depth=3, learning_rate=0.3)
+
+    def leaf_value(row: np.ndarray, tree: int, node: int = 0) -> float:
+        if node >= 7:
+            return forest.leaves[tree, node - 7]
+        goes_right = row[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return leaf_value(row, tree, 2 * node + (2 if goes_right else 1))
+
+    margins = np.array([forest.base + sum(leaf_value(row, tree) for tree in range(5)) for row in rows])
+    assert np.allclose(forest.predict(rows), 1 / (1 + np.exp(-margins)))
+
+
 def test_constraints_hold_against_the_labels():
     chance = np.random.default_rng(0)
     rows = chance.random((3000, 3))

@@ -1,16 +1,22 @@
 """The queries and the pipeline on the given tables, salted with odd rows."""
 
+import math
+import re
 import zlib
 from collections import Counter
+from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from aislecast.llm import queries
 from aislecast.llm.staging import stage
-from tests.llm.corpus import ODD_DOCUMENTS, edited, tuples, with_clashes
+from tests.llm import test_packing, test_quality, test_suffix_dedup
+from tests.llm.corpus import ODD_DOCUMENTS, edited, in_order, tuples, with_clashes, words_of
 from tests.support import assert_same_rows, connect
 
 
@@ -18,8 +24,9 @@ from tests.support import assert_same_rows, connect
 def salted_dir(medium_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("salted")
     tables = {name: pq.read_table(f"{medium_dir}/{name}.parquet") for name in queries.SCHEMAS}
+    odd = [*ODD_DOCUMENTS, (9020, "first part <|endoftext|> second part")]
     extra = {
-        "documents": [{"doc_id": doc_id, "text": text} for doc_id, text in ODD_DOCUMENTS],
+        "documents": [{"doc_id": doc_id, "text": text} for doc_id, text in odd],
         "labels": [{"doc_id": 9001}, {"quality": 1, "toxic": 1}],
         "pages": [{"page_id": 9001}, {"page_id": 9002, "html": ""}, {"html": tables["pages"]["html"][0].as_py()}],
     }
@@ -41,37 +48,112 @@ def test_query_equals_its_sql(spark, salted_dir, query, sql):
     assert_same_rows(query(spark, salted_dir).toArrow(), connect(salted_dir).sql(sql).to_arrow_table())
 
 
-@pytest.mark.parametrize(
-    ("query", "table"),
-    [
-        (queries.url_verdicts, "pages"),
-        (queries.repeated_passages, "documents"),
-        (queries.source_mix, "documents"),
-        (queries.quality_verdicts, "documents"),
-    ],
-)
-def test_every_row_gets_a_result_and_settings_are_restored(spark, salted_dir, query, table):
-    settings = spark.conf.getAll
-    found = query(spark, salted_dir).toArrow()
-    assert Counter(found[0].to_pylist()) == Counter(pq.read_table(f"{salted_dir}/{table}.parquet")[0].to_pylist())
-    assert [name for name in found.column_names[1:] if found[name].null_count] in ([], ["rule"])
-    assert spark.conf.getAll == settings
+@pytest.fixture(scope="module")
+def docs(salted_dir) -> list[tuple]:
+    return list(zip(*pq.read_table(f"{salted_dir}/documents.parquet").select([0, 1]).to_pydict().values(), strict=True))
 
 
-def test_the_language_model_beats_word_frequencies_on_held_out_documents(spark, salted_dir):
-    held_out = queries.language_model_scores(spark, salted_dir).where("held_out").collect()
-    assert {zlib.crc32(str(row.doc_id).encode()) % 5 for row in held_out} == {1}
-    assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
+@pytest.fixture
+def result(spark, salted_dir):
+    """Gives a query's rows, and makes sure that it leaves the session's settings as they were."""
+    settings = spark.conf.getAll
+    yield lambda query, *columns: tuples(query(spark, salted_dir), *columns)
+    assert spark.conf.getAll == settings
 
 
-def test_toxicity_on_held_out_documents(spark, salted_dir):
-    scores = queries.toxicity_scores(spark, salted_dir).where("held_out")
-    labelled = scores.join(queries.read_table(spark, salted_dir, "labels"), "doc_id")
-    outcomes = Counter(tuples(labelled, "toxic", "predicted"))
+def is_held_out(doc_id: int | None, folds: int) -> bool:
+    return doc_id is not None and zlib.crc32(str(doc_id).encode()) % folds == 1
+
+
+def test_url_verdicts_follow_the_longest_rule_or_else_the_model(result, salted_dir):
+    def ruling(url: str | None) -> tuple:
+        host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+        host = host.encode().lower().decode()
+        rules = [(rule, verdict, *rule.split("/", 1)) for verdict, rule in queries.URL_RULES]
+        fits = [rule[:2] for rule in rules if f".{host}".endswith(f".{rule[2]}") and path.startswith(f"/{rule[3]}")]
+        return host, path, *max(fits, key=lambda fit: len(fit[0]), default=(None, None))
+
+    found = result(queries.url_verdicts, "page_id", "host", "path", "rule", "verdict", "block_chance")
+    pages = pq.read_table(f"{salted_dir}/pages.parquet").to_pylist()
+    expected = in_order((page["page_id"], *ruling(page["url"])) for page in pages)
+    assert in_order((*parts, rule, rule and verdict) for *parts, rule, verdict, _ in found) == expected
+    assert all(verdict == ("block" if chance > 0.5 else "allow") for *_, rule, verdict, chance in found if not rule)
+
+
+def test_repeated_passages_equal_plain_python(result, docs):
+    expected = []
+    for doc_id, spans, kept in test_suffix_dedup.brute_force(docs, window=200):
+        removed = sum(end - start for start, end in spans)
+        expected.append((doc_id, removed + len(kept), removed, len(spans), sha256(kept).hexdigest()))
+    assert result(queries.repeated_passages) == in_order(expected)
+
+
+def test_the_source_mix_equals_plain_python(result, salted_dir):
+    given = pq.read_table(f"{salted_dir}/documents.parquet").to_pylist()
+    sizes, totals = [(doc["doc_id"], len(words_of(doc["text"])), doc["source"]) for doc in given], Counter()
+    for _, size, source in sizes:
+        totals[source] += size
+    ranked = sorted(totals, key=lambda source: (source is None, source))
+    weights, targets = {source: place % 3 + 1 for place, source in enumerate(ranked)}, {}
+    while weights:
+        share = (totals.total() - sum(targets.values())) / sum(weights.values())
+        full = {source: 3 * totals[source] for source in weights if weights[source] * share > 3 * totals[source]}
+        targets |= full or {source: weight * share for source, weight in weights.items()}
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+
+    found = result(queries.source_mix, "doc_id", "size", "source_size", "target", "taken")
+    expected = in_order((doc_id, size, totals[source], targets[source]) for doc_id, size, source in sizes)
+    assert [row[:4] for row in found] == [pytest.approx(row) for row in expected]
+    assert all(taken in (0, size, 2 * size, 3 * size) for _, size, *_, taken in found)
+    for source, target in targets.items():
+        _, own_sizes, _, _, taken = zip(*(row for row in found if row[2] == totals[source]), strict=True)
+        assert abs(sum(taken) - target) <= max(own_sizes) / 2 + 0.01
+
+
+def test_the_language_model_has_the_plain_counts_and_beats_them_on_held_out_documents(result, docs):
+    texts = [(doc_id, is_held_out(doc_id, 5), [*words_of(text, lower=True), "\n"]) for doc_id, text in docs]
+    counts = Counter(token for _, held_out, tokens in texts if not held_out for token in tokens)
+    total, expected = counts.total(), []
+    for doc_id, held_out, tokens in texts:
+        base = sum(math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for token in tokens)
+        expected.append((doc_id, held_out, len(tokens), sum(token in counts for token in tokens), total, base))
+    found = result(queries.language_model_scores)
+    assert [row[:-1] for row in found] == [pytest.approx(row) for row in in_order(expected)]
+    assert sum(score - base for _, held_out, *_, base, score in found if held_out) > 0
+
+
+def test_quality_verdicts_have_the_plain_counts_and_keep_nothing_that_fails_them(result, docs):
+    counts = [(doc_id, *test_quality.brute_force(text)) for doc_id, text in docs]
+    found = result(queries.quality_verdicts, "doc_id", *test_quality.BASE, "base_failed", "kept")
+    assert [row[:-1] for row in found] == in_order((*row, row[1] < 10 or 100 * row[5] > 20 * row[1]) for row in counts)
+    assert {row[-2:] for row in found} == {(True, False), (False, False), (False, True)}
+
+
+def test_toxicity_on_held_out_documents(result, docs, salted_dir):
+    found = result(queries.toxicity_scores)
+    assert [row[:2] for row in found] == in_order((doc_id, is_held_out(doc_id, 3)) for doc_id, _ in docs)
+    assert all(0 <= score <= 1 and predicted == (score >= 0.7) for *_, score, predicted in found)
+    labels = {row["doc_id"]: row["toxic"] for row in pq.read_table(f"{salted_dir}/labels.parquet").to_pylist()}
+    outcomes = Counter((labels.get(doc_id), predicted) for doc_id, held_out, _, predicted in found if held_out)
     assert outcomes[0, 1] <= 0.02 * outcomes[0, 0]
     assert outcomes[1, 1] >= outcomes[1, 0]
 
 
+def test_packed_pieces_have_the_tokenizers_ids_and_fill_their_sequences_without_gaps(result, docs):
+    tokenizer, expected = Tokenizer.from_file(str(test_packing.tokenizer_file())), []
+    for doc_id, text in docs:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        cuts = [0, *range(len(ids) % 2048 or 2048, len(ids), 2048)]
+        pieces = enumerate(np.split(ids, cuts[1:]))
+        expected += [(doc_id, n, cuts[n], len(piece), zlib.crc32(piece.tobytes())) for n, piece in pieces]
+    found = result(queries.packed_pieces, "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    assert in_order(row[:5] for row in found) == in_order(expected)
+    filled = Counter()
+    for sequence, offset, length in sorted((*row[5:], row[3]) for row in found):
+        assert offset == filled[sequence] <= 2048 - length
+        filled[sequence] += length
+
+
 def test_each_stage_takes_effect(spark, salted_dir):
     given = queries.read_table(spark, salted_dir, "documents")
     good = given.join(queries.read_table(spark, salted_dir, "labels").where("quality = 1"), "doc_id", "left_semi")
