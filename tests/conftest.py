@@ -1,7 +1,8 @@
 """The Spark session and the data folders. ``TEST_DATA_DIR`` names the folder that holds sf0.001 and sf0.01."""
 
 import os
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -23,9 +24,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        # Test queries are over before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -52,14 +52,19 @@ def awkward_dir(small_dir, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def start_job(spark, tmp_path_factory):
-    """Starts a job once per data folder, in the background, since one small job leaves most cores idle."""
+    """Starts a job once per data folder, in the background, since one small job leaves most cores idle.
+
+    Given an ``earlier`` job, it waits for that one and goes on in the same output folder.
+    """
     runs = {}
     pool = ThreadPoolExecutor(4)
 
-    def start(name: str, data_dir: str, **options):
+    def start(name: str, data_dir: str, earlier: Future[JobRun] | None = None, **options) -> Future[JobRun]:
+        def run(job: Callable, own_dir: Path) -> JobRun:
+            return JobRun.of(job, spark, data_dir, earlier.result().output_dir if earlier else own_dir, options)
+
         if (name, data_dir) not in runs:
-            output_dir = tmp_path_factory.mktemp(name)
-            runs[name, data_dir] = pool.submit(JobRun.of, catalogue()[name], spark, data_dir, output_dir, options)
+            runs[name, data_dir] = pool.submit(run, catalogue()[name], tmp_path_factory.mktemp(name))
         return runs[name, data_dir]
 
     yield start
