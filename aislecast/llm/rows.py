@@ -46,5 +46,7 @@ def row_hash() -> Column:
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``identity`` in ``chosen``. Repeated rows collapse before the only shuffle."""
-    distinct = wrap(docs, identity=identity()).groupBy("identity").agg(F.min_by("row", row_hash()).alias("row"))
+    # A stored key has nullable fields. If the join had to cast ours to match, it would shuffle the texts again.
+    key = identity().cast("struct<doc_id: long, text_hash: long>")
+    distinct = wrap(docs, identity=key).groupBy("identity").agg(F.min_by("row", row_hash()).alias("row"))
     return unwrap(distinct.join(chosen.select("identity"), "identity", "left_semi"))

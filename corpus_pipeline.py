@@ -18,7 +18,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, empty texts included. The model learns from the folder's labels."""
+    """Drop what the quality rules reject, empty texts included. The model learns from the folder's labels.
+
+    Repeated rows get the same verdict, so all of them stay or none.
+    """
     model = fit_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return judge_quality(docs.select(COLUMNS), model).where("kept").select(COLUMNS)
 

@@ -2,6 +2,7 @@ import hashlib
 from collections import defaultdict
 
 from aislecast.llm.exact_dedup import digest_documents, drop_exact_duplicates, find_exact_duplicates, open_index
+from aislecast.session import lent_settings
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order, tuples
 from tests.support import physical_plan
 
@@ -28,6 +29,13 @@ def test_dropping_keeps_one_whole_row_per_text(spark):
     assert tuples(kept, "doc_id") == in_order(row[:1] for row in brute_force(ROWS) if row[3])
 
 
+def test_dropping_shuffles_the_texts_once(spark):
+    with lent_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(drop_exact_duplicates(documents(spark, ROWS)))
+    texts, chosen = plan.split("Scan ExistingRDD")
+    assert (texts.count("Exchange"), chosen.count("Exchange hashpartitioning(identity")) == (1, 1)
+
+
 def test_the_index_persists_and_a_batch_can_be_repeated(spark, tmp_path):
     first = digest_documents(documents(spark, [(1, "a"), (2, "b"), (3, "b")]))
     second = digest_documents(documents(spark, [(4, "a"), (5, "c")]))
