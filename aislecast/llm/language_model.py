@@ -24,14 +24,20 @@ _SCORES = "doc_id long, is_training boolean, n_tokens long, n_known long, base_s
 
 
 def score_documents(
-    docs: DataFrame, is_training: Column, *, order: int = 3, shard_ngrams: int = 1_500_000, waves: int = 3
+    docs: DataFrame,
+    is_training: Column,
+    *,
+    order: int = 3,
+    shard_ngrams: int = 1_500_000,
+    waves: int = 3,
+    fan_in: int = 1024,
 ) -> DataFrame:
     """Learn from the rows where ``is_training`` holds, and score all rows.
 
     Tokens are the words, with A-Z lower-cased, and one end mark. Per row it returns ``doc_id``, ``is_training``,
     ``n_tokens``, ``n_known`` (those seen in training), ``score`` (the text's log10 probability), ``base_score``
     (the same from add-half word frequencies), ``train_tokens`` and ``perplexity``. All unknown words share one
-    place in the vocabulary. ``shard_ngrams`` and ``waves`` bound memory and disk; see ``count_ngrams``.
+    place in the vocabulary. ``shard_ngrams``, ``waves`` and ``fan_in`` bound memory and disk; see ``count_ngrams``.
 
     A null or empty text is the end mark alone, and long texts are scored whole. A null ``is_training`` means no.
     Repeated rows are each counted and scored, and null ids need no care. Without training rows, every score
@@ -39,7 +45,7 @@ def score_documents(
     """
     ship_package(docs.sparkSession)
     with scratch(docs.sparkSession) as keep:
-        corpus = count_ngrams(docs, is_training, order, keep, shard_ngrams=shard_ngrams, waves=waves)
+        corpus = count_ngrams(docs, is_training, order, keep, shard_ngrams=shard_ngrams, waves=waves, fan_in=fan_in)
         totals, weights = corpus.totals, learn_weights(corpus)
         scores = stage(corpus.map_blocks(lambda block, counts: _score(block, counts, totals, weights), _SCORES))
     perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))

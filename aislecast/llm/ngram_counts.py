@@ -1,14 +1,17 @@
 """Bringing every token of a corpus the training counts of the n-grams that end in it.
 
-Documents are stored as blocks of a few megabytes of words. Each block sends its distinct n-grams, as hashes
-with its own counts, to the shards that own them. A shard adds up what it gets and answers each block with
-the totals, in the order asked. However common an n-gram is, it travels once per block, and no table of the
-vocabulary is ever held in one place. N-grams travel in packed arrays, not a row each, and the hash range is
-served in several waves, so that only one wave's shuffle is on disk at a time.
+Documents are stored as blocks of a few megabytes of words. Each block sends its distinct n-grams, as hashes with its
+own counts, to *adders*. An adder owns one shard of the hash range for a bounded group of askers. It adds up what it
+gets and asks the level above in turn, until one group is left and the sums are totals. These go back down the same
+way, in the order asked. However common an n-gram is and however large the corpus, an adder hears of it from only so
+many askers, and no table of the vocabulary is ever held in one place.
+
+N-grams travel in packed arrays, not a row each, and the hash range is served in several waves, so that only one
+wave's requests are on disk at a time.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,16 +21,19 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from aislecast.llm.arrays import combine, pack, run_sizes, run_starts, unpack, word_hashes
 from aislecast.llm.rows import doc_id, text_bytes
-from aislecast.llm.staging import Keep
+from aislecast.llm.staging import Keep, scratch
 
 MAX_ORDER = 3
 # The end of a text is spelt as white space, which no word can be.
 _END = b"\n"
 _ORDER_BITS = np.uint64(MAX_ORDER)
 _LARGE = 255
+_REQUESTS = "adder long, asker long, ngrams binary, small binary, large binary"
+_ANSWERS = "adder long, asker long, new_words long, small binary, large binary"
 
 
 @dataclass(frozen=True)
@@ -108,7 +114,7 @@ class Block:
 
 @dataclass(frozen=True)
 class CountedCorpus:
-    """The stored blocks of a corpus and the shards' answers to them."""
+    """The stored blocks of a corpus and the adders' answers to them."""
 
     blocks: DataFrame
     answers: DataFrame
@@ -121,17 +127,33 @@ class CountedCorpus:
 
         def apply(row: pa.Table, answers: pa.Table) -> pa.Table:
             block = Block(row, order)
-            return function(block, block.per_token(_read_counts(answers.sort_by("shard"))))
+            return function(block, block.per_token(_read_counts(answers.sort_by("adder"))))
 
-        return self.blocks.groupBy("block").cogroup(self.answers.groupBy("block")).applyInArrow(apply, schema)
+        return self.blocks.groupBy("block").cogroup(self.answers.groupBy("asker")).applyInArrow(apply, schema)
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The adders for so many ``groups`` of askers. An adder's number has its group in the high half, its shard below."""
+
+    groups: int
+    shards: int
+
+    def requests(self, asker: int, ticket: int, ngrams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """Cut an asker's ascending n-grams into a row for each adder of the group that its ``ticket`` picks."""
+        owners = (ngrams >> np.uint64(32)).view(np.int64) * self.shards >> 32
+        firsts = np.flatnonzero(run_starts(owners))
+        bounds = np.append(firsts, len(owners))
+        address = {"adder": (ticket % self.groups << 32) | owners[firsts], "asker": np.full(len(firsts), asker)}
+        return pa.record_batch(address | {"ngrams": pack(ngrams, bounds)} | _write_counts(counts, bounds))
 
 
 def count_ngrams(
-    docs: DataFrame, is_training: Column, order: int, keep: Keep, *, shard_ngrams: int, waves: int
+    docs: DataFrame, is_training: Column, order: int, keep: Keep, *, shard_ngrams: int, waves: int, fan_in: int
 ) -> CountedCorpus:
-    """Count the n-grams up to ``order``, in shards that each get about ``shard_ngrams`` of their occurrences."""
-    if not 1 <= order <= MAX_ORDER:
-        raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
+    """Count the n-grams up to ``order``. An adder gets about ``shard_ngrams`` of them, from about ``fan_in`` askers."""
+    if not 1 <= order <= MAX_ORDER or fan_in < 2:
+        raise ValueError(f"the order must be from 1 to {MAX_ORDER}, and the fan-in at least 2")
     is_training = F.coalesce(is_training, F.lit(False)).alias("is_training")
     blocks = keep(
         docs.select(doc_id(), is_training, text_bytes().alias("text")).mapInArrow(
@@ -143,9 +165,17 @@ def count_ngrams(
     sizes = blocks.select(F.inline(F.arrays_zip("is_training", "lengths")))
     sizes = sizes.selectExpr("sum(lengths)", "count_if(is_training)", "sum(lengths) FILTER (WHERE is_training)")
     all_tokens, documents, tokens = (size or 0 for size in sizes.first())
-    per_wave = max(math.ceil(all_tokens * order / shard_ngrams / waves), 1)
-    answered = [keep(_serve_wave(blocks, order, per_wave * waves, wave * per_wave, per_wave)) for wave in range(waves)]
-    answers = reduce(DataFrame.unionByName, answered)
+    levels, groups = [], blocks.count()
+    while groups > 1 or not levels:
+        groups = max(math.ceil(groups / fan_in), 1)
+        levels.append(_Level(groups, waves * max(math.ceil(all_tokens * order / groups / shard_ngrams / waves), 1)))
+
+    def serve_wave(wave: int) -> DataFrame:
+        hashes = range(*(-(-(edge << 32) // waves) << 32 for edge in (wave, wave + 1)))
+        with scratch(docs.sparkSession) as keep_for_wave:
+            return keep(_serve(_ask(blocks, order, hashes, levels[0]), levels[1:], keep_for_wave))
+
+    answers = reduce(DataFrame.unionByName, map(serve_wave, range(waves)))
     vocabulary = answers.agg(F.sum("new_words")).first()[0] or 0
     return CountedCorpus(blocks, answers, order, Totals(documents, tokens, vocabulary))
 
@@ -168,34 +198,51 @@ def _make_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _serve_wave(blocks: DataFrame, order: int, shards: int, first_shard: int, wave_shards: int) -> DataFrame:
-    hashes = range(*(-(-(shard << 32) // shards) << 32 for shard in (first_shard, first_shard + wave_shards)))
-
+def _ask(blocks: DataFrame, order: int, hashes: range, level: _Level) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-            block = Block(row, order, hashes)
-            owners = (block.ngrams >> np.uint64(32)).view(np.int64) * shards >> 32
-            firsts = np.flatnonzero(run_starts(owners))
-            bounds = np.append(firsts, len(owners))
-            address = {"shard": owners[firsts], "block": np.full(len(firsts), row["block"][0].as_py())}
-            counts = _write_counts(block.training_counts(), bounds)
-            yield pa.record_batch(address | {"ngrams": pack(block.ngrams, bounds)} | counts)
-
-    requests = blocks.mapInArrow(ask, "shard long, block long, ngrams binary, small binary, large binary")
-    return requests.groupBy("shard").applyInArrow(
-        _answer, "shard long, block long, new_words long, small binary, large binary"
-    )
+            block, number = Block(row, order, hashes), row["block"][0].as_py()
+            yield level.requests(number, xxh3_64_intdigest(number.to_bytes(8)), block.ngrams, block.training_counts())
+
+    return blocks.mapInArrow(ask, _REQUESTS)
+
+
+def _serve(requests: DataFrame, above: Sequence[_Level], keep: Keep) -> DataFrame:
+    """An answer to each request to a level that has these levels ``above`` it."""
+    if not above:
+        return requests.groupBy("adder").applyInArrow(_answer, _ANSWERS)
+
+    def pass_up(received: pa.Table) -> pa.Table:
+        ngrams, numbers = np.unique(unpack(received["ngrams"], np.uint64)[0], return_inverse=True)
+        adder, sums = received["adder"][0].as_py(), np.bincount(numbers, _read_counts(received)).astype(np.int64)
+        return pa.Table.from_batches([above[0].requests(adder, adder >> 32, ngrams, sums)])
+
+    by_adder = keep(requests).groupBy("adder")
+    totals = keep(_serve(by_adder.applyInArrow(pass_up, _REQUESTS), above[1:], keep))
+    return by_adder.cogroup(totals.groupBy("asker")).applyInArrow(_hand_down, _ANSWERS)
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    """Each request's n-gram totals. The first answer also says how many distinct training words the shard owns."""
+    """The answers of an adder at the top, whose sums are the totals."""
     asked, bounds = unpack(requests["ngrams"], np.uint64)
     numbers, ngrams = pd.factorize(asked)
     totals = np.bincount(numbers, _read_counts(requests)).astype(np.int64)
+    return _answers(requests, totals[numbers], bounds, np.count_nonzero(totals[ngrams & _ORDER_BITS == 1]))
+
+
+def _hand_down(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    """The answers of a lower adder, from those that it got itself."""
+    asked, bounds = unpack(requests["ngrams"], np.uint64)
+    totals = _read_counts(answers.sort_by("adder"))[np.unique(asked, return_inverse=True)[1]]
+    return _answers(requests, totals, bounds, answers["new_words"].to_numpy().sum())
+
+
+def _answers(requests: pa.Table, totals: np.ndarray, bounds: np.ndarray, words: int) -> pa.Table:
+    """Each request's totals. The first answer also carries a number of distinct training ``words`` down."""
     new_words = np.zeros(len(requests), np.int64)
-    new_words[0] = np.count_nonzero(totals[ngrams & _ORDER_BITS == 1])
-    address = {"shard": requests["shard"], "block": requests["block"], "new_words": new_words}
-    return pa.table(address | _write_counts(totals[numbers], bounds))
+    new_words[0] = words
+    address = {"adder": requests["adder"], "asker": requests["asker"], "new_words": new_words}
+    return pa.table(address | _write_counts(totals, bounds))
 
 
 def _write_counts(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:

@@ -1,13 +1,15 @@
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from aislecast.llm import ngram_counts
 from aislecast.llm.language_model import learn_weights, maximise_mixture, score_documents
-from aislecast.llm.ngram_counts import count_ngrams
+from aislecast.llm.ngram_counts import Totals, count_ngrams
 from aislecast.llm.staging import stage
+from aislecast.session import lent_settings
 from tests.llm.corpus import ODD_DOCUMENTS, documents, edited, in_order, prose, tuples, words_of
 
 START, END = "\t", "\n"
@@ -37,11 +39,16 @@ def brute_force(rows: list[tuple], weights: np.ndarray) -> list[tuple]:
     return in_order(results)
 
 
-def test_equals_brute_force_on_odd_rows(spark):
+def weights_from(docs, is_training, order: int) -> np.ndarray:
+    return learn_weights(count_ngrams(docs, is_training, order, stage, shard_ngrams=10**9, waves=1, fan_in=1024))
+
+
+@pytest.mark.parametrize(("fan_in", "waves"), [(1024, 3), (2, 2)], ids=["one level", "three levels"])
+def test_equals_brute_force_on_odd_rows(spark, fan_in, waves):
     rows = [*ODD_DOCUMENTS, *((n, edited(prose(n % 12, 80), n, 20)) for n in range(60))]
     docs = documents(spark, rows, "is_training", "block", "score")
-    weights = learn_weights(count_ngrams(docs, F.expr(IS_TRAINING), 3, stage, shard_ngrams=10**9, waves=1))
-    scores = score_documents(docs.repartition(5), F.expr(IS_TRAINING), shard_ngrams=10_000)
+    weights = weights_from(docs, F.expr(IS_TRAINING), 3)
+    scores = score_documents(docs.repartition(5), F.expr(IS_TRAINING), shard_ngrams=10_000, waves=waves, fan_in=fan_in)
     found = tuples(scores, "doc_id", "is_training", "n_tokens", "n_known", "train_tokens", "base_score", "score")
     assert found == [pytest.approx(row) for row in brute_force(rows, weights)]
     assert weights.sum(axis=2) == pytest.approx(1)
@@ -57,8 +64,50 @@ def test_held_out_text_scores_above_its_base_and_its_reverse(spark):
 
 def test_a_document_does_not_predict_itself(spark):
     docs = documents(spark, [(n, prose(n, 200) + f" own{n} phrase{n}" * 20) for n in range(40)])
-    weights = learn_weights(count_ngrams(docs, F.lit(True), 2, stage, shard_ngrams=10**9, waves=1))
-    assert weights[2, 4, 2] < 0.15
+    assert weights_from(docs, F.lit(True), 2)[2, 4, 2] < 0.15
+
+
+def test_the_weights_are_nearly_the_best_for_exact_held_out_estimates(spark):
+    texts = [edited(prose(n % 12, 80), n, 30) for n in range(60)]
+    grams = [Counter(gram for token in ngrams_of(text) for gram in token) for text in texts]
+    contexts = [Counter(gram[:-1] for gram in own.elements()) for own in grams]
+    all_grams, all_contexts, held_out = sum(grams, Counter()), sum(contexts, Counter()), defaultdict(list)
+    uniform = 1 / (sum(len(gram) == 1 for gram in all_grams) + 1)
+    for text, own_grams, own_contexts in zip(texts, grams, contexts, strict=True):
+        counts, seen = all_grams - own_grams, all_contexts - own_contexts
+        for token in ngrams_of(text):
+            usable = [gram for gram in token if seen[gram[:-1]]]
+            bucket = len(usable), seen[usable[-1][:-1]].bit_length() - 1
+            held_out[bucket].append([uniform, *(counts[gram] / seen[gram[:-1]] for gram in usable)])
+
+    weights, lost = weights_from(documents(spark, list(enumerate(texts))), F.lit(True), 3), 0
+    for (highest, octave), tokens in held_out.items():
+        estimates, best = np.array(tokens), np.full(highest + 1, 1 / (highest + 1))
+        for _ in range(300):
+            best = (estimates * best / (estimates @ best)[:, None]).mean(axis=0)
+        lost += np.log(estimates @ best / (estimates @ weights[highest, octave, : highest + 1])).sum()
+    assert 0 <= lost / all_contexts[()] < 0.01
+
+
+def test_the_most_requests_to_one_adder_do_not_grow_with_the_blocks(spark, monkeypatch):
+    sizes, serve = [], ngram_counts._serve
+
+    def measure_and_serve(requests, above, keep):
+        stored = stage(requests)
+        sizes.append(stored.groupBy("adder").count().agg(F.max("count")).first()[0])
+        return serve(stored, above, keep)
+
+    def largest_group(blocks: int, fan_in: int) -> int:
+        sizes.clear()
+        docs = documents(spark, [(n, f"the word{n}") for n in range(blocks)])
+        with lent_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+            counted = count_ngrams(docs, F.lit(True), 2, stage, shard_ngrams=100, waves=1, fan_in=fan_in)
+        assert counted.totals == Totals(documents=blocks, tokens=3 * blocks, vocabulary=blocks + 2)
+        return max(sizes)
+
+    monkeypatch.setattr(ngram_counts, "_serve", measure_and_serve)
+    assert largest_group(100, fan_in=100) == 100
+    assert max(largest_group(100, fan_in=20), largest_group(1000, fan_in=20)) < 2 * 20
 
 
 def test_expectation_maximisation_recovers_known_weights():
