@@ -134,7 +134,7 @@ class CountedCorpus:
 
 @dataclass(frozen=True)
 class _Level:
-    """The adders for so many ``groups`` of askers. An adder's number has its group in the high half, its shard below."""
+    """The adders for so many ``groups`` of askers. An adder's number has its group above its shard's 32 bits."""
 
     groups: int
     shards: int
