@@ -2,9 +2,13 @@
 
 The index is a Parquet table bucketed and sorted by digest. New documents are reduced to one row per
 digest, shuffled into the same buckets and sort-merge anti-joined with it, and what is left is appended.
-The index itself is never shuffled or rewritten, and no text is shuffled to find the copies.
+A batch never shuffles or rewrites the index, and no text is shuffled to find the copies.
+
+Each append adds a file to every bucket, and Spark sorts a bucket of several files anew for each join. Compaction
+writes the index's next *generation*, with one sorted file per bucket, which the join reads as it lies.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,9 +19,16 @@ from pyspark.sql import functions as F
 
 from aislecast.llm.rows import identity, keep_documents, whole_text
 from aislecast.llm.staging import scratch, stage
+from aislecast.session import lent_settings
 from aislecast.sources import files
 
-_LAYOUT = "buckets-"
+# A generation's folder counts only once it holds the marker.
+_FOLDER, _MARKER = re.compile(r"buckets-(?P<buckets>\d+)(\.(?P<number>\d+))?"), "_CREATED"
+_BUCKETED_READS = {
+    # Spark then checks whether each bucket is a single file, and if so relies on its order.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+}
 
 
 def digest_documents(docs: DataFrame) -> DataFrame:
@@ -36,6 +47,7 @@ class DigestIndex:
 
     spark: SparkSession
     table: str
+    folder: str
 
     def unseen(self, texts: DataFrame) -> DataFrame:
         """The rows whose ``digest`` is not in the index."""
@@ -45,44 +57,93 @@ class DigestIndex:
         """Add the batch's new texts, each with its largest ``doc_id``."""
         with scratch(self.spark) as keep:
             texts = keep(digests.groupBy("digest").agg(F.max("identity.doc_id").alias("keep_id")))
-            self.unseen(texts).write.insertInto(self.table)
+            with lent_settings(self.spark, _BUCKETED_READS):
+                self.unseen(texts).write.insertInto(self.table)
 
     def resolve(self, digests: DataFrame) -> DataFrame:
         """The verdict on each appended row; see ``find_exact_duplicates``. Sizes count the given rows only."""
         last = F.max(F.struct("identity.doc_id", "row_no")).alias("last")
         with scratch(self.spark) as keep:
             groups = keep(digests.groupBy("digest").agg(F.count("*").alias("group_size"), last))
-            groups = stage(groups.join(self._entries(), "digest"))
+            with lent_settings(self.spark, _BUCKETED_READS):
+                groups = stage(groups.join(self._entries(), "digest"))
         is_kept = (F.col("row_no") == F.col("last.row_no")) & F.col("identity.doc_id").eqNullSafe(F.col("keep_id"))
         sha256 = F.lower(F.hex("digest")).alias("text_sha256")
         verdicts = digests.join(groups, "digest")
         return verdicts.select("identity.doc_id", "keep_id", "group_size", is_kept.alias("kept"), sha256, "identity")
 
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite the index as one sorted file per bucket. Only a new number of ``buckets`` costs a shuffle.
+
+        The index switches over once the new generation is complete, so a stopped compaction changes nothing.
+        Earlier generations stay for the jobs that have them open, and may be expired afterwards.
+        """
+        spark, generations = self.spark, _Generation.all_in(self.spark, self.folder)
+        buckets = buckets or _Generation.current(spark, self.folder).buckets
+        following = _Generation(generations[-1].number + 1, buckets, self.folder)
+        with following.as_table(spark) as draft, lent_settings(spark, _BUCKETED_READS):
+            spark.table(self.table).repartition(buckets, "digest").write.insertInto(draft)
+        following.publish(spark)
+        spark.sql(f"DROP TABLE {self.table}")
+        following.declare(spark, self.table)
+
     def _entries(self) -> DataFrame:
         return self.spark.table(self.table).hint("merge")
 
 
+@dataclass(frozen=True, order=True)
+class _Generation:
+    """One layout of the index in ``folder``. Its table is external, so dropping that leaves the files."""
+
+    number: int
+    buckets: int
+    folder: str
+
+    @staticmethod
+    def all_in(spark: SparkSession, folder: str) -> list["_Generation"]:
+        names = filter(None, map(_FOLDER.fullmatch, files.list_names(spark, folder)))
+        return sorted(_Generation(int(name["number"] or 0), int(name["buckets"]), folder) for name in names)
+
+    @staticmethod
+    def current(spark: SparkSession, folder: str) -> "_Generation | None":
+        latest_first = reversed(_Generation.all_in(spark, folder))
+        return next((one for one in latest_first if files.exists(spark, f"{one.location}/{_MARKER}")), None)
+
+    @property
+    def location(self) -> str:
+        return f"{self.folder}/buckets-{self.buckets}" + (f".{self.number}" if self.number else "")
+
+    def publish(self, spark: SparkSession) -> None:
+        files.write_bytes(spark, f"{self.location}/{_MARKER}", b"")
+
+    def declare(self, spark: SparkSession, table: str) -> None:
+        spark.sql(
+            f"CREATE TABLE {table} (digest binary, keep_id long) USING parquet "
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION {{location}}",
+            location=self.location,
+        )
+
+    @contextmanager
+    def as_table(self, spark: SparkSession) -> Iterator[str]:
+        self.declare(spark, table := f"digest_index_{uuid.uuid4().hex}")
+        try:
+            yield table
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 @contextmanager
 def open_index(spark: SparkSession, folder: str, buckets: int | None = None) -> Iterator[DigestIndex]:
-    """Open the index in ``folder``, or start one there. One job at a time may append to it.
+    """Open the index in ``folder``, or start one there. One job at a time may write to it.
 
     ``buckets`` defaults to the session's shuffle partitions. An existing index keeps its own number.
     The files stay when the block ends; only their entry in the session's catalog goes.
     """
-    existing = [name.removeprefix(_LAYOUT) for name in files.list_names(spark, folder) if name.startswith(_LAYOUT)]
-    buckets = int(existing[0] if existing else buckets or spark.conf.get("spark.sql.shuffle.partitions"))
-    location, table = f"{folder}/{_LAYOUT}{buckets}", f"digest_index_{uuid.uuid4().hex}"
-    if not existing:
-        files.write_bytes(spark, f"{location}/_CREATED", b"")
-    spark.sql(
-        f"CREATE TABLE {table} (digest binary, keep_id long) USING parquet "
-        f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION {{location}}",
-        location=location,
-    )
-    try:
-        yield DigestIndex(spark, table)
-    finally:
-        spark.sql(f"DROP TABLE {table}")
+    if (generation := _Generation.current(spark, folder)) is None:
+        generation = _Generation(0, int(buckets or spark.conf.get("spark.sql.shuffle.partitions")), folder)
+        generation.publish(spark)
+    with generation.as_table(spark) as table:
+        yield DigestIndex(spark, table, folder)
 
 
 def find_exact_duplicates(docs: DataFrame, *, batches: int = 2) -> DataFrame:

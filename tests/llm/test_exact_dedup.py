@@ -1,8 +1,12 @@
 import hashlib
 from collections import defaultdict
 
+import pytest
+
+from aislecast.llm import exact_dedup
 from aislecast.llm.exact_dedup import digest_documents, drop_exact_duplicates, find_exact_duplicates, open_index
 from aislecast.session import lent_settings
+from aislecast.sources import files
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order, tuples
 from tests.support import physical_plan
 
@@ -53,5 +57,48 @@ def test_the_index_persists_and_a_batch_can_be_repeated(spark, tmp_path):
     assert plan.count("Exchange") == 1
 
 
-def test_empty_table(spark):
+def batch_of(spark, first: int, last: int, id_shift: int = 0):
+    return digest_documents(documents(spark, [(n + id_shift, f"text {n}") for n in range(first, last)]))
+
+
+def test_a_compacted_index_has_one_file_per_bucket_and_is_joined_without_a_sort(spark, tmp_path):
+    def sorts() -> int:
+        with lent_settings(spark, exact_dedup._BUCKETED_READS):
+            return physical_plan(index.unseen(late)).count("Sort [")
+
+    late = batch_of(spark, 20, 90, id_shift=1000)
+    with open_index(spark, str(tmp_path), buckets=2) as index:
+        index.append(batch_of(spark, 0, 30))
+        index.append(batch_of(spark, 30, 60))
+        assert sorts() == 2
+        index.compact()
+        assert (sorts(), len(spark.table(index.table).inputFiles())) == (1, 2)
+        index.append(late)
+        index.compact(buckets=3)
+    with open_index(spark, str(tmp_path)) as index:
+        assert len(spark.table(index.table).inputFiles()) == 3
+        assert tuples(spark.table(index.table), "keep_id") == in_order((n,) for n in [*range(60), *range(1060, 1090)])
+        assert tuples(index.resolve(late).where("kept"), "doc_id") == in_order((n,) for n in range(1060, 1090))
+
+
+def test_a_stopped_compaction_is_passed_over(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped before the marker")
+
+    with open_index(spark, str(tmp_path), buckets=2) as index, monkeypatch.context() as patch:
+        index.append(batch_of(spark, 0, 3))
+        patch.setattr(files, "write_bytes", stop)
+        with pytest.raises(OSError):
+            index.compact(buckets=5)
+    with open_index(spark, str(tmp_path)) as index:
+        index.append(batch_of(spark, 2, 5))
+        index.compact()
+        assert tuples(spark.table(index.table), "keep_id") == [(n,) for n in range(5)]
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["buckets-2", "buckets-2.2", "buckets-5.1"]
+
+
+def test_empty_table(spark, tmp_path):
     assert drop_exact_duplicates(documents(spark, [])).count() == 0
+    with open_index(spark, str(tmp_path)) as index:
+        index.compact()
+        assert spark.table(index.table).count() == 0
