@@ -22,6 +22,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every broadcast allocates a whole block, and boosting makes three small ones for each level of each tree.
+    "spark.broadcast.blockSize": "256k",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
