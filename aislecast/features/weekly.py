@@ -5,6 +5,7 @@ numbers, so windows cross year ends and 53-week years correctly.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,26 +17,60 @@ from aislecast.functions.windows import Channel, growth_ratio
 from aislecast.operators.calendar import week_start
 from aislecast.operators.series import Features, select_features, series_at
 from aislecast.sources.schemas import PAIR
-from aislecast.timeline import FORECAST_START
-
-HOLDOUT_WEEK, FORECAST_WEEK = 201730, 201733
-# Fiscal weeks, as yyyyww: the season in three earlier years, nine recent weeks and the forecast week.
-ANCHOR_WEEKS = [
-    *(100 * year + week for year in (2014, 2015, 2016) for week in range(31, 35)),
-    *range(201722, HOLDOUT_WEEK + 1),
-    FORECAST_WEEK,
-]
+from aislecast.timeline import BASE_CYCLE, Cycle
+
+# The fiscal week that the base cycle forecasts, as yyyyww.
+_BASE_WEEK = 201733
 WEEKS_AHEAD = 2
 _WEEKS_BACK = 20
 
 
-def anchor_weeks(fiscal_weeks: DataFrame) -> DataFrame:
-    """``wknum`` and first day (``anchor``) of the anchor weeks: at most one row for each."""
-    wanted = fiscal_weeks.where(F.col("yearplusweekno").isin(ANCHOR_WEEKS))
-    return wanted.select(F.col("yearplusweekno").alias("wknum"), week_start().alias("anchor"))
-
-
-def pair_block(panel: DataFrame, fiscal_weeks: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class WeeklyCycle:
+    """A cycle on the fiscal calendar: the number of its ``forecast`` week, and how many weeks the year before had."""
+
+    fiscal_weeks: DataFrame
+    days: Cycle = BASE_CYCLE
+    forecast: int = _BASE_WEEK
+    weeks_last_year: int = 52
+
+    @staticmethod
+    def of(fiscal_weeks: DataFrame, days: Cycle) -> "WeeklyCycle":
+        """Any cycle but the base one is looked up in the calendar, so its origin must start a fiscal week."""
+        if days == BASE_CYCLE:
+            return WeeklyCycle(fiscal_weeks)
+        number = F.col("yearplusweekno")
+        (forecast,) = fiscal_weeks.where(week_start() == days.origin).agg(F.min(number)).first()
+        if forecast is None:
+            raise ValueError(f"no fiscal week starts on {days.origin}")
+        leap_weeks = fiscal_weeks.where(number == 100 * (forecast // 100 - 1) + 53).count()
+        return WeeklyCycle(fiscal_weeks, days, forecast, 52 + leap_weeks)
+
+    @property
+    def holdout(self) -> int:
+        return self._week_of(self.days.holdout_start)
+
+    def anchors(self) -> DataFrame:
+        """``wknum`` and first day (``anchor``) of the recent anchors' weeks, and of the season in three earlier years.
+
+        The season is four weeks from two before the forecast's number, kept within the fiscal year. That makes at
+        most 22 rows.
+        """
+        year, week = divmod(self.forecast, 100)
+        first = min(max(week - 2, 1), 49)
+        seasons = [100 * (year - ago) + number for ago in (3, 2, 1) for number in range(first, first + 4)]
+        recent = map(self._week_of, self.days.recent_anchors(9))
+        wanted = self.fiscal_weeks.where(F.col("yearplusweekno").isin(*seasons, *recent))
+        return wanted.select(F.col("yearplusweekno").alias("wknum"), week_start().alias("anchor"))
+
+    def _week_of(self, anchor: date) -> int:
+        """The number of the week that starts on a day less than a year before the origin."""
+        year, week = divmod(self.forecast, 100)
+        week -= (self.days.origin - anchor).days // 7
+        return 100 * year + week if week > 0 else 100 * (year - 1) + self.weeks_last_year + week
+
+
+def pair_block(panel: DataFrame, cycle: WeeklyCycle) -> DataFrame:
     """Weekly levels, trends, promoted weeks and two labels per pair and anchor week."""
 
     def promoted_week(end: int | str) -> str:
@@ -48,17 +83,17 @@ def pair_block(panel: DataFrame, fiscal_weeks: DataFrame) -> DataFrame:
         **_trends(SALES, ""),
         **{f"promo_{week}": promoted_week(7 * week + 7) for week in range(WEEKS_AHEAD)},
         **{
-            f"label_{week}": f"if(wknum = {FORECAST_WEEK}, NULL, {SALES.shift(7 * week + 7).total(7)})"
+            f"label_{week}": f"if(wknum = {cycle.forecast}, NULL, {SALES.shift(7 * week + 7).total(7)})"
             for week in range(WEEKS_AHEAD)
         },
     }
-    return _at_anchor_weeks(panel, PAIR, [SALES, PROMOTED], fiscal_weeks, features)
+    return _at_anchor_weeks(panel, PAIR, [SALES, PROMOTED], cycle, features)
 
 
-def item_block(history: DataFrame, fiscal_weeks: DataFrame) -> DataFrame:
+def item_block(history: DataFrame, cycle: WeeklyCycle) -> DataFrame:
     """Weekly levels and trends of each item's chain-wide sales, from panel rows that occur once."""
     features = {**_levels(TOTAL_SALES, "item_"), **_trends(TOTAL_SALES, "item_")}
-    return _at_anchor_weeks(history, ["item_nbr"], [TOTAL_SALES], fiscal_weeks, features, ACTIVE_SINCE)
+    return _at_anchor_weeks(history, ["item_nbr"], [TOTAL_SALES], cycle, features, cycle.days.moved(ACTIVE_SINCE))
 
 
 def _levels(channel: Channel, prefix: str) -> Features:
@@ -77,13 +112,13 @@ def _at_anchor_weeks(
     panel: DataFrame,
     keys: Sequence[str],
     channels: Sequence[Channel],
-    fiscal_weeks: DataFrame,
+    cycle: WeeklyCycle,
     features: Features,
     sold_since: date | None = None,
 ) -> DataFrame:
-    weeks = anchor_weeks(fiscal_weeks)
+    weeks = cycle.anchors()
     # A calendar without anchor weeks gives no rows, whichever day the series are cut at.
-    starts = sorted({row.anchor for row in weeks.collect()}) or [FORECAST_START]
+    starts = sorted({row.anchor for row in weeks.collect()}) or [cycle.days.origin]
     series = series_at(
         panel, keys, channels, starts, back=7 * _WEEKS_BACK, ahead=7 * WEEKS_AHEAD, sold_since=sold_since
     )

@@ -32,10 +32,10 @@ def wednesday_promoted_pairs(sales: DataFrame, cycle: Cycle = BASE_CYCLE) -> Dat
     return always.select(*PAIR, F.col("n_rows").alias("wednesday_rows"))
 
 
-def heavily_promoted_pairs(sales: DataFrame) -> DataFrame:
+def heavily_promoted_pairs(sales: DataFrame, cycle: Cycle = BASE_CYCLE) -> DataFrame:
     """The pairs promoted on most of their selling days, or too new to tell."""
     mostly = F.col("promo_rows") * 2 > F.col("n_rows")
-    return life_statistics(sales).where(mostly | (F.col("first_date") > TOO_NEW_AFTER)).select(*PAIR)
+    return life_statistics(sales).where(mostly | (F.col("first_date") > cycle.moved(TOO_NEW_AFTER))).select(*PAIR)
 
 
 def clear_flags(rows: DataFrame, pairs: DataFrame, on_days: Column | bool = True) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that encode attributes and scale features for models that need plain numbers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,23 +15,23 @@ from aislecast.operators.series import select_features
 from aislecast.sources.files import materialize
 from aislecast.sources.schemas import PAIR
 from aislecast.sources.tables import Tables
-from aislecast.timeline import BASE_CYCLE
+from aislecast.timeline import FORECAST_START, Cycle
 
 ONE_HOT_ATTRIBUTES = ["store", "type", "cluster", "family", "class"]
 
 
-def encode_series_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_series_categories(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
     """Label codes, frequencies and one-hot positions of the attributes of this year's listed pairs.
 
     Frequencies count training rows: a pair appears once at each of the ten recent anchors.
     """
-    tables = Tables(spark, data_dir)
+    tables, cycle = Tables(spark, data_dir), Cycle(origin)
     attributes = [*ONE_HOT_ATTRIBUTES, "city", "state"]
-    listed = with_attributes(active_pairs(tables.raw("daily_sales")), *tables.lists(), "inner")
+    listed = with_attributes(active_pairs(tables.raw("daily_sales"), cycle), *tables.lists(), "inner")
     pairs = materialize(listed.select(*PAIR, *[F.col(ATTRIBUTES[name]).alias(name) for name in attributes]))
     book = Codebook(pairs, attributes)
     positions, width = book.one_hot(ONE_HOT_ATTRIBUTES)
-    anchors = len(BASE_CYCLE.recent_anchors(9))
+    anchors = len(cycle.recent_anchors(9))
     return book.encode(pairs).select(
         *PAIR,
         *[f"{name}_code" for name in attributes],
@@ -39,14 +41,14 @@ def encode_series_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_features(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
     """Trailing means and promotion counts as z-scores, on one scale for all anchors."""
     features = {
         **means(SALES, WINDOWS, "z_mean"),
         **{f"z_promo_{days}": PROMOTED.total(days) for days in (14, 60, 140)},
     }
-    history = Tables(spark, data_dir).raw_history()
-    series = active_pairs_at(history, [SALES, PROMOTED], BASE_CYCLE.recent_anchors(7))
+    history, cycle = Tables(spark, data_dir).raw_history(), Cycle(origin)
+    series = active_pairs_at(history, [SALES, PROMOTED], cycle.recent_anchors(7), cycle)
     return standardize(select_features(series, [*PAIR, "anchor"], features), list(features))
 
 

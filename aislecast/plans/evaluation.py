@@ -13,26 +13,28 @@ from aislecast.operators.calendar import in_date_range_of
 from aislecast.operators.overrides import zero_if
 from aislecast.sources.schemas import PAIR, PAIR_DAY
 from aislecast.sources.tables import Tables
-from aislecast.timeline import HOLDOUT_START, Cycle
+from aislecast.timeline import FORECAST_START, HOLDOUT_START, Cycle
 
 
-def holdout_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_scorecard(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
     """Log error, bias and percentage error of the listed items: overall, first five days and later days."""
     tables = Tables(spark, data_dir)
-    return scoring.scorecard(scoring.with_weight(_outcomes(tables), tables.read("products"), "inner"))
+    scored = scoring.with_weight(_outcomes(tables), tables.read("products"), "inner")
+    return scoring.scorecard(scored, Cycle(origin).moved(scoring.LATE_FROM))
 
 
-def holdout_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_error_by_horizon(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
     """The error of each holdout day and up to each day, to see how fast the forecast goes stale."""
     tables = Tables(spark, data_dir)
-    return scoring.error_by_day(scoring.with_weight(_outcomes(tables), tables.read("products"), "inner"), HOLDOUT_START)
+    scored = scoring.with_weight(_outcomes(tables), tables.read("products"), "inner")
+    return scoring.error_by_day(scored, Cycle(origin).holdout_start)
 
 
-def holdout_scorecard_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_scorecard_by_family(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
     """The scorecard for each product family, to find where the error and the bias come from."""
     tables, family = Tables(spark, data_dir), ["item_family"]
     scored = scoring.with_weight(_outcomes(tables), tables.read("products"), "inner", also=family)
-    return scoring.scorecard(scored, by=family)
+    return scoring.scorecard(scored, Cycle(origin).moved(scoring.LATE_FROM), by=family)
 
 
 def forecast_gini(spark: SparkSession, data_dir: str) -> DataFrame:

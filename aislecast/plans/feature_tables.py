@@ -139,19 +139,22 @@ def staged_frame_at(tables: Tables, out: Workspace, panel: DataFrame, anchors: S
     return daily.assemble(*blocks, products, cycle)
 
 
-def weekly_store_item_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def weekly_store_item_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+) -> DataFrame:
     """Store each pair's weekly levels, trends, promoted weeks and two weekly labels per anchor week."""
     tables = Tables(spark, data_dir)
-    panel = tables.raw_panel()
-    block = weekly.pair_block(panel, tables.read("fiscal_weeks"))
-    return _store_weekly(spark, output_dir, "weekly_store_item_features", block)
+    cycle = weekly.WeeklyCycle.of(tables.read("fiscal_weeks"), Cycle(origin))
+    return _store_weekly(cycle, output_dir, "weekly_store_item_features", weekly.pair_block(tables.raw_panel(), cycle))
 
 
-def weekly_item_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def weekly_item_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+) -> DataFrame:
     """Store the weekly levels and trends of each item's chain-wide sales per anchor week."""
     tables = Tables(spark, data_dir)
-    block = weekly.item_block(tables.history(), tables.read("fiscal_weeks"))
-    return _store_weekly(spark, output_dir, "weekly_item_features", block)
+    cycle = weekly.WeeklyCycle.of(tables.read("fiscal_weeks"), Cycle(origin))
+    return _store_weekly(cycle, output_dir, "weekly_item_features", weekly.item_block(tables.history(), cycle))
 
 
 def _listed_sales(tables: Tables) -> DataFrame:
@@ -163,6 +166,6 @@ def _store_daily(tables: Tables, output_dir: str | None, name: str, block: DataF
     return store_feature_tables(out, name, block, "anchor", tables.cycle.holdout_start, tables.cycle.origin)
 
 
-def _store_weekly(spark: SparkSession, output_dir: str | None, name: str, block: DataFrame) -> DataFrame:
-    out = Workspace(spark, output_dir)
-    return store_feature_tables(out, name, block, "wknum", weekly.HOLDOUT_WEEK, weekly.FORECAST_WEEK)
+def _store_weekly(cycle: weekly.WeeklyCycle, output_dir: str | None, name: str, block: DataFrame) -> DataFrame:
+    out = Workspace(block.sparkSession, output_dir)
+    return store_feature_tables(out, name, block, "wknum", cycle.holdout, cycle.forecast)

@@ -1,5 +1,7 @@
 """Jobs that prepare the inputs of a sequence model, for the pairs on offer."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.features import sequences
@@ -9,32 +11,39 @@ from aislecast.sources.files import materialize
 from aislecast.sources.schemas import PAIR
 from aislecast.sources.tables import Tables
 from aislecast.sources.workspace import Workspace
+from aislecast.timeline import FORECAST_START, Cycle
 
 
-def dense_series_arrays(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dense_series_arrays(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+) -> DataFrame:
     """Store each pair as aligned daily arrays of units, log units, promotion codes and row ids.
 
     Future days carry -1 units, and code 2 marks an unknown promotion.
     """
     tables = Tables(spark, data_dir)
     used = [sequences.UNITS, sequences.LOG_UNITS, sequences.PROMO_CODE, sequences.ROW_IDS]
-    series = sequences.with_discrete_flag(sequences.offered_series(tables.raw_panel(), used), tables.raw("daily_sales"))
+    offered = sequences.offered_series(tables.raw_panel(), used, Cycle(origin))
+    series = sequences.with_discrete_flag(offered, tables.raw("daily_sales"))
     return Workspace(spark, output_dir).store("series_arrays", series)
 
 
-def impute_promo_flags(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
+def impute_promo_flags(
+    spark: SparkSession, data_dir: str, *, seed: int = 0, origin: date = FORECAST_START
+) -> DataFrame:
     """Draw the unknown promotion flags at random, repeatably.
 
     In the history a flag is known only on days with a sale. Left so, a model would learn that a
     promotion guarantees a sale, which does not hold for the planned flags of the future.
     """
-    series = materialize(sequences.offered_series(Tables(spark, data_dir).raw_panel(), [sequences.PROMO_CODE]))
+    panel = Tables(spark, data_dir).raw_panel()
+    series = materialize(sequences.offered_series(panel, [sequences.PROMO_CODE], Cycle(origin)))
     return sequences.with_imputed_flags(series, seed).select(*PAIR, "unknown_days", "promo")
 
 
-def lag_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_channels(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
     """Each pair's days with lags of up to three years, zero and return marks, age and centred sales."""
-    return sequences.lagged_days(Tables(spark, data_dir).raw_panel())
+    return sequences.lagged_days(Tables(spark, data_dir).raw_panel(), Cycle(origin))
 
 
 def group_mean_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from aislecast.features import daily
+from aislecast.features.weekly import WeeklyCycle
 from aislecast.operators.promotions import clear_wednesday_flags
 from aislecast.plans import feature_tables
 from aislecast.sources.schemas import SCHEMAS
@@ -24,6 +25,25 @@ ORIGINS = {
     "staged_horizon_rows": FORECAST_START,
     "moving_average_forecast": FORECAST_START,
     "apply_rule_overrides": FORECAST_START,
+    "new_item_fill": FORECAST_START,
+    "new_pair_capped_forecast": FORECAST_START,
+    "zero_inactive_forecast": FORECAST_START,
+    "prepare_sales_snapshot": FORECAST_START,
+    "reset_heavy_promo_flags": FORECAST_START,
+    "split_by_life": FORECAST_START,
+    "tag_lifecycle": FORECAST_START,
+    "build_actual_forecast_table": FORECAST_START,
+    "holdout_scorecard": FORECAST_START,
+    "holdout_error_by_horizon": FORECAST_START,
+    "holdout_scorecard_by_family": FORECAST_START,
+    "moving_average_backtest": FORECAST_START,
+    "encode_series_categories": FORECAST_START,
+    "standardize_features": FORECAST_START,
+    "dense_series_arrays": FORECAST_START,
+    "impute_promo_flags": FORECAST_START,
+    "lag_channels": FORECAST_START,
+    "weekly_store_item_features": FORECAST_START,
+    "weekly_item_features": FORECAST_START,
     "zero_rule_backtest": HOLDOUT_START,
 }
 
@@ -40,6 +60,8 @@ def moved_runs(start_job, awkward_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("moved")
     for name in SCHEMAS:
         pq.write_table(moved(pq.read_table(Path(awkward_dir, f"{name}.parquet"))), folder / f"{name}.parquet")
+    for name in ORIGINS:
+        start_job(name, awkward_dir)
     return {name: start_job(name, str(folder), origin=add_days(origin, DAYS)) for name, origin in ORIGINS.items()}
 
 
@@ -56,6 +78,16 @@ def test_every_anchor_moves_with_the_origin():
     assert (later.holdout_start, later.holdout_end, later.end) == (date(2017, 8, 2), date(2017, 8, 17), date(2017, 9, 7))
 
 
+def test_weekly_anchors_cross_the_end_of_a_53_week_year(spark, small_dir):
+    calendar = Tables(spark, small_dir).read("fiscal_weeks")
+    cycle = WeeklyCycle.of(calendar, Cycle(add_days(FORECAST_START, 7 * 22)))
+    assert (cycle.holdout, cycle.forecast) == (201752, 201802)
+    seasons = [100 * year + week for year in (2015, 2016, 2017) for week in range(1, 5)]
+    assert sorted(row.wknum for row in cycle.anchors().collect()) == [*seasons, *range(201744, 201753), 201802]
+    with pytest.raises(ValueError, match="no fiscal week starts on"):
+        WeeklyCycle.of(calendar, Cycle(add_days(FORECAST_START, 1)))
+
+
 def test_stages_of_one_origin_are_not_reused_for_another(spark, awkward_run, awkward_dir):
     folder = str(awkward_run("assemble_training_frame").output_dir)
     with pytest.raises(ValueError, match="origin 2017-08-16"):

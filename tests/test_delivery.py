@@ -1,8 +1,10 @@
 """From the feed to the forecast: corrections take effect, once, wherever a run was stopped."""
 
+from math import log1p
+
 import pytest
 
-from aislecast.plans import baseline, delivery
+from aislecast.plans import baseline, delivery, preparation
 from tests.support import read_export, read_report, write_tables
 
 # Item 1 sells 3 units a day. Item 2 was last sold in June, and counts as discontinued.
@@ -43,6 +45,11 @@ def test_a_run_stopped_after_its_merge_is_finished_with_a_grown_feed(spark, tmp_
 
     from_loads = dict(baseline.moving_average_forecast(spark, data, loads=str(out)).collect())
     assert from_loads == pytest.approx({101: corrected.model_units, 102: revived.model_units})
+    snapshot, analysis = (
+        job(spark, data, loads=str(out)).where("salesdate = '2017-08-09'").first()
+        for job in (preparation.prepare_sales_snapshot, preparation.build_actual_forecast_table)
+    )
+    assert (snapshot.log_sales, analysis.units) == (pytest.approx(log1p(30)), 30)
 
     # Monday's lines arrive once more. They were taken before, so they do not undo Tuesday's correction.
     again = sorted(delivery.feed_to_forecast(spark, str(tmp_path / "monday"), str(out)).collect())
