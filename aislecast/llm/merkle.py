@@ -73,6 +73,34 @@ class Manifest:
         """The rows of ``leaves`` that none of the documents reproduces, since theirs was lost or changed."""
         return self.leaves.join(docs.select(leaf_digest(self.fields).alias("leaf")).distinct(), "leaf", "left_anti")
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """The ``source`` and ``doc_id`` of what differs, with the ``change``: 'added', 'removed' or 'altered'.
+
+        No text is read, and sources whose subroots agree are not compared further. Rows that share a source and an id,
+        null or not, give one row, which is 'altered' if their contents or their number differ. A document that moved
+        is removed from one source and added to the other. Either manifest may be empty.
+        """
+        if list(self.fields) != list(earlier.fields):
+            raise ValueError(f"the manifests hash different fields: {list(earlier.fields)} and {list(self.fields)}")
+
+        def both(now: DataFrame, then: DataFrame) -> DataFrame:
+            return now.withColumn("side", F.lit(1)).unionByName(then.withColumn("side", F.lit(-1)))
+
+        surplus = F.sum("side").alias("surplus")
+        subroots = both(self.sources, earlier.sources).groupBy("tree", "subroot").agg(surplus)
+        differing = stage(subroots.where("surplus != 0").select("tree").distinct())
+        change = "CASE WHEN NOT was_there THEN 'added' WHEN NOT is_there THEN 'removed' ELSE 'altered' END AS change"
+        return (
+            both(*(manifest.leaves.join(differing, "tree", "left_semi") for manifest in (self, earlier)))
+            .groupBy("source", "doc_id", "leaf")
+            .agg(surplus, F.expr("bool_or(side < 0) AS was_there"), F.expr("bool_or(side > 0) AS is_there"))
+            .withColumn("differs", F.col("surplus") != 0)
+            .groupBy("source", "doc_id")
+            .agg(*(F.bool_or(flag).alias(flag) for flag in ("differs", "was_there", "is_there")))
+            .where("differs")
+            .selectExpr("source", "doc_id", change)
+        )
+
 
 def build_manifest(
     docs: DataFrame, folder: str | None = None, *, arity: int = 3, fields: Sequence[str] = FIELDS
