@@ -1,4 +1,7 @@
-"""Jobs that score a delivered holdout forecast. A predicted day without a sales row counts as no sale."""
+"""Jobs that score a delivered holdout forecast. A predicted day without a sales row counts as no sale.
+
+``loads`` is the output folder of ``upsert_sales_feed``, to score against the history stored there.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -16,30 +19,37 @@ from aislecast.sources.tables import Tables
 from aislecast.timeline import FORECAST_START, HOLDOUT_START, Cycle
 
 
-def holdout_scorecard(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def holdout_scorecard(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """Log error, bias and percentage error of the listed items: overall, first five days and later days."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_loads(loads)
     scored = scoring.with_weight(_outcomes(tables), tables.read("products"), "inner")
     return scoring.scorecard(scored, Cycle(origin).moved(scoring.LATE_FROM))
 
 
-def holdout_error_by_horizon(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def holdout_error_by_horizon(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """The error of each holdout day and up to each day, to see how fast the forecast goes stale."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_loads(loads)
     scored = scoring.with_weight(_outcomes(tables), tables.read("products"), "inner")
     return scoring.error_by_day(scored, Cycle(origin).holdout_start)
 
 
-def holdout_scorecard_by_family(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def holdout_scorecard_by_family(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """The scorecard for each product family, to find where the error and the bias come from."""
-    tables, family = Tables(spark, data_dir), ["item_family"]
+    tables, family = Tables(spark, data_dir).with_loads(loads), ["item_family"]
     scored = scoring.with_weight(_outcomes(tables), tables.read("products"), "inner", also=family)
     return scoring.scorecard(scored, Cycle(origin).moved(scoring.LATE_FROM), by=family)
 
 
-def forecast_gini(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_gini(spark: SparkSession, data_dir: str, *, loads: str | None = None) -> DataFrame:
     """How well the forecast orders all holdout rows by their sales, whatever its scale; 1 is perfect."""
-    return scoring.gini(_outcomes(Tables(spark, data_dir)), non_negative("pred_sales"), "actual", PAIR_DAY)
+    tables = Tables(spark, data_dir).with_loads(loads)
+    return scoring.gini(_outcomes(tables), non_negative("pred_sales"), "actual", PAIR_DAY)
 
 
 def zero_rule_backtest(
@@ -48,13 +58,14 @@ def zero_rule_backtest(
     *,
     origin: date = HOLDOUT_START,
     exempt: Sequence[tuple[int, int]] = lifecycle.STOP_EXEMPTIONS,
+    loads: str | None = None,
 ) -> DataFrame:
     """Replay the rules for idle and stopped pairs as of ``origin``, and score the 16 days from it under each.
 
     A rule sees only the sales before the origin. Its ``gain`` is by how much it lowers the error of the untouched
     forecast, 'none'; ``missed_units`` is what the pairs that it zeroed went on to sell.
     """
-    tables, cycle = Tables(spark, data_dir), Cycle(origin)
+    tables, cycle = Tables(spark, data_dir).with_loads(loads), Cycle(origin)
     is_known = F.col("salesdate") < origin
     stopped = lifecycle.stopped_sellers(tables.read("daily_sales").where(is_known), exempt, cycle)
     rules = {

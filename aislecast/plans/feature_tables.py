@@ -1,4 +1,7 @@
-"""Jobs that build and store the feature tables of the daily and weekly models."""
+"""Jobs that build and store the feature tables of the daily and weekly models.
+
+``loads`` is the output folder of ``upsert_sales_feed``, to build them from the history stored there.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -19,51 +22,81 @@ from aislecast.timeline import FORECAST_START, HORIZON, YEAR, Cycle
 
 
 def store_item_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    origin: date = FORECAST_START,
+    loads: str | None = None,
 ) -> DataFrame:
     """Store each pair's 118 features and 16 labels at every anchor, with Wednesday flags cleaned."""
-    tables = Tables(spark, data_dir, cycle=Cycle(origin))
+    tables = Tables(spark, data_dir, cycle=Cycle(origin)).with_loads(loads)
     return _store_daily(tables, output_dir, "store_item_features", daily.pair_block(tables.raw_panel(), tables.cycle))
 
 
 def item_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    origin: date = FORECAST_START,
+    loads: str | None = None,
 ) -> DataFrame:
     """Store the level, weekday profile and trends of each item's average sales per selling store."""
-    tables = Tables(spark, data_dir, cycle=Cycle(origin))
+    tables = Tables(spark, data_dir, cycle=Cycle(origin)).with_loads(loads)
     return _store_daily(tables, output_dir, "item_features", daily.ITEM.build(tables.history(), tables.cycle))
 
 
 def store_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    origin: date = FORECAST_START,
+    loads: str | None = None,
 ) -> DataFrame:
     """Store the level and weekday profile of each store's average sales per selling item."""
-    tables = Tables(spark, data_dir, cycle=Cycle(origin))
+    tables = Tables(spark, data_dir, cycle=Cycle(origin)).with_loads(loads)
     return _store_daily(tables, output_dir, "store_features", daily.STORE.build(tables.history(), tables.cycle))
 
 
 def store_family_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    origin: date = FORECAST_START,
+    loads: str | None = None,
 ) -> DataFrame:
     """Store the level and weekday profile of each product family's average sales in each store."""
-    tables = Tables(spark, data_dir, cycle=Cycle(origin))
+    tables = Tables(spark, data_dir, cycle=Cycle(origin)).with_loads(loads)
     block = daily.FAMILY.build(_listed_sales(tables), tables.cycle)
     return _store_daily(tables, output_dir, "store_family_features", block)
 
 
 def class_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    origin: date = FORECAST_START,
+    loads: str | None = None,
 ) -> DataFrame:
     """Store the level and weekday profile of each product class's average sales across the chain."""
-    tables = Tables(spark, data_dir, cycle=Cycle(origin))
+    tables = Tables(spark, data_dir, cycle=Cycle(origin)).with_loads(loads)
     return _store_daily(tables, output_dir, "class_features", daily.CLASS.build(_listed_sales(tables), tables.cycle))
 
 
 def class_season_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    origin: date = FORECAST_START,
+    loads: str | None = None,
 ) -> DataFrame:
     """Store, per class and forecast day, that day's and week's part of the last two years' sales."""
-    tables = Tables(spark, data_dir, cycle=Cycle(origin))
+    tables = Tables(spark, data_dir, cycle=Cycle(origin)).with_loads(loads)
     anchors = tables.cycle.seasonal_anchors(years=1)
     series = series_at(_listed_sales(tables), ["item_class"], [MEAN_SALES], anchors, back=2 * YEAR)
     features = {}
@@ -103,14 +136,19 @@ def weather_features(
 
 
 def assemble_training_frame(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    origin: date = FORECAST_START,
+    loads: str | None = None,
 ) -> DataFrame:
     """Join the pair, item, store and store-family blocks into the daily model's weighted frame.
 
     The snapshot and the blocks are stored on the way, and a rerun reuses those that were finished.
     """
     out = Workspace(spark, output_dir)
-    frame = staged_training_frame(Tables(spark, data_dir, cycle=Cycle(origin)), out)
+    frame = staged_training_frame(Tables(spark, data_dir, cycle=Cycle(origin)).with_loads(loads), out)
     counts = frame.groupBy(F.col("anchor").cast("string")).count()
     out.report("rows_per_anchor", dict(sorted(counts.collect())))
     return frame
@@ -140,19 +178,29 @@ def staged_frame_at(tables: Tables, out: Workspace, panel: DataFrame, anchors: S
 
 
 def weekly_store_item_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    origin: date = FORECAST_START,
+    loads: str | None = None,
 ) -> DataFrame:
     """Store each pair's weekly levels, trends, promoted weeks and two weekly labels per anchor week."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_loads(loads)
     cycle = weekly.WeeklyCycle.of(tables.read("fiscal_weeks"), Cycle(origin))
     return _store_weekly(cycle, output_dir, "weekly_store_item_features", weekly.pair_block(tables.raw_panel(), cycle))
 
 
 def weekly_item_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    origin: date = FORECAST_START,
+    loads: str | None = None,
 ) -> DataFrame:
     """Store the weekly levels and trends of each item's chain-wide sales per anchor week."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_loads(loads)
     cycle = weekly.WeeklyCycle.of(tables.read("fiscal_weeks"), Cycle(origin))
     return _store_weekly(cycle, output_dir, "weekly_item_features", weekly.item_block(tables.history(), cycle))
 

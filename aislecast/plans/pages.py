@@ -1,4 +1,6 @@
-"""Jobs on web page traffic."""
+"""Jobs on web page traffic. The visits carry no dates, so ``origin`` names the day that follows their last."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,7 @@ def page_traffic_forecast(
     days: int = 64,
     seed: int = 0,
     passes: int | None = None,
+    origin: date = FORECAST_START,
 ) -> DataFrame:
     """Forecast every page's daily visits with one network learned across all pages.
 
@@ -57,6 +60,7 @@ def page_traffic_forecast(
     It trains until that error no longer falls, or for at most ``passes``. A page never observed is forecast at 0.
     """
     out = Workspace(spark, output_dir)
+    out.insist_on("page_origin", origin)
     inputs, categories = pages.network_inputs(Tables(spark, data_dir).read("page_visits"))
     series, layout = materialize(inputs), sequence.Layout(days, (7, 91, 182, 365), categories)
     model = sequence.fit(series, layout, Schedule(max_passes=passes, epochs=8, absolute_error=True, seed=seed))
@@ -73,15 +77,18 @@ def page_traffic_forecast(
     backtest = out.store("backtest", predicted_days(days).select("page_key", "day", *compared))
     error = metrics.smape(F.bround("visits"), F.col("actual"), F.isnotnull("actual")).alias("smape")
     out.report("holdout", {**backtest.agg(error).first().asDict(), "loss_by_pass": model.losses})
-    visit_date = F.date_add(F.lit(FORECAST_START), "day").alias("visit_date")
+    visit_date = F.date_add(F.lit(origin), "day").alias("visit_date")
     return out.store("page_forecast", predicted_days(0).select("page_key", visit_date, visits.alias("visits")))
 
 
-def page_submission(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def page_submission(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+) -> DataFrame:
     """Answer every row of ``page_requests`` from the network's forecast, which is reused if it is already stored."""
     out = Workspace(spark, output_dir)
+    out.insist_on("page_origin", origin)
     if (forecast := out.load("page_forecast")) is None:
-        forecast = page_traffic_forecast(spark, data_dir, out.root)
+        forecast = page_traffic_forecast(spark, data_dir, out.root, origin=origin)
     return answer_page_requests(forecast, Tables(spark, data_dir).read("page_requests"), out)
 
 
@@ -106,7 +113,7 @@ def answer_page_requests(forecast: DataFrame, requests: DataFrame, out: Workspac
     return stored
 
 
-def forecast_by_date(matrix: DataFrame) -> DataFrame:
-    """A row per page and day, from a forecast whose ``visits`` are arrays that start on the first forecast day."""
+def forecast_by_date(matrix: DataFrame, origin: date = FORECAST_START) -> DataFrame:
+    """A row per page and day, from a forecast whose ``visits`` are arrays that start on ``origin``."""
     days = matrix.select("page_key", F.posexplode("visits").alias("day", "visits"))
-    return days.select("page_key", F.date_add(F.lit(FORECAST_START), "day").alias("visit_date"), "visits")
+    return days.select("page_key", F.date_add(F.lit(origin), "day").alias("visit_date"), "visits")

@@ -1,4 +1,8 @@
-"""Analyses for planners: assortment, promotions, trends and totals along the hierarchy."""
+"""Analyses for planners: assortment, promotions, trends and totals along the hierarchy.
+
+``origin`` is the first day of the forecast. "This year", and the dates that a job with an origin is not given, move
+with it. ``loads`` is the output folder of ``upsert_sales_feed``, to report on the history stored there.
+"""
 
 from datetime import date
 
@@ -12,7 +16,7 @@ from aislecast.session import concurrently
 from aislecast.sources.schemas import PAIR, PAIR_DAY
 from aislecast.sources.tables import Tables
 from aislecast.sources.workspace import Workspace
-from aislecast.timeline import YEAR_START
+from aislecast.timeline import FORECAST_START, Cycle
 
 # The hierarchy levels at which sales are totalled.
 SALES_GRAINS = [
@@ -48,31 +52,47 @@ TRAFFIC_GRAINS = [
     "cluster_store",
     "class_store",
 ]
-# Each ratio compares this fiscal year and period with the period before it.
-PERIOD_RATIOS = {"ratio_ty_lm": (2017, 5), "ratio_ly_tm": (2016, 6)}
+# Each ratio compares the fiscal period so many periods before the origin's with the one before it.
+PERIOD_RATIOS = {"ratio_ty_lm": 3, "ratio_ly_tm": 14}
+# In the base cycle: the end of the uplift study, the last sale of a silent pair, and the start of "recently".
+UPLIFT_UNTIL, SILENT_SINCE, RECENT_AFTER = date(2017, 5, 31), date(2017, 5, 15), date(2017, 7, 1)
 
 
 def promo_uplift(
-    spark: SparkSession, data_dir: str, *, first: date = YEAR_START, last: date = date(2017, 5, 31)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first: date | None = None,
+    last: date | None = None,
+    origin: date = FORECAST_START,
+    loads: str | None = None,
 ) -> DataFrame:
     """How many times higher each pair's log sales are on promoted days than on the other days of its life."""
-    return promotions.uplift(Tables(spark, data_dir).raw_panel(), first, last)
+    cycle = Cycle(origin)
+    first, last = first or cycle.year_start, last or cycle.moved(UPLIFT_UNTIL)
+    return promotions.uplift(Tables(spark, data_dir).with_loads(loads).raw_panel(), first, last)
 
 
-def fiscal_period_ratios(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fiscal_period_ratios(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    origin: date = FORECAST_START,
+    loads: str | None = None,
+) -> DataFrame:
     """Each pair's growth into the latest fiscal period, and into the coming period a year ago.
 
     Both ratios are stored and exported where they are defined; the result has 0 elsewhere.
     """
-    tables, out = Tables(spark, data_dir), Workspace(spark, output_dir)
+    tables, out = Tables(spark, data_dir).with_loads(loads), Workspace(spark, output_dir)
     sales, days = tables.raw("daily_sales"), calendar.fiscal_days(tables.read("fiscal_weeks"))
+    days, current = days.withColumn("period", calendar.running_period()), calendar.period_of(days, origin)
 
     def exported_ratio(name: str) -> DataFrame:
-        year, period = PERIOD_RATIOS[name]
-        periods = [period - 1, period]
-        compared = days.where((F.col("fiscalyear") == year) & F.col("fiscalperiod").isin(periods))
-        rows = calendar.on_days(sales, compared).dropDuplicates([*PAIR_DAY, "fiscalperiod"])
-        earlier, later = (or_zero(F.sum(F.when(F.col("fiscalperiod") == at, log_units()))) for at in periods)
+        periods = [current - PERIOD_RATIOS[name] - 1, current - PERIOD_RATIOS[name]]
+        rows = calendar.on_days(sales, days.where(F.col("period").isin(periods))).dropDuplicates([*PAIR_DAY, "period"])
+        earlier, later = (or_zero(F.sum(F.when(F.col("period") == at, log_units()))) for at in periods)
         ratios = rows.groupBy(*PAIR).agg(F.try_divide(later, earlier).alias(name)).dropna()
         return out.export_and_read(name, out.store(name, ratios))
 
@@ -82,9 +102,17 @@ def fiscal_period_ratios(spark: SparkSession, data_dir: str, output_dir: str | N
     return pairs.fillna(0.0, list(PERIOD_RATIOS))
 
 
-def discontinued_series_report(spark: SparkSession, data_dir: str, *, cutoff: date = date(2017, 5, 15)) -> DataFrame:
+def discontinued_series_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: date | None = None,
+    origin: date = FORECAST_START,
+    loads: str | None = None,
+) -> DataFrame:
     """The forecasts still made for pairs silent since ``cutoff``, beside what those pairs used to sell."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_loads(loads)
+    cutoff = cutoff or Cycle(origin).moved(SILENT_SINCE)
     silent = lifecycle.life_statistics(tables.read("daily_sales")).where(F.col("last_date") <= cutoff)
     total, life = F.col("total_units"), ["first_date", "last_date", "span_days", "total_units"]
     return (
@@ -101,9 +129,17 @@ def discontinued_series_report(spark: SparkSession, data_dir: str, *, cutoff: da
     )
 
 
-def assortment_changes(spark: SparkSession, data_dir: str, *, recent_after: date = date(2017, 7, 1)) -> DataFrame:
+def assortment_changes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    recent_after: date | None = None,
+    origin: date = FORECAST_START,
+    loads: str | None = None,
+) -> DataFrame:
     """Pairs that are 'new' on offer, 'dropped' from it, or of 'recent' launch, with their lifetime units."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_loads(loads)
+    recent_after = recent_after or Cycle(origin).moved(RECENT_AFTER)
     on_offer = pairs_of(tables.read("future_days")).withColumn("on_offer", F.lit(True))
     pairs = lifecycle.life_statistics(tables.read("daily_sales")).join(on_offer, PAIR, "full")
     kinds = F.array(
@@ -114,9 +150,11 @@ def assortment_changes(spark: SparkSession, data_dir: str, *, recent_after: date
     return pairs.select(F.explode(F.array_compact(kinds)).alias("change_kind"), *PAIR, "total_units")
 
 
-def family_forecast_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def family_forecast_review(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """Each family's daily log sales beside its holdout and future forecasts, to spot a break in level."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_loads(loads)
     # Holdout forecasts join the days that have sales or future rows; they make no day of their own.
     shown = F.lit(True).alias("shown")
     item_day = ["item_nbr", "salesdate"]
@@ -136,7 +174,8 @@ def family_forecast_review(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.when(F.isnotnull("pred_sales"), log_units("pred_sales"))).alias("log_forecast"),
         )
     )
-    dated = totals.where("shown").join(F.broadcast(calendar.reporting_days(tables.read("fiscal_weeks"))), "salesdate")
+    days = calendar.reporting_days(tables.read("fiscal_weeks"), Cycle(origin))
+    dated = totals.where("shown").join(F.broadcast(days), "salesdate")
     week = ["yearplusweekno", "fiscalyear", "fiscalperiod", "fiscalweek", "daynumber"]
     return dated.select("item_family", "salesdate", *week, "log_sales", "log_forecast")
 
@@ -148,19 +187,20 @@ def class_day_peak_report(
     family: str = "DRY PANTRY",
     first: date = date(2017, 7, 30),
     last: date = date(2017, 8, 2),
+    loads: str | None = None,
 ) -> DataFrame:
     """One family's daily units by class, to see what drove a peak. Case and trailing spaces are ignored."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_loads(loads)
     items = tables.read("products").where(ascii_upper(F.rtrim("item_family")) == ascii_upper(F.rtrim(F.lit(family))))
     sales = tables.sales_between(first, last).join(items, "item_nbr")
     return sales.groupBy("item_class", "salesdate").agg(F.sum("unit_sales").alias("total_units"))
 
 
 def sales_month_crosstab(
-    spark: SparkSession, data_dir: str, *, first_year: int = 2013, last_year: int = 2017
+    spark: SparkSession, data_dir: str, *, first_year: int = 2013, last_year: int = 2017, loads: str | None = None
 ) -> DataFrame:
     """The dashboard table: each listed pair's units per calendar month, with the years side by side."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_loads(loads)
     sales = tables.sales_between(date(first_year, 1, 1), date(last_year, 12, 31))
     years = {
         f"units_{year}": F.sum(F.when(F.col("year_no") == year, non_negative("unit_sales")))
@@ -175,38 +215,42 @@ def sales_month_crosstab(
     return listed.select(*PAIR, "month_no", "city", "item_family", *years)
 
 
-def hierarchy_sales_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+def hierarchy_sales_rollups(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """This year's daily log sales and row counts at seventeen levels of the hierarchy."""
-    tables = Tables(spark, data_dir)
-    sales = tables.history().where(F.col("salesdate") >= YEAR_START)
+    tables = Tables(spark, data_dir).with_loads(loads)
+    sales = tables.history().where(F.col("salesdate") >= Cycle(origin).year_start)
     rows = hierarchy.with_attributes(sales.withColumn("n_rows", F.lit(1)), *tables.lists())
     return hierarchy.daily_totals(rows, SALES_GRAINS, ["log_sales", "n_rows"])
 
 
-def hierarchy_traffic_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+def hierarchy_traffic_rollups(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """This year's daily shopper traffic past each group's pairs, at eleven levels of the hierarchy."""
-    tables = Tables(spark, data_dir)
-    members = hierarchy.with_attributes(active_pairs(tables.raw("daily_sales")), *tables.lists())
-    traffic = tables.read("store_traffic").where(F.col("salesdate") >= YEAR_START)
+    tables = Tables(spark, data_dir).with_loads(loads)
+    members = hierarchy.with_attributes(active_pairs(tables.raw("daily_sales"), Cycle(origin)), *tables.lists())
+    traffic = tables.read("store_traffic").where(F.col("salesdate") >= Cycle(origin).year_start)
     return hierarchy.traffic_exposure(members, traffic, TRAFFIC_GRAINS)
 
 
-def sales_weather_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_weather_context(spark: SparkSession, data_dir: str, *, loads: str | None = None) -> DataFrame:
     """Each store's daily log sales with the surrounding week's weather, where that week has no gap."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_loads(loads)
     days = tables.read("daily_sales").groupBy("store_nbr", "salesdate").agg(F.sum(log_units()).alias("log_sales"))
     weather = calendar.weather_around(tables.read("weather_days"))
     complete = weather.where(F.col("days_present") == len(calendar.NEARBY_DAYS)).drop("days_present")
     return days.join(complete, "salesdate").selectExpr(*days.columns, *complete.drop("salesdate").columns)
 
 
-def approx_assortment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_assortment_counts(spark: SparkSession, data_dir: str, *, loads: str | None = None) -> DataFrame:
     """Roughly how many items and pairs each family had on sale in each month.
 
     Theta sketches are exact up to 16,384 values and within about 1% beyond. They depend only on the
     set of values, so copies and row order change nothing, and only the sketches are shuffled.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_loads(loads)
     counted = {"approx_items": F.col("item_nbr"), "approx_pairs": F.xxhash64(*PAIR)}
     return (
         tables.raw("daily_sales")
@@ -216,9 +260,9 @@ def approx_assortment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def product_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_mix_report(spark: SparkSession, data_dir: str, *, loads: str | None = None) -> DataFrame:
     """Per family and class: listed and selling items, pairs, rows and units. Shows where data is thin."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_loads(loads)
     figures = ["n_rows", "promo_rows", "total_units"]
     pairs = lifecycle.life_statistics(tables.read("daily_sales"))
     items = pairs.groupBy("item_nbr").agg(F.count("*").alias("n_pairs"), *[F.sum(name).alias(name) for name in figures])
@@ -234,13 +278,15 @@ def product_mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lifecycle_forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def lifecycle_forecast_summary(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """Per life code: pairs, future rows and base forecast. Shows how much rests on little or no history."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_loads(loads)
     base = overrides.with_base(tables.read("future_days"), tables.read("forecast_files"))
     forecasts = base.groupBy(*PAIR).agg(F.sum("base").alias("units"), F.count_if(F.col("base") == 0).alias("zeros"))
     return (
-        lifecycle.life_codes(tables.raw_panel())
+        lifecycle.life_codes(tables.raw_panel(), Cycle(origin))
         .join(forecasts, PAIR, "left")
         .groupBy("life")
         .agg(

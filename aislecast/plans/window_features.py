@@ -143,9 +143,9 @@ def group_context_features(spark: SparkSession, data_dir: str, *, origin: date =
     return described.selectExpr(*PAIR, "anchor", *columns)
 
 
-def summer_month_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def summer_month_features(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
     """Calendar fields and the pair's June and July averages, for summer sales rows and future rows."""
-    return context.summer_rows(Tables(spark, data_dir).panel()).drop("row_id")
+    return context.summer_rows(Tables(spark, data_dir).panel(), origin).drop("row_id")
 
 
 def _describe(panel: DataFrame, used: Sequence[Channel], weeks: int, features: Features, origin: date) -> DataFrame:

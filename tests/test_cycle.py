@@ -1,6 +1,7 @@
 """Moving the tables and the origin by the same weeks moves every result by those weeks and changes nothing else."""
 
 from datetime import date
+from math import log1p
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,11 +12,11 @@ import pytest
 from aislecast.features import daily
 from aislecast.features.weekly import WeeklyCycle
 from aislecast.operators.promotions import clear_wednesday_flags
-from aislecast.plans import feature_tables
+from aislecast.plans import feature_tables, ingest, reports, window_features
 from aislecast.sources.schemas import SCHEMAS
 from aislecast.sources.tables import Tables
 from aislecast.timeline import BASE_CYCLE, FORECAST_START, HOLDOUT_START, Cycle, add_days
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tables
 
 # Thirty weeks carry the origin into another year, and the start of "this year" past the old holdout.
 DAYS = 210
@@ -44,6 +45,14 @@ ORIGINS = {
     "lag_channels": FORECAST_START,
     "weekly_store_item_features": FORECAST_START,
     "weekly_item_features": FORECAST_START,
+    "promo_uplift": FORECAST_START,
+    "fiscal_period_ratios": FORECAST_START,
+    "discontinued_series_report": FORECAST_START,
+    "assortment_changes": FORECAST_START,
+    "family_forecast_review": FORECAST_START,
+    "hierarchy_sales_rollups": FORECAST_START,
+    "hierarchy_traffic_rollups": FORECAST_START,
+    "lifecycle_forecast_summary": FORECAST_START,
     "zero_rule_backtest": HOLDOUT_START,
 }
 
@@ -88,6 +97,31 @@ def test_weekly_anchors_cross_the_end_of_a_53_week_year(spark, small_dir):
         WeeklyCycle.of(calendar, Cycle(add_days(FORECAST_START, 1)))
 
 
+def test_reports_follow_the_origin_into_the_next_fiscal_year(spark, small_dir, tmp_path):
+    # Periods 12 of fiscal 2017 and 1 of 2018, then periods 1 and 2 of 2017. The origin lies in period 4 of 2018.
+    units = {"2017-12-20": 3, "2018-01-17": 8, "2017-01-11": 5, "2017-02-15": 2}
+    sales, origin = [(row, day, 1, 1, sold, False) for row, (day, sold) in enumerate(units.items())], date(2018, 4, 18)
+    data = write_tables(tmp_path, daily_sales=sales)
+    pq.write_table(pq.read_table(Path(small_dir, "fiscal_weeks.parquet")), tmp_path / "fiscal_weeks.parquet")
+
+    (ratios,) = reports.fiscal_period_ratios(spark, data, origin=origin).collect()
+    assert [ratios.ratio_ty_lm, ratios.ratio_ly_tm] == pytest.approx([log1p(8) / log1p(3), log1p(2) / log1p(5)])
+    days = ingest.build_fiscal_calendar(spark, data, origin=origin)
+    assert days.where(days.salesdate.between(origin, Cycle(origin).end)).count() == 16
+    with pytest.raises(ValueError, match="does not cover 2030-01-02"):
+        reports.fiscal_period_ratios(spark, data, origin=date(2030, 1, 2))
+
+
+def test_summer_features_cover_the_four_summers_up_to_the_origin(spark, tmp_path):
+    units = {"2014-07-01": 9, "2015-07-01": 1, "2018-06-01": 2, "2018-06-02": 4, "2018-07-01": 5}
+    sales = [(row, day, 1, 1, sold, False) for row, (day, sold) in enumerate(units.items())]
+    data = write_tables(tmp_path, daily_sales=sales, future_days=[(9, "2018-08-15", 1, 1, False)])
+    rows = window_features.summer_month_features(spark, data, origin=date(2018, 8, 15)).orderBy("salesdate").collect()
+    assert [(row.year_no, row.avg_june, row.avg_july) for row in rows] == [(2015, None, 1), *[(2018, 3, 5)] * 4]
+    with pytest.raises(ValueError, match="origin in August"):
+        window_features.summer_month_features(spark, data, origin=date(2018, 3, 14))
+
+
 def test_stages_of_one_origin_are_not_reused_for_another(spark, awkward_run, awkward_dir):
     folder = str(awkward_run("assemble_training_frame").output_dir)
     with pytest.raises(ValueError, match="origin 2017-08-16"):
