@@ -1,4 +1,7 @@
-"""Jobs that encode attributes and scale features for models that need plain numbers."""
+"""Jobs that encode attributes and scale features for models that need plain numbers.
+
+``loads`` is the output folder of ``upsert_sales_feed``, to work on the history stored there.
+"""
 
 from datetime import date
 
@@ -20,12 +23,14 @@ from aislecast.timeline import FORECAST_START, Cycle
 ONE_HOT_ATTRIBUTES = ["store", "type", "cluster", "family", "class"]
 
 
-def encode_series_categories(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def encode_series_categories(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """Label codes, frequencies and one-hot positions of the attributes of this year's listed pairs.
 
     Frequencies count training rows: a pair appears once at each of the ten recent anchors.
     """
-    tables, cycle = Tables(spark, data_dir), Cycle(origin)
+    tables, cycle = Tables(spark, data_dir).with_loads(loads), Cycle(origin)
     attributes = [*ONE_HOT_ATTRIBUTES, "city", "state"]
     listed = with_attributes(active_pairs(tables.raw("daily_sales"), cycle), *tables.lists(), "inner")
     pairs = materialize(listed.select(*PAIR, *[F.col(ATTRIBUTES[name]).alias(name) for name in attributes]))
@@ -41,20 +46,22 @@ def encode_series_categories(spark: SparkSession, data_dir: str, *, origin: date
     )
 
 
-def standardize_features(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def standardize_features(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """Trailing means and promotion counts as z-scores, on one scale for all anchors."""
     features = {
         **means(SALES, WINDOWS, "z_mean"),
         **{f"z_promo_{days}": PROMOTED.total(days) for days in (14, 60, 140)},
     }
-    history, cycle = Tables(spark, data_dir).raw_history(), Cycle(origin)
+    history, cycle = Tables(spark, data_dir).with_loads(loads).raw_history(), Cycle(origin)
     series = active_pairs_at(history, [SALES, PROMOTED], cycle.recent_anchors(7), cycle)
     return standardize(select_features(series, [*PAIR, "anchor"], features), list(features))
 
 
-def target_mean_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_mean_encoding(spark: SparkSession, data_dir: str, *, loads: str | None = None) -> DataFrame:
     """For each pair on offer, the mean log sales per row of its family, city, state and store type."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_loads(loads)
     lists = tables.lists()
     attributes = {name: ATTRIBUTES[name] for name in ("family", "city", "state", "type")}
     totals = (

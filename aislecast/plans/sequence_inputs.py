@@ -1,4 +1,7 @@
-"""Jobs that prepare the inputs of a sequence model, for the pairs on offer."""
+"""Jobs that prepare the inputs of a sequence model, for the pairs on offer.
+
+``loads`` is the output folder of ``upsert_sales_feed``, to work on the history stored there.
+"""
 
 from datetime import date
 
@@ -15,13 +18,18 @@ from aislecast.timeline import FORECAST_START, Cycle
 
 
 def dense_series_arrays(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, origin: date = FORECAST_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    origin: date = FORECAST_START,
+    loads: str | None = None,
 ) -> DataFrame:
     """Store each pair as aligned daily arrays of units, log units, promotion codes and row ids.
 
     Future days carry -1 units, and code 2 marks an unknown promotion.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_loads(loads)
     used = [sequences.UNITS, sequences.LOG_UNITS, sequences.PROMO_CODE, sequences.ROW_IDS]
     offered = sequences.offered_series(tables.raw_panel(), used, Cycle(origin))
     series = sequences.with_discrete_flag(offered, tables.raw("daily_sales"))
@@ -29,26 +37,30 @@ def dense_series_arrays(
 
 
 def impute_promo_flags(
-    spark: SparkSession, data_dir: str, *, seed: int = 0, origin: date = FORECAST_START
+    spark: SparkSession, data_dir: str, *, seed: int = 0, origin: date = FORECAST_START, loads: str | None = None
 ) -> DataFrame:
     """Draw the unknown promotion flags at random, repeatably.
 
     In the history a flag is known only on days with a sale. Left so, a model would learn that a
     promotion guarantees a sale, which does not hold for the planned flags of the future.
     """
-    panel = Tables(spark, data_dir).raw_panel()
+    panel = Tables(spark, data_dir).with_loads(loads).raw_panel()
     series = materialize(sequences.offered_series(panel, [sequences.PROMO_CODE], Cycle(origin)))
     return sequences.with_imputed_flags(series, seed).select(*PAIR, "unknown_days", "promo")
 
 
-def lag_channels(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def lag_channels(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """Each pair's days with lags of up to three years, zero and return marks, age and centred sales."""
-    return sequences.lagged_days(Tables(spark, data_dir).raw_panel(), Cycle(origin))
+    return sequences.lagged_days(Tables(spark, data_dir).with_loads(loads).raw_panel(), Cycle(origin))
 
 
-def group_mean_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def group_mean_series(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, loads: str | None = None
+) -> DataFrame:
     """Store the daily mean log sales of sixteen groupings, which give a sparse pair a steadier context."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, data_dir).with_loads(loads)
     members = with_attributes(pairs_of(tables.read("future_days")), *tables.lists())
     series = group_means(tables.read("daily_sales"), materialize(members), sequences.CONTEXT_GRAINS)
     return Workspace(spark, output_dir).store("group_mean_series", series)

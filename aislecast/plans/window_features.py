@@ -2,6 +2,7 @@
 
 Unless a job says otherwise it covers the pairs that have sold this year. Sales from the anchor on
 never enter a feature; promotions do, because they are planned. The anchors move with ``origin``.
+``loads`` is the output folder of ``upsert_sales_feed``, to work on the history stored there.
 """
 
 from collections.abc import Sequence
@@ -22,57 +23,80 @@ from aislecast.sources.tables import Tables
 from aislecast.timeline import FORECAST_START, HISTORY_END, HORIZON, YEAR, Cycle
 
 
-def trailing_distribution_features(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def trailing_distribution_features(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """Centre, extremes, spread, fading sum and slope over six windows, at the anchor and a week before."""
     features = {
         **across_windows(partial(recent.distribution, SALES), recent.WINDOWS, "recent_"),
         **across_windows(partial(recent.distribution, SALES.shift(-7)), recent.WINDOWS, "prior_"),
     }
-    return _describe(Tables(spark, data_dir).raw_history(), recent.distribution_channels(SALES), 7, features, origin)
+    tables = Tables(spark, data_dir).with_loads(loads)
+    return _describe(tables.raw_history(), recent.distribution_channels(SALES), 7, features, origin)
 
 
-def shape_moment_features(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def shape_moment_features(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """Higher moments of recent sales, which tell steady sellers from those with rare spikes."""
-    return _describe(Tables(spark, data_dir).raw_history(), [SALES, *recent.SHAPE_CHANNELS], 9, recent.shape(), origin)
+    tables = Tables(spark, data_dir).with_loads(loads)
+    return _describe(tables.raw_history(), [SALES, *recent.SHAPE_CHANNELS], 9, recent.shape(), origin)
 
 
-def weekday_distribution_features(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def weekday_distribution_features(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """One row per weekday of the coming week, describing the pair's recent sales on that weekday."""
     cycle = Cycle(origin)
-    series = recent.active_pairs_at(Tables(spark, data_dir).raw_history(), [SALES], cycle.recent_anchors(8), cycle)
+    tables = Tables(spark, data_dir).with_loads(loads)
+    series = recent.active_pairs_at(tables.raw_history(), [SALES], cycle.recent_anchors(8), cycle)
     by_weekday = series.selectExpr("*", "explode(sequence(0, 6)) AS dow_index")
     return select_features(by_weekday, [*PAIR, "anchor", "dow_index"], recent.weekday_distribution("dow_index"))
 
 
-def promo_conditional_features(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def promo_conditional_features(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """Recent sales on promoted days and on the other days, so that a model can pick the fitting level."""
     used, features = recent.promo_conditional_channels(SALES), per_window(recent.promo_conditional, recent.WINDOWS)
-    return _describe(Tables(spark, data_dir).raw_panel(), used, 7, features, origin)
+    return _describe(Tables(spark, data_dir).with_loads(loads).raw_panel(), used, 7, features, origin)
 
 
-def promo_scale_features(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def promo_scale_features(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """By what factor and margin a promotion lifts the pair, judged only by days with a till record."""
-    return _describe(Tables(spark, data_dir).raw_history(), recent.ROW_CHANNELS, 8, recent.promo_response(), origin)
+    tables = Tables(spark, data_dir).with_loads(loads)
+    return _describe(tables.raw_history(), recent.ROW_CHANNELS, 8, recent.promo_response(), origin)
 
 
-def recency_features(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def recency_features(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """How often and how lately the pair sold or was promoted, and how many of its days lack data."""
     used = [channels.SOLD, PROMOTED, channels.RECORDED, channels.FLAGGED]
     features = per_window(recent.recency, recent.WINDOWS[1:]) | per_window(recent.coverage, (7, 14, 30))
-    return _describe(Tables(spark, data_dir).raw_panel(), used, 7, features, origin)
+    return _describe(Tables(spark, data_dir).with_loads(loads).raw_panel(), used, 7, features, origin)
 
 
-def promo_outlook_features(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def promo_outlook_features(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """The promotion plan around the anchor: its flags, its extent, and where it ends."""
-    return _describe(Tables(spark, data_dir).raw_panel(), [PROMOTED], 7, recent.promo_outlook(), origin)
+    tables = Tables(spark, data_dir).with_loads(loads)
+    return _describe(tables.raw_panel(), [PROMOTED], 7, recent.promo_outlook(), origin)
 
 
-def shifted_mean_features(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def shifted_mean_features(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """How the pair arrived at its present level: lags, and its means as of each of the last 14 days."""
-    return _describe(Tables(spark, data_dir).raw_history(), [SALES], 9, recent.path(), origin)
+    return _describe(Tables(spark, data_dir).with_loads(loads).raw_history(), [SALES], 9, recent.path(), origin)
 
 
-def two_year_features(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def two_year_features(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """The season around the anchor one and two years ago, for pairs that have sold since May 2014."""
     # The two-year windows are set 729 days back, and the seven-week profile starts 30 days before that.
     last_year, two_years = SALES.shift(-YEAR), SALES.shift(-729)
@@ -84,18 +108,20 @@ def two_year_features(spark: SparkSession, data_dir: str, *, origin: date = FORE
         "ly_day_share": f"try_divide({YEAR} * {last_year.on(0)}, {SALES.mean(YEAR)})",
     }
     cycle = Cycle(origin)
-    history, anchors = Tables(spark, data_dir).raw_history(), cycle.seasonal_anchors(years=1)
+    history, anchors = Tables(spark, data_dir).with_loads(loads).raw_history(), cycle.seasonal_anchors(years=1)
     series = series_at(history, PAIR, [SALES], anchors, back=729 + 30, sold_since=cycle.moved(date(2014, 5, 7)))
     return select_features(series, [*PAIR, "anchor"], features)
 
 
-def staged_horizon_rows(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def staged_horizon_rows(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """A training row per pair, anchor and horizon whose label is already known.
 
     Near horizons thereby get later anchors than far ones. Each row has only its own day's promotion,
     weekday and last-year features.
     """
-    panel, cycle = Tables(spark, data_dir).raw_panel(), Cycle(origin)
+    panel, cycle = Tables(spark, data_dir).with_loads(loads).raw_panel(), Cycle(origin)
     series = recent.active_pairs_at(panel, [SALES, PROMOTED], cycle.staged_anchors(horizon=0), cycle, back=YEAR)
     last_known = f"least({HORIZON}, datediff(DATE '{cycle.moved(HISTORY_END)}', anchor)) - 1"
     features = {
@@ -110,22 +136,26 @@ def staged_horizon_rows(spark: SparkSession, data_dir: str, *, origin: date = FO
     return select_features(by_horizon, [*PAIR, "anchor", "horizon"], features)
 
 
-def class_promo_features(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def class_promo_features(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """Sales and rival promotions on the pair's shelf, for pairs whose item is in the product list."""
-    tables, cycle = Tables(spark, data_dir), Cycle(origin)
+    tables, cycle = Tables(spark, data_dir).with_loads(loads), Cycle(origin)
     panel, products, anchors = tables.raw_panel(), tables.read("products"), cycle.recent_anchors(8)
     own_flags = _describe(panel, [PROMOTED], 8, {"promo": PROMOTED.span(0, HORIZON)}, origin)
     pairs = own_flags.join(products, "item_nbr").select(*own_flags.columns, "item_class")
     return context.with_shelf_competition(pairs, panel, products, anchors, cycle).drop("item_class", "promo")
 
 
-def group_context_features(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def group_context_features(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """Statistics of the summed sales of the pair's item, its shelf and its item within its city.
 
     Sums over many pairs show a trend sooner than one pair's noisy days. A pair whose item or store is
     unlisted keeps its row, with nulls for the groups it cannot be placed in.
     """
-    tables, cycle = Tables(spark, data_dir), Cycle(origin)
+    tables, cycle = Tables(spark, data_dir).with_loads(loads), Cycle(origin)
     lists, anchors = tables.lists(), cycle.recent_anchors(7)
     prefixes = {"item": "item", "store_class": "storeclass", "city_item": "cityitem"}
     families = [
@@ -143,9 +173,11 @@ def group_context_features(spark: SparkSession, data_dir: str, *, origin: date =
     return described.selectExpr(*PAIR, "anchor", *columns)
 
 
-def summer_month_features(spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START) -> DataFrame:
+def summer_month_features(
+    spark: SparkSession, data_dir: str, *, origin: date = FORECAST_START, loads: str | None = None
+) -> DataFrame:
     """Calendar fields and the pair's June and July averages, for summer sales rows and future rows."""
-    return context.summer_rows(Tables(spark, data_dir).panel(), origin).drop("row_id")
+    return context.summer_rows(Tables(spark, data_dir).with_loads(loads).panel(), origin).drop("row_id")
 
 
 def _describe(panel: DataFrame, used: Sequence[Channel], weeks: int, features: Features, origin: date) -> DataFrame:
