@@ -4,7 +4,7 @@ import time
 
 import pytest
 
-from aislecast.models import boosting, cache_room
+from aislecast.models import blocks, boosting, cache_room
 from aislecast.models.boosting import Settings, Target
 from aislecast.sources.files import materialize
 
@@ -30,3 +30,11 @@ def test_only_as_many_models_are_fitted_at_once_as_the_cache_holds(spark, rows,
     monkeypatch.setattr(boosting, "_fitted", note_company)
     boosting.fit(rows, [Target(0, seed=seed) for seed in range(4)], Settings())
     assert len(seen) == 4 and max(seen) == at_once
+
+
+@pytest.mark.parametrize(("partition_bytes", "partitions"), [(10**8, 8), (16_800, 10)])
+def test_tree_partitions_follow_the_size_of_the_cached_rows(rows, monkeypatch, partition_bytes, partitions):
+    monkeypatch.setattr(blocks, "_VALUES_PER_PARTITION", 50)
+    monkeypatch.setattr(boosting, "_BYTES_PER_PARTITION", partition_bytes)
+    (model,) = boosting.fit(rows, [Target(0)], Settings(max_rounds=1)).models
+    assert (model.training.rdd.getNumPartitions(), model.training.count()) == (partitions, 750)
