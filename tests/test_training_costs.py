@@ -2,9 +2,11 @@
 
 import time
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from aislecast.models import blocks, boosting, cache_room
+from aislecast.models import blocks, boosting, cache_room, sequence
 from aislecast.models.boosting import Settings, Target
 from aislecast.sources.files import materialize
 
@@ -38,3 +40,17 @@ def test_tree_partitions_follow_the_size_of_the_cached_rows(rows, monkeypatch, p
     monkeypatch.setattr(boosting, "_BYTES_PER_PARTITION", partition_bytes)
     (model,) = boosting.fit(rows, [Target(0)], Settings(max_rounds=1)).models
     assert (model.training.rdd.getNumPartitions(), model.training.count()) == (partitions, 750)
+
+
+def test_a_batch_of_series_is_laid_out_in_one_go(monkeypatch):
+    monkeypatch.delattr(sequence.Layout, "example")
+    layout, common = sequence.Layout(2, lags=(1, 30), categories=2), {"traits": [9.0], "categories": [1], "weight": 2.0}
+    longer = {"history": [0, None, 4.0, 5, None], "context": [[1.0, 2, 6, 9, 9]], "planned": [[0.0, 1, 0, 1, 1, 0, 0]]}
+    shorter = {"history": [3.0], "context": [[7.0]], "planned": [[1.0, 0, 1]]}
+    first, second = layout.read(pa.RecordBatch.from_pylist([common | longer, common | shorter]))
+    ((past, future), labels, weights), levels = layout.batch([(first, 3), (second, 1)])
+    age = np.log1p(np.arange(5)) / 8
+    expected = [[-2, 0, 2], [0, -2, 0], [0, 0, 0], age[:3], [0, 1, 0], [1, 0, 1], [1, 0, 0], [-2, -1, 3]]
+    assert past[0, 4:].T == pytest.approx(np.array(expected)) and not past[0, :4].any() and not past[1, :6].any()
+    assert future[0, 0, :9] == pytest.approx([0, 2, 0, age[3], 1, 0.5, 9, 0, 1])
+    assert (levels.tolist(), labels.tolist(), weights.tolist()) == ([2, 3], [[3, 0], [0, 0]], [[2, 0], [0, 0]])
