@@ -8,7 +8,7 @@ import pytest
 
 from aislecast.models import blocks, boosting, cache_room, sequence
 from aislecast.models.boosting import Settings, Target
-from aislecast.sources.files import materialize
+from aislecast.sources.files import list_names, materialize
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +54,18 @@ def test_a_batch_of_series_is_laid_out_in_one_go(monkeypatch):
     assert past[0, 4:].T == pytest.approx(np.array(expected)) and not past[0, :4].any() and not past[1, :6].any()
     assert future[0, 0, :9] == pytest.approx([0, 2, 0, age[3], 1, 0.5, 9, 0, 1])
     assert (levels.tolist(), labels.tolist(), weights.tolist()) == ([2, 3], [[3, 0], [0, 0]], [[2, 0], [0, 0]])
+
+
+@pytest.mark.parametrize("patience", [None, 1])
+def test_a_finished_fit_leaves_no_copy_of_its_input_on_disk(spark, rows, monkeypatch, patience):
+    saved = []
+
+    def note_checkpoint(frame, checkpoint=type(rows).checkpoint):
+        saved.append(result := checkpoint(frame))
+        return result
+
+    monkeypatch.setattr(type(rows), "checkpoint", note_checkpoint)
+    ensemble = boosting.fit(rows, [Target(0), Target(0, seed=1)], Settings(max_rounds=2, patience=patience))
+    left = list_names(spark, spark.sparkContext.getCheckpointDir())
+    shared, *own = (f"rdd-{frame._jdf.queryExecution().analyzed().rdd().id()}" in left for frame in saved)
+    assert shared and own == [False, False] and ensemble.models[0].training_losses()
