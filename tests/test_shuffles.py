@@ -78,3 +78,8 @@ def test_the_number_of_partitions_follows_the_size_of_the_sales(spark, data, mon
 
 def test_item_features_shuffle_the_history_once(plan_of, unbroadcast):
     assert history_shuffles(plan_of(feature_tables.item_features, unbroadcast)) == ONE_SIZED_SHUFFLE
+
+
+@pytest.mark.parametrize("job", [feature_tables.assemble_training_frame, feature_tables.store_item_features])
+def test_the_snapshot_and_the_pair_block_each_shuffle_the_history_once(plan_of, unbroadcast, job):
+    assert history_shuffles(plan_of(job, unbroadcast)) == ONE_SIZED_SHUFFLE
