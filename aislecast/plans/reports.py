@@ -220,7 +220,7 @@ def hierarchy_sales_rollups(
 ) -> DataFrame:
     """This year's daily log sales and row counts at seventeen levels of the hierarchy."""
     tables = Tables(spark, data_dir).with_loads(loads)
-    sales = tables.history().where(F.col("salesdate") >= Cycle(origin).year_start)
+    sales = tables.history(["item_nbr"]).where(F.col("salesdate") >= Cycle(origin).year_start)
     rows = hierarchy.with_attributes(sales.withColumn("n_rows", F.lit(1)), *tables.lists())
     return hierarchy.daily_totals(rows, SALES_GRAINS, ["log_sales", "n_rows"])
 

@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from aislecast.features import sequences
-from aislecast.operators.hierarchy import group_means, with_attributes
+from aislecast.operators.hierarchy import JOIN_WITHIN_ITEMS, group_means, with_attributes
 from aislecast.operators.panel import pairs_of
+from aislecast.session import lent_settings
 from aislecast.sources.files import materialize
 from aislecast.sources.schemas import PAIR
 from aislecast.sources.tables import Tables
@@ -62,5 +63,6 @@ def group_mean_series(
     """Store the daily mean log sales of sixteen groupings, which give a sparse pair a steadier context."""
     tables = Tables(spark, data_dir).with_loads(loads)
     members = with_attributes(pairs_of(tables.read("future_days")), *tables.lists())
-    series = group_means(tables.read("daily_sales"), materialize(members), sequences.CONTEXT_GRAINS)
-    return Workspace(spark, output_dir).store("group_mean_series", series)
+    series = group_means(tables.distinct_sales(["item_nbr"], growth=2), materialize(members), sequences.CONTEXT_GRAINS)
+    with lent_settings(spark, JOIN_WITHIN_ITEMS):
+        return Workspace(spark, output_dir).store("group_mean_series", series)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from aislecast.plans import feature_tables
+from aislecast.plans import feature_tables, sequence_inputs
 from aislecast.sources import files
 from aislecast.sources.tables import Tables
 from aislecast.sources.workspace import Workspace
@@ -83,3 +83,7 @@ def test_item_features_shuffle_the_history_once(plan_of, unbroadcast):
 @pytest.mark.parametrize("job", [feature_tables.assemble_training_frame, feature_tables.store_item_features])
 def test_the_snapshot_and_the_pair_block_each_shuffle_the_history_once(plan_of, unbroadcast, job):
     assert history_shuffles(plan_of(job, unbroadcast)) == ONE_SIZED_SHUFFLE
+
+
+def test_the_daily_means_of_item_groups_are_never_shuffled(plan_of, unbroadcast):
+    assert history_shuffles(plan_of(sequence_inputs.group_mean_series, unbroadcast)) == ONE_SIZED_SHUFFLE
