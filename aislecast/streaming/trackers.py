@@ -2,7 +2,8 @@
 
 Call them on a schedule with the same ``output_dir``: it holds the table and the stream's checkpoint.
 A row counts once however often and however late it arrives. The checkpoint fixes ``state_partitions`` at the
-first call, so choose it for the size the chain will grow to: about one per 100,000 pairs, and no fewer than cores.
+first call. By default it suits the files that are waiting then, so give it if the chain will grow far beyond them:
+about one per two million sales rows, and no fewer than cores.
 """
 
 from datetime import date
@@ -28,10 +29,10 @@ def track_store_families(
     *,
     inbox: str,
     files_per_batch: int = 1000,
-    state_partitions: int = 8,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the daily average log sales of each store and family, from which its features are built."""
-    session, keys = stream_session(spark, state_partitions), ["store_nbr", "item_family", "salesdate"]
+    session, keys = stream_session(spark, inbox, state_partitions), ["store_nbr", "item_family", "salesdate"]
     totals = (
         first_arrivals(arriving_sales(session, inbox, files_per_batch).select(*PAIR_DAY, "unit_sales"))
         .join(Tables(session, data_dir).read("products"), "item_nbr")
@@ -48,14 +49,14 @@ def track_series_life(
     *,
     inbox: str,
     files_per_batch: int = 1000,
-    state_partitions: int = 8,
+    state_partitions: int | None = None,
     origin: date = FORECAST_START,
 ) -> DataFrame:
     """Keep each pair's life statistics, and tell whether it counts as discontinued at ``origin``.
 
     That flag is added on reading, since a pair falls silent without any row arriving.
     """
-    sales = arriving_sales(stream_session(spark, state_partitions), inbox, files_per_batch)
+    sales = arriving_sales(stream_session(spark, inbox, state_partitions), inbox, files_per_batch)
     lives = lifecycle.life_statistics(first_arrivals(sales.drop("row_id"))).drop("span_days")
     stored = catch_up(lives, PAIR, Workspace(spark, output_dir), "series_life")
     return stored.withColumn("discontinued", lifecycle.is_discontinued(cycle=Cycle(origin)))
@@ -68,10 +69,10 @@ def track_forecast_error(
     *,
     inbox: str,
     files_per_batch: int = 1000,
-    state_partitions: int = 8,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Keep the standing forecast's log error and bias per store and day, over the sales recorded so far."""
-    session = stream_session(spark, state_partitions)
+    session = stream_session(spark, inbox, state_partitions)
     tables, keys = Tables(session, data_dir), ["store_nbr", "salesdate"]
     standing = tables.read("holdout_forecast").dropna(subset=["pred_sales"])
     weighted = materialize(scoring.with_weight(standing, tables.read("products"), "inner"))

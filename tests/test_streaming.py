@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aislecast.jobs import sql_statements
 from aislecast.sources.workspace import Workspace
-from aislecast.streaming import trackers
+from aislecast.streaming import trackers, upkeep
 from tests.support import assert_same_rows, connect, read_report
 
 # One day comes in a batch of its own, which must write no more rows than it has.
@@ -62,3 +62,15 @@ def test_a_crashed_and_resumed_stream_counts_every_row_once(table, spark, awkwar
 def test_an_empty_inbox_gives_an_empty_table(spark, tmp_path):
     table = trackers.track_series_life(spark, inbox=str(tmp_path))
     assert table.count() == 0 and "discontinued" in table.columns
+
+
+@pytest.mark.parametrize("table", ["series_life"])
+def test_the_state_is_partitioned_for_the_size_of_the_inbox(table, spark, small_dir, tmp_path, monkeypatch):
+    connect(small_dir).execute(f"COPY daily_sales TO '{tmp_path}/all.parquet'")
+    monkeypatch.setattr(upkeep, "_BYTES_PER_STATE_PARTITION", (tmp_path / "all.parquet").stat().st_size / 512)
+    monkeypatch.setattr(trackers, "catch_up", lambda aggregate, *target: aggregate)
+    track = {
+        "series_life": partial(trackers.track_series_life, spark),
+    }[table]
+    assert track(inbox=str(tmp_path)).sparkSession.conf.get("spark.sql.shuffle.partitions") == "512"
+    assert track(inbox=str(tmp_path), state_partitions=3).sparkSession.conf.get("spark.sql.shuffle.partitions") == "3"
