@@ -164,7 +164,7 @@ def group_context_features(
         {f"dow_{weeks}": channels.weekday_profile(TOTAL_SALES, weeks) for weeks in (4, 20)},
     ]
     features = {name: sql for family in families for name, sql in family.items()}
-    days = with_attributes(tables.history(), *lists)
+    days = with_attributes(tables.history(["item_nbr"]), *lists)
     used = [TOTAL_SALES, TOTAL_SALES.power(2), PROMO_COUNT]
     groups = context.group_features(days, list(prefixes), used, anchors, features, cycle)
     pairs = with_attributes(active_pairs(tables.raw("daily_sales"), cycle), *lists)

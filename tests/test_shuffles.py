@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from aislecast.plans import feature_tables, sequence_inputs
+from aislecast.features import context
+from aislecast.plans import feature_tables, sequence_inputs, window_features
 from aislecast.sources import files
 from aislecast.sources.tables import Tables
 from aislecast.sources.workspace import Workspace
@@ -87,3 +88,16 @@ def test_the_snapshot_and_the_pair_block_each_shuffle_the_history_once(plan_of,
 
 def test_the_daily_means_of_item_groups_are_never_shuffled(plan_of, unbroadcast):
     assert history_shuffles(plan_of(sequence_inputs.group_mean_series, unbroadcast)) == ONE_SIZED_SHUFFLE
+
+
+@pytest.fixture
+def group_plans(monkeypatch) -> list[str]:
+    """The plans of the group features that a job would store."""
+    plans = []
+    monkeypatch.setattr(context, "materialize", lambda frame: plans.append(physical_plan(frame)) or frame)
+    return plans
+
+
+def test_group_series_are_packed_in_sized_partitions(spark, data, group_plans):
+    window_features.group_context_features(spark, data)
+    assert [history_shuffles(plan) for plan in group_plans] == [2 * ONE_SIZED_SHUFFLE]
