@@ -1,10 +1,11 @@
 """Jobs shuffle the sales history once, into partitions whose size does not grow with it."""
 
 import re
+from datetime import date
 
 import pytest
 
-from aislecast.features import context
+from aislecast.features import context, examples
 from aislecast.plans import feature_tables, sequence_inputs, window_features
 from aislecast.sources import files
 from aislecast.sources.tables import Tables
@@ -101,3 +102,8 @@ def group_plans(monkeypatch) -> list[str]:
 def test_group_series_are_packed_in_sized_partitions(spark, data, group_plans):
     window_features.group_context_features(spark, data)
     assert [history_shuffles(plan) for plan in group_plans] == [2 * ONE_SIZED_SHUFFLE]
+
+
+def test_the_days_behind_group_inputs_are_merged_in_sized_partitions(spark, data, group_plans):
+    examples.with_item_context(Tables(spark, data), [date(2017, 8, 16)])
+    assert [history_shuffles(plan) for plan in group_plans] == [2 * ONE_SIZED_SHUFFLE]
