@@ -66,3 +66,14 @@ def test_bytes_written_follow_the_changed_rows_and_reads_follow_the_months_asked
 def test_a_missing_table_is_reported_by_name(spark, tmp_path):
     with pytest.raises(ValueError, match="holds no table 'stock'"):
         KeyedTable.open(Workspace(spark, tmp_path), "stock")
+
+
+def test_rows_that_an_update_left_alone_are_told_apart_even_after_a_compaction(spark, tmp_path):
+    january = [(item, date(2017, 1, 1), 0) for item in range(9)]
+    february = [(item, date(2017, 2, 1), 0) for item in range(2)]
+    changes = [(0, date(2017, month, 1), 5) for month in (1, 2, 3)]
+    with_copies = spark.createDataFrame(2 * (january + february), SCHEMA)
+    first = KeyedTable.open_or_create(Workspace(spark, tmp_path), "stock", KEYS, with_copies)
+    table = first.append(spark.createDataFrame(changes, SCHEMA))
+    assert [sorted(rows.collect()) for rows in table.since(first)] == [sorted(january[1:] + february[1:]), changes]
+    assert [sorted(rows.collect()) for rows in table.compact().since(first)] == [january[1:], changes + february[1:]]

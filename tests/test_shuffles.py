@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from aislecast.features import context, examples
-from aislecast.plans import feature_tables, sequence_inputs, window_features
+from aislecast.plans import feature_tables, ingest, sequence_inputs, window_features
 from aislecast.sources import files
 from aislecast.sources.tables import Tables
 from aislecast.sources.workspace import Workspace
@@ -107,3 +107,7 @@ def test_group_series_are_packed_in_sized_partitions(spark, data, group_plans):
 def test_the_days_behind_group_inputs_are_merged_in_sized_partitions(spark, data, group_plans):
     examples.with_item_context(Tables(spark, data), [date(2017, 8, 16)])
     assert [history_shuffles(plan) for plan in group_plans] == [2 * ONE_SIZED_SHUFFLE]
+
+
+def test_the_history_is_stored_with_one_shuffle(plan_of, unbroadcast):
+    assert history_shuffles(plan_of(ingest.upsert_sales_feed, unbroadcast)) == ONE_SIZED_SHUFFLE
