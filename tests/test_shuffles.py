@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from aislecast.features import context, examples
+from aislecast.models import moving_average
 from aislecast.plans import feature_tables, ingest, sequence_inputs, window_features
 from aislecast.sources import files
 from aislecast.sources.tables import Tables
@@ -111,3 +112,8 @@ def test_the_days_behind_group_inputs_are_merged_in_sized_partitions(spark, data
 
 def test_the_history_is_stored_with_one_shuffle(plan_of, unbroadcast):
     assert history_shuffles(plan_of(ingest.upsert_sales_feed, unbroadcast)) == ONE_SIZED_SHUFFLE
+
+
+def test_the_moving_averages_shuffle_the_history_once(unbroadcast, data):
+    fitted = moving_average.fit(Tables(unbroadcast, data).raw("daily_sales"))
+    assert history_shuffles(physical_plan(fitted)) == ONE_SIZED_SHUFFLE
