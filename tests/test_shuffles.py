@@ -7,6 +7,7 @@ import pytest
 
 from aislecast.features import context, examples
 from aislecast.models import moving_average
+from aislecast.operators import hierarchy
 from aislecast.plans import feature_tables, ingest, sequence_inputs, window_features
 from aislecast.sources import files
 from aislecast.sources.tables import Tables
@@ -117,3 +118,11 @@ def test_the_history_is_stored_with_one_shuffle(plan_of, unbroadcast):
 def test_the_moving_averages_shuffle_the_history_once(unbroadcast, data):
     fitted = moving_average.fit(Tables(unbroadcast, data).raw("daily_sales"))
     assert history_shuffles(physical_plan(fitted)) == ONE_SIZED_SHUFFLE
+
+
+def test_traffic_is_summed_in_partitions_counted_for_its_days_and_is_not_shuffled(unbroadcast, data, monkeypatch):
+    monkeypatch.setattr(hierarchy, "_EXPOSED_DAYS_PER_PARTITION", 1)
+    members = unbroadcast.range(300).selectExpr("1L AS store_nbr", "id AS item_nbr")
+    totals = hierarchy.traffic_exposure(members, Tables(unbroadcast, data).read("store_traffic"), ["item"])
+    after, _, before = physical_plan(totals).partition("BroadcastHashJoin")
+    assert "Exchange" not in after and ", 600), REPARTITION_BY_NUM" in before
