@@ -8,7 +8,7 @@ import pytest
 from aislecast.features import context, examples
 from aislecast.models import moving_average
 from aislecast.operators import hierarchy
-from aislecast.plans import feature_tables, ingest, sequence_inputs, window_features
+from aislecast.plans import feature_tables, ingest, preparation, sequence_inputs, window_features
 from aislecast.sources import files
 from aislecast.sources.tables import Tables
 from aislecast.sources.workspace import Workspace
@@ -126,3 +126,7 @@ def test_traffic_is_summed_in_partitions_counted_for_its_days_and_is_not_shuffle
     totals = hierarchy.traffic_exposure(members, Tables(unbroadcast, data).read("store_traffic"), ["item"])
     after, _, before = physical_plan(totals).partition("BroadcastHashJoin")
     assert "Exchange" not in after and ", 600), REPARTITION_BY_NUM" in before
+
+
+def test_rows_meet_their_segment_where_the_copies_were_dropped(plan_of, unbroadcast):
+    assert history_shuffles(plan_of(preparation.split_by_life, unbroadcast)) == ONE_SIZED_SHUFFLE
