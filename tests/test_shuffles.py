@@ -130,3 +130,7 @@ def test_traffic_is_summed_in_partitions_counted_for_its_days_and_is_not_shuffle
 
 def test_rows_meet_their_segment_where_the_copies_were_dropped(plan_of, unbroadcast):
     assert history_shuffles(plan_of(preparation.split_by_life, unbroadcast)) == ONE_SIZED_SHUFFLE
+
+
+def test_neither_weeks_nor_dense_arrays_are_shuffled(plan_of, unbroadcast):
+    assert history_shuffles(plan_of(sequence_inputs.dense_series_arrays, unbroadcast)) == ONE_SIZED_SHUFFLE
