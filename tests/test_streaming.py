@@ -64,12 +64,13 @@ def test_an_empty_inbox_gives_an_empty_table(spark, tmp_path):
     assert table.count() == 0 and "discontinued" in table.columns
 
 
-@pytest.mark.parametrize("table", ["series_life"])
+@pytest.mark.parametrize("table", ["series_life", "store_family_days"])
 def test_the_state_is_partitioned_for_the_size_of_the_inbox(table, spark, small_dir, tmp_path, monkeypatch):
     connect(small_dir).execute(f"COPY daily_sales TO '{tmp_path}/all.parquet'")
     monkeypatch.setattr(upkeep, "_BYTES_PER_STATE_PARTITION", (tmp_path / "all.parquet").stat().st_size / 512)
     monkeypatch.setattr(trackers, "catch_up", lambda aggregate, *target: aggregate)
     track = {
+        "store_family_days": partial(trackers.track_store_families, spark, small_dir),
         "series_life": partial(trackers.track_series_life, spark),
     }[table]
     assert track(inbox=str(tmp_path)).sparkSession.conf.get("spark.sql.shuffle.partitions") == "512"
