@@ -8,7 +8,7 @@ import pytest
 from aislecast.features import context, examples
 from aislecast.models import moving_average
 from aislecast.operators import hierarchy
-from aislecast.plans import feature_tables, ingest, preparation, sequence_inputs, window_features
+from aislecast.plans import feature_tables, ingest, preparation, reports, sequence_inputs, window_features
 from aislecast.sources import files
 from aislecast.sources.tables import Tables
 from aislecast.sources.workspace import Workspace
@@ -134,3 +134,7 @@ def test_rows_meet_their_segment_where_the_copies_were_dropped(plan_of, unbroadc
 
 def test_neither_weeks_nor_dense_arrays_are_shuffled(plan_of, unbroadcast):
     assert history_shuffles(plan_of(sequence_inputs.dense_series_arrays, unbroadcast)) == ONE_SIZED_SHUFFLE
+
+
+def test_the_crosstab_sums_its_months_where_the_copies_were_dropped(plan_of, spark):
+    assert history_shuffles(plan_of(reports.sales_month_crosstab, spark)) == ONE_SIZED_SHUFFLE
