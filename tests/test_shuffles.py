@@ -142,3 +142,7 @@ def test_the_crosstab_sums_its_months_where_the_copies_were_dropped(plan_of, spa
 
 def test_lagged_days_are_made_in_sized_partitions(plan_of, unbroadcast):
     assert history_shuffles(plan_of(sequence_inputs.lag_channels, unbroadcast)) == ONE_SIZED_SHUFFLE
+
+
+def test_item_rollups_are_summed_where_the_copies_were_dropped(plan_of, spark):
+    assert history_shuffles(plan_of(reports.hierarchy_sales_rollups, spark)) == ONE_SIZED_SHUFFLE
