@@ -70,3 +70,31 @@ def best_tree(residuals: np.ndarray, members: np.ndarray, depth: int) -> np.ndar
         return members * mean(members)
     best = max(halves, key=lambda two: sum(WEIGHT[part & ~HELD_OUT].sum() * mean(part) ** 2 for part in two))
     return sum(best_tree(residuals, part, depth - 1) for part in best)
+
+
+def test_a_patient_model_in_step_adds_the_best_tree_of_each_round(rows):
+    ensemble = in_step(rows, [Target(0)], replace(EXACT, leaves=4, max_rounds=3, patience=2))
+    expected, holdout, training = np.full(ROWS, np.average(LABEL, weights=WEIGHT * ~HELD_OUT)), [], []
+    for _ in range(3):
+        expected += EXACT.learning_rate * best_tree(LABEL - expected, np.ones(ROWS, bool), 2)
+        holdout.append(squared_error(expected, HELD_OUT))
+        training.append(squared_error(expected, ~HELD_OUT))
+    np.testing.assert_allclose(predictions(ensemble, rows)[:, 0], expected, atol=1e-4)
+    np.testing.assert_allclose(ensemble.models[0].holdout_losses, holdout, rtol=1e-4)
+    np.testing.assert_allclose(ensemble.models[0].training_losses(), training, rtol=1e-4)
+
+
+def test_models_in_step_are_stored_and_not_learned_again(spark, rows, tmp_path, monkeypatch):
+    store = ModelStore(Workspace(spark, str(tmp_path)), "daily", NAMES)
+    targets = [Target(0), Target(0, features=[4, 2, 0])]
+    learned = in_step(rows, targets, DRAWING, store.stage)
+    assert len(list_names(spark, f"{tmp_path}/models")) == len(targets)
+    monkeypatch.delattr(joint, "Scores")
+    np.testing.assert_array_equal(
+        predictions(in_step(rows, targets, DRAWING, store.stage), rows), predictions(learned, rows)
+    )
+
+
+def test_a_classifier_in_step_gives_the_chances_of_spark_ml(rows):
+    with_kinds = materialize(rows.withColumn("categories", F.array((F.col("features")[2] % 3).cast("int"))))
+    assert_as_spark_ml(with_kinds, [Target(2)], replace(EXACT, leaves=4, max_rounds=3, classify=True))
