@@ -98,3 +98,8 @@ def test_models_in_step_are_stored_and_not_learned_again(spark, rows, tmp_path,
 def test_a_classifier_in_step_gives_the_chances_of_spark_ml(rows):
     with_kinds = materialize(rows.withColumn("categories", F.array((F.col("features")[2] % 3).cast("int"))))
     assert_as_spark_ml(with_kinds, [Target(2)], replace(EXACT, leaves=4, max_rounds=3, classify=True))
+
+
+def test_many_models_share_their_jobs_on_few_rows(spark, rows):
+    targets = [Target(0, seed=seed, rounds=2) for seed in range(48)]
+    assert jobs_of(spark, lambda: boosting.fit(rows, targets, DRAWING)) < len(targets)
