@@ -103,3 +103,19 @@ def test_a_classifier_in_step_gives_the_chances_of_spark_ml(rows):
 def test_many_models_share_their_jobs_on_few_rows(spark, rows):
     targets = [Target(0, seed=seed, rounds=2) for seed in range(48)]
     assert jobs_of(spark, lambda: boosting.fit(rows, targets, DRAWING)) < len(targets)
+
+
+def test_narrow_models_all_share_one_job_for_each_level(rows, monkeypatch):
+    asked, targets = [], [Target(0, seed=seed, rounds=1) for seed in range(40)]
+
+    def note_models(scores, questions, *options, ask=joint.Scores.ask):
+        asked.append(len(questions))
+        return ask(scores, questions, *options)
+
+    monkeypatch.setattr(joint.Scores, "ask", note_models)
+    together = boosting.fit(rows, targets, DRAWING)
+    assert asked == [40, 40, 40]
+    monkeypatch.setattr(boosting, "_SUMS_PER_JOB", 1)
+    apart = boosting.fit(rows, targets, DRAWING)
+    assert max(asked[3:]) == 16
+    np.testing.assert_array_equal(predictions(together, rows), predictions(apart, rows))
