@@ -54,3 +54,18 @@ def test_the_nodes_of_any_level_are_summed_apart(depth):
     branches = {node: (node.bit_length(), splits[node % 2]) for node in range(1, 2**depth)}
     nodes = range(2**depth, 2 ** (depth + 1), 2)
     assert_counted([Question(label, None, 0, np.array([0, 3, 8, 10]), branches, nodes) for label in (0, LABELS - 1)])
+
+
+@pytest.mark.parametrize(("weights", "kind"), [([2.0], float), ([1, 1.25], float), ([1, 1.25, 3], complex)])
+def test_below_the_root_rows_of_two_weights_take_one_real_sum(monkeypatch, weights, kind):
+    kinds = []
+
+    def note_kind(*arguments, summed=histograms._sums):
+        kinds.append(arguments[-1].dtype)
+        return summed(*arguments)
+
+    monkeypatch.setattr(histograms, "_sums", note_kind)
+    monkeypatch.setitem(globals(), "WEIGHTS", np.resize(weights, ROWS))
+    branches = {1: (0, np.arange(CODES) > 15), 2: (1, np.arange(CODES) > 7), 3: (2, np.zeros(CODES, bool))}
+    assert_counted([Question(0, 1, 0, np.arange(COLUMNS), branches, nodes) for nodes in ([4, 6], [7])])
+    assert kinds == [kind, kind]
