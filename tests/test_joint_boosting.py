@@ -1,5 +1,6 @@
 """Models that grow in step: against Spark ML, and what they ask of the cluster."""
 
+import gc
 import uuid
 from dataclasses import replace
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aislecast.models import boosting, joint
+from aislecast.models import boosting, histograms, joint
 from aislecast.models.boosting import Ensemble, JointModel, Settings, Target
 from aislecast.models.store import ModelStore
 from aislecast.sources.files import list_names, materialize
@@ -119,3 +120,13 @@ def test_narrow_models_all_share_one_job_for_each_level(rows, monkeypatch):
     apart = boosting.fit(rows, targets, DRAWING)
     assert max(asked[3:]) == 16
     np.testing.assert_array_equal(predictions(together, rows), predictions(apart, rows))
+
+
+def test_workers_do_not_search_their_modules_for_garbage_after_each_level(rows, monkeypatch):
+    def checked(*arguments, answers=histograms.answers):
+        if any(tracked is vars(np) for tracked in gc.get_objects()):
+            raise RuntimeError("the collector still walks through the modules")
+        return answers(*arguments)
+
+    monkeypatch.setattr(histograms, "answers", checked)
+    assert in_step(rows, [Target(0, rounds=2)], DRAWING).models[0].rounds == 2
