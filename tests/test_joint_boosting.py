@@ -130,3 +130,16 @@ def test_workers_do_not_search_their_modules_for_garbage_after_each_level(rows,
 
     monkeypatch.setattr(histograms, "answers", checked)
     assert in_step(rows, [Target(0, rounds=2)], DRAWING).models[0].rounds == 2
+
+
+def test_models_of_one_seed_share_their_jobs(rows, monkeypatch):
+    seeds = []
+
+    def note_seeds(scores, questions, *options, ask=joint.Scores.ask):
+        seeds.append({question.seed for question in questions.values()})
+        return ask(scores, questions, *options)
+
+    monkeypatch.setattr(joint.Scores, "ask", note_seeds)
+    monkeypatch.setattr(boosting, "_SUMS_PER_JOB", 1)
+    boosting.fit(rows, [Target(0, seed=seed, rounds=1) for _ in range(16) for seed in (1, 3, 5)], DRAWING)
+    assert sorted(map(list, seeds)) == [[1]] * 3 + [[3]] * 3 + [[5]] * 3
