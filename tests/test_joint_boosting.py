@@ -143,3 +143,18 @@ def test_models_of_one_seed_share_their_jobs(rows, monkeypatch):
     monkeypatch.setattr(boosting, "_SUMS_PER_JOB", 1)
     boosting.fit(rows, [Target(0, seed=seed, rounds=1) for _ in range(16) for seed in (1, 3, 5)], DRAWING)
     assert sorted(map(list, seeds)) == [[1]] * 3 + [[3]] * 3 + [[5]] * 3
+
+
+def test_models_with_many_sums_take_turns_and_learn_the_same(rows, monkeypatch):
+    asked, targets = [], [Target(label, rounds=1) for label in range(4)]
+
+    def note_models(scores, questions, *options, ask=joint.Scores.ask):
+        asked.append(len(questions))
+        return ask(scores, questions, *options)
+
+    together = in_step(rows, targets, DRAWING)
+    monkeypatch.setattr(joint.Scores, "ask", note_models)
+    monkeypatch.setattr(boosting, "_SUMS_FOR_TURNS", 1)
+    in_turns = in_step(rows, targets, DRAWING)
+    assert asked == [2] * 6
+    np.testing.assert_array_equal(predictions(together, rows), predictions(in_turns, rows))
