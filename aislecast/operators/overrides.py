feed_to_forecast: stop rescanning for what the run already knows

Symptom: The job read 124.3 million rows for a history of 11.9 million.
Evidence: After the merge it scanned, shuffled and anti-joined the history again only for each pair's last day and the trading days (18.1 million rows, 148 MB). It also found the promotion gaps twice, and reread the new table to count its months.
Fix: Find last days, trading days and promotion gaps once, and add the merged rows to the dates, since a merge removes no day. Take the month counts from the Parquet footers. A resumed run still reads its dates from the table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1768 -> 1973 s, shuffle 7.58 -> 7.45 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 4.62 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 12780 -> 10068 s, shuffle 69.15 -> 55.03 GB, spill 0.09 -> 0.09 GB, read 36.16 -> 31.14 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 1011 -> 1011 MB; with hot keys, at 1 GB of input CPU 1997 -> 1806 s, shuffle 7.54 -> 7.42 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 4.58 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -31,15 +31,24 @@ def zeroing_rules(sales: DataFrame, future: DataFrame, cycle: Cycle = BASE_CYCLE
     ``sales`` may hold copies.
     """
     always_promoted = promotions.wednesday_promoted_pairs(sales, cycle)
-    long_promotions = promotions.continued_promotions(future, cycle)
     return {
-        "discontinued": lifecycle.sale_dates(sales).where(lifecycle.is_discontinued(cycle=cycle)).select(*PAIR),
+        "discontinued": discontinued_rule(sales, cycle),
         "wednesday": promotions.wednesday_gaps(future, always_promoted).select("row_id"),
-        "promo_gap": promotions.promotion_gaps(future, long_promotions).select("row_id"),
+        "promo_gap": promo_gap_rule(future, cycle),
         "stopped": lifecycle.stopped_sellers(sales.dropDuplicates(PAIR_DAY), cycle=cycle).select(*PAIR),
     }
 
 
+def discontinued_rule(sales: DataFrame, cycle: Cycle = BASE_CYCLE) -> DataFrame:
+    """The pairs that no longer sell. Of the ``sales``, each pair's last day is enough."""
+    return lifecycle.sale_dates(sales).where(lifecycle.is_discontinued(cycle=cycle)).select(*PAIR)
+
+
+def promo_gap_rule(future: DataFrame, cycle: Cycle = BASE_CYCLE) -> DataFrame:
+    """The row ids that interrupt a long promotion, whatever the sales."""
+    return promotions.promotion_gaps(future, promotions.continued_promotions(future, cycle)).select("row_id")
+
+
 def with_first_rule(rows: DataFrame, rules: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``rule_name``: the first rule that lists the row, matched on the rule's own columns."""
     marked = rows

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislecast.functions.scalar import or_zero
-from aislecast.operators import overrides
+from aislecast.models import moving_average
+from aislecast.operators import lifecycle, overrides
 from aislecast.plans import baseline, ingest
 from aislecast.plans.outputs import export_forecast, store_overridden
 from aislecast.session import concurrently
@@ -45,10 +46,20 @@ def feed_to_forecast(
     after = stored.append(changed if stored == before else ingest.changed_sales(stored, stated))
 
     histories = {"before_feed": before, "after_feed": after}
+    dates = {"before_feed": _dates_of(replace(tables, sales=before))}
+    if stored == before:
+        # A merge removes no day, so its rows bring the dates up to date without another pass over the history.
+        dates["after_feed"] = [rows.union(changed.select(rows.columns)) for rows in dates["before_feed"]]
+    else:
+        dates["after_feed"] = _dates_of(replace(tables, sales=after))
+    promo_gaps = materialize(overrides.promo_gap_rule(tables.read("future_days"), tables.cycle))
 
     def ruled_forecast(moment: str) -> DataFrame:
         reading = replace(tables, sales=histories[moment])
-        return store_overridden(out.within(moment), reading, baseline.future_units(reading), "model_units")
+        last_sales, trading_days = dates[moment]
+        forecast = baseline.future_units(reading, days=trading_days)
+        known = {"discontinued": overrides.discontinued_rule(last_sales, tables.cycle), "promo_gap": promo_gaps}
+        return store_overridden(out.within(moment), reading, forecast, "model_units", known)
 
     previous, fresh = concurrently(spark, ruled_forecast, histories)
     rows = fresh.join(previous.select("row_id", F.col("unit_sales").alias("previous_units")), "row_id")
@@ -60,3 +71,10 @@ def feed_to_forecast(
     export_forecast(out, final)
     out.report(_BASIS, {"loads": loads, "manifest": after.manifest})
     return final
+
+
+def _dates_of(tables: Tables) -> list[DataFrame]:
+    """Two small stored extracts of a history: each pair's last day, and the trading days that the forecast covers."""
+    last_sales = lifecycle.sale_dates(tables.raw("daily_sales")).select(*PAIR, F.col("last_date").alias("salesdate"))
+    recent = tables.raw_sales_since(tables.cycle.moved(moving_average.HISTORY_FROM))
+    return concurrently(tables.spark, materialize, [last_sales, recent.select("salesdate").distinct()])

@@ -34,14 +34,17 @@ def export_variants(out: Workspace, rows: DataFrame, variants: Mapping[str, str]
     concurrently(out.spark, lambda name: export_forecast(out, rows, name, variants[name], **layout), variants)
 
 
-def store_overridden(out: Workspace, tables: Tables, forecast: DataFrame, value: str) -> DataFrame:
+def store_overridden(
+    out: Workspace, tables: Tables, forecast: DataFrame, value: str, known: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Apply the zeroing rules to ``value`` and store the rows with ``rule_name`` and the final ``unit_sales``.
 
     ``forecast`` has a row per future day. The rules are applied from their exported lists, so the
-    files that planners review are exactly what took effect.
+    files that planners review are exactly what took effect. ``known`` has the lists, by rule name,
+    that the caller already holds and that need not be found in the tables again.
     """
     future = tables.read("future_days")
-    rules = overrides.zeroing_rules(tables.raw("daily_sales"), future, tables.cycle)
+    rules = overrides.zeroing_rules(tables.raw("daily_sales"), future, tables.cycle) | dict(known or {})
     lists = concurrently(out.spark, lambda name: out.export_and_read(f"rule_{name}", rules[name]), rules)
     marked = overrides.with_first_rule(forecast, dict(zip(rules, lists, strict=True)))
     final = out.store("overridden", marked.withColumn("unit_sales", overrides.zero_if(F.isnotnull("rule_name"), value)))

@@ -22,6 +22,8 @@ CSV_DIALECT = {
 }
 # Sales take five to eight bytes a row in Parquet, and a few hundred in an aggregate's hash tables.
 _BYTES_PER_PARTITION = 4_000_000
+# Only Spark's newer Parquet source takes a count from the files' footers.
+_FOOTER_COUNTS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -130,6 +132,18 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(system.getFileStatus(location).getLen() for system, location in located)
 
 
+def partition_counts(spark: SparkSession, path: str, column: str) -> dict[str, int]:
+    """The rows of a Parquet table for each value of the integer ``column`` that names its folders. No row is read.
+
+    The count runs in a session of its own, so that its settings reach no other job.
+    """
+    own = spark.newSession()
+    for key, value in (spark.conf.getAll | _FOOTER_COUNTS).items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    counts = own.read.schema(f"{column} int").parquet(path).groupBy(column).count()
+    return {str(value): count for value, count in sorted(counts.collect())}
+
+
 def partitions_for(frame: DataFrame, growth: float = 1) -> int:
     """A partition for each few megabytes that a frame reads, and at least one per core.
 

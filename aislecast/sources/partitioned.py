@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislecast.sources.files import partitions_for
+from aislecast.sources.files import partition_counts, partitions_for
 from aislecast.sources.workspace import Workspace
 
 # Every entry of the log costs each reader a scan, so an update that makes it longer than this compacts the table.
@@ -158,8 +158,9 @@ class KeyedTable:
         """One shuffle by ranges of keys, dates first, both drops copies and gives each task a month or two."""
         order = sorted(self.keys, key=lambda name: name != "salesdate")
         distinct = rows.repartitionByRange(partitions_for(rows), *order).dropDuplicates(self.keys)
-        dealt = distinct.withColumn("part", self._part())
-        counts, folder = self._count(self.out.store(self.name, dealt, ["part"])), self._last_folder()
+        self.out.store(self.name, distinct.withColumn("part", self._part()), ["part"])
+        folder = self._last_folder()
+        counts = partition_counts(self.out.spark, f"{self.out.root}/{folder}", "part")
         return {part: {"folder": f"{folder}/part={part}", "rows": count} for part, count in counts.items()}
 
     def _write_changes(self, rows: DataFrame) -> dict:

@@ -3,9 +3,13 @@
 from math import log1p
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from aislecast.plans import baseline, delivery, preparation
-from tests.support import read_export, read_report, write_tables
+from aislecast.plans.outputs import store_overridden
+from aislecast.sources.tables import Tables
+from aislecast.sources.workspace import Workspace
+from tests.support import assert_same_rows, physical_plan, read_export, read_report, write_tables
 
 # Item 1 sells 3 units a day. Item 2 was last sold in June, and counts as discontinued.
 SALES = [(day, f"2017-08-{day:02d}", 1, 1, 3, False) for day in range(9, 16)] + [(1, "2017-06-07", 1, 2, 8, False)]
@@ -55,3 +59,45 @@ def test_a_run_stopped_after_its_merge_is_finished_with_a_grown_feed(spark, tmp_
     again = sorted(delivery.feed_to_forecast(spark, str(tmp_path / "monday"), str(out)).collect())
     for row, earlier in zip(again, (corrected, revived), strict=True):
         assert row.changed_rows == 0 and [row.previous_units, row.unit_sales] == pytest.approx([earlier.unit_sales] * 2)
+
+
+def test_what_both_forecasts_share_is_found_once(spark, tmp_path, monkeypatch):
+    def note_plan(writer, frame, start=DataFrameWriter.__init__):
+        plans.append(physical_plan(frame))
+        start(writer, frame)
+
+    plans, session = [], spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    delivery.feed_to_forecast(session, write_tables(tmp_path, daily_sales=SALES, future_days=FUTURE, sales_feed=LINES))
+
+    june_scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line and "part=201706" in line]
+    # One for the pairs' last days and one for the trading days.
+    assert sum("unit_sales" not in scan and "onpromotion" not in scan for scan in june_scans) == 2
+    assert sum("promo_start" in plan for plan in plans) == 1
+
+
+# Copies, and rows without a store, an item or units. The last one is alone on its day.
+ODD_SALES = [
+    *SALES,
+    *SALES,
+    (2, "2017-06-07", None, 3, 8, False),
+    (2, "2015-01-05", 1, 4, None, None),
+    (3, "2017-08-08", 1, None, 8, None),
+]
+# Feed lines made up for the test: a new trading day, and a new pair whose only sale lies far back.
+LATE_LINES = [*LINES, (7, "c.csv", "22,2017-08-07,1,1,4,"), (8, "c.csv", "23,2014-03-03,2,1,4,True")]
+
+
+@pytest.mark.parametrize(("sales", "lines"), [(ODD_SALES, LATE_LINES), ([], LATE_LINES), (ODD_SALES, [])])
+def test_both_forecasts_equal_those_from_the_whole_history(spark, tmp_path, sales, lines):
+    data = write_tables(tmp_path / "in", daily_sales=sales, future_days=FUTURE, sales_feed=lines)
+    out, tables = tmp_path / "out", Tables(spark, data)
+    delivery.feed_to_forecast(spark, data, str(out))
+    for moment, reading in (("before_feed", tables), ("after_feed", tables.with_loads(str(out)))):
+        plain = tmp_path / moment
+        expected = store_overridden(Workspace(spark, plain), reading, baseline.future_units(reading), "model_units")
+        assert_same_rows(Workspace(spark, out / moment).load("overridden").toArrow(), expected.toArrow())
+        for rule in ("rule_discontinued", "rule_promo_gap"):
+            found, listed = (sorted(read_export(folder, rule).values.tolist()) for folder in (out / moment, plain))
+            assert found == listed

@@ -77,3 +77,13 @@ def test_rows_that_an_update_left_alone_are_told_apart_even_after_a_compaction(s
     table = first.append(spark.createDataFrame(changes, SCHEMA))
     assert [sorted(rows.collect()) for rows in table.since(first)] == [sorted(january[1:] + february[1:]), changes]
     assert [sorted(rows.collect()) for rows in table.compact().since(first)] == [january[1:], changes + february[1:]]
+
+
+def test_the_months_of_a_new_table_are_counted_from_the_footers(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame(2 * [(item, date(2017, 1 + item // 3, 1), None) for item in range(5)], SCHEMA)
+    plans, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda frame: plans.append(physical_plan(frame)) or collect(frame))
+    base = KeyedTable.open_or_create(Workspace(spark, tmp_path), "stock", KEYS, rows).manifest["base"]
+    assert {part: entry["rows"] for part, entry in base.items()} == {"201701": 3, "201702": 2}
+    assert len(plans) == 1 and "PushedAggregation: [COUNT(*)]" in plans[0]
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
