@@ -2,6 +2,7 @@
 
 import re
 from functools import partial
+from math import log1p
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aislecast.jobs import sql_statements
 from aislecast.sources.workspace import Workspace
 from aislecast.streaming import trackers, upkeep
-from tests.support import assert_same_rows, connect, read_report
+from tests.support import assert_same_rows, connect, read_report, write_tables
 
 # One day comes in a batch of its own, which must write no more rows than it has.
 LAST_TO_ARRIVE = "salesdate = DATE '2017-08-02'"
@@ -59,6 +60,33 @@ def test_a_crashed_and_resumed_stream_counts_every_row_once(table, spark, awkwar
     assert len(plans) == 2 and spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_state_is_looked_up_once_per_write_even_after_a_run_that_counted_its_rows(spark, tmp_path, monkeypatch):
+    def note_state_and_stop(query, stop=StreamingQuery.stop):
+        figures = [state.customMetrics for state in query.lastProgress.stateOperators]
+        lookups_per_write.append([state["rocksdbGetCount"] / state["rocksdbPutCount"] for state in figures])
+        stop(query)
+
+    def track(session, name: str, sales: list):
+        data = write_tables(tmp_path / name, daily_sales=sales, products=[(item, "FRUIT", 1, 0) for item in (1, 2, 3)])
+        connect(data).execute(f"COPY daily_sales TO '{inbox}/{name}.parquet'")
+        return trackers.track_store_families(session, data, str(tmp_path / "out"), inbox=str(inbox), state_partitions=2)
+
+    lookups_per_write, counting, inbox = [], spark.newSession(), tmp_path / "inbox"
+    inbox.mkdir()
+    counting.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+    monkeypatch.setattr(StreamingQuery, "stop", note_state_and_stop)
+    # Rows without units, a store, an item or a date, and an unlisted item. All of them arrive again later.
+    keys_and_units = [(1, 1, 3), (1, 2, None), (None, 1, 5), (1, None, 5), (1, 9, 5)]
+    odd = [*[(1, "2017-08-01", *row, None) for row in keys_and_units], (2, None, 1, 1, 5, None)]
+    track(counting, "monday", 2 * odd)
+    totals = track(spark, "tuesday", [*odd, (3, "2017-08-01", 1, 3, 7, False)])
+    assert {row.store_nbr: (row.n_rows, row.log_sales) for row in totals.collect()} == {
+        1: (3, pytest.approx(log1p(3) + log1p(7))),
+        None: (1, pytest.approx(log1p(5))),
+    }
+    assert totals.count() == 2 and lookups_per_write == [[2, 2], [1, 1]]
+
+
 def test_an_empty_inbox_gives_an_empty_table(spark, tmp_path):
     table = trackers.track_series_life(spark, inbox=str(tmp_path))
     assert table.count() == 0 and "discontinued" in table.columns
